@@ -48,10 +48,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], within: Sequence[str] = (
     if not within:
         # One row per partition, whatever the number of rows.
         slices = F.broadcast(slices)
-    return (
-        lookup(sliced, slices, [*within, "_slice"], nulls_match=True)
-        .withColumn("ordinal", F.col("_id") + F.col("_shift"))
-        .drop("_slice", "_id", "_shift")
+    return lookup(sliced, slices, [*within, "_slice"], nulls_match=True).select(
+        *rows.columns, (F.col("_id") + F.col("_shift")).alias("ordinal"), "n_total"
     )
 
 

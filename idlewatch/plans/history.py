@@ -46,7 +46,8 @@ def roster_upsert(
         stored = accounts.read() if accounts.exists() else None
         merged = merge_accounts(stored, snapshots(_exports_on(history, dates), policy))
         accounts.replace(merged, label=max([_merged_until(accounts), *dates]).isoformat())
-    return accounts.read().withColumn("listed", F.col("last_seen") == _merged_until(accounts))
+    latest_export = F.lit(_merged_until(accounts).isoformat()).cast("date")
+    return accounts.read().withColumn("listed", F.col("last_seen") == latest_export)
 
 
 def account_status_history(

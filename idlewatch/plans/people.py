@@ -23,7 +23,7 @@ def linked_accounts(
     addresses = normalize_addresses(users).where(has_text("correo"))
     members = addresses.select(F.col("id_usuario").alias("node"), F.col("correo").alias("key"))
     accounts = classify_accounts(users, policy).select("id_usuario", "dias_inactivo", "estado")
-    grouped = _with_group(accounts, members, "group_id")
+    grouped = _with_group(accounts, members)
     groups = grouped.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.bool_or(~is_idle(policy)).alias("group_active")
     )
@@ -57,25 +57,26 @@ def match_duplicate_people(
 
     shown = ["id_usuario", "nombre", "correo", "dias_inactivo", "estado"]
     accounts = classify_accounts(users, policy).select(*shown, "ultimo_login")
-    grouped = _with_group(accounts, members, "person_id")
+    grouped = _with_group(accounts, members)
     people = (
-        grouped.groupBy("person_id")
+        grouped.groupBy("group_id")
         .agg(
+            F.min("id_usuario").alias("person_id"),
             F.count("*").alias("n_accounts"),
             F.max(F.struct("ultimo_login", "id_usuario"))["id_usuario"].alias("keep_id"),
         )
         .where(F.col("n_accounts") > 1)
     )
     closable = is_idle(policy) & (F.col("id_usuario") != F.col("keep_id"))
-    return lookup(grouped, people, ["person_id"], "inner").select(
+    return lookup(grouped, people, ["group_id"], "inner").select(
         "person_id", *shown, "n_accounts", "keep_id", closable.alias("closable")
     )
 
 
-def _with_group(accounts: DataFrame, members: DataFrame, name: str) -> DataFrame:
-    links = link_by_key(members).withColumnRenamed("node", "id_usuario")
+def _with_group(accounts: DataFrame, members: DataFrame) -> DataFrame:
+    links = link_by_key(members).withColumnsRenamed({"node": "id_usuario", "group": "group_id"})
     linked = accounts.join(links, "id_usuario", "left")
-    return materialize(linked.withColumn(name, F.coalesce("group", "id_usuario")).drop("group"))
+    return materialize(linked.withColumn("group_id", F.coalesce("group_id", "id_usuario")))
 
 
 def _identities(sightings: DataFrame) -> DataFrame:

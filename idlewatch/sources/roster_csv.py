@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from idlewatch.sources.headers import ID_COLUMNS, REQUIRED_COLUMNS, InputError, clean_headers
 
 # RFC 4180: quotes are doubled, and a quoted value may span lines.
-_DIALECT = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8"}
+_DIALECT = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_roster_csv(
@@ -65,10 +65,7 @@ def _read_layout(
 ) -> DataFrame:
     headers = next(csv.reader([header_line.removeprefix("\ufeff")]))
     names = clean_headers(headers, required)
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST").schema(
-        StructType([StructField(name, StringType()) for name in names])
-    )
-    if not header_line.endswith("\r"):
-        # Left to guess the line end, the parser may also rewrite those inside quoted values.
-        reader = reader.option("lineSep", "\n")
-    return reader.csv(files)
+    schema = StructType([StructField(name, StringType()) for name in names])
+    # Left to guess the line end, the parser would also rewrite those inside quoted values.
+    line_end = "\r\n" if header_line.endswith("\r") else "\n"
+    return spark.read.csv(files, schema, lineSep=line_end, mode="FAILFAST", **_DIALECT)

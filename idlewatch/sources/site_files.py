@@ -4,6 +4,9 @@ Each site has a subfolder with its two rosters and its two ledgers. A file is of
 if its name matches a pattern, and otherwise of kind ``user``.
 """
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,7 @@ def read_ledger_folder(
 
 def _read_files(spark: SparkSession, folder: str, names: str, manager_pattern: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
+    files = files.select("path", "content").unionByName(_empty_files(files))
     parts = F.split("path", "/")
     is_manager = F.element_at(parts, -1).rlike(manager_pattern)
     return files.select(
@@ -37,3 +41,10 @@ def _read_files(spark: SparkSession, folder: str, names: str, manager_pattern: s
         F.when(is_manager, MANAGER).otherwise(USER).alias("kind"),
         F.col("content").alias("file_bytes"),
     )
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files of no bytes but gives no row for them, so they would get no verdict."""
+    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    return listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))

@@ -131,16 +131,17 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_after: int = 16,
     ) -> None:
-        self._stored = StoredTable(spark, path)
+        self._stored = StoredTable(spark, path, f"{schema}, _version INT")
         self._keys = keys
         self._compact_after = compact_after
 
-    def exists(self) -> bool:
-        """Whether any upsert has finished."""
-        return self._stored.exists()
-
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._newest().drop("_version")
@@ -153,6 +154,6 @@ class KeyedTable:
 
     def _newest(self) -> DataFrame:
         rows = self._stored.read()
-        if len(self._stored.folders()) == 1:
+        if len(self._stored.folders()) <= 1:
             return rows
         return keep_first(rows, self._keys, F.desc("_version"))

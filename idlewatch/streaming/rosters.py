@@ -13,6 +13,11 @@ from idlewatch.sources.workbooks import OK, Workbooks
 from idlewatch.streaming.feeds import read_feed
 from idlewatch.streaming.job import StreamJob
 
+_NOTICES = """id_usuario BIGINT, notice STRUCT<src_pos BIGINT, id_usuario BIGINT, recipient STRING,
+    dias_inactivo INT, estado STRING, nombre_jefatura STRING>"""
+_FILE_COUNTS = """file_path STRING, site STRING, verdict STRING, n_rows BIGINT, n_activo BIGINT,
+    n_inactivo BIGINT, n_desactivado BIGINT"""
+
 
 class DueNotices(StreamJob):
     """The notices that are due, given the roster rows seen so far.
@@ -29,7 +34,7 @@ class DueNotices(StreamJob):
         super().__init__(managers.sparkSession, state_dir)
         self.folder = f"{self.folder}/{policy.run_date}"
         self._managers, self._ledger, self._policy = clean_managers(managers), ledger, policy
-        self._notices = KeyedTable(self.spark, f"{self.folder}/notices", ["id_usuario"])
+        self._notices = KeyedTable(self.spark, f"{self.folder}/notices", _NOTICES, ["id_usuario"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         row = F.struct("src_pos", "correo", "ultimo_login", "id_jefatura")
@@ -64,7 +69,7 @@ class WorkbookInbox(StreamJob):
         self._policy = policy
         self.rosters = StoredTable(spark, f"{self.folder}/rosters")
         self.quarantine = StoredTable(spark, f"{self.folder}/quarantine")
-        self._counts = StoredTable(spark, f"{self.folder}/counts")
+        self._counts = StoredTable(spark, f"{self.folder}/counts", _FILE_COUNTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         workbooks, label = Workbooks(batch), f"batch-{batch_id}"

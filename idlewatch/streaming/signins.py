@@ -14,6 +14,13 @@ from idlewatch.sources.tables import Tables
 from idlewatch.streaming.feeds import read_feed
 from idlewatch.streaming.job import StreamJob
 
+_LAST_LOGINS = "id_usuario BIGINT, ultimo_login TIMESTAMP_NTZ, canal STRING"
+_SPANS = "id_usuario BIGINT, period BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ"
+_ALERTS = """id_usuario BIGINT,
+    alerts ARRAY<STRUCT<last_login TIMESTAMP_NTZ, estado STRING, alert_at TIMESTAMP_NTZ>>"""
+_RETURNS = """run_date DATE, id_usuario BIGINT, sent_at TIMESTAMP_NTZ, returned_at TIMESTAMP_NTZ,
+    n_logins BIGINT"""
+
 
 class LastLogins(StreamJob):
     """Every account's latest sign-in. Its status is worked out on reading, so it never ages."""
@@ -23,7 +30,7 @@ class LastLogins(StreamJob):
     def __init__(self, spark: SparkSession, policy: Policy, state_dir: str | None = None) -> None:
         super().__init__(spark, state_dir)
         self._policy = policy
-        self._accounts = KeyedTable(spark, f"{self.folder}/accounts", ["id_usuario"])
+        self._accounts = KeyedTable(spark, f"{self.folder}/accounts", _LAST_LOGINS, ["id_usuario"])
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         latest = F.max(F.struct("login_at", "login_id", "canal"))
@@ -54,8 +61,8 @@ class IdleAlerts(StreamJob):
         super().__init__(spark, state_dir)
         self._period_days = policy.inactive_days
         self._thresholds = {INACTIVE: policy.inactive_days, DEACTIVATED: policy.deactivated_days}
-        self._spans = KeyedTable(spark, f"{self.folder}/spans", ["id_usuario", "period"])
-        self._alerts = KeyedTable(spark, f"{self.folder}/alerts", ["id_usuario"])
+        self._spans = KeyedTable(spark, f"{self.folder}/spans", _SPANS, ["id_usuario", "period"])
+        self._alerts = KeyedTable(spark, f"{self.folder}/alerts", _ALERTS, ["id_usuario"])
         self._clock = StoredTable(spark, f"{self.folder}/clock", "received_at TIMESTAMP_NTZ")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -126,7 +133,7 @@ class NoticeReturns(StreamJob):
         self._grace_days = policy.grace_days
         self._logins = StoredTable(spark, f"{self.folder}/logins")
         self._deliveries = StoredTable(spark, f"{self.folder}/deliveries")
-        self._returns = KeyedTable(spark, f"{self.folder}/returns", self._NOTICE)
+        self._returns = KeyedTable(spark, f"{self.folder}/returns", _RETURNS, self._NOTICE)
 
     @classmethod
     def combine(cls, receipts: DataFrame, logins: DataFrame) -> DataFrame:

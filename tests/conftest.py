@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from idlewatch.session import build_session
+from tests.builders import OFFICE, TEMPLATES, untidy_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,19 @@ def sample_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def large_data(data_root) -> str:
     return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def office(tmp_path_factory) -> str:
+    """A data folder with the small hand-written roster."""
+    return write_tables(tmp_path_factory.mktemp("office"), **OFFICE)
+
+
+@pytest.fixture(scope="session")
+def untidy_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("untidy"), **untidy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), mail_templates=TEMPLATES.items())

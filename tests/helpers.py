@@ -1,12 +1,15 @@
 """Comparing results with each other and with SQL over the same tables."""
 
+import itertools
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pytest
 
+from idlewatch.sources.stored import StoredTable
 from idlewatch.statements import sql_for, with_definitions
 
 
@@ -65,6 +68,25 @@ def assert_job_matches_sql(spark, job, data_dir, **options) -> int:
     return assert_matches_sql(job(spark, str(data_dir), **options), data_dir, sql_for(job))
 
 
+class Stopped(Exception):
+    """Stands for a crash of the application."""
+
+
+def stop_before_writing(table: str, after: int = 0):
+    """A context in which writes to a stored table, named by the end of its path, crash.
+
+    The first ``after`` writes still succeed.
+    """
+    write, attempts = StoredTable._write, itertools.count()
+
+    def guarded(stored, *args):
+        if stored.path.endswith(table) and next(attempts) >= after:
+            raise Stopped(table)
+        write(stored, *args)
+
+    return mock.patch.object(StoredTable, "_write", guarded)
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     """Change session settings for the length of a block."""
