@@ -151,10 +151,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_a_keyed_table_keeps_the_newest_row_through_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2), {}
+    schema, expected = "key INT, version INT", {}
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
     for version, keys in enumerate([[1, None], [2, None], [1], [3]]):
         changes = dict.fromkeys(keys, version)
-        table.upsert(spark.createDataFrame(changes.items(), "key INT, version INT"))
+        table.upsert(spark.createDataFrame(changes.items(), schema))
         expected |= changes
         assert dict(tuples(table.read())) == expected and table.read().count() == len(expected)
 
