@@ -3,21 +3,27 @@
 import argparse
 import hashlib
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
 from idlewatch.catalog import all_jobs
 from idlewatch.policy import KINDS, MANAGER, USER, Policy
-from idlewatch.runs import commit_receipts, plan_run
+from idlewatch.runs import commit_receipts, pack_run, plan_run, report_run
 from idlewatch.session import build_session
-from idlewatch.sources.ledgers import scan_ledger
+from idlewatch.sources.ledgers import scan_ledger, write_ledger_csv
 from idlewatch.sources.mail import built_in_templates, read_banner_file, read_template_file
-from idlewatch.sources.rosters import FORMATS, scan_roster
+from idlewatch.sources.receipts import scan_receipts
+from idlewatch.sources.rosters import scan_roster
 from idlewatch.sources.state import RunState
 from idlewatch.sources.stored import write_table
 
 _FOLDER_OPTIONS = ("state_dir", "output_dir", "model_dir")
+_SUFFIXES = ("csv", "xlsx", "json", "jsonl")
+_FORMAT_HELP = "default: by file suffix, else parquet"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -26,18 +32,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(args)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
 
 
 def _plan(args: argparse.Namespace) -> None:
-    policy, spark = _policy(args), build_session()
-    templates = built_in_templates()
+    """write the outbox of a run"""
+    policy, state = _policy(args), _state(args)
+    spark, templates = state.spark, built_in_templates()
     for kind, path in ((USER, args.user_template), (MANAGER, args.manager_template)):
         if path:
             templates[kind] = read_template_file(spark, path)
-    state = RunState(spark, args.state_dir)
-    outbox = plan_run(
+    plan_run(
         scan_roster(spark, args.users, USER, args.format or _format_of(args.users)),
         scan_roster(spark, args.managers, MANAGER, args.format or _format_of(args.managers)),
         state,
@@ -46,34 +52,50 @@ def _plan(args: argparse.Namespace) -> None:
         banner=read_banner_file(spark, args.banner) if args.banner else None,
         escape=args.escape,
     )
-    print(f"{outbox.count()} messages in {state.outbox(policy.run_date).folders()[0]}")
+    _print_counts(report_run(state, policy.run_date))
+    print(f"outbox: {state.outbox(policy.run_date).folders()[0]}")
+
+
+def _pack(args: argparse.Namespace) -> None:
+    """write the outbox of a planned run as complete mails"""
+    state = _state(args)
+    n_mails = dict(pack_run(state, args.run_date).groupBy("packed").count().collect())
+    print(f"{n_mails.get(True, 0)} packed, {n_mails.get(False, 0)} with an unsafe address")
+    print(f"mails: {state.mails(args.run_date).folders()[0]}")
 
 
 def _commit(args: argparse.Namespace) -> None:
-    spark = build_session()
-    receipts = spark.read.parquet(args.receipts)
-    outcomes = commit_receipts(RunState(spark, args.state_dir), args.run_date, receipts)
-    for outcome, count in sorted(outcomes.groupBy("outcome").count().collect()):
-        print(f"{count} {outcome}")
+    """record the receipts of a planned run"""
+    state = _state(args)
+    receipts = scan_receipts(state.spark, args.receipts, args.format or _format_of(args.receipts))
+    commit_receipts(state, args.run_date, receipts)
+    _print_counts(report_run(state, args.run_date))
 
 
 def _import_ledger(args: argparse.Namespace) -> None:
-    spark = build_session()
-    entries = scan_ledger(spark, args.path, args.kind, args.format or _format_of(args.path))
+    """copy a ledger into the state folder, once per path"""
+    state = _state(args)
+    entries = scan_ledger(state.spark, args.path, args.kind, args.format or _format_of(args.path))
     if entries.isEmpty():
         raise FileNotFoundError(f"no ledger entries at {args.path}")
-    state = RunState(spark, args.state_dir)
     label = f"import-{hashlib.sha256(args.path.encode()).hexdigest()[:16]}"
     state.import_ledger(args.kind, entries, label)
     print(f"{state.ledger(args.kind).read().count()} entries in the {args.kind} ledger")
 
 
+def _export_ledger(args: argparse.Namespace) -> None:
+    """write a stored ledger to a new folder of CSV files"""
+    write_ledger_csv(_state(args).ledger(args.kind).read(), args.path)
+
+
 def _list_jobs(args: argparse.Namespace) -> None:
+    """list the jobs over a data folder"""
     for name, job in all_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run_job(args: argparse.Namespace) -> None:
+    """run one job over a data folder"""
     job = all_jobs().get(args.name)
     if job is None:
         raise ValueError(f"there is no job {args.name!r}; 'idlewatch jobs' lists them")
@@ -90,6 +112,10 @@ def _run_job(args: argparse.Namespace) -> None:
         result.show()
 
 
+def _state(args: argparse.Namespace) -> RunState:
+    return RunState(build_session(), args.state_dir)
+
+
 def _policy(args: argparse.Namespace) -> Policy:
     given = {field.name: getattr(args, field.name) for field in fields(Policy)}
     given["extra_login_formats"] = tuple(args.extra_login_formats)
@@ -98,62 +124,75 @@ def _policy(args: argparse.Namespace) -> Policy:
 
 def _format_of(path: str) -> str:
     suffix = path.rpartition(".")[2].lower()
-    return suffix if suffix in FORMATS else "parquet"
+    return suffix if suffix in _SUFFIXES else "parquet"
 
 
-def _build_parser() -> argparse.ArgumentParser:
-    policy = argparse.ArgumentParser(add_help=False)
-    policy.add_argument("--run-date", type=date.fromisoformat, help="default: today")
-    policy.add_argument("--inactive-days", type=int, help=f"default: {Policy.inactive_days}")
-    policy.add_argument("--deactivated-days", type=int, help=f"default: {Policy.deactivated_days}")
-    policy.add_argument("--grace-days", type=int, help=f"default: {Policy.grace_days}")
-    policy.add_argument("--no-login-days", type=int, help=f"default: {Policy.no_login_days}")
-    policy.add_argument("--sender", help=f"default: {Policy.sender}")
-    policy.add_argument(
-        "--login-format",
-        dest="extra_login_formats",
-        action="append",
-        default=[],
-        metavar="PATTERN",
-        help="a further Spark datetime pattern for logins; may be repeated",
-    )
+def _print_counts(report: DataFrame) -> None:
+    for kind, outcome, count in sorted(report.groupBy("kind", "outcome").count().collect()):
+        print(f"{kind} {outcome}: {count}")
 
+
+def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="idlewatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    policy, state = _policy_options(), argparse.ArgumentParser(add_help=False)
+    state.add_argument("--state-dir", required=True, help="where ledgers and runs are kept")
 
-    plan = commands.add_parser("plan", parents=[policy], help="write the outbox of a run")
+    def command(name: str, run: Callable, *shared) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, parents=shared, help=run.__doc__)
+        subparser.set_defaults(run=run)
+        return subparser
+
+    plan = command("plan", _plan, state, policy)
     plan.add_argument("--users", required=True, help="the account sheet: a file, folder or glob")
     plan.add_argument("--managers", required=True, help="the manager sheet")
-    plan.add_argument("--format", choices=FORMATS, help="default: by file suffix, else parquet")
-    plan.add_argument("--state-dir", required=True, help="where ledgers and runs are kept")
+    plan.add_argument("--format", choices=("parquet", "csv", "xlsx"), help=_FORMAT_HELP)
     plan.add_argument("--user-template", help="an HTML file; default: the built-in notice")
     plan.add_argument("--manager-template", help="an HTML file; default: the built-in digest")
     plan.add_argument("--banner", help="a PNG file to show in the messages, if it exists")
     plan.add_argument(
         "--no-escape", dest="escape", action="store_false", help="let markup in names through"
     )
-    plan.set_defaults(run=_plan)
-
-    commit = commands.add_parser("commit", help="record the receipts of a planned run")
-    commit.add_argument("--receipts", required=True, help="the mailer's receipts, as Parquet")
-    commit.add_argument("--state-dir", required=True)
-    commit.add_argument("--run-date", type=date.fromisoformat, required=True)
-    commit.set_defaults(run=_commit)
 
-    ledger = commands.add_parser("import-ledger", help="copy a ledger into the state folder")
-    ledger.add_argument("kind", choices=KINDS)
-    ledger.add_argument("path")
-    ledger.add_argument("--format", choices=("parquet", "csv"))
-    ledger.add_argument("--state-dir", required=True)
-    ledger.set_defaults(run=_import_ledger)
+    pack, commit = command("pack", _pack, state), command("commit", _commit, state)
+    for planned in (pack, commit):
+        planned.add_argument("--run-date", type=date.fromisoformat, required=True)
+    commit.add_argument("--receipts", required=True, help="the mailer's receipts")
+    commit.add_argument("--format", choices=("parquet", "json"), help=_FORMAT_HELP)
 
-    commands.add_parser("jobs", help="list the jobs over a data folder").set_defaults(run=_list_jobs)
+    copy_in = command("import-ledger", _import_ledger, state)
+    for ledger in (copy_in, command("export-ledger", _export_ledger, state)):
+        ledger.add_argument("kind", choices=KINDS)
+        ledger.add_argument("path")
+    copy_in.add_argument("--format", choices=("parquet", "csv"), help=_FORMAT_HELP)
 
-    job = commands.add_parser("job", parents=[policy], help="run one job over a data folder")
+    command("jobs", _list_jobs)
+    job = command("job", _run_job, policy)
     job.add_argument("name")
     job.add_argument("--data-dir", required=True, help="the folder with the input tables")
     job.add_argument("--result", help="write the result here as Parquet; default: show some rows")
     for name in _FOLDER_OPTIONS:
         job.add_argument(f"--{name.replace('_', '-')}", help="for jobs that keep such a folder")
-    job.set_defaults(run=_run_job)
     return parser
+
+
+def _policy_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+    for name in ("inactive_days", "deactivated_days", "grace_days", "no_login_days"):
+        flag = f"--{name.replace('_', '-')}"
+        options.add_argument(flag, type=int, help=f"default: {getattr(Policy, name)}")
+    options.add_argument("--sender", help=f"default: {Policy.sender}")
+    options.add_argument("--page-size", type=int, help="the most accounts in one mail of a digest")
+    options.add_argument(
+        "--max-unreadable-share", type=float, help="refuse a roster with more unreadable logins"
+    )
+    options.add_argument(
+        "--login-format",
+        dest="extra_login_formats",
+        action="append",
+        default=[],
+        metavar="PATTERN",
+        help="a further Spark datetime pattern for logins; may be repeated",
+    )
+    return options

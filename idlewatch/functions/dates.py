@@ -42,11 +42,13 @@ def parse_month_first(text: Column) -> Column:
 
 
 def _parse_spellings(text: Column, rewrites: dict[str, str]) -> Column:
-    iso = [
-        F.when(text.rlike(spelling), F.regexp_replace(text, spelling, rewrite))
+    # Text in another spelling falls to ".*", which leaves the groups empty and so makes no date.
+    # One pass over the text thus both checks and rewrites it.
+    readings = [
+        F.regexp_replace(text, rf"(?s){spelling}|\A.*", rewrite).try_cast("timestamp_ntz")
         for spelling, rewrite in rewrites.items()
     ]
-    return F.coalesce(*iso).try_cast("timestamp_ntz")
+    return F.coalesce(*readings)
 
 
 def _parse_pattern(text: Column, pattern: str) -> Column:

@@ -24,7 +24,7 @@ def fold(text: Column | str) -> Column:
 def short_name(name: Column | str) -> Column:
     """The first two words of a name as ``given surname``, or null if it has fewer.
 
-    "Surname, Given" is turned round. Markup, notes and nicknames after the name are left out.
+    "Surname, Given" is reversed. Markup, notes and nicknames after the name are left out.
     """
     name_only = F.regexp_extract(fold(name), rf"\A[\p{{L}},.'\-{WHITE_SPACE}]*", 0)
     given_first = F.regexp_replace(name_only, r"\A([^,]*),\P{L}*(\p{L}+)", "$2 $1 ")

@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idlewatch.session import materialize
+
 _REGULARIZATION = 0.003
 # A faint prior of one case per label, so that a model exists even before both have been seen.
 _PRIOR_WEIGHT = 0.01
@@ -23,8 +24,14 @@ def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     )
 
 
-def fit_and_store(examples: DataFrame, features: Mapping[str, Column], label: str, path: str) -> None:
-    """Fit the chance of a boolean ``label`` and save the model to a path that must be new."""
+def fit_and_store(
+    examples: DataFrame, features: Mapping[str, Column], label: str, path: str
+) -> None:
+    """Fit the chance of a boolean ``label`` and save the model to a path that must be new.
+
+    With so few features, reweighted least squares needs only a handful of passes over the
+    examples, where a gradient method takes dozens.
+    """
     observed = with_features(examples, features).select(
         *features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight")
     )
@@ -33,15 +40,15 @@ def fit_and_store(examples: DataFrame, features: Mapping[str, Column], label: st
         F.col("id").cast("double").alias("label"),
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(regParam=_REGULARIZATION, weightCol="weight"),
-    ]
-    Pipeline(stages=stages).fit(observed.unionByName(prior)).save(path)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    logistic = GeneralizedLinearRegression(
+        family="binomial", regParam=_REGULARIZATION, weightCol="weight"
+    )
+    model = Pipeline(stages=[assembler, logistic]).fit(materialize(observed.unionByName(prior)))
+    model.save(path)
 
 
 def score(rows: DataFrame, features: Mapping[str, Column], path: str, name: str) -> DataFrame:
     """Add the chance that the stored model gives each row."""
     scored = PipelineModel.load(path).transform(with_features(rows, features))
-    chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
-    return scored.select(*rows.columns, chance.alias(name))
+    return scored.select(*rows.columns, F.round("prediction", _SCORE_DIGITS).alias(name))

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlewatch.functions.bitmaps import count_distinct_below
 from idlewatch.functions.dates import elapsed_days, local_time
 from idlewatch.models.classifier import fit_and_store, score
 from idlewatch.operators.signins import usable_logins
@@ -50,21 +51,20 @@ def _habits(logins: DataFrame, day: date, period_days: int) -> DataFrame:
     period = timedelta(days=period_days)
     login_at, ago = F.col("login_at"), F.col("days_ago")
     return (
-        logins.where(login_at >= local_time(day - 2 * period))
+        logins.where(login_at > local_time(day - 2 * period))
         .where(login_at < local_time(day + period))
         .select(
             "id_usuario",
             F.when(_known_by(day), elapsed_days(login_at, day)).alias("days_ago"),
             (login_at >= local_time(day)).alias("is_later"),
         )
-        .distinct()
         .groupBy("id_usuario")
         .agg(
             F.min(ago).alias("dias_inactivo"),
             F.max(ago).alias("first_days_ago"),
-            F.count(ago).alias("n_days"),
-            F.count_if(ago < period_days).alias("n_period_days"),
-            F.count_if(ago < _RECENT_DAYS).alias("n_recent_days"),
+            count_distinct_below(ago, 2 * period_days).alias("n_days"),
+            count_distinct_below(ago, period_days).alias("n_period_days"),
+            count_distinct_below(ago, _RECENT_DAYS).alias("n_recent_days"),
             (~F.bool_or("is_later")).alias("went_idle"),
         )
         .where(F.col("dias_inactivo") < period_days)

@@ -7,7 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatch.functions.dates import elapsed_days, is_weekend
+from idlewatch.functions.bitmaps import WORD_BITS, single_bit
+from idlewatch.functions.dates import elapsed_days, is_weekend, period_number
 from idlewatch.operators.signins import usable_logins
 from idlewatch.policy import DEFAULT_POLICY, Policy
 from idlewatch.session import materialize
@@ -39,22 +40,24 @@ def usage_segments(
 def usage_features(logins: DataFrame, policy: Policy) -> DataFrame:
     """Describe each account by four numbers that run from 0 to about 1, so need no scaling."""
     login_at, n_logins = F.col("login_at"), F.sum("n_logins")
-    days = (
+    day_bit = single_bit(F.unix_date(login_at.cast("date")))
+    periods = (
         usable_logins(logins)
         .select("id_usuario", login_at)
         .distinct()
-        .groupBy("id_usuario", login_at.cast("date").alias("day"))
+        .groupBy("id_usuario", period_number(login_at, WORD_BITS))
         .agg(
+            F.bit_count(F.bit_or(day_bit)).alias("n_days"),
             F.count("*").alias("n_logins"),
+            F.count_if(is_weekend(login_at)).alias("n_weekend"),
             F.count_if(~F.hour(login_at).between(*_OFFICE_HOURS)).alias("n_off_hours"),
             F.max(login_at).alias("login_at"),
         )
     )
     idle_days = F.greatest(elapsed_days(F.max(login_at), policy.run_date), F.lit(0))
-    n_weekend = F.sum(F.when(is_weekend(F.col("day")), F.col("n_logins")).otherwise(0))
-    return days.groupBy("id_usuario").agg(
-        (F.log1p(F.count("*")) / math.log(366)).alias("frequency"),
+    return periods.groupBy("id_usuario").agg(
+        (F.log1p(F.sum("n_days")) / math.log(366)).alias("frequency"),
         F.least(idle_days / policy.deactivated_days, F.lit(1.0)).alias("idleness"),
-        (n_weekend / n_logins).alias("weekend_share"),
+        (F.sum("n_weekend") / n_logins).alias("weekend_share"),
         (F.sum("n_off_hours") / n_logins).alias("off_hours_share"),
     )

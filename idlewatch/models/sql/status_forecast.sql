@@ -1,4 +1,5 @@
-WITH RECURSIVE states AS (SELECT unnest(['Activo', 'Inactivo', 'Desactivado', 'Ausente']) AS estado),
+WITH RECURSIVE
+states AS (SELECT unnest(['Activo', 'Inactivo', 'Desactivado', 'Ausente']) AS estado),
 observed AS (
     SELECT from_estado, to_estado,
            sum(n_accounts) / sum(sum(n_accounts)) OVER (PARTITION BY from_estado) AS chance

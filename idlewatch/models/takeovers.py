@@ -2,13 +2,19 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatch.functions.dates import days_between, is_weekend, period_number, plus_days
+from idlewatch.functions.dates import days_between, is_weekend
 from idlewatch.operators.joins import flag_members, lookup
+from idlewatch.operators.ordering import keep_first
 from idlewatch.operators.receipts import delivered_notices
-from idlewatch.operators.signins import usable_logins
+from idlewatch.operators.signins import (
+    activity_spans,
+    logins_after_notices,
+    usable_logins,
+    with_next_login,
+)
 from idlewatch.policy import DEFAULT_POLICY, Policy
 from idlewatch.session import materialize
 from idlewatch.sources.tables import Tables
@@ -28,17 +34,18 @@ def suspicious_returns(
     """Score every sign-in that ends an idle spell by how unlike the owner's earlier ones it is.
 
     For the channel, the time of day and the kind of day, the surprise is the logarithm of how
-    much more often people in general sign in that way than this owner did before the spell. It is
-    near 0 where little is known of the owner. ``score`` adds the three up, less a credit for a
-    return that follows a notice: above 0 a stranger fits better than the owner, and from about 3
-    (twenty to one) a sign-in deserves a look.
+    much more often the owners of all returning accounts sign in that way than this owner did before
+    the spell. It is near 0 where little is known of the owner. ``score`` adds the three up, less a
+    credit for a return that follows a notice: above 0 a stranger fits better than the owner, and
+    from about 3 (twenty to one) a sign-in deserves a look.
     """
     tables = Tables(spark, data_dir)
-    logins = usable_logins(tables.logins())
-    returns = materialize(_returns(logins, policy))
-    scored = returns.join(_owner_habits(logins, returns), "login_id")
-    scored = _with_general_shares(scored, logins)
-    prompted = _prompted(returns, tables.receipts(), policy)
+    spells = materialize(_ended_spells(tables.logins(), policy))
+    logins = materialize(_logins_until_return(tables.logins(), spells))
+    returns = materialize(_returns(logins, spells))
+    scored = _with_general_shares(returns.join(_owner_habits(logins, returns), "login_id"), logins)
+    notices = delivered_notices(tables.receipts())
+    prompted = logins_after_notices(returns, notices, policy.grace_days)
     surprises = {f"{trait}_surprise": _surprise(trait) for trait in _TRAITS}
     credit = F.when(F.col("after_notice"), _NOTICE_CREDIT).otherwise(0.0)
     return (
@@ -53,59 +60,60 @@ def suspicious_returns(
     )
 
 
-def _traits() -> list[Column]:
-    return [
-        F.coalesce("canal", F.lit("")).alias("channel"),
-        F.hour("login_at").alias("hour"),
-        is_weekend(F.col("login_at")).alias("weekend"),
-    ]
-
-
-def _returns(logins: DataFrame, policy: Policy) -> DataFrame:
-    """The first sign-in after each idle spell, found from one row per account and period."""
-    in_time = Window.partitionBy("id_usuario").orderBy("period")
-    period = period_number(F.col("login_at"), policy.inactive_days)
+def _ended_spells(logins: DataFrame, policy: Policy) -> DataFrame:
+    """The idle spells that are over, each with the time that ended it as ``login_at``."""
     return (
-        logins.groupBy("id_usuario", period.alias("period"))
-        .agg(
-            F.min(F.struct("login_at", "login_id", "canal")).alias("first"),
-            F.max("login_at").alias("last_at"),
-        )
-        .select("id_usuario", "first.*", F.lag("last_at").over(in_time).alias("silent_since"))
+        with_next_login(activity_spans(logins, policy.inactive_days))
+        .withColumnsRenamed({"last_at": "silent_since", "next_at": "login_at"})
         .withColumn("idle_days", days_between(F.col("silent_since"), F.col("login_at")))
         .where(F.col("idle_days") >= policy.inactive_days)
-        .select("*", *_traits())
+        .select("id_usuario", "silent_since", "login_at", "idle_days")
+    )
+
+
+def _logins_until_return(logins: DataFrame, spells: DataFrame) -> DataFrame:
+    """Each returning account's sign-ins, once each and with their traits: a small part of a log."""
+    last_returns = spells.groupBy("id_usuario").agg(F.max("login_at").alias("last_return"))
+    traits = {
+        "channel": F.coalesce("canal", F.lit("")),
+        "hour": F.hour("login_at"),
+        "weekend": is_weekend(F.col("login_at")),
+    }
+    return (
+        lookup(usable_logins(logins), last_returns, ["id_usuario"], "inner")
+        .where(F.col("login_at") <= F.col("last_return"))
+        .select("login_id", "id_usuario", "login_at", "canal")
+        .distinct()
+        .withColumns(traits)
     )
 
 
+def _returns(logins: DataFrame, spells: DataFrame) -> DataFrame:
+    """The sign-in that ends each spell; of several at the same instant, the one logged first."""
+    moment = ["id_usuario", "login_at"]
+    return keep_first(lookup(logins, spells, moment, "inner"), moment, "login_id")
+
+
 def _owner_habits(logins: DataFrame, returns: DataFrame) -> DataFrame:
     """For each return, how many of the account's earlier sign-ins were like it in each trait."""
-    earlier = logins.select("id_usuario", F.struct("login_id", "login_at", *_traits()).alias("then"))
+    earlier = logins.select("id_usuario", F.struct("login_at", *_TRAITS).alias("then"))
     hours_apart = F.abs(F.col("then.hour") - F.col("hour"))
     return (
         lookup(earlier, returns, ["id_usuario"], "inner")
         .where(F.col("then.login_at") <= F.col("silent_since"))
-        .select(
-            "login_id",
-            F.col("then.login_id").alias("earlier_id"),
-            (F.col("then.channel") == F.col("channel")).alias("channel"),
-            (F.least(hours_apart, 24 - hours_apart) <= _NEAR_HOURS).alias("hour"),
-            (F.col("then.weekend") == F.col("weekend")).alias("weekend"),
-        )
-        .distinct()
         .groupBy("login_id")
         .agg(
             F.count("*").alias("n_earlier_logins"),
-            *[F.count_if(trait).alias(f"{trait}_alike") for trait in _TRAITS],
+            F.count_if(F.col("then.channel") == F.col("channel")).alias("channel_alike"),
+            F.count_if(F.least(hours_apart, 24 - hours_apart) <= _NEAR_HOURS).alias("hour_alike"),
+            F.count_if(F.col("then.weekend") == F.col("weekend")).alias("weekend_alike"),
         )
     )
 
 
 def _with_general_shares(returns: DataFrame, logins: DataFrame) -> DataFrame:
-    """Add, for each trait, the share of all sign-ins that are like the return."""
-    counts = materialize(
-        logins.groupBy(*_traits()).agg(F.count_distinct("login_id").alias("n_logins"))
-    )
+    """Add, for each trait, the share of the given sign-ins that are like the return."""
+    counts = materialize(logins.groupBy(*_TRAITS).agg(F.count("*").alias("n_logins")))
     total = counts.agg(F.sum("n_logins")).scalar()
     offsets = F.explode(F.sequence(F.lit(-_NEAR_HOURS), F.lit(_NEAR_HOURS)))
     nearby = counts.withColumn("offset", offsets).withColumn(
@@ -118,12 +126,6 @@ def _with_general_shares(returns: DataFrame, logins: DataFrame) -> DataFrame:
     return returns
 
 
-def _prompted(returns: DataFrame, receipts: DataFrame, policy: Policy) -> DataFrame:
-    sent_at = F.col("sent_at")
-    in_grace = F.col("login_at").between(sent_at, plus_days(sent_at, policy.grace_days))
-    return returns.join(delivered_notices(receipts), "id_usuario").where(in_grace)
-
-
 def _surprise(trait: str) -> Column:
     general = F.col(f"{trait}_share")
     alike = F.col(f"{trait}_alike") + _PRIOR_LOGINS * general

@@ -4,9 +4,12 @@ All bits of a value lie in one 64-bit word (Putze et al., "Cache-, Hash- and Spa
 Filters", 2007). Building is then a grouped OR, and probing is a single equi-join.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from idlewatch.functions.bitmaps import single_bit
 from idlewatch.operators.joins import lookup
 
 # Sixteen bits per value, six of them set: about 0.4% false positives.
@@ -43,8 +46,5 @@ def _word_no(column: str, n_words: int) -> Column:
 
 def _mask(column: str) -> Column:
     digest = F.xxhash64(F.lit("bits"), column)
-    mask = F.lit(0).cast("bigint")
-    for index in range(_BITS_PER_VALUE):
-        bit = F.shiftrightunsigned(digest, 6 * index).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    return mask
+    bits = [single_bit(F.shiftrightunsigned(digest, 6 * n)) for n in range(_BITS_PER_VALUE)]
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

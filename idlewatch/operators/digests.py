@@ -39,23 +39,26 @@ def fold_teams(
     return folded.withColumnsRenamed({"n_pieces": "n_usuarios", "text": "filas_html"})
 
 
-def fold_pages(candidates: DataFrame, page_size: int, escape: bool = False) -> DataFrame:
+def fold_pages(
+    candidates: DataFrame,
+    page_size: int,
+    keys: Sequence[str] = ("id_jefatura",),
+    escape: bool = False,
+) -> DataFrame:
     """Like ``fold_teams``, but in pages. No task or value holds more than a page of a team."""
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    members = team_members(candidates).select(
-        "id_jefatura", "src_pos", member_row(escape).alias("row_html")
-    )
+    members = team_members(candidates).select(*keys, "src_pos", member_row(escape).alias("row"))
     return (
-        number_rows(members, ["src_pos"], within=["id_jefatura"])
+        number_rows(members, ["src_pos"], within=keys)
         .groupBy(
-            "id_jefatura",
+            *keys,
             F.ceil(F.col("ordinal") / page_size).cast("int").alias("page_no"),
             F.ceil(F.col("n_total") / page_size).cast("int").alias("n_pages"),
             F.col("n_total").alias("n_usuarios"),
         )
         .agg(
             F.count("*").cast("int").alias("n_rows"),
-            concat_in_order("row_html", "src_pos").alias("filas_html"),
+            concat_in_order("row", "src_pos").alias("filas_html"),
         )
     )

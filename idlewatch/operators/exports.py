@@ -22,28 +22,22 @@ def snapshots(history: DataFrame, policy: Policy) -> DataFrame:
     return classify_exports(history.where(F.isnotnull("id_usuario")), policy)
 
 
-def merge_accounts(stored: DataFrame | None, accounts: DataFrame) -> DataFrame:
-    """Merge snapshots into an account table. Their order and any repetition make no difference."""
-    rows = accounts.select(
-        "id_usuario",
-        *ACCOUNT_VALUES,
-        F.col("export_date").alias("first_seen"),
-        F.col("export_date").alias("last_seen"),
-    )
-    if stored is not None:
-        rows = stored.unionByName(rows)
-    return (
-        rows.groupBy("id_usuario")
-        .agg(
-            F.max_by(F.struct(*ACCOUNT_VALUES), "last_seen").alias("latest"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        )
-        .select("id_usuario", "latest.*", "first_seen", "last_seen")
+def latest_accounts(history: DataFrame, values: Sequence[str] = ACCOUNT_VALUES) -> DataFrame:
+    """Each account's ``values`` in its latest export, with ``first_seen`` and ``last_seen``."""
+    seen = history.where(F.isnotnull("id_usuario")).withColumns(
+        {"first_seen": F.col("export_date"), "last_seen": F.col("export_date")}
     )
+    return _one_per_account(seen, values, F.struct("export_date", F.bitwise_not("src_pos")))
+
+
+def merge_accounts(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge two tables made by ``latest_accounts``, in either order and however often."""
+    return _one_per_account(stored.unionByName(new), ACCOUNT_VALUES, F.col("last_seen"))
 
 
-def extend_periods(stored: DataFrame | None, accounts: DataFrame, dates: Sequence[date]) -> DataFrame:
+def extend_periods(
+    stored: DataFrame | None, accounts: DataFrame, dates: Sequence[date]
+) -> DataFrame:
     """Extend a table of status periods by the snapshots of later exports, made on ``dates``.
 
     Every snapshot is a period that lasts until the next export. Stored periods that are open end
@@ -88,6 +82,18 @@ def count_transitions(accounts: DataFrame, dates: Sequence[date]) -> DataFrame:
     )
 
 
+def _one_per_account(rows: DataFrame, values: Sequence[str], rank: Column) -> DataFrame:
+    return (
+        rows.groupBy("id_usuario")
+        .agg(
+            F.max_by(F.struct(*values), rank).alias("latest"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
+        .select("id_usuario", "latest.*", "first_seen", "last_seen")
+    )
+
+
 def _neighbour(dates: Sequence[date], step: int) -> Column:
     """The date of the export ``step`` places after a row's own, or null beyond either end."""
     calendar = F.lit(list(dates)).cast("array<date>")

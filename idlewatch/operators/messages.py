@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.functions.html import display_name, render
-from idlewatch.operators.digests import fold_teams, roster_text, team_members
+from idlewatch.functions.mime import Banner, fits_header, mime_message
+from idlewatch.operators.digests import fold_pages, fold_teams, roster_text, team_members
 from idlewatch.operators.ordering import number_rows
 from idlewatch.operators.routing import DUE, UNROUTABLE
 from idlewatch.policy import BANNER_CID, KINDS, MANAGER, SUBJECTS, USER, Policy
@@ -38,6 +39,11 @@ def due_envelopes(routed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return envelopes(routed, by).where(F.col("route") == DUE).drop("route")
 
 
+def on_one_page(messages: DataFrame) -> DataFrame:
+    """Add ``page_no`` and ``n_pages`` to messages that go out as a single mail each."""
+    return messages.withColumns({"page_no": F.lit(1), "n_pages": F.lit(1)})
+
+
 def render_notices(
     routed: DataFrame, template: str, policy: Policy, by: Sequence[str] = (), escape: bool = False
 ) -> DataFrame:
@@ -51,7 +57,7 @@ def render_notices(
         "BANNER_CID": F.lit(BANNER_CID),
     }
     due = routed.where(F.col("notice_route") == DUE)
-    return _as_notices(due, *by, render(template, values).alias("body_html"))
+    return on_one_page(_as_notices(due, *by, render(template, values).alias("body_html")))
 
 
 def digest_body(template: str, escape: bool = False) -> Column:
@@ -68,12 +74,24 @@ def digest_body(template: str, escape: bool = False) -> Column:
 
 
 def render_digests(
-    routed: DataFrame, template: str, by: Sequence[str] = (), escape: bool = False
+    routed: DataFrame,
+    template: str,
+    by: Sequence[str] = (),
+    escape: bool = False,
+    page_size: int | None = None,
 ) -> DataFrame:
-    """The due digests, each with a ``body_html`` that lists all candidates of the team."""
+    """The due digests, whose ``body_html`` lists all candidates of the team.
+
+    With a ``page_size`` there is one row per page, and no task ever holds a whole team.
+    """
     keys = [*by, "id_jefatura", "nombre_jefatura", "correo_jefatura"]
-    teams = fold_teams(routed.where(F.col("digest_route") == DUE), keys, escape)
-    return _as_digests(teams, *by, digest_body(template, escape).alias("body_html"))
+    due = routed.where(F.col("digest_route") == DUE)
+    if page_size is None:
+        pages = on_one_page(fold_teams(due, keys, escape))
+    else:
+        pages = fold_pages(due, page_size, keys, escape)
+    body = digest_body(template, escape).alias("body_html")
+    return _as_digests(pages, *by, body, "page_no", "n_pages")
 
 
 def render_messages(
@@ -90,14 +108,15 @@ def render_messages(
     if USER in kinds:
         parts.append(render_notices(routed, templates[USER], policy, by, escape))
     if MANAGER in kinds:
-        parts.append(render_digests(routed, templates[MANAGER], by, escape))
+        parts.append(render_digests(routed, templates[MANAGER], by, escape, policy.page_size))
     return reduce(DataFrame.unionByName, parts)
 
 
 def with_headers(messages: DataFrame, policy: Policy, has_banner: bool = False) -> DataFrame:
     """Add ``message_id``, ``sender``, ``subject`` and ``asset_cid``.
 
-    The id depends only on the run date and the message's key, so planning again repeats it.
+    The id depends only on the run date and the message's key, so planning again repeats it. The
+    pages of a digest are one message and share their id.
     """
     entity = F.col("entity_id").cast("string")
     subject = F.when(F.col("kind") == USER, SUBJECTS[USER]).otherwise(SUBJECTS[MANAGER])
@@ -111,15 +130,31 @@ def with_headers(messages: DataFrame, policy: Policy, has_banner: bool = False)
     )
 
 
-def in_dispatch_order(messages: DataFrame) -> DataFrame:
-    """Add ``seq``: notices first, in sheet order, and then digests by ascending manager id."""
+def pack_messages(messages: DataFrame, banner: Banner | None) -> DataFrame:
+    """Add ``eml``, the complete mail, to messages with headers, and ``packed`` and ``has_banner``.
+
+    A message stays unpacked if its address could break out of its header.
+    """
+    packed = fits_header(F.col("recipient"))
+    eml = mime_message(*map(F.col, ("sender", "recipient", "subject", "body_html")), banner)
+    has_banner = packed & F.lit(banner is not None)
+    return messages.withColumns(
+        {"packed": packed, "has_banner": has_banner, "eml": F.when(packed, eml)}
+    )
+
+
+def in_dispatch_order(messages: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``seq``: notices first, in sheet order, and then digests by ascending manager id.
+
+    ``within`` names columns that divide the messages into queues, each numbered from 1.
+    """
     keyed = messages.withColumns(
         {
             "_is_digest": F.col("kind") == MANAGER,
             "_place": F.coalesce("src_pos", F.col("entity_id").try_cast("bigint")),
         }
     )
-    numbered = number_rows(keyed, ["_is_digest", "_place", "entity_id"])
+    numbered = number_rows(keyed, ["_is_digest", "_place", "entity_id"], within)
     return numbered.select(F.col("ordinal").alias("seq"), *messages.columns)
 
 

@@ -41,11 +41,23 @@ def with_next_login(spans: DataFrame) -> DataFrame:
 def logins_after_notices(logins: DataFrame, notices: DataFrame, days: int) -> DataFrame:
     """Pair each notice with its account's sign-ins after ``sent_at``, at most ``days`` later.
 
-    An account has at most one notice per run, so a sign-in meets only a few of them.
+    Those sign-ins lie in the notice's own calendar period or in the next. Joining on the period
+    too spreads a busy account over tasks, and a sign-in meets only the notices near it in time.
     """
     login_at, sent_at = F.col("login_at"), F.col("sent_at")
-    paired = lookup(usable_logins(logins), notices, ["id_usuario"], "inner")
-    return paired.where((login_at > sent_at) & (login_at <= plus_days(sent_at, days)))
+    period_days = max(days, 1)
+    sent_in = period_number(sent_at, period_days)
+    # This bound reaches the scan, which skips the part of the log before the first notice.
+    first_sent = notices.agg(F.min(sent_at)).scalar()
+    later = usable_logins(logins).where(login_at > first_sent)
+    paired = lookup(
+        later.withColumn("_period", period_number(login_at, period_days)),
+        notices.withColumn("_period", F.explode(F.array(sent_in, sent_in + 1))),
+        ["id_usuario", "_period"],
+        "inner",
+    )
+    in_time = (login_at > sent_at) & (login_at <= plus_days(sent_at, days))
+    return paired.where(in_time).drop("_period")
 
 
 def with_first_return(

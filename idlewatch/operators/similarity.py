@@ -17,9 +17,10 @@ def near_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     many have the same start or the same host.
     """
     (left_text,), (right_text,) = left.columns, right.columns
+    # Spark's size estimates ignore that a text has dozens of keys, so it must not broadcast them.
     return (
         _with_keys(left, left_text)
-        .join(_with_keys(right, right_text), "_key")
+        .join(_with_keys(right, right_text).hint("merge"), "_key")
         .select(left_text, right_text, F.levenshtein(left_text, right_text, 1).alias("n_edits"))
         .where(F.col("n_edits") >= 0)
         .distinct()

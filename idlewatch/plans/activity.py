@@ -11,7 +11,7 @@ from idlewatch.functions.dates import days_between, hours_between, local_time, n
 from idlewatch.functions.status import count_name, status_for
 from idlewatch.operators.accounts import classify_accounts, with_status
 from idlewatch.operators.calendars import date_range
-from idlewatch.operators.exports import snapshots
+from idlewatch.operators.exports import latest_accounts, snapshots
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.ordering import exact_median
 from idlewatch.operators.receipts import delivered_notices, notice_deliveries
@@ -62,24 +62,15 @@ def daily_status_counts(
     on which it passes a threshold or comes back, and the counts are running sums of those changes.
     """
     since = since or policy.run_date.replace(month=1, day=1)
-    spans = with_next_login(activity_spans(Tables(spark, data_dir).logins(), policy.inactive_days))
-    is_first = F.row_number().over(Window.partitionBy("id_usuario").orderBy("period")) == 1
-    back_on = next_midnight(F.col("next_at"))
-
-    changes = [_change(F.when(is_first, next_midnight(F.col("first_at"))), "seen", 1)]
-    for level, days in (("idle", policy.inactive_days), ("gone", policy.deactivated_days)):
-        passed_on = F.date_add(next_midnight(F.col("last_at")), days)
-        passed = back_on.isNull() | (passed_on < back_on)
-        changes.append(_change(F.when(passed, passed_on), level, 1))
-        changes.append(_change(F.when(passed, back_on), level, -1))
+    spans = activity_spans(Tables(spark, data_dir).logins(), policy.inactive_days)
     daily = (
-        spans.select(F.array(*changes).alias("changes"))
-        .select(F.inline("changes"))
+        _level_changes(spans, policy)
         .where(F.col("day") <= policy.run_date)
         .groupBy(F.greatest("day", F.lit(since)).alias("as_of"))
         .agg(*[F.sum(level).alias(level) for level in _LEVELS])
     )
-    seen, idle, gone = (F.sum(F.zeroifnull(level)).over(Window.orderBy("as_of")) for level in _LEVELS)
+    so_far = Window.orderBy("as_of")
+    seen, idle, gone = (F.sum(F.zeroifnull(level)).over(so_far) for level in _LEVELS)
     calendar = date_range(spark, since, policy.run_date, "as_of")
     return calendar.join(daily, "as_of", "left").select(
         "as_of",
@@ -117,9 +108,10 @@ def approx_active_accounts(
         .agg(F.hll_union_agg("sketch").alias("sketch"))
     )
     each_window = F.explode(F.lit(sorted(set(windows))))
+    each_block = F.explode(F.sequence(F.lit(0), F.col("window_days") - 1, F.lit(block)))
     estimates = (
         blocks.withColumn("window_days", each_window)
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1, F.lit(block))))
+        .withColumn("shift", each_block)
         .withColumn("as_of", F.date_add(day, "shift"))
         .where(day.between(since, policy.run_date))
         .groupBy("as_of", "window_days")
@@ -137,7 +129,8 @@ def idle_spells(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POL
     start, end = F.col("started_at"), F.coalesce("ended_at", now)
     spells = materialize(
         with_next_login(spans)
-        .select("id_usuario", F.col("last_at").alias("started_at"), F.col("next_at").alias("ended_at"))
+        .withColumnsRenamed({"last_at": "started_at", "next_at": "ended_at"})
+        .select("id_usuario", "started_at", "ended_at")
         .withColumn("idle_days", days_between(start, end))
         .where(F.col("idle_days") >= policy.inactive_days)
         .withColumn("estado", status_for(F.col("idle_days"), policy))
@@ -173,7 +166,8 @@ def notice_response(
         .withColumn("answer_rate", F.col("n_answered") / F.col("n_notices"))
     )
     medians = exact_median(responses, "hours", group, tie_break="id_usuario")
-    return lookup(counts, medians, group, nulls_match=True).withColumnRenamed("median", "median_hours")
+    medians = medians.withColumnRenamed("median", "median_hours")
+    return lookup(counts, medians, group, nulls_match=True)
 
 
 def overdue_accounts(
@@ -204,6 +198,45 @@ def overdue_accounts(
     )
 
 
+def unlisted_sign_ins(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """List the accounts that are in use although the roster lacks them, so no run checks them.
+
+    For one that an earlier export did list, ``last_listed_on`` and ``id_jefatura`` say when, and
+    which manager to ask.
+    """
+    tables = Tables(spark, data_dir)
+    # Older sign-ins cannot make an account active, so the scan skips them.
+    active_since = local_time(policy.run_date - timedelta(days=policy.inactive_days))
+    in_use = last_logins(tables.logins().where(F.col("login_at") > active_since))
+    once_listed = latest_accounts(tables.history(), ["id_jefatura"]).select(
+        "id_usuario", F.col("last_seen").alias("last_listed_on"), "id_jefatura"
+    )
+    listed = tables.users().select("id_usuario").distinct()
+    return in_use.join(listed, "id_usuario", "left_anti").join(once_listed, "id_usuario", "left")
+
+
+def _level_changes(spans: DataFrame, policy: Policy) -> DataFrame:
+    """One row for each day on which an account enters or leaves one of the levels."""
+    is_first = F.row_number().over(Window.partitionBy("id_usuario").orderBy("period")) == 1
+    dated = with_next_login(spans).select(
+        F.when(is_first, next_midnight(F.col("first_at"))).alias("new_on"),
+        next_midnight(F.col("last_at")).alias("quiet_from"),
+        next_midnight(F.col("next_at")).alias("back_on"),
+    )
+
+    def stays_away(days: int) -> Column:
+        return F.isnull("back_on") | (F.datediff("back_on", "quiet_from") > days)
+
+    changes = [_change(F.col("new_on"), "seen", 1)]
+    for level, days in (("idle", policy.inactive_days), ("gone", policy.deactivated_days)):
+        changes.append(_change(F.when(stays_away(days), F.date_add("quiet_from", days)), level, 1))
+        changes.append(_change(F.when(stays_away(days), F.col("back_on")), level, -1))
+    eventful = dated.where(F.isnotnull("new_on") | stays_away(policy.inactive_days))
+    return eventful.select(F.inline(F.array(*changes)))
+
+
 def _change(day: Column, level: str, step: int) -> Column:
     """On ``day``, one account more or fewer is at the given level or beyond."""
     steps = [F.lit(step if name == level else 0).alias(name) for name in _LEVELS]

@@ -23,7 +23,9 @@ def save(
     return write_table(rows, path, partition_by)
 
 
-def open_state(tables: Tables, state_dir: str | None, import_kinds: Sequence[str] = KINDS) -> RunState:
+def open_state(
+    tables: Tables, state_dir: str | None, import_kinds: Sequence[str] = KINDS
+) -> RunState:
     """Open a state folder, or else a new one, and copy ledgers into it unless that was done."""
     state = RunState(tables.spark, state_dir or new_folder(tables.spark, "state"))
     for kind in import_kinds:

@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idlewatch.operators.accounts import classify_accounts
+from idlewatch.operators.accounts import classify_accounts, normalize_addresses, read_logins
 from idlewatch.operators.exports import (
     count_transitions,
     export_dates,
     extend_periods,
+    latest_accounts,
     merge_accounts,
     snapshots,
 )
@@ -43,8 +44,9 @@ def roster_upsert(
     set_aside.append(nameless)
 
     for dates in _backlog_then_latest(export_dates(history)):
-        stored = accounts.read() if accounts.exists() else None
-        merged = merge_accounts(stored, snapshots(_exports_on(history, dates), policy))
+        latest = latest_accounts(_exports_on(history, dates))
+        new = read_logins(normalize_addresses(latest), policy).select(*latest.columns)
+        merged = merge_accounts(accounts.read(), new) if accounts.exists() else new
         accounts.replace(merged, label=max([_merged_until(accounts), *dates]).isoformat())
     latest_export = F.lit(_merged_until(accounts).isoformat()).cast("date")
     return accounts.read().withColumn("listed", F.col("last_seen") == latest_export)

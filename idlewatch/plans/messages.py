@@ -1,25 +1,31 @@
 """The forms in which messages are handed over: digests, pages, reports, mails and send lists."""
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.functions.dates import local_time
 from idlewatch.functions.html import display_name
-from idlewatch.functions.mime import fits_header, mime_message
-from idlewatch.functions.text import csv_line
+from idlewatch.functions.text import csv_line, mail_host
 from idlewatch.operators.accounts import attach_manager, clean_managers, find_candidates
 from idlewatch.operators.digests import fold_pages, fold_teams, team_members
-from idlewatch.operators.messages import ENVELOPE, in_dispatch_order, render_messages, with_headers
+from idlewatch.operators.messages import (
+    ENVELOPE,
+    in_dispatch_order,
+    pack_messages,
+    render_messages,
+    with_headers,
+)
 from idlewatch.operators.ordering import ordered_concat
-from idlewatch.operators.routing import DUE
+from idlewatch.operators.routing import DUE, unnotified
 from idlewatch.plans.common import planned_envelopes, routed_candidates, save
-from idlewatch.policy import DEFAULT_POLICY, Policy
+from idlewatch.policy import DEFAULT_PAGE_SIZE, DEFAULT_POLICY, MANAGER, Policy
 from idlewatch.session import materialize
 from idlewatch.sources.tables import Tables
 
 REPORT_COLUMNS = ("id_usuario", "nombre", "correo", "dias_inactivo", "estado")
+SENDING_STARTS = time(9, 30)
 
 
 def manager_digests(
@@ -28,20 +34,24 @@ def manager_digests(
     """Fold each manager's idle accounts into a count and the rows of an HTML table."""
     tables = Tables(spark, data_dir)
     teams = fold_teams(find_candidates(tables.users(), policy))
-    return attach_manager(teams, clean_managers(tables.managers())).select(
-        "id_jefatura",
-        display_name(F.col("nombre_jefatura"), F.col("id_jefatura")).alias("nombre_jefatura"),
-        "correo_jefatura",
-        "n_usuarios",
-        "filas_html",
-    )
+    return _addressed(teams, tables, "n_usuarios", "filas_html")
 
 
-def paged_digests(
-    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY, page_size: int = 50
+def unnotified_managers(
+    spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
+    """List the managers of idle accounts whose address is not in the manager ledger."""
+    tables = Tables(spark, data_dir)
+    members = team_members(find_candidates(tables.users(), policy))
+    teams = members.groupBy("id_jefatura").agg(F.count("*").alias("n_usuarios"))
+    managers = _addressed(teams, tables, "n_usuarios")
+    return unnotified(managers, tables.ledger(MANAGER), "correo_jefatura")
+
+
+def paged_digests(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Cut each manager's table into pages, so that a team of any size can be mailed."""
-    return fold_pages(find_candidates(Tables(spark, data_dir).users(), policy), page_size)
+    candidates = find_candidates(Tables(spark, data_dir).users(), policy)
+    return fold_pages(candidates, policy.page_size or DEFAULT_PAGE_SIZE)
 
 
 def manager_report_attachments(
@@ -80,14 +90,8 @@ def mime_messages(
     """Write each due message as a complete mail; one whose address is unsafe stays unpacked."""
     tables = Tables(spark, data_dir)
     banner = tables.banner()
-    packed = fits_header(F.col("recipient"))
-    eml = mime_message(*map(F.col, ("sender", "recipient", "subject", "body_html")), banner)
-    mails = with_headers(_due_messages(tables, policy, escape=False), policy).select(
-        *ENVELOPE,
-        packed.alias("packed"),
-        (packed & F.lit(banner is not None)).alias("has_banner"),
-        F.when(packed, eml).alias("eml"),
-    )
+    messages = with_headers(_due_messages(tables, policy, escape=False), policy)
+    mails = pack_messages(messages, banner).select(*ENVELOPE, "packed", "has_banner", "eml")
     return save(mails, output_dir, "mails")
 
 
@@ -96,7 +100,7 @@ def dispatch_order(
     data_dir: str,
     policy: Policy = DEFAULT_POLICY,
     output_dir: str | None = None,
-    starts_at: time = time(9, 30),
+    starts_at: time = SENDING_STARTS,
     pause_seconds: int = 1,
 ) -> DataFrame:
     """Write the due messages in sending order, each with the earliest time to send it.
@@ -104,13 +108,44 @@ def dispatch_order(
     Read in the order of their names, the written files give the messages by ascending ``seq``.
     """
     due = planned_envelopes(Tables(spark, data_dir), policy).where(F.col("route") == DUE)
-    start = local_time(datetime.combine(policy.run_date, starts_at))
-    not_before = F.timestamp_add("SECOND", (F.col("seq") - 1) * pause_seconds, start)
-    schedule = in_dispatch_order(due).select("seq", *ENVELOPE, not_before.alias("not_before"))
-    return save(schedule, output_dir, "dispatch")
+    not_before = _not_before(policy.run_date, starts_at, pause_seconds)
+    return save(in_dispatch_order(due).select("seq", *ENVELOPE, not_before), output_dir, "dispatch")
+
+
+def dispatch_by_host(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    output_dir: str | None = None,
+    starts_at: time = SENDING_STARTS,
+    pause_seconds: int = 1,
+) -> DataFrame:
+    """Write one paced queue of due messages per mail host, for mailers that work side by side.
+
+    A single queue with a pause of one second carries only 86,400 messages a day. Pacing each host
+    on its own is as polite to every host, and takes only as long as the largest of them.
+    """
+    due = planned_envelopes(Tables(spark, data_dir), policy).where(F.col("route") == DUE)
+    queues = in_dispatch_order(due.withColumn("mail_host", mail_host("recipient")), ["mail_host"])
+    not_before = _not_before(policy.run_date, starts_at, pause_seconds)
+    return save(queues.select("mail_host", "seq", *ENVELOPE, not_before), output_dir, "queues")
+
+
+def _addressed(teams: DataFrame, tables: Tables, *columns: str) -> DataFrame:
+    return attach_manager(teams, clean_managers(tables.managers())).select(
+        "id_jefatura",
+        display_name(F.col("nombre_jefatura"), F.col("id_jefatura")).alias("nombre_jefatura"),
+        "correo_jefatura",
+        *columns,
+    )
 
 
 def _due_messages(tables: Tables, policy: Policy, escape: bool) -> DataFrame:
     templates = tables.templates()
     routed = materialize(routed_candidates(tables, policy).drop("ultimo_login"))
     return render_messages(routed, templates, policy, escape=escape)
+
+
+def _not_before(run_date: date, starts_at: time, pause_seconds: int) -> Column:
+    start = local_time(datetime.combine(run_date, starts_at))
+    return F.timestamp_add("SECOND", (F.col("seq") - 1) * pause_seconds, start).alias("not_before")

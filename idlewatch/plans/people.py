@@ -39,7 +39,7 @@ def match_duplicate_people(
 
     Every name and address that an account has had in any export counts, compared without case,
     accents, word order or trailing notes. Two accounts match if they agree in the name and differ
-    by a typing error at most in a personal address, or the other way round. A name alone never
+    by a typing error at most in a personal address, or the other way about. A name alone never
     matches, and neither do addresses with different numbers, which is how namesakes are told
     apart. Team mailboxes and colleagues' addresses are no evidence.
 
@@ -49,11 +49,7 @@ def match_duplicate_people(
     tables = Tables(spark, data_dir)
     users = tables.users().where(F.isnotnull("id_usuario"))
     sightings = users.unionByName(tables.history(), allowMissingColumns=True)
-    identities = materialize(_identities(sightings))
-    numbered_name = F.concat_ws(" ", "name", F.regexp_replace("address", r"\D", ""))
-    members = _near_keys(identities.withColumn("name", numbered_name), "name", "address").union(
-        _near_keys(identities, "address", "name")
-    )
+    members = materialize(_match_keys(materialize(_identities(sightings))))
 
     shown = ["id_usuario", "nombre", "correo", "dias_inactivo", "estado"]
     accounts = classify_accounts(users, policy).select(*shown, "ultimo_login")
@@ -97,6 +93,22 @@ def _identities(sightings: DataFrame) -> DataFrame:
     return named.unionByName(lookup(guessed, written, ["name", "address"], "left_semi")).distinct()
 
 
+def _match_keys(identities: DataFrame) -> DataFrame:
+    """Accounts as ``node``, with keys that tie the matching ones together.
+
+    Accounts with the very same name and address share one key. Only one of them takes part in the
+    search for typing errors, which needs a key for every character.
+    """
+    spellings = identities.groupBy("name", "address").agg(F.min("id_usuario").alias("id_usuario"))
+    numbered_name = F.concat_ws(" ", "name", F.regexp_replace("address", r"\D", ""))
+    numbered = spellings.withColumn("name", numbered_name)
+    return (
+        _keyed(identities, "address", "name")
+        .union(_near_keys(spellings, equal="address", near="name"))
+        .union(_near_keys(numbered, equal="name", near="address"))
+    )
+
+
 def _near_keys(identities: DataFrame, equal: str, near: str) -> DataFrame:
     """Keys shared by identities that agree in one column and nearly agree in the other."""
     contested = (
@@ -105,5 +117,9 @@ def _near_keys(identities: DataFrame, equal: str, near: str) -> DataFrame:
         .where("is_contested")
     )
     variants = with_deletions(lookup(identities, contested, [equal], "left_semi"), near, "variant")
-    key = F.array(F.xxhash64(equal), F.xxhash64("variant"))
-    return variants.select(F.col("id_usuario").alias("node"), key.alias("key"))
+    return _keyed(variants, equal, "variant")
+
+
+def _keyed(rows: DataFrame, *texts: str) -> DataFrame:
+    key = F.array(*[F.xxhash64(text) for text in texts])
+    return rows.select(F.col("id_usuario").alias("node"), key.alias("key"))

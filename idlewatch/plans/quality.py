@@ -29,24 +29,25 @@ def quarantine_roster_rows(
         .where(F.col("n_rows") > 1)
     )
     rows = classify_rows(users.withColumn("original", F.struct("*")), policy)
+    rows = rows.withColumn("state", login_state("login_text", "ultimo_login"))
     rows = lookup(rows, repeated, ["id_usuario"], nulls_match=True)
     rows = flag_members(rows, tables.managers(), ["id_jefatura"], "manager_known")
 
-    state = login_state("login_text", "ultimo_login")
     checks = {
         "missing_id": F.isnull("id_usuario"),
         "repeated_id": F.col("src_pos") > F.col("first_pos"),
         "missing_address": ~has_text("correo"),
         "malformed_address": has_text("correo") & ~is_well_formed("correo"),
-        "missing_login": state == "missing",
-        "unreadable_login": state == "unreadable",
+        "missing_login": F.col("state") == "missing",
+        "unreadable_login": F.col("state") == "unreadable",
         "future_login": F.col("ultimo_login").cast("date") > policy.run_date,
         "missing_manager": F.isnull("id_jefatura"),
         "unknown_manager": F.isnotnull("id_jefatura") & ~F.col("manager_known"),
     }
-    found = F.array(*[F.when(applies, problem) for problem, applies in checks.items()])
-    flagged = rows.select("original.*", F.array_compact(found).alias("problems"))
-    quarantine = save(flagged.where(F.size("problems") > 0), output_dir, "quarantine")
+    # Like array_compact, concat_ws drops nulls, but it keeps the stage in generated code.
+    found = F.concat_ws(" ", *[F.when(applies, problem) for problem, applies in checks.items()])
+    flagged = rows.where(found != "").select("original.*", F.split(found, " ").alias("problems"))
+    quarantine = save(flagged, output_dir, "quarantine")
     return quarantine.select("src_pos", F.explode("problems").alias("problem"), "id_usuario")
 
 

@@ -120,11 +120,11 @@ def upcoming_status_changes(
     """List the accounts that will soon cross a threshold unless they sign in, and when."""
     tables = Tables(spark, data_dir)
     days = F.col("dias_inactivo")
-    next_threshold = F.when(is_idle(policy), policy.deactivated_days).otherwise(policy.inactive_days)
+    threshold = F.when(is_idle(policy), policy.deactivated_days).otherwise(policy.inactive_days)
     changing = (
         classify_accounts(tables.users(), policy)
-        .where((next_threshold - days).between(1, days_ahead) & F.isnotnull("ultimo_login"))
-        .withColumn("next_estado", status_for(next_threshold, policy))
+        .where((threshold - days).between(1, days_ahead) & F.isnotnull("ultimo_login"))
+        .withColumn("next_estado", status_for(threshold, policy))
     )
     gets_notice = (F.col("next_estado") == INACTIVE) & (F.col("notice_route") == DUE)
     return route_notices(changing, tables.ledger(USER)).select(
@@ -133,7 +133,7 @@ def upcoming_status_changes(
         "correo",
         "estado",
         "next_estado",
-        F.date_add(F.lit(policy.run_date), next_threshold - days).alias("change_date"),
+        F.date_add(F.lit(policy.run_date), threshold - days).alias("change_date"),
         gets_notice.alias("gets_notice"),
     )
 

@@ -19,7 +19,7 @@ from idlewatch.operators.messages import ENVELOPE, MESSAGE_KEY, envelopes
 from idlewatch.operators.receipts import reconcile_receipts
 from idlewatch.operators.routing import DUE
 from idlewatch.plans.common import count_changes, open_state, planned_envelopes, save
-from idlewatch.policy import DEFAULT_POLICY, MANAGER, USER, Policy
+from idlewatch.policy import DEFAULT_PAGE_SIZE, DEFAULT_POLICY, MANAGER, USER, Policy
 from idlewatch.runs import commit_receipts, plan_run
 from idlewatch.session import materialize
 from idlewatch.sources.state import RunState
@@ -33,21 +33,23 @@ def notification_run(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Plan a run: write the outbox of notices to idle users and digests to their managers."""
-    tables = Tables(spark, data_dir)
-    outbox = plan_run(
-        tables.users(),
-        tables.managers(),
-        open_state(tables, state_dir, import_kinds=()),
-        policy,
-        templates=tables.templates(),
-        banner=tables.banner(),
-        outside_ledgers=tables.ledgers(),
-    )
-    return outbox.select(
+    return _plan_mail(Tables(spark, data_dir), policy, state_dir).select(
         "message_id", *MESSAGE_KEY, "sender", "recipient", "subject", "body_html", "asset_cid"
     )
 
 
+def paged_notification_run(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    state_dir: str | None = None,
+) -> DataFrame:
+    """Plan a run whose digests go out in pages, so that no team is too large for it."""
+    paged = replace(policy, page_size=policy.page_size or DEFAULT_PAGE_SIZE)
+    outbox = _plan_mail(Tables(spark, data_dir), paged, state_dir)
+    return outbox.select(*ENVELOPE, "page_no", "n_pages", "body_html")
+
+
 def user_notice_run(
     spark: SparkSession,
     data_dir: str,
@@ -153,8 +155,7 @@ def resume_stopped_run(
         F.col("n_after").alias("n_entries"),
     )
     return (
-        restarted.outbox(policy.run_date)
-        .read()
+        restarted.messages(policy.run_date)
         .join(entries, "message_id", "left")
         .fillna({"recorded": "never", "n_entries": 0})
         .select(*ENVELOPE, "recorded", "n_entries")
@@ -189,7 +190,8 @@ def replay_runs(
     never again. So all runs are planned at once, and no ledger is carried through a loop.
     """
     tables = Tables(spark, data_dir)
-    candidates = select_candidates(classify_exports(tables.history(), policy), policy, ["export_date"])
+    accounts = classify_exports(tables.history(), policy)
+    candidates = select_candidates(accounts, policy, by=["export_date"])
     managed = attach_manager(candidates, clean_managers(tables.managers())).select(
         F.col("export_date").alias("run_date"),
         "src_pos",
@@ -211,6 +213,18 @@ def replay_runs(
     return stored.select(*messages.columns)
 
 
+def _plan_mail(tables: Tables, policy: Policy, state_dir: str | None) -> DataFrame:
+    return plan_run(
+        tables.users(),
+        tables.managers(),
+        open_state(tables, state_dir, import_kinds=()),
+        policy,
+        templates=tables.templates(),
+        banner=tables.banner(),
+        outside_ledgers=tables.ledgers(),
+    )
+
+
 def _run_for(kind: str, tables: Tables, policy: Policy, state_dir: str | None) -> DataFrame:
     state = open_state(tables, state_dir, import_kinds=[kind])
     templates = tables.templates([kind])

@@ -65,9 +65,8 @@ def combine_site_rosters(
         )
         .select("src_pos", "id_usuario", "n_files", "first.*")
     )
-    roster = classify_rows(accounts, policy).select(
-        "src_pos", "id_usuario", "file_path", "row_no", "n_files", "correo", "dias_inactivo", "estado"
-    )
+    origin = ["src_pos", "id_usuario", "file_path", "row_no", "n_files"]
+    roster = classify_rows(accounts, policy).select(*origin, "correo", "dias_inactivo", "estado")
     return save(roster, output_dir, "roster")
 
 

@@ -1,6 +1,7 @@
 WITH records AS (
     SELECT id_jefatura, src_pos, array_to_string([
-        if(regexp_matches(field, '[,"\r\n]'), '"' || replace(field, '"', '""') || '"', concat(field))
+        if(regexp_matches(field, '[,"\r\n]'), '"' || replace(field, '"', '""') || '"',
+           concat(field))
         FOR field IN [id_usuario::TEXT, nombre, correo, dias_inactivo::TEXT, estado]
     ], ',') || chr(10) AS record
     FROM candidates

@@ -168,7 +168,9 @@ digests AS (
 template_pieces AS (
     SELECT kind, generate_subscripts(texts, 1) AS piece_no, unnest(texts) AS piece,
            unnest(regexp_extract_all(template_html, '\{\{ *(\w+) *\}\}', 1)) AS placeholder
-    FROM (SELECT *, string_split_regex(template_html, '\{\{ *\w+ *\}\}') AS texts FROM mail_templates)
+    FROM (
+        SELECT *, string_split_regex(template_html, '\{\{ *\w+ *\}\}') AS texts FROM mail_templates
+    )
 ),
 bodies AS (
     SELECT escaped, kind, entity_id,

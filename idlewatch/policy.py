@@ -20,6 +20,9 @@ KINDS = (USER, MANAGER)
 SUBJECTS = {USER: "Notificación de Inactividad", MANAGER: "Resumen de Cuentas Inactivas"}
 BANNER_CID = "bannerimage"
 
+# The page size of jobs that always cut digests into pages, where the policy names none.
+DEFAULT_PAGE_SIZE = 50
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -33,6 +36,9 @@ class Policy:
         no_login_days: Days idle assumed for an account without a readable login.
         sender: The address that messages come from.
         extra_login_formats: Spark datetime patterns for logins that no built-in form fits.
+        page_size: The most accounts in one mail of a digest. By default a digest is one mail.
+        max_unreadable_share: The share of sheet rows with an unreadable login beyond which a run
+            is refused. Such rows count as idle, so a new date format could have everyone notified.
     """
 
     run_date: date = field(default_factory=date.today)
@@ -42,12 +48,16 @@ class Policy:
     no_login_days: int = 999
     sender: str = "avisos@example.com"
     extra_login_formats: tuple[str, ...] = ()
+    page_size: int | None = None
+    max_unreadable_share: float | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.inactive_days <= self.deactivated_days:
             raise ValueError("thresholds must satisfy 0 < inactive_days <= deactivated_days")
         if self.grace_days < 0:
             raise ValueError("grace_days must not be negative")
+        if self.page_size is not None and self.page_size < 1:
+            raise ValueError("page_size must be at least 1")
         if not (self.sender and self.sender.isascii() and self.sender.isprintable()):
             raise ValueError("sender must be printable ASCII, since it goes into a mail header")
 

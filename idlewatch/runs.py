@@ -1,7 +1,7 @@
-"""The two halves of a run: plan it into an outbox, and commit the mailer's receipts.
+"""The steps of a run: plan it into an outbox, pack the mails, and commit the mailer's receipts.
 
-The library sends no mail. Keeping the outbox and the receipts as tables means that either half
-can stop at any point and simply be started again.
+The library sends no mail. Keeping the outbox and the receipts as tables means that each step can
+stop at any point and simply be started again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.functions.mime import Banner
-from idlewatch.operators.accounts import clean_managers, find_candidates
+from idlewatch.functions.status import login_state
+from idlewatch.operators.accounts import clean_managers, find_candidates, read_logins
 from idlewatch.operators.messages import (
     ENVELOPE,
     due_envelopes,
     envelopes,
+    on_one_page,
+    pack_messages,
     render_messages,
     with_headers,
 )
@@ -25,6 +28,7 @@ from idlewatch.operators.routing import DUE, route_candidates
 from idlewatch.policy import KINDS, MANAGER, USER, Policy
 from idlewatch.session import materialize
 from idlewatch.sources.headers import InputError
+from idlewatch.sources.mail import banner_table, pick_banner
 from idlewatch.sources.rosters import as_roster
 from idlewatch.sources.state import RunState
 
@@ -50,7 +54,7 @@ def plan_run(
         users: The raw account sheet.
         managers: The raw manager sheet.
         state: Where the run is stored, and whose ledgers and unanswered messages hold mail back.
-        policy: Run date, thresholds, grace period and sender.
+        policy: Run date, thresholds, grace period, sender and page size.
         templates: HTML by kind. Without it the outbox says who is due, but has no bodies.
         banner: The image that the bodies refer to, kept with the run.
         outside_ledgers: Further ``kind`` and ``correo`` entries to honour without copying them.
@@ -62,15 +66,17 @@ def plan_run(
         return outbox.read()
     if templates is not None and not set(kinds) <= set(templates):
         raise InputError(f"expected one template for each of: {', '.join(kinds)}")
+    users, managers = as_roster(users, USER), as_roster(managers, MANAGER)
+    _check_logins(users, policy)
 
     routed = route_candidates(
-        find_candidates(as_roster(users, USER), policy).drop("ultimo_login"),
-        clean_managers(as_roster(managers, MANAGER)),
+        find_candidates(users, policy).drop("ultimo_login"),
+        clean_managers(managers),
         _blocked_addresses(state, outside_ledgers),
     )
     if templates is None:
         routed = materialize(routed.drop("nombre", "nombre_jefatura", "dias_inactivo", "estado"))
-        messages = due_envelopes(routed)
+        messages = on_one_page(due_envelopes(routed))
     else:
         routed = materialize(routed)
         messages = render_messages(routed, templates, policy, kinds=kinds, escape=escape)
@@ -79,10 +85,19 @@ def plan_run(
     withheld = envelopes(routed).where(wanted & (F.col("route") != DUE))
     state.withheld(policy.run_date).replace(withheld)
     if banner:
-        image = F.lit(banner.file_name).alias("file_name"), F.lit(banner.content).alias("file_bytes")
-        state.banner(policy.run_date).replace(state.spark.range(1, numPartitions=1).select(*image))
-    outbox.replace(with_headers(messages.where(wanted), policy, has_banner=banner is not None))
-    return outbox.read()
+        state.banner(policy.run_date).replace(banner_table(state.spark, banner))
+    return outbox.replace(with_headers(messages.where(wanted), policy, has_banner=bool(banner)))
+
+
+def pack_run(state: RunState, run_date: date) -> DataFrame:
+    """Write a planned run's messages as complete mails, with the banner that the run has kept."""
+    outbox, kept = state.outbox(run_date).read(), state.banner(run_date)
+    if "body_html" not in outbox.columns:
+        raise InputError(f"the run of {run_date} was planned without templates")
+    mails = pack_messages(outbox, pick_banner(kept.read()) if kept.exists() else None)
+    return state.mails(run_date).replace(
+        mails.select("message_id", *ENVELOPE, "page_no", "n_pages", "packed", "eml")
+    )
 
 
 def commit_receipts(state: RunState, run_date: date, receipts: DataFrame) -> DataFrame:
@@ -97,8 +112,7 @@ def commit_receipts(state: RunState, run_date: date, receipts: DataFrame) -> Dat
     if outcomes.exists():
         known = outcomes.read().withColumn("_was_sent", F.col("outcome") == SENT)
     else:
-        planned = state.outbox(run_date).read().select("message_id", *ENVELOPE)
-        known = planned.withColumn("_was_sent", F.lit(False))
+        known = state.messages(run_date).withColumn("_was_sent", F.lit(False))
 
     recorded = (
         state.ledgers()
@@ -115,8 +129,31 @@ def commit_receipts(state: RunState, run_date: date, receipts: DataFrame) -> Dat
 
     new = reconciled.where("_is_new")
     state.record(new.select("kind", F.col("recipient").alias("correo"), "message_id"))
-    outcomes.replace(reconciled.drop("_is_new"))
-    return outcomes.read()
+    return outcomes.replace(reconciled.drop("_is_new"))
+
+
+def report_run(state: RunState, run_date: date) -> DataFrame:
+    """Every message that a stored run considered, with its ``outcome`` so far.
+
+    That is sent, failed or pending if it was queued, and else skipped, held or unroutable.
+    """
+    outcomes = state.outcomes(run_date)
+    if outcomes.exists():
+        queued = outcomes.read()
+    else:
+        queued = state.messages(run_date).withColumn("outcome", F.lit(PENDING))
+    withheld = state.withheld(run_date).read().select(*ENVELOPE, F.col("route").alias("outcome"))
+    return queued.select(*withheld.columns).unionByName(withheld)
+
+
+def _check_logins(users: DataFrame, policy: Policy) -> None:
+    if policy.max_unreadable_share is None:
+        return
+    is_unreadable = login_state("login_text", "ultimo_login") == "unreadable"
+    counts = read_logins(users, policy).agg(F.count_if(is_unreadable), F.count("*"))
+    n_unreadable, n_rows = counts.first()
+    if n_unreadable > policy.max_unreadable_share * n_rows:
+        raise InputError(f"{n_unreadable} of {n_rows} sheet rows have an unreadable login")
 
 
 def _blocked_addresses(state: RunState, outside_ledgers: DataFrame | None) -> DataFrame:

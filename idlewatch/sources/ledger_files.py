@@ -35,13 +35,13 @@ def ledger_entries(files: DataFrame) -> DataFrame:
         files.where(has_header(text))
         .withColumn("header_index", header_index)
         .select("*", F.posexplode(F.split(text, _LINE_END)).alias("index", "line"))
-        .where((F.col("index") > F.col("header_index")) & _has_value(line))
+        .where((F.col("index") > F.col("header_index")) & has_value(line))
         .select(
             "file_path",
             (F.col("index") + 1).alias("line_no"),
             "site",
             "kind",
-            _unquote(line).alias("correo"),
+            unquote(line).alias("correo"),
         )
     )
 
@@ -49,7 +49,7 @@ def ledger_entries(files: DataFrame) -> DataFrame:
 def count_entries(text: Column) -> Column:
     """The number of addresses in a file that is not refused."""
     body = F.regexp_replace(text, rf"{_PREAMBLE}(?:{_HEADER_LINE})?", "")
-    return F.size(F.filter(F.split(body, _LINE_END), _has_value)).cast("bigint")
+    return F.size(F.filter(F.split(body, _LINE_END), has_value)).cast("bigint")
 
 
 def extend_file(text: Column, records: Column) -> Column:
@@ -60,11 +60,13 @@ def extend_file(text: Column, records: Column) -> Column:
     return F.concat_ws("", text, line_end, header, records)
 
 
-def _has_value(line: Column) -> Column:
+def has_value(line: Column) -> Column:
+    """Whether a line is neither blank nor an empty quoted field."""
     return ~line.rlike(r'\A(?:[ \t]*+|"")\z')
 
 
-def _unquote(line: Column) -> Column:
+def unquote(line: Column) -> Column:
+    """The value of a line, which is all of it unless it is enclosed in quotes."""
     quoted = line.startswith('"') & line.endswith('"') & (line != '"')
     inner = F.substring(line, 2, F.length(line) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(line)

@@ -1,10 +1,11 @@
-"""Reading a ledger of notified addresses that is kept outside the state folder."""
+"""Ledgers of notified addresses that are kept outside the state folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.sources.headers import InputError, normalize_headers
-from idlewatch.sources.ledger_files import ledger_entries, refused_ledger_files
+from idlewatch.sources.ledger_files import HEADER, has_value, unquote
+from idlewatch.sources.lines import first_lines
 from idlewatch.sources.optional import load_if_present
 from idlewatch.sources.stored import empty_table
 
@@ -20,7 +21,8 @@ def scan_ledger(
     if file_format == "parquet":
         entries = load_if_present(spark.read.format("parquet"), path)
     elif file_format == "csv":
-        entries = _read_csv(spark, path, kind)
+        lines = load_if_present(spark.read.format("text"), path)
+        entries = None if lines is None else _csv_entries(lines)
     else:
         raise InputError(f"ledger format must be parquet or csv, not {file_format!r}")
     if entries is None:
@@ -30,17 +32,17 @@ def scan_ledger(
     )
 
 
-def _read_csv(spark: SparkSession, path: str, kind: str) -> DataFrame | None:
-    texts = load_if_present(spark.read.format("text").option("wholetext", True), path)
-    if texts is None:
-        return None
-    files = texts.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.lit("").alias("site"),
-        F.lit(kind).alias("kind"),
-        F.col("value").alias("file_text"),
+def write_ledger_csv(entries: DataFrame, path: str) -> None:
+    """Write the addresses of a ledger, as stored, to a new folder of one-column CSV files."""
+    entries.select("correo").dropna().write.csv(
+        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    refused = refused_ledger_files(files).first()
-    if refused:
-        raise InputError(f"{refused.file_path}: {refused.verdict}")
-    return ledger_entries(files)
+
+
+def _csv_entries(lines: DataFrame) -> DataFrame:
+    """A ledger has one address per line, so even a single large file is read by many tasks."""
+    filled, address = lines.where(has_value(F.col("value"))), unquote(F.col("value"))
+    headless = first_lines(filled).where(address != HEADER).first()
+    if headless:
+        raise InputError(f"{headless.file_path}: missing_header")
+    return filled.where(address != HEADER).select(address.alias("correo"))

@@ -50,6 +50,12 @@ def read_banner_file(spark: SparkSession, path: str) -> Banner | None:
     return None if files is None else _load_banner(files, "content")
 
 
+def banner_table(spark: SparkSession, banner: Banner) -> DataFrame:
+    """A banner as a table that ``pick_banner`` can read."""
+    columns = {"file_name": F.lit(banner.file_name), "file_bytes": F.lit(banner.content)}
+    return spark.range(1, numPartitions=1).withColumns(columns).drop("id")
+
+
 def _load_banner(images: DataFrame, column: str) -> Banner | None:
     content = F.when(F.length(column) <= MAX_BANNER_BYTES, F.col(column))
     image = images.select(content.alias("content")).first()

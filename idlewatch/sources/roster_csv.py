@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from idlewatch.sources.headers import ID_COLUMNS, REQUIRED_COLUMNS, InputError, clean_headers
+from idlewatch.sources.lines import first_lines
 
 # RFC 4180: quotes are doubled, and a quoted value may span lines.
 _DIALECT = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -37,20 +38,10 @@ def read_roster_csv(
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Group the files by their header line. Only file names and headers leave the executors."""
     lines = spark.read.text(path, lineSep="\n")
-    layouts = (
-        lines.where(F.col("value").rlike("(?i)src_pos"))
-        .select(
-            "value",
-            F.col("_metadata.file_path").alias("file"),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        )
-        .groupBy("file")
-        .agg(F.min_by("value", "place").alias("header_line"))
-        .collect()
-    )
+    layouts = first_lines(lines.where(F.col("value").rlike("(?i)src_pos"))).collect()
     files: dict[str, list[str]] = {}
-    for layout in layouts:
-        files.setdefault(layout.header_line, []).append(_literal_path(layout.file))
+    for file_path, header_line in layouts:
+        files.setdefault(header_line, []).append(_literal_path(file_path))
     if not files or len(layouts) < len(lines.inputFiles()):
         raise InputError(f"missing columns: src_pos is not in every file at {path}")
     return files

@@ -21,6 +21,7 @@ class RunState:
         runs/<date>/outbox/      the messages to send; a run is planned once this exists
         runs/<date>/withheld/    the messages that were not queued, and why
         runs/<date>/banner/      the image that the messages refer to
+        runs/<date>/mails/       the messages as complete mails, if they were packed
         runs/<date>/outcomes/    what the committed receipts say about each message
     """
 
@@ -50,9 +51,14 @@ class RunState:
                 self.ledger(kind).append(of_kind)
 
     def outbox(self, run_date: date) -> StoredTable:
-        """The messages that a run queued."""
+        """What a run queued: one row per mail, so several for a digest in pages."""
         return self._run_table(run_date, "outbox")
 
+    def messages(self, run_date: date) -> DataFrame:
+        """The id, key and recipient of each message in a run's outbox."""
+        first_pages = self.outbox(run_date).read().where(F.col("page_no") == 1)
+        return first_pages.select("message_id", "kind", "entity_id", "recipient")
+
     def withheld(self, run_date: date) -> StoredTable:
         """The messages that a run skipped, held back or could not address."""
         return self._run_table(run_date, "withheld")
@@ -61,6 +67,10 @@ class RunState:
         """The banner as it was when a run was planned."""
         return self._run_table(run_date, "banner")
 
+    def mails(self, run_date: date) -> StoredTable:
+        """The outbox of a run as complete mails."""
+        return self._run_table(run_date, "mails")
+
     def outcomes(self, run_date: date) -> StoredTable:
         """The outcome of each queued message, as of the run's last commit."""
         return self._run_table(run_date, "outcomes")

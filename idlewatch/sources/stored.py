@@ -91,28 +91,29 @@ class StoredTable:
             raise FileNotFoundError(f"no finished write under {self.path}")
         return empty_table(self.spark, self._schema)
 
-    def append(self, rows: DataFrame, label: str = "rows") -> None:
-        """Add rows to the table."""
-        self._write(rows, _ADDED, label)
+    def append(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+        """Add rows to the table, and return those rows as stored."""
+        return self._write(rows, _ADDED, label)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add rows unless a write with this label has finished before."""
         if label not in self.labels():
             self.append(rows, label)
 
-    def replace(self, rows: DataFrame, label: str = "rows") -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write(rows, _WHOLE, label)
+    def replace(self, rows: DataFrame, label: str = "rows") -> DataFrame:
+        """Make ``rows`` the whole table and return it. They may derive from the table itself."""
+        return self._write(rows, _WHOLE, label)
 
     def next_number(self) -> int:
         """The number that the next write will get."""
         return max((write.number for write in self._writes()), default=0) + 1
 
-    def _write(self, rows: DataFrame, mode: str, label: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
         # The random part keeps a new attempt out of the folder that a stopped one left behind.
-        name = f"{self.next_number():010d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
-        rows.write.options(**_MARK_SUCCESS).parquet(f"{self.path}/{name}")
+        folder = f"{self.path}/{self.next_number():010d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
+        rows.write.options(**_MARK_SUCCESS).parquet(folder)
         self._schema = self._schema or rows.schema
+        return self.spark.read.schema(self._schema).parquet(folder)
 
     def _writes(self) -> list[Write]:
         writes = []
@@ -146,11 +147,19 @@ class KeyedTable:
         """The current row of every key."""
         return self._newest().drop("_version")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or overwrite rows, at most one per key. Repeating an upsert changes nothing."""
-        self._stored.append(rows.withColumn("_version", F.lit(self._stored.next_number())))
+    def read_versions(self) -> DataFrame:
+        """The current rows along with some that they have replaced, which takes no shuffle."""
+        return self._stored.read().drop("_version")
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or overwrite rows, at most one per key, and return them as stored.
+
+        Repeating an upsert changes nothing.
+        """
+        added = self._stored.append(rows.withColumn("_version", F.lit(self._stored.next_number())))
         if len(self._stored.folders()) > self._compact_after:
             self._stored.replace(self._newest())
+        return added.drop("_version")
 
     def _newest(self) -> DataFrame:
         rows = self._stored.read()

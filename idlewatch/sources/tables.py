@@ -10,6 +10,7 @@ from idlewatch.policy import KINDS, MANAGER, USER
 from idlewatch.sources.ledgers import scan_ledger
 from idlewatch.sources.mail import pick_banner, pick_templates
 from idlewatch.sources.optional import load_if_present
+from idlewatch.sources.receipts import scan_receipts
 from idlewatch.sources.rosters import scan_roster
 from idlewatch.sources.site_files import read_ledger_folder, read_workbook_folder
 
@@ -50,7 +51,7 @@ class Tables:
 
     def receipts(self) -> DataFrame:
         """The mailer's delivery attempts, of all runs."""
-        return self._read("receipts")
+        return scan_receipts(self.spark, self.path("receipts"))
 
     def logins(self) -> DataFrame:
         """The sign-in log."""

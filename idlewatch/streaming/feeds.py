@@ -19,7 +19,7 @@ BATCH_BYTES_PER_CORE = 1 << 30
 
 
 def read_feed(tables: Tables, name: str) -> DataFrame:
-    """Stream the Parquet files of a table, those present and those to come, in a declared schema."""
+    """Stream a table's Parquet files, those present and those to come, in a declared schema."""
     batch_bytes = BATCH_BYTES_PER_CORE * tables.spark.sparkContext.defaultParallelism
     reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A plain path would have to be a folder; a glob also matches a table that is a single file.

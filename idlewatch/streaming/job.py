@@ -28,7 +28,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+        """Bring the stored tables up to date with one batch.
+
+        Spark turns adaptive execution off for the batches of a stateful stream, and with it the
+        splitting of hot keys. So a batch is stored first, and the stored rows are joined.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:

@@ -16,6 +16,9 @@ from idlewatch.sources.tables import Tables
 from idlewatch.streaming.feeds import read_feed
 from idlewatch.streaming.job import StreamJob
 
+_HOURS = """hour_start TIMESTAMP_NTZ, kind STRING, n_attempts BIGINT, n_ok BIGINT, n_failed BIGINT,
+    n_unknown BIGINT"""
+
 
 class LedgerRecorder(StreamJob):
     """Commits the receipts of a planned run batch by batch, so that a crash loses no entry."""
@@ -31,7 +34,7 @@ class LedgerRecorder(StreamJob):
         commit_receipts(self._state, self._run_date, batch)
 
     def result(self) -> DataFrame:
-        messages = self._state.outbox(self._run_date).read().select("message_id", "entity_id")
+        messages = self._state.messages(self._run_date).select("message_id", "entity_id")
         entries = self._state.ledgers().join(messages, "message_id")
         return entries.select("kind", "entity_id", "correo")
 
@@ -45,8 +48,7 @@ class DeliveryCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, state_dir: str | None = None) -> None:
         super().__init__(spark, state_dir)
-        columns = ["hour_start TIMESTAMP_NTZ", "kind STRING", *(f"{n} BIGINT" for n in self._COUNTS)]
-        self._hours = StoredTable(spark, f"{self.folder}/hours", ", ".join(columns))
+        self._hours = StoredTable(spark, f"{self.folder}/hours", _HOURS)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         # Unlike dropDuplicates, an aggregate merges copies before the shuffle. It reports a
@@ -66,7 +68,8 @@ class DeliveryCounts(StreamJob):
         label = f"batch-{batch_id}"
         if label not in self._hours.labels():
             sums = [F.sum(name).alias(name) for name in self._COUNTS]
-            self._hours.replace(self._hours.read().union(added).groupBy(*self._KEYS).agg(*sums), label)
+            totals = self._hours.read().union(added).groupBy(*self._KEYS).agg(*sums)
+            self._hours.replace(totals, label)
 
     def result(self) -> DataFrame:
         rate = F.try_divide("n_failed", F.col("n_ok") + F.col("n_failed"))
@@ -79,7 +82,7 @@ def stream_receipts_to_ledger(
     policy: Policy = DEFAULT_POLICY,
     state_dir: str | None = None,
 ) -> DataFrame:
-    """Plan a run, record each delivered message as its receipt arrives, and give the new entries."""
+    """Plan a run, and record each delivered message in its ledger as the receipt arrives."""
     tables = Tables(spark, data_dir)
     state = open_state(tables, state_dir)
     plan_run(tables.users(), tables.managers(), state, policy)

@@ -13,6 +13,8 @@ from idlewatch.sources.workbooks import OK, Workbooks
 from idlewatch.streaming.feeds import read_feed
 from idlewatch.streaming.job import StreamJob
 
+_ACCOUNTS = """id_usuario BIGINT, src_pos BIGINT, correo STRING, ultimo_login STRING,
+    id_jefatura BIGINT"""
 _NOTICES = """id_usuario BIGINT, notice STRUCT<src_pos BIGINT, id_usuario BIGINT, recipient STRING,
     dias_inactivo INT, estado STRING, nombre_jefatura STRING>"""
 _FILE_COUNTS = """file_path STRING, site STRING, verdict STRING, n_rows BIGINT, n_activo BIGINT,
@@ -34,7 +36,9 @@ class DueNotices(StreamJob):
         super().__init__(managers.sparkSession, state_dir)
         self.folder = f"{self.folder}/{policy.run_date}"
         self._managers, self._ledger, self._policy = clean_managers(managers), ledger, policy
-        self._notices = KeyedTable(self.spark, f"{self.folder}/notices", _NOTICES, ["id_usuario"])
+        key = ["id_usuario"]
+        self._accounts = KeyedTable(self.spark, f"{self.folder}/accounts", _ACCOUNTS, key)
+        self._notices = KeyedTable(self.spark, f"{self.folder}/notices", _NOTICES, key)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         row = F.struct("src_pos", "correo", "ultimo_login", "id_jefatura")
@@ -42,7 +46,7 @@ class DueNotices(StreamJob):
         return first.select("id_usuario", "row.*")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        accounts = attach_manager(classify_rows(batch, self._policy), self._managers)
+        changed = classify_rows(self._accounts.upsert(batch), self._policy)
         is_due = is_idle(self._policy) & (F.col("notice_route") == DUE)
         notice = F.struct(
             "src_pos",
@@ -52,7 +56,7 @@ class DueNotices(StreamJob):
             "estado",
             "nombre_jefatura",
         )
-        routed = route_notices(accounts, self._ledger)
+        routed = route_notices(attach_manager(changed, self._managers), self._ledger)
         self._notices.upsert(routed.select("id_usuario", F.when(is_due, notice).alias("notice")))
 
     def result(self) -> DataFrame:

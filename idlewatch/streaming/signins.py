@@ -1,5 +1,8 @@
 """Following the sign-in feed: last logins, idle alerts and returns after a notice."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +18,12 @@ from idlewatch.streaming.feeds import read_feed
 from idlewatch.streaming.job import StreamJob
 
 _LAST_LOGINS = "id_usuario BIGINT, ultimo_login TIMESTAMP_NTZ, canal STRING"
-_SPANS = "id_usuario BIGINT, period BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ"
+_SPANS = """id_usuario BIGINT, period BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ,
+    received_at TIMESTAMP_NTZ"""
 _ALERTS = """id_usuario BIGINT,
     alerts ARRAY<STRUCT<last_login TIMESTAMP_NTZ, estado STRING, alert_at TIMESTAMP_NTZ>>"""
-_RETURNS = """run_date DATE, id_usuario BIGINT, sent_at TIMESTAMP_NTZ, returned_at TIMESTAMP_NTZ,
-    n_logins BIGINT"""
+_DELIVERIES = "run_date DATE, id_usuario BIGINT, sent_at TIMESTAMP_NTZ"
+_RETURNS = f"{_DELIVERIES}, returned_at TIMESTAMP_NTZ, n_logins BIGINT"
 
 
 class LastLogins(StreamJob):
@@ -75,45 +79,43 @@ class IdleAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = materialize(batch)
-        self._spans.upsert(changed.dropna(subset=["id_usuario", "period"]).drop("received_at"))
+        changed = self._spans.upsert(batch)
         before = _latest_arrival(self._clock.read())
         now = F.greatest(before, _latest_arrival(changed))
 
-        spans = self._spans.read()
-        crossed = F.exists(
-            self._deadlines(),
-            lambda due: (due.alert_at <= now) & (before.isNull() | (due.alert_at > before)),
-        )
-        touched = changed.select("id_usuario").union(spans.where(crossed).select("id_usuario"))
-        next_at = F.col("next_at")
-        raised = F.filter(
-            self._deadlines(),
-            lambda due: (due.alert_at <= now) & (next_at.isNull() | (due.alert_at < next_at)),
-        )
+        touched = changed.union(self._passing_thresholds(before, now)).select("id_usuario")
+        spans = self._spans.read().where(F.isnotnull("period"))
         self._alerts.upsert(
-            with_next_login(spans.join(touched, "id_usuario", "left_semi"))
+            with_next_login(spans.join(touched.distinct(), "id_usuario", "left_semi"))
             .groupBy("id_usuario")
-            .agg(F.flatten(F.collect_list(raised)).alias("alerts"))
+            .agg(F.concat(*map(F.collect_list, self._raised(now))).alias("alerts"))
         )
         self._clock.replace(self.spark.range(1, numPartitions=1).select(now.alias("received_at")))
 
     def result(self) -> DataFrame:
         return self._alerts.read().select("id_usuario", F.inline("alerts"))
 
-    def _deadlines(self) -> Column:
-        """The alerts that a span leads to unless the account signs in again in time."""
-        last_at = F.col("last_at")
-        return F.array(
-            *[
-                F.struct(
-                    last_at.alias("last_login"),
-                    F.lit(status).alias("estado"),
-                    plus_days(last_at, days).alias("alert_at"),
-                )
-                for status, days in self._thresholds.items()
-            ]
-        )
+    def _passing_thresholds(self, before: Column, now: Column) -> DataFrame:
+        """The spans whose silence may reach a threshold between two readings of the clock."""
+        passing = [
+            F.col("last_at").between(plus_days(before, -days), plus_days(now, -days))
+            for days in self._thresholds.values()
+        ]
+        return self._spans.read_versions().where(reduce(operator.or_, passing))
+
+    def _raised(self, now: Column) -> list[Column]:
+        """For each threshold, the alert that a span has led to, or null."""
+        last_at, next_at, alerts = F.col("last_at"), F.col("next_at"), []
+        for status, days in self._thresholds.items():
+            alert_at = plus_days(last_at, days)
+            alert = F.struct(
+                last_at.alias("last_login"),
+                F.lit(status).alias("estado"),
+                alert_at.alias("alert_at"),
+            )
+            still_silent = next_at.isNull() | (alert_at < next_at)
+            alerts.append(F.when((alert_at <= now) & still_silent, alert))
+        return alerts
 
 
 class NoticeReturns(StreamJob):
@@ -132,7 +134,7 @@ class NoticeReturns(StreamJob):
         super().__init__(spark, state_dir)
         self._grace_days = policy.grace_days
         self._logins = StoredTable(spark, f"{self.folder}/logins")
-        self._deliveries = StoredTable(spark, f"{self.folder}/deliveries")
+        self._deliveries = StoredTable(spark, f"{self.folder}/deliveries", _DELIVERIES)
         self._returns = KeyedTable(spark, f"{self.folder}/returns", _RETURNS, self._NOTICE)
 
     @classmethod
@@ -146,27 +148,26 @@ class NoticeReturns(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         logins = usable_logins(batch).select("id_usuario", "login_id", "login_at")
         deliveries = self._earliest(batch.where(F.isnotnull("sent_at")))
+        answered = logins_after_notices(logins, self._notices(), self._grace_days)
         self._logins.append_once(logins, f"batch-{batch_id}")
         self._deliveries.append_once(deliveries, f"batch-{batch_id}")
 
-        notices = self._earliest(self._deliveries.read())
-        answered = logins_after_notices(logins, notices, self._grace_days)
         touched = answered.select(*self._NOTICE).union(deliveries.select(*self._NOTICE)).distinct()
-        affected = materialize(notices.join(touched, list(self._NOTICE), "left_semi"))
+        affected = materialize(self._notices().join(touched, list(self._NOTICE), "left_semi"))
         self._returns.upsert(self._match(affected))
 
     def result(self) -> DataFrame:
         return self._returns.read().where(F.isnotnull("returned_at"))
 
+    def _notices(self) -> DataFrame:
+        return self._earliest(self._deliveries.read())
+
     def _earliest(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.groupBy(*self._NOTICE).agg(F.min("sent_at").alias("sent_at"))
 
     def _match(self, notices: DataFrame) -> DataFrame:
-        # The bound reaches the scan, which skips the stored sign-ins of earlier weeks.
-        since = notices.agg(F.min("sent_at")).scalar()
-        logins = self._logins.read().where(F.col("login_at") > since)
         returns = (
-            logins_after_notices(logins, notices, self._grace_days)
+            logins_after_notices(self._logins.read(), notices, self._grace_days)
             .groupBy(*self._NOTICE)
             .agg(
                 F.min("login_at").alias("returned_at"),

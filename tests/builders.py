@@ -106,7 +106,7 @@ def receipt(receipt_id, kind, entity_id, ok, hour=10, error=None, run_date=RUN_D
 
 
 def untidy_tables(seed: int, n_accounts: int = 150) -> dict[str, list[tuple]]:
-    """Random tables full of nulls, copies, ties, boundary times and keys with a third of the rows."""
+    """Random tables with nulls, copies, ties, boundary times and keys on a third of the rows."""
     rng = random.Random(seed)
     midnight = datetime(2025, 6, 30)
     runs = [date(2025, 1, 31), date(2025, 2, 28), date(2025, 3, 7), date(2025, 4, 6)]
@@ -182,7 +182,7 @@ def untidy_tables(seed: int, n_accounts: int = 150) -> dict[str, list[tuple]]:
         if rng.random() < 0.85
     ]
     managers = [(pick(3, range(-3, 40)), name(), address()) for _ in range(120)]
-    return {
+    tables = {
         "users_raw": positioned(stable + [account() for _ in range(n_accounts)]),
         "managers_raw": positioned(managers),
         "user_ledger": [(a,) for _ in range(80) if (a := address()) != "todos@example.com"],
@@ -194,6 +194,12 @@ def untidy_tables(seed: int, n_accounts: int = 150) -> dict[str, list[tuple]]:
         "mail_templates": list(TEMPLATES.items()),
         "mail_assets": [("banner.png", bytes(range(256)))] * (seed % 2),
     }
+    # Accounts that were told on 31 May, and had reached 120 days by then or had just missed it.
+    for n, login in enumerate(["31/01/2025", "31/01/2025 0:00:01"], 500_000):
+        tables["users_raw"].append((n, n, "Avisada", f"p{n}@example.com", login, 3))
+        tables["user_ledger"].append((f"p{n}@example.com",))
+        tables["receipts"].append(receipt(n, "user", n, True, run_date=date(2025, 5, 31)))
+    return tables
 
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -201,7 +207,8 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _STYLES = (
     '<numFmts><numFmt numFmtId="164" formatCode="[$-340A]dd/mm/yyyy\\ hh:mm"/>'
     '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
-    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
+    '<xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
 )
 
 
@@ -227,7 +234,7 @@ def workbook(*rows, from_1904: bool = False, shared_xml: str = "", sheet_xml: st
     for row_no, row in enumerate(rows, 1):
         if row is not None:
             cells = [(chr(ord("A") + i), value) for i, value in enumerate(row) if value is not None]
-            xml = "".join(f'<c r="{column}{row_no}" {cell_xml(value)}</c>' for column, value in cells)
+            xml = "".join(f'<c r="{column}{row_no}" {cell_xml(v)}</c>' for column, v in cells)
             sheet_xml += f'<row r="{row_no}">{xml}</row>'
 
     def links(*targets) -> str:
@@ -249,7 +256,8 @@ def workbook(*rows, from_1904: bool = False, shared_xml: str = "", sheet_xml: st
             ("sharedStrings", "sharedStrings.xml"),
         ),
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
-        f'<workbookPr date1904="{int(from_1904)}"/><sheets><sheet name="B" sheetId="2" r:id="rId2"/>'
+        f'<workbookPr date1904="{int(from_1904)}"/>'
+        '<sheets><sheet name="B" sheetId="2" r:id="rId2"/>'
         '<sheet name="A" sheetId="1" r:id="rId1"/></sheets></workbook>',
         "xl/worksheets/sheet1.xml": sheet('<row r="1"><c r="A1"><v>1</v></c></row>'),
         "xl/worksheets/sheet2.xml": sheet(sheet_xml),

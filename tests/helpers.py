@@ -1,6 +1,7 @@
 """Comparing results with each other and with SQL over the same tables."""
 
 import itertools
+import re
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -8,10 +9,14 @@ from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from idlewatch.sources.stored import StoredTable
 from idlewatch.statements import sql_for, with_definitions
 
+# Joins that compare all pairs of rows, and Python that is called row by row.
+_UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
+
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with every table of the folder as a view."""
@@ -49,7 +54,8 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), (list(surplus)[:3], list(lacking)[:3])
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(pytest.approx(v, rel=1e-9) if type(v) is float else v for v in wanted)
+            nearly = [pytest.approx(v, rel=1e-9) if type(v) is float else v for v in wanted]
+            assert list(got) == nearly
 
 
 def assert_matches_sql(frame, data_dir, sql: str) -> int:
@@ -68,6 +74,30 @@ def assert_job_matches_sql(spark, job, data_dir, **options) -> int:
     return assert_matches_sql(job(spark, str(data_dir), **options), data_dir, sql_for(job))
 
 
+def physical_plan(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def only_scalable_plans():
+    """A context in which collecting, checkpointing or writing a DataFrame checks its plan."""
+
+    def checked(action):
+        def act(frame, *args, **options):
+            assert not _UNSCALABLE.findall(physical_plan(frame))
+            return action(frame, *args, **options)
+
+        return act
+
+    with mock.patch.multiple(
+        DataFrame,
+        collect=checked(DataFrame.collect),
+        checkpoint=checked(DataFrame.checkpoint),
+        write=property(checked(DataFrame.write.fget)),
+    ):
+        yield
+
+
 class Stopped(Exception):
     """Stands for a crash of the application."""
 
@@ -82,7 +112,7 @@ def stop_before_writing(table: str, after: int = 0):
     def guarded(stored, *args):
         if stored.path.endswith(table) and next(attempts) >= after:
             raise Stopped(table)
-        write(stored, *args)
+        return write(stored, *args)
 
     return mock.patch.object(StoredTable, "_write", guarded)
 

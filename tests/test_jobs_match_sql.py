@@ -1,4 +1,4 @@
-"""Every job that SQL can state returns exactly what its statement says."""
+"""Every job that SQL can state returns exactly what its statement says, by a plan that scales."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -6,13 +6,19 @@ import pytest
 
 from idlewatch.catalog import all_jobs
 from idlewatch.statements import sql_for
-from tests.helpers import assert_job_matches_sql
+from tests.helpers import assert_job_matches_sql, only_scalable_plans
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if sql_for(job)]
 FOLDERS = ["sample_data", "untidy_data", "empty_data"]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def checked_plans():
+    with only_scalable_plans():
+        yield
+
+
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """The selected comparisons, run side by side: on small data one job leaves most cores idle."""

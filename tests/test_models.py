@@ -100,7 +100,8 @@ def test_audit_sample_ignores_sheet_place_and_storage_order(spark, tmp_path):
 def test_inactivity_risk_beats_days_idle(spark, large_data):
     rows = tuples(predict_inactivity(spark, large_data))
     truth = """SELECT id_usuario, date_sub('day', max(login_at) FILTER (
-            login_at < '2025-04-01' AND received_at < '2025-04-01'), TIMESTAMP '2025-04-01') AS days,
+            login_at < '2025-04-01' AND received_at < '2025-04-01'
+        ), TIMESTAMP '2025-04-01') AS days,
         count(*) FILTER (login_at >= '2025-04-01' AND login_at < '2025-06-30') = 0
         FROM logins WHERE id_usuario IS NOT NULL GROUP BY id_usuario HAVING days < 90"""
     assert_same_rows([row[:3] for row in rows], query(large_data, truth))
@@ -136,7 +137,8 @@ def without_later_logins(tables):
 
 
 def without_the_answers(tables):
-    return {"logins": [row for row in tables["logins"] if row[2] and row[2] < datetime(2025, 5, 31)]}
+    notice_day = datetime(2025, 5, 31)
+    return {"logins": [row for row in tables["logins"] if row[2] and row[2] < notice_day]}
 
 
 def with_other_outcomes(tables):
@@ -181,7 +183,7 @@ def test_segments_are_compact(spark, folder):
 
 @pytest.mark.parametrize("n_points", [1, 4])
 def test_rare_habits_still_get_their_own_segment(spark, tmp_path, n_points):
-    times = [datetime(2025, 6, 2, 9)] * 3000 + [datetime(2025, 6, 2 + n, 9) for n in range(n_points)]
+    times = [datetime(2025, 6, 2 + n, 9) for n in [0] * 3000 + list(range(n_points))]
     folder = write_tables(tmp_path, logins=[(n, n, at, at) for n, at in enumerate(times)])
     points = set(tuples(usage_segments(spark, folder), "idleness", "segment"))
     assert sorted(segment for _, segment in points) == list(range(n_points))

@@ -178,6 +178,17 @@ def test_committing_again_does_not_undo_a_rewritten_ledger(tables, state):
     assert new_entries(state) == []
 
 
+def test_a_digest_in_pages_is_one_message(tables, state):
+    outbox = plan(tables, state, replace(DEFAULT_POLICY, page_size=2), templates=TEMPLATES)
+    pages = outbox.where("kind = 'manager' AND entity_id = 10")
+    assert tuples(pages, "page_no", "n_pages", F.regexp_count("body_html", F.lit("<tr>"))) == [
+        (1, 2, 2),
+        (2, 2, 1),
+    ]
+    commit(state, receipt(1, "manager", 10, True))
+    assert new_entries(state) == [("manager", "m10@example.com")]
+
+
 def test_text_ids_and_typed_logins(spark, tables, state):
     users = spark.createDataFrame(
         [(1, "A-1", "Ana", "a@example.com", date(2025, 4, 1), 10)],

@@ -49,7 +49,8 @@ def sample_messages(sample_data, sample_workbooks, sample_ledgers):
         sheets = [rosters.get((site, kind)) for kind in kinds]
         ledgers = {k: plain_python.read_ledger(sample_ledgers.get((site, k), "")) for k in kinds}
         if None not in [*sheets, *ledgers.values()]:
-            messages += [(site, *m) for m in plain_python.site_messages(*sheets, ledgers, templates)]
+            due = plain_python.site_messages(*sheets, ledgers, templates)
+            messages += [(site, *message) for message in due]
     return messages
 
 
@@ -185,7 +186,8 @@ def test_sample_rows(spark, sample_data, sample_workbooks):
 def test_sample_combined_roster(spark, sample_data, sample_workbooks):
     user_books = [book for book in sample_workbooks if book[2] == "user"]
     rows = [(book[0], *row) for book in user_books for row in sorted(book[5].items())]
-    n_files = Counter(user_id for user_id, _ in {(row["id_usuario"], path) for path, _, row in rows})
+    listings = {(row["id_usuario"], path) for path, _, row in rows}
+    n_files = Counter(user_id for user_id, _ in listings)
     expected = {}
     for position, (path, row_no, row) in enumerate(rows, 1):
         user_id, address = row["id_usuario"], plain_python.clean(row["correo"])
@@ -220,8 +222,9 @@ def test_sample_ledger_files(spark, sample_data, sample_messages, sample_ledgers
     for file in sites.append_ledger_files(spark, sample_data).collect():
         old = sample_ledgers.get((file.site, file.kind), "")
         assert file.is_new == ((file.site, file.kind) not in sample_ledgers)
-        assert file.n_old == len(plain_python.read_ledger(old)) and file.file_text.startswith(old)
-        assert plain_python.read_ledger(file.file_text)[: file.n_old] == plain_python.read_ledger(old)
+        old_entries = plain_python.read_ledger(old)
+        assert file.n_old == len(old_entries) and file.file_text.startswith(old)
+        assert plain_python.read_ledger(file.file_text)[: file.n_old] == old_entries
         records = list(csv.reader(io.StringIO(file.file_text[len(old) :], newline="")))
         appended += [(file.site, file.kind, *record) for record in records[-file.n_added :]]
     assert sorted(appended) == sorted((m[0], m[1], m[3]) for m in sample_messages)

@@ -16,12 +16,12 @@ from idlewatch.policy import DEFAULT_POLICY
 from idlewatch.session import materialize, new_folder, shared_folder
 from idlewatch.sources import mail
 from idlewatch.sources.headers import InputError
-from idlewatch.sources.ledgers import scan_ledger
+from idlewatch.sources.ledgers import scan_ledger, write_ledger_csv
 from idlewatch.sources.roster_csv import read_roster_csv
 from idlewatch.sources.rosters import scan_roster
 from idlewatch.sources.stored import KeyedTable, StoredTable, write_table
 from tests.builders import BOM, MANAGER_HEADERS, workbook
-from tests.helpers import tuples
+from tests.helpers import settings, tuples
 
 HEADERS = ["src_pos", "id_jefatura", "nombre", "correo"]
 
@@ -42,7 +42,8 @@ def test_any_text_survives_csv(spark, tmp_path, line_end, quoting):
 
     rows = [(n, rng.choice([7, None]), text(), text()) for n in range(2000)]
     rows.append((2000, 1, "x" * 100_000, "null"))
-    write_csv(tmp_path / "a.csv", [row[::-1] for row in [HEADERS, *rows]], line_end, quoting=quoting)
+    reversed_columns = [row[::-1] for row in [HEADERS, *rows]]
+    write_csv(tmp_path / "a.csv", reversed_columns, line_end, quoting=quoting)
     assert tuples(scan_roster(spark, str(tmp_path), "manager", "csv"), *HEADERS) == rows
 
 
@@ -110,6 +111,16 @@ def test_csv_ledgers(spark, tmp_path, text, addresses):
     assert tuples(scan_ledger(spark, str(path), "user", "csv")) == [("user", a) for a in addresses]
 
 
+def test_an_exported_ledger_reads_back_in_many_pieces(spark, tmp_path):
+    addresses = [f"p{n % 900}@example.com" for n in range(2000)] + [" A@b ", 'a,"b"', "a\\b", "ñ"]
+    entries = spark.createDataFrame(zip([*addresses, None, ""]), "correo STRING")
+    write_ledger_csv(entries.coalesce(1), f"{tmp_path}/ledger")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        ledger = scan_ledger(spark, f"{tmp_path}/ledger", "user", "csv")
+        assert ledger.select(F.spark_partition_id()).distinct().count() > 4
+        assert tuples(ledger, "correo") == sorted(zip(addresses))
+
+
 def test_a_ledger_without_its_column_is_not_taken_as_empty(spark, tmp_path):
     (tmp_path / "ledger.csv").write_text("a@example.com\n")
     pq.write_table(pa.table({"mail": ["a@example.com"]}), tmp_path / "ledger.parquet")

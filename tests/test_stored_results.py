@@ -59,7 +59,8 @@ def test_status_history_grows_export_by_export(spark, untidy_data, tmp_path):
 
 def test_repair_keeps_old_entries_and_needs_no_repeat(spark, untidy_data, tmp_path):
     lost = ledgers.repair_ledgers(spark, untidy_data, state_dir=str(tmp_path))
-    expected = ordered(tuples(Tables(spark, untidy_data).ledgers()) + tuples(lost, "kind", "correo"))
+    old = Tables(spark, untidy_data).ledgers()
+    expected = ordered(tuples(old) + tuples(lost, "kind", "correo"))
     assert ledgers.repair_ledgers(spark, untidy_data, state_dir=str(tmp_path)).isEmpty()
     assert tuples(RunState(spark, str(tmp_path)).ledgers(), "kind", "correo") == expected
 

@@ -94,7 +94,8 @@ def test_time_raises_alerts_and_a_late_login_withdraws_them(spark, tmp_path):
 
     assert alerts_after((1, 7, day(0), day(89))) == []
     assert alerts_after((2, None, None, day(90))) == [(day(90), "Inactivo")]
-    assert alerts_after((3, 8, None, day(125))) == [(day(90), "Inactivo"), (day(120), "Desactivado")]
+    both = [(day(90), "Inactivo"), (day(120), "Desactivado")]
+    assert alerts_after((3, 8, None, day(125))) == both
     assert alerts_after((4, 7, day(90), day(100))) == []
 
 
