@@ -21,15 +21,15 @@ def fold(text: Column | str) -> Column:
     return F.regexp_replace(plain, r"\p{M}", "")
 
 
-def short_name(name: Column | str) -> Column:
-    """The first two words of a name as ``given surname``, or null if it has fewer.
+def short_name(name: Column | str, n_words: int = 2) -> Column:
+    """The given name and the next words of a name, ``n_words`` in all, or null if it has fewer.
 
     "Surname, Given" is reversed. Markup, notes and nicknames after the name are left out.
     """
     name_only = F.regexp_extract(fold(name), rf"\A[\p{{L}},.'\-{WHITE_SPACE}]*", 0)
     given_first = F.regexp_replace(name_only, r"\A([^,]*),\P{L}*(\p{L}+)", "$2 $1 ")
-    words = F.regexp_extract_all(F.replace(given_first, F.lit("'")), F.lit(r"\p{L}+"), 0)
-    return F.concat(F.get(words, 0), F.lit(" "), F.get(words, 1))
+    words = F.regexp_replace(F.replace(given_first, F.lit("'")), r"\P{L}+", " ")
+    return F.regexp_substr(words, F.lit(rf"(?<!\S)\S++(?: \S++){{{n_words - 1}}}"))
 
 
 def local_part(address: Column | str) -> Column:

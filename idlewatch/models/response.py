@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from idlewatch.functions.bitmaps import count_distinct_below
 from idlewatch.functions.dates import days_between, local_time, plus_days
 from idlewatch.models.classifier import fit_and_store, score
 from idlewatch.operators.calendars import number_range
@@ -18,6 +19,7 @@ from idlewatch.sources.tables import Tables
 
 _NOTICE = ["run_date", "id_usuario"]
 _RECENT_DAYS = 30
+_YEAR_DAYS = 365
 
 
 def return_curve(
@@ -100,7 +102,7 @@ def _described_notices(tables: Tables, until: date, policy: Policy) -> DataFrame
         .groupBy(*_NOTICE)
         .agg(
             F.min("days_ago").alias("days_silent"),
-            F.count_distinct("days_ago").alias("n_days"),
+            count_distinct_below(F.col("days_ago"), _YEAR_DAYS).alias("n_days"),
             F.bool_or("answers").alias("answered"),
         )
     )
@@ -118,7 +120,7 @@ def _features(policy: Policy) -> dict[str, Column]:
     plausible_days = F.least(F.greatest(roster, F.lit(0)), F.lit(policy.no_login_days))
     return {
         "never_seen": silent.isNull(),
-        "log_silence": F.log1p(F.coalesce(silent, F.lit(365))),
+        "log_silence": F.log1p(F.coalesce(silent, F.lit(_YEAR_DAYS))),
         "log_days": F.log1p("n_days"),
         "active_in_log": silent < policy.inactive_days,
         "seen_recently": silent < _RECENT_DAYS,

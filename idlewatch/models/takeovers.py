@@ -1,7 +1,5 @@
 """Spotting sign-ins on long-idle accounts that do not look like their owner's."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +22,6 @@ _TRAITS = ("channel", "hour", "weekend")
 _NEAR_HOURS = 2
 # An owner's habits start out as this many sign-ins of the average user.
 _PRIOR_LOGINS = 2
-# A return soon after a notice has an innocent explanation, which is taken to halve the odds.
-_NOTICE_CREDIT = math.log(2)
 
 
 def suspicious_returns(
@@ -35,9 +31,10 @@ def suspicious_returns(
 
     For the channel, the time of day and the kind of day, the surprise is the logarithm of how
     much more often the owners of all returning accounts sign in that way than this owner did before
-    the spell. It is near 0 where little is known of the owner. ``score`` adds the three up, less a
-    credit for a return that follows a notice: above 0 a stranger fits better than the owner, and
-    from about 3 (twenty to one) a sign-in deserves a look.
+    the spell. It is near 0 where little is known of the owner. ``score`` adds the three up: above
+    0 a stranger fits better than the owner, and from about 3 (twenty to one) a sign-in deserves a
+    look. Owners answer a notice when they see it and not when they usually work, so within the
+    grace period of one only the channel counts.
     """
     tables = Tables(spark, data_dir)
     spells = materialize(_ended_spells(tables.logins(), policy))
@@ -47,7 +44,8 @@ def suspicious_returns(
     notices = delivered_notices(tables.receipts())
     prompted = logins_after_notices(returns, notices, policy.grace_days)
     surprises = {f"{trait}_surprise": _surprise(trait) for trait in _TRAITS}
-    credit = F.when(F.col("after_notice"), _NOTICE_CREDIT).otherwise(0.0)
+    timing = F.col("hour_surprise") + F.col("weekend_surprise")
+    score = F.col("channel_surprise") + F.when(F.col("after_notice"), 0.0).otherwise(timing)
     return (
         flag_members(scored, prompted, ["login_id"], "after_notice")
         .withColumns(surprises)
@@ -55,7 +53,7 @@ def suspicious_returns(
             *("login_id", "id_usuario", "login_at", "canal", "idle_days", "n_earlier_logins"),
             *surprises,
             "after_notice",
-            (sum(map(F.col, surprises)) - credit).alias("score"),
+            score.alias("score"),
         )
     )
 

@@ -69,14 +69,16 @@ def classify_exports(history: DataFrame, policy: Policy) -> DataFrame:
     return classify_accounts(history, policy, ["export_date"], F.col("export_date"))
 
 
-def select_candidates(accounts: DataFrame, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
-    """Keep the classified accounts that are idle, without the sheet's extra columns."""
-    return accounts.where(is_idle(policy)).select(*by, *CANDIDATE_COLUMNS)
-
-
 def find_candidates(users: DataFrame, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
-    """The idle accounts of a raw user roster."""
-    return select_candidates(classify_accounts(users, policy, by), policy, by)
+    """The idle accounts of a raw user roster, without the sheet's extra columns.
+
+    An active row cannot be dropped early, since it may outrank an idle row of its account. But it
+    needs only its id and place for that, so its details stay out of the shuffle.
+    """
+    details = ("nombre", "correo", "ultimo_login", "id_jefatura", "estado")
+    rows = with_status(read_logins(users, policy), policy).select(*by, *CANDIDATE_COLUMNS)
+    slim = rows.withColumns({name: F.when(is_idle(policy), F.col(name)) for name in details})
+    return normalize_addresses(keep_first(slim, [*by, "id_usuario"]).where(is_idle(policy)))
 
 
 def clean_managers(managers: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small tables whose size depends on the calendar and not on the data."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,3 +16,9 @@ def date_range(spark: SparkSession, first: date, last: date, name: str) -> DataF
     """One row per date from ``first`` to ``last``."""
     offsets = number_range(spark, 0, (last - first).days, "offset")
     return offsets.select(F.date_add(F.lit(first), "offset").alias(name))
+
+
+def date_list(spark: SparkSession, dates: Sequence[date], name: str) -> DataFrame:
+    """One row for each of the given dates."""
+    each_date = F.explode(F.lit(list(dates)).cast("array<date>"))
+    return spark.range(1, numPartitions=1).select(each_date.alias(name))

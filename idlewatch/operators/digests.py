@@ -15,6 +15,11 @@ def team_members(candidates: DataFrame) -> DataFrame:
     return candidates.where(F.isnotnull("id_jefatura"))
 
 
+def count_teams(candidates: DataFrame, keys: Sequence[str] = ("id_jefatura",)) -> DataFrame:
+    """One row per team with ``n_usuarios``, its number of candidates."""
+    return team_members(candidates).groupBy(*keys).agg(F.count("*").alias("n_usuarios"))
+
+
 def roster_text(column: str, escape: bool) -> Column:
     """A value typed into a roster, as it goes into HTML."""
     text = F.col(column).cast("string")

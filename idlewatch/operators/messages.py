@@ -8,35 +8,45 @@ from pyspark.sql import functions as F
 
 from idlewatch.functions.html import display_name, render
 from idlewatch.functions.mime import Banner, fits_header, mime_message
-from idlewatch.operators.digests import fold_pages, fold_teams, roster_text, team_members
+from idlewatch.operators.accounts import attach_manager
+from idlewatch.operators.digests import count_teams, fold_pages, fold_teams, roster_text
 from idlewatch.operators.ordering import number_rows
 from idlewatch.operators.routing import DUE, UNROUTABLE
 from idlewatch.policy import BANNER_CID, KINDS, MANAGER, SUBJECTS, USER, Policy
+from idlewatch.session import materialize
 
 # Within a run, these columns name a message.
 MESSAGE_KEY = ("kind", "entity_id")
 ENVELOPE = (*MESSAGE_KEY, "recipient")
 
 
-def envelopes(routed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every possible message with its ``route``, but no body: one per candidate and per team.
+def address_messages(
+    candidates: DataFrame, managers: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Every possible message with its recipient, but no body: one per candidate and per team.
 
     Notices carry their account's ``src_pos``, and digests ``n_usuarios``, the number of
-    candidates in the team whether or not they get a notice themselves.
+    candidates in the team whether or not they get a notice themselves. Teams are counted before
+    they meet their managers, so accounts are never shuffled by manager. If ``managers`` lacks a
+    column of ``by``, those rosters share one manager sheet.
     """
-    teams = (
-        team_members(routed)
-        .groupBy(*by, "id_jefatura", "correo_jefatura", "digest_route")
-        .agg(F.count("*").alias("n_usuarios"))
-    )
-    notices = _as_notices(routed, *by, F.col("notice_route").alias("route"))
-    digests = _as_digests(teams, *by, F.coalesce("digest_route", F.lit(UNROUTABLE)).alias("route"))
+    accounts = materialize(candidates.select(*by, "src_pos", "id_usuario", "correo", "id_jefatura"))
+    manager_sheets = [name for name in by if name in managers.columns]
+    teams = attach_manager(count_teams(accounts, [*by, "id_jefatura"]), managers, manager_sheets)
+    return _as_notices(accounts, *by).unionByName(_as_digests(teams, *by))
+
+
+def message_routes(routed: DataFrame) -> DataFrame:
+    """The rows of ``address_messages`` with their ``route``, from candidates that are routed."""
+    teams = count_teams(routed, ["id_jefatura", "correo_jefatura", "digest_route"])
+    notices = _as_notices(routed, F.col("notice_route").alias("route"))
+    digests = _as_digests(teams, F.coalesce("digest_route", F.lit(UNROUTABLE)).alias("route"))
     return notices.unionByName(digests)
 
 
-def due_envelopes(routed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The envelopes of the messages that go out."""
-    return envelopes(routed, by).where(F.col("route") == DUE).drop("route")
+def only_due(messages: DataFrame) -> DataFrame:
+    """The routed messages that go out."""
+    return messages.where(F.col("route") == DUE).drop("route")
 
 
 def on_one_page(messages: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def route_digests(managers: DataFrame, ledgers: DataFrame, by: Sequence[str] = (
     return _route(managers, "correo_jefatura", "digest_route", ledger, by)
 
 
+def route_messages(messages: DataFrame, ledgers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``route`` to messages of both kinds. ``ledgers`` is as for ``route_notices``."""
+    return _route(messages, "recipient", "route", ledgers, [*by, "kind"])
+
+
 def route_candidates(
     candidates: DataFrame, managers: DataFrame, ledgers: DataFrame, by: Sequence[str] = ()
 ) -> DataFrame:

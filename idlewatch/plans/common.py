@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.operators.accounts import clean_managers, find_candidates
-from idlewatch.operators.messages import envelopes
-from idlewatch.operators.routing import route_candidates
+from idlewatch.operators.messages import address_messages
+from idlewatch.operators.routing import route_candidates, route_messages
 from idlewatch.policy import KINDS, Policy
-from idlewatch.session import materialize, new_folder
+from idlewatch.session import new_folder
 from idlewatch.sources.state import RunState
 from idlewatch.sources.stored import write_table
 from idlewatch.sources.tables import Tables
@@ -41,16 +41,9 @@ def routed_candidates(tables: Tables, policy: Policy) -> DataFrame:
 
 def planned_envelopes(tables: Tables, policy: Policy) -> DataFrame:
     """Every message that a run on the data folder considers, with its route."""
-    routes = routed_candidates(tables, policy).select(
-        "src_pos",
-        "id_usuario",
-        "correo",
-        "notice_route",
-        "id_jefatura",
-        "correo_jefatura",
-        "digest_route",
-    )
-    return envelopes(materialize(routes))
+    candidates = find_candidates(tables.users(), policy)
+    messages = address_messages(candidates, clean_managers(tables.managers()))
+    return route_messages(messages, tables.ledgers())
 
 
 def count_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from idlewatch.functions.text import mail_host, normalize
 from idlewatch.operators.joins import lookup
-from idlewatch.operators.messages import ENVELOPE, MESSAGE_KEY
+from idlewatch.operators.messages import ENVELOPE, MESSAGE_KEY, only_due
 from idlewatch.operators.receipts import (
     FAILED,
     PENDING,
@@ -14,7 +14,6 @@ from idlewatch.operators.receipts import (
     of_run,
     summarize_messages,
 )
-from idlewatch.operators.routing import DUE
 from idlewatch.plans.common import planned_envelopes, save
 from idlewatch.policy import DEFAULT_POLICY, Policy
 from idlewatch.sources.tables import Tables
@@ -33,11 +32,8 @@ def stray_receipts(
 ) -> DataFrame:
     """Quarantine the run's receipts that fit no planned message or name another recipient."""
     tables = Tables(spark, data_dir)
-    planned = (
-        planned_envelopes(tables, policy)
-        .where(F.col("route") == DUE)
-        .select(*MESSAGE_KEY, F.col("recipient").alias("planned_recipient"))
-    )
+    due = only_due(planned_envelopes(tables, policy))
+    planned = due.select(*MESSAGE_KEY, F.col("recipient").alias("planned_recipient"))
     receipts = of_run(tables.receipts(), policy.run_date)
     unplanned = F.isnull("planned_recipient")
     problem = F.when(unplanned, "no_message").otherwise("other_recipient")

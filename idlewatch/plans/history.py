@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlewatch.operators.accounts import classify_accounts, normalize_addresses, read_logins
+from idlewatch.operators.calendars import date_list
 from idlewatch.operators.exports import (
     count_transitions,
     export_dates,
@@ -31,23 +32,24 @@ def roster_upsert(
 ) -> DataFrame:
     """Merge the exports into a stored table with the latest values of every account ever listed.
 
-    Exports may be merged again or out of order. Rows without an id go to a table of their own.
+    Exports may come out of order, and those merged by an earlier call are not read again. Rows
+    without an id go to a table of their own.
     """
     history = Tables(spark, data_dir).history()
     folder = state_dir or new_folder(spark, "state")
     accounts = StoredTable(spark, f"{folder}/accounts")
-    set_aside = StoredTable(spark, f"{folder}/rows_without_id")
-
-    nameless = history.where(F.isnull("id_usuario"))
-    if set_aside.exists():
-        nameless = nameless.join(set_aside.read(), ["src_pos", "export_date"], "left_anti")
-    set_aside.append(nameless)
-
-    for dates in _backlog_then_latest(export_dates(history)):
-        latest = latest_accounts(_exports_on(history, dates))
-        new = read_logins(normalize_addresses(latest), policy).select(*latest.columns)
-        merged = merge_accounts(accounts.read(), new) if accounts.exists() else new
-        accounts.replace(merged, label=max([_merged_until(accounts), *dates]).isoformat())
+    merged = StoredTable(spark, f"{folder}/merged_exports", "export_date DATE")
+    new_dates = sorted(set(export_dates(history)) - set(export_dates(merged.read())))
+    if new_dates or not accounts.exists():
+        _set_aside(_exports_on(history, new_dates), StoredTable(spark, f"{folder}/rows_without_id"))
+        for dates in _backlog_then_latest(new_dates):
+            latest = latest_accounts(_exports_on(history, dates))
+            rows = read_logins(normalize_addresses(latest), policy).select(*latest.columns)
+            if accounts.exists():
+                rows = merge_accounts(accounts.read(), rows)
+            accounts.replace(rows, label=max([_merged_until(accounts), *dates]).isoformat())
+        # Noted last: after a stop before this, the exports are merged again, which does no harm.
+        merged.append(date_list(spark, new_dates, "export_date"))
     latest_export = F.lit(_merged_until(accounts).isoformat()).cast("date")
     return accounts.read().withColumn("listed", F.col("last_seen") == latest_export)
 
@@ -108,6 +110,13 @@ def status_transitions(
     return moves.withColumn("from_share", F.col("n_accounts") / same_origin)
 
 
+def _set_aside(exports: DataFrame, table: StoredTable) -> None:
+    without_id = exports.where(F.isnull("id_usuario"))
+    if table.exists():
+        without_id = without_id.join(table.read(), ["src_pos", "export_date"], "left_anti")
+    table.append(without_id)
+
+
 def _exports_on(history: DataFrame, dates: Sequence[date]) -> DataFrame:
     return history.where(F.col("export_date").isin(list(dates)))
 

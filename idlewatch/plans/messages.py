@@ -9,16 +9,17 @@ from idlewatch.functions.dates import local_time
 from idlewatch.functions.html import display_name
 from idlewatch.functions.text import csv_line, mail_host
 from idlewatch.operators.accounts import attach_manager, clean_managers, find_candidates
-from idlewatch.operators.digests import fold_pages, fold_teams, team_members
+from idlewatch.operators.digests import count_teams, fold_pages, fold_teams, team_members
 from idlewatch.operators.messages import (
     ENVELOPE,
     in_dispatch_order,
+    only_due,
     pack_messages,
     render_messages,
     with_headers,
 )
 from idlewatch.operators.ordering import ordered_concat
-from idlewatch.operators.routing import DUE, unnotified
+from idlewatch.operators.routing import unnotified
 from idlewatch.plans.common import planned_envelopes, routed_candidates, save
 from idlewatch.policy import DEFAULT_PAGE_SIZE, DEFAULT_POLICY, MANAGER, Policy
 from idlewatch.session import materialize
@@ -42,8 +43,7 @@ def unnotified_managers(
 ) -> DataFrame:
     """List the managers of idle accounts whose address is not in the manager ledger."""
     tables = Tables(spark, data_dir)
-    members = team_members(find_candidates(tables.users(), policy))
-    teams = members.groupBy("id_jefatura").agg(F.count("*").alias("n_usuarios"))
+    teams = count_teams(find_candidates(tables.users(), policy))
     managers = _addressed(teams, tables, "n_usuarios")
     return unnotified(managers, tables.ledger(MANAGER), "correo_jefatura")
 
@@ -107,7 +107,7 @@ def dispatch_order(
 
     Read in the order of their names, the written files give the messages by ascending ``seq``.
     """
-    due = planned_envelopes(Tables(spark, data_dir), policy).where(F.col("route") == DUE)
+    due = only_due(planned_envelopes(Tables(spark, data_dir), policy))
     not_before = _not_before(policy.run_date, starts_at, pause_seconds)
     return save(in_dispatch_order(due).select("seq", *ENVELOPE, not_before), output_dir, "dispatch")
 
@@ -125,7 +125,7 @@ def dispatch_by_host(
     A single queue with a pause of one second carries only 86,400 messages a day. Pacing each host
     on its own is as polite to every host, and takes only as long as the largest of them.
     """
-    due = planned_envelopes(Tables(spark, data_dir), policy).where(F.col("route") == DUE)
+    due = only_due(planned_envelopes(Tables(spark, data_dir), policy))
     queues = in_dispatch_order(due.withColumn("mail_host", mail_host("recipient")), ["mail_host"])
     not_before = _not_before(policy.run_date, starts_at, pause_seconds)
     return save(queues.select("mail_host", "seq", *ENVELOPE, not_before), output_dir, "queues")

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatch.functions.names import fold, is_personal, local_part, short_name
 from idlewatch.functions.status import is_idle
 from idlewatch.functions.text import has_text
 from idlewatch.operators.accounts import classify_accounts, normalize_addresses
 from idlewatch.operators.graphs import link_by_key
-from idlewatch.operators.joins import lookup
-from idlewatch.operators.similarity import with_deletions
+from idlewatch.operators.joins import flag_members, lookup
+from idlewatch.operators.people import find_identities, full_name_keys, identity_keys
 from idlewatch.policy import DEFAULT_POLICY, Policy
 from idlewatch.session import materialize
 from idlewatch.sources.tables import Tables
@@ -38,34 +37,39 @@ def match_duplicate_people(
     """Find people with several accounts, and say which account to keep and which can be closed.
 
     Every name and address that an account has had in any export counts, compared without case,
-    accents, word order or trailing notes. Two accounts match if they agree in the name and differ
-    by a typing error at most in a personal address, or the other way about. A name alone never
-    matches, and neither do addresses with different numbers, which is how namesakes are told
-    apart. Team mailboxes and colleagues' addresses are no evidence.
+    accents, word order or trailing notes. Two accounts match if they agree in their name or in a
+    personal address, and differ by a typing error at most in the other. Team mailboxes and
+    colleagues' addresses say nothing. An account with no address of its own matches if exactly one
+    other has its given name and both surnames, but such ``evidence`` is for a human to check.
 
     One row per current account of a person who has more than one. ``person_id`` is their lowest
-    id, ``keep_id`` the account used last, and ``closable`` marks their other accounts if idle.
+    id and ``keep_id`` the account used last. ``closable`` marks their other accounts if these are
+    idle and the match rests on addresses too.
     """
     tables = Tables(spark, data_dir)
     users = tables.users().where(F.isnotnull("id_usuario"))
     sightings = users.unionByName(tables.history(), allowMissingColumns=True)
-    members = materialize(_match_keys(materialize(_identities(sightings))))
+    identities = materialize(find_identities(sightings))
 
     shown = ["id_usuario", "nombre", "correo", "dias_inactivo", "estado"]
-    accounts = classify_accounts(users, policy).select(*shown, "ultimo_login")
-    grouped = _with_group(accounts, members)
+    current = classify_accounts(users, policy).select(*shown, "ultimo_login")
+    accounts = materialize(flag_members(current, identities, ["id_usuario"], "has_identity"))
+    keys = materialize(identity_keys(identities).union(full_name_keys(accounts)))
+    grouped = _with_group(accounts, keys)
     people = (
         grouped.groupBy("group_id")
         .agg(
             F.min("id_usuario").alias("person_id"),
             F.count("*").alias("n_accounts"),
             F.max(F.struct("ultimo_login", "id_usuario"))["id_usuario"].alias("keep_id"),
+            F.bool_and("has_identity").alias("is_sure"),
         )
         .where(F.col("n_accounts") > 1)
     )
-    closable = is_idle(policy) & (F.col("id_usuario") != F.col("keep_id"))
+    evidence = F.when(F.col("is_sure"), "name_and_address").otherwise("name").alias("evidence")
+    closable = F.col("is_sure") & is_idle(policy) & (F.col("id_usuario") != F.col("keep_id"))
     return lookup(grouped, people, ["group_id"], "inner").select(
-        "person_id", *shown, "n_accounts", "keep_id", closable.alias("closable")
+        "person_id", *shown, "n_accounts", "keep_id", evidence, closable.alias("closable")
     )
 
 
@@ -73,53 +77,3 @@ def _with_group(accounts: DataFrame, members: DataFrame) -> DataFrame:
     links = link_by_key(members).withColumnsRenamed({"node": "id_usuario", "group": "group_id"})
     linked = accounts.join(links, "id_usuario", "left")
     return materialize(linked.withColumn("group_id", F.coalesce("group_id", "id_usuario")))
-
-
-def _identities(sightings: DataFrame) -> DataFrame:
-    """Each account's pairs of short name and personal address.
-
-    A row without a name takes the one that its address spells, provided some other row has that
-    name written beside that address.
-    """
-    seen = materialize(
-        sightings.where(F.isnotnull("id_usuario") & F.col("correo").contains("@"))
-        .select("id_usuario", "nombre", "correo")
-        .distinct()
-        .select("id_usuario", short_name("nombre").alias("name"), fold("correo").alias("address"))
-    )
-    named = seen.where(is_personal("address", "name"))
-    guessed = seen.where(F.isnull("name")).withColumn("name", short_name(local_part("address")))
-    written = named.select("name", "address").distinct()
-    return named.unionByName(lookup(guessed, written, ["name", "address"], "left_semi")).distinct()
-
-
-def _match_keys(identities: DataFrame) -> DataFrame:
-    """Accounts as ``node``, with keys that tie the matching ones together.
-
-    Accounts with the very same name and address share one key. Only one of them takes part in the
-    search for typing errors, which needs a key for every character.
-    """
-    spellings = identities.groupBy("name", "address").agg(F.min("id_usuario").alias("id_usuario"))
-    numbered_name = F.concat_ws(" ", "name", F.regexp_replace("address", r"\D", ""))
-    numbered = spellings.withColumn("name", numbered_name)
-    return (
-        _keyed(identities, "address", "name")
-        .union(_near_keys(spellings, equal="address", near="name"))
-        .union(_near_keys(numbered, equal="name", near="address"))
-    )
-
-
-def _near_keys(identities: DataFrame, equal: str, near: str) -> DataFrame:
-    """Keys shared by identities that agree in one column and nearly agree in the other."""
-    contested = (
-        identities.groupBy(equal)
-        .agg((F.min("id_usuario") != F.max("id_usuario")).alias("is_contested"))
-        .where("is_contested")
-    )
-    variants = with_deletions(lookup(identities, contested, [equal], "left_semi"), near, "variant")
-    return _keyed(variants, equal, "variant")
-
-
-def _keyed(rows: DataFrame, *texts: str) -> DataFrame:
-    key = F.array(*[F.xxhash64(text) for text in texts])
-    return rows.select(F.col("id_usuario").alias("node"), key.alias("key"))

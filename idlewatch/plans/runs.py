@@ -7,21 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.functions.dates import local_time
+from idlewatch.functions.status import is_idle
 from idlewatch.functions.text import has_text
-from idlewatch.operators.accounts import (
-    attach_manager,
-    classify_exports,
-    clean_managers,
-    select_candidates,
-)
+from idlewatch.operators.accounts import classify_exports, clean_managers
 from idlewatch.operators.joins import flag_members, lookup
-from idlewatch.operators.messages import ENVELOPE, MESSAGE_KEY, envelopes
+from idlewatch.operators.messages import ENVELOPE, MESSAGE_KEY, address_messages
 from idlewatch.operators.receipts import reconcile_receipts
 from idlewatch.operators.routing import DUE
 from idlewatch.plans.common import count_changes, open_state, planned_envelopes, save
 from idlewatch.policy import DEFAULT_PAGE_SIZE, DEFAULT_POLICY, MANAGER, USER, Policy
 from idlewatch.runs import commit_receipts, plan_run
-from idlewatch.session import materialize
 from idlewatch.sources.state import RunState
 from idlewatch.sources.tables import Tables
 
@@ -191,18 +186,9 @@ def replay_runs(
     """
     tables = Tables(spark, data_dir)
     accounts = classify_exports(tables.history(), policy)
-    candidates = select_candidates(accounts, policy, by=["export_date"])
-    managed = attach_manager(candidates, clean_managers(tables.managers())).select(
-        F.col("export_date").alias("run_date"),
-        "src_pos",
-        "id_usuario",
-        "correo",
-        "id_jefatura",
-        "correo_jefatura",
-        F.lit(DUE).alias("notice_route"),
-        F.lit(DUE).alias("digest_route"),
-    )
-    wanted = envelopes(materialize(managed), by=["run_date"]).where(has_text("recipient"))
+    candidates = accounts.where(is_idle(policy)).withColumnRenamed("export_date", "run_date")
+    possible = address_messages(candidates, clean_managers(tables.managers()), by=["run_date"])
+    wanted = possible.where(has_text("recipient"))
     first_runs = wanted.groupBy("kind", "recipient").agg(F.min("run_date").alias("run_date"))
     sent = lookup(wanted, first_runs, ["kind", "recipient", "run_date"], "left_semi")
 

@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from idlewatch.functions.text import csv_line
 from idlewatch.operators.accounts import classify_rows, clean_managers, find_candidates
 from idlewatch.operators.joins import lookup
-from idlewatch.operators.messages import ENVELOPE, due_envelopes, render_messages, with_headers
+from idlewatch.operators.messages import (
+    ENVELOPE,
+    address_messages,
+    only_due,
+    render_messages,
+    with_headers,
+)
 from idlewatch.operators.ordering import keep_first, number_rows, ordered_concat
-from idlewatch.operators.routing import route_candidates
+from idlewatch.operators.routing import route_candidates, route_messages
 from idlewatch.plans.common import save
 from idlewatch.policy import DEFAULT_POLICY, KINDS, MANAGER, USER, Policy
 from idlewatch.session import materialize
@@ -19,7 +25,7 @@ from idlewatch.sources.ledger_files import (
     refused_ledger_files,
 )
 from idlewatch.sources.tables import Tables
-from idlewatch.sources.workbooks import OK, Workbooks
+from idlewatch.sources.workbooks import OK, Workbooks, check_workbooks
 
 _SITE = ("site",)
 
@@ -29,10 +35,11 @@ def validate_workbooks(
 ) -> DataFrame:
     """Give every workbook a verdict, and write the refused ones to a quarantine."""
     files = Tables(spark, data_dir).workbook_files()
-    workbooks = Workbooks(files)
-    refused = workbooks.refused().join(files.select("file_path", "file_bytes"), "file_path")
-    save(refused, output_dir, "quarantine")
-    return workbooks.verdicts()
+    verdicts = check_workbooks(files)
+    refused = verdicts.where(F.col("verdict") != OK)
+    contents = files.select("file_path", "file_bytes")
+    save(refused.join(contents, "file_path"), output_dir, "quarantine")
+    return verdicts
 
 
 def ingest_workbooks(
@@ -41,8 +48,9 @@ def ingest_workbooks(
     """Write the rows of all usable workbooks by kind, and a list of the refused files."""
     workbooks = Workbooks(Tables(spark, data_dir).workbook_files())
     save(workbooks.refused(), output_dir, "refused")
-    rows = workbooks.rows()
-    return save(rows, output_dir, "rosters", partition_by=["kind"]).select(*rows.columns)
+    roster = F.when(F.col("kind") == USER, "users").otherwise("managers")
+    rows = workbooks.rows().withColumn("roster", roster)
+    return save(rows, output_dir, "rosters", partition_by=["roster"]).drop("roster")
 
 
 def combine_site_rosters(
@@ -88,7 +96,8 @@ def site_notification_run(
     """Plan every site's run from its own files, and write the outbox and the sites left out."""
     tables = Tables(spark, data_dir)
     templates = tables.templates()
-    routed = _route_sites(tables, policy, output_dir)
+    candidates, managers, ledgers = _site_inputs(tables, policy, output_dir)
+    routed = materialize(route_candidates(candidates, managers, ledgers, _SITE))
     messages = with_headers(render_messages(routed, templates, policy, by=_SITE), policy)
     return save(messages.select("site", *ENVELOPE, "subject", "body_html"), output_dir, "outbox")
 
@@ -99,13 +108,19 @@ def append_ledger_files(
     policy: Policy = DEFAULT_POLICY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write the new text of each site's CSV ledgers, taking all due messages as sent."""
+    """Write the new text of each site's CSV ledgers, taking all due messages as sent.
+
+    The written table has the columns of ``ledger_files`` too, so it can replace those files' rows.
+    """
     tables = Tables(spark, data_dir)
-    messages = due_envelopes(_route_sites(tables, policy, output_dir), by=_SITE)
-    records = ordered_concat(messages, ["site", "kind"], csv_line("recipient"))
+    candidates, managers, ledgers = _site_inputs(tables, policy, output_dir)
+    messages = route_messages(address_messages(candidates, managers, _SITE), ledgers, _SITE)
+    records = ordered_concat(only_due(messages), ["site", "kind"], csv_line("recipient"))
     old_files = keep_first(tables.ledger_files(), ["site", "kind"], "file_path")
     old_text = F.coalesce("file_text", F.lit(""))
+    new_path = F.format_string("%s/%s_ledger.csv", "site", "kind")
     new_files = records.join(old_files, ["site", "kind"], "left").select(
+        F.coalesce("file_path", new_path).alias("file_path"),
         "site",
         "kind",
         F.isnull("file_path").alias("is_new"),
@@ -113,7 +128,7 @@ def append_ledger_files(
         F.col("n_pieces").alias("n_added"),
         extend_file(old_text, F.col("text")).alias("file_text"),
     )
-    return save(new_files, output_dir, "ledger_files")
+    return save(new_files, output_dir, "ledger_files").drop("file_path")
 
 
 def site_problems(workbook_verdicts: DataFrame, refused_ledgers: DataFrame) -> DataFrame:
@@ -135,8 +150,10 @@ def site_problems(workbook_verdicts: DataFrame, refused_ledgers: DataFrame) -> D
     return relevant.groupBy("site").agg(F.concat_ws("; ", *reasons).alias("reason"))
 
 
-def _route_sites(tables: Tables, policy: Policy, output_dir: str | None) -> DataFrame:
-    """Route the candidates of all sites that can run, and write the list of the others."""
+def _site_inputs(
+    tables: Tables, policy: Policy, output_dir: str | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Candidates, managers and ledger entries of the sites that can run; the others are listed."""
     workbooks, ledgers = Workbooks(tables.workbook_files()), tables.ledger_files()
     sites = site_problems(workbooks.verdicts(), refused_ledger_files(ledgers))
     left_out = save(sites.where(F.col("reason") != ""), output_dir, "sites_left_out")
@@ -145,5 +162,4 @@ def _route_sites(tables: Tables, policy: Policy, output_dir: str | None) -> Data
     rows = rows.withColumn("src_pos", F.col("row_no").cast("bigint"))
     candidates = find_candidates(rows.where(F.col("kind") == USER), policy, _SITE)
     managers = clean_managers(rows.where(F.col("kind") == MANAGER), _SITE)
-    routed = route_candidates(candidates, managers, ledger_entries(ledgers), _SITE)
-    return materialize(routed.drop("ultimo_login"))
+    return candidates.drop("ultimo_login"), managers, ledger_entries(ledgers)

@@ -5,6 +5,7 @@ stop at any point and simply be started again.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -14,17 +15,21 @@ from pyspark.sql import functions as F
 from idlewatch.functions.mime import Banner
 from idlewatch.functions.status import login_state
 from idlewatch.operators.accounts import clean_managers, find_candidates, read_logins
+from idlewatch.operators.digests import count_teams
+from idlewatch.operators.joins import lookup
 from idlewatch.operators.messages import (
     ENVELOPE,
-    due_envelopes,
-    envelopes,
+    MESSAGE_KEY,
+    address_messages,
+    message_routes,
     on_one_page,
+    only_due,
     pack_messages,
     render_messages,
     with_headers,
 )
-from idlewatch.operators.receipts import PENDING, SENT, reconcile_receipts
-from idlewatch.operators.routing import DUE, route_candidates
+from idlewatch.operators.receipts import PENDING, SENT, of_run, reconcile_receipts
+from idlewatch.operators.routing import DUE, route_candidates, route_messages
 from idlewatch.policy import KINDS, MANAGER, USER, Policy
 from idlewatch.session import materialize
 from idlewatch.sources.headers import InputError
@@ -32,6 +37,10 @@ from idlewatch.sources.mail import banner_table, pick_banner
 from idlewatch.sources.rosters import as_roster
 from idlewatch.sources.state import RunState
 
+# The table of a team this large takes some 200 MB. A larger one goes out in pages of this size,
+# even if the policy asks for none, so that no task has to hold a team of unbounded size.
+LARGEST_WHOLE_DIGEST = 2_000_000
+
 
 def plan_run(
     users: DataFrame,
@@ -69,21 +78,20 @@ def plan_run(
     users, managers = as_roster(users, USER), as_roster(managers, MANAGER)
     _check_logins(users, policy)
 
-    routed = route_candidates(
-        find_candidates(users, policy).drop("ultimo_login"),
-        clean_managers(managers),
-        _blocked_addresses(state, outside_ledgers),
-    )
+    candidates = find_candidates(users, policy).drop("ultimo_login")
+    managers, blocked = clean_managers(managers), _blocked_addresses(state, outside_ledgers)
     if templates is None:
-        routed = materialize(routed.drop("nombre", "nombre_jefatura", "dias_inactivo", "estado"))
-        messages = on_one_page(due_envelopes(routed))
+        routes = materialize(route_messages(address_messages(candidates, managers), blocked))
+        messages = on_one_page(only_due(routes))
     else:
-        routed = materialize(routed)
+        routed = materialize(route_candidates(candidates, managers, blocked))
+        if MANAGER in kinds and policy.page_size is None and _has_oversized_digest(routed):
+            policy = replace(policy, page_size=LARGEST_WHOLE_DIGEST)
+        routes = message_routes(routed)
         messages = render_messages(routed, templates, policy, kinds=kinds, escape=escape)
 
     wanted = F.col("kind").isin(*kinds)
-    withheld = envelopes(routed).where(wanted & (F.col("route") != DUE))
-    state.withheld(policy.run_date).replace(withheld)
+    state.withheld(policy.run_date).replace(routes.where(wanted & (F.col("route") != DUE)))
     if banner:
         state.banner(policy.run_date).replace(banner_table(state.spark, banner))
     return outbox.replace(with_headers(messages.where(wanted), policy, has_banner=bool(banner)))
@@ -103,47 +111,49 @@ def pack_run(state: RunState, run_date: date) -> DataFrame:
 def commit_receipts(state: RunState, run_date: date, receipts: DataFrame) -> DataFrame:
     """Record what the receipts say about a planned run, and return the run's outcomes.
 
-    Each sent message adds one entry to the ledger of its kind, however often and in whatever
-    portions its receipts are committed. The ledgers are written before the outcomes: after a stop
-    between the two, a message is recorded and still counts as pending, which holds its address
-    back all the same.
+    The ledgers are written before the outcomes: after a stop between the two, a message is
+    recorded and still counts as pending, which holds its address back all the same.
     """
-    outcomes = state.outcomes(run_date)
-    if outcomes.exists():
-        known = outcomes.read().withColumn("_was_sent", F.col("outcome") == SENT)
-    else:
-        known = state.messages(run_date).withColumn("_was_sent", F.lit(False))
+    record_deliveries(state, run_date, receipts)
+    reconciled = reconcile_receipts(_outcomes_so_far(state, run_date), receipts, run_date)
+    return state.outcomes(run_date).replace(reconciled)
 
-    recorded = (
-        state.ledgers()
-        .where(F.col("message_id").startswith(run_date.isoformat()))
-        .select("message_id", F.lit(True).alias("_recorded"))
-    )
-    is_new = (F.col("outcome") == SENT) & ~F.col("_was_sent") & F.isnull("_recorded")
-    reconciled = materialize(
-        reconcile_receipts(known, receipts, run_date)
-        .join(recorded, "message_id", "left")
-        .withColumn("_is_new", is_new)
-        .drop("_was_sent", "_recorded")
-    )
 
-    new = reconciled.where("_is_new")
-    state.record(new.select("kind", F.col("recipient").alias("correo"), "message_id"))
-    return outcomes.replace(reconciled.drop("_is_new"))
+def record_deliveries(state: RunState, run_date: date, receipts: DataFrame) -> None:
+    """Append the planned recipients of a run's delivered messages to the ledgers.
+
+    A message adds one entry, however often and in whatever portions its receipts are given.
+    """
+    delivered = of_run(receipts, run_date).where("ok").select(*MESSAGE_KEY).distinct()
+    unsent = _outcomes_so_far(state, run_date).where(F.col("outcome") != SENT)
+    recorded = state.ledgers().where(F.col("message_id").startswith(run_date.isoformat()))
+    entries = (
+        lookup(unsent, delivered, MESSAGE_KEY, "left_semi", nulls_match=True)
+        .join(recorded, "message_id", "left_anti")
+        .select("kind", F.col("recipient").alias("correo"), "message_id")
+    )
+    state.record(materialize(entries))
 
 
 def report_run(state: RunState, run_date: date) -> DataFrame:
-    """Every message that a stored run considered, with its ``outcome`` so far.
+    """Every message that a stored run considered, with its ``outcome`` as of the last commit.
 
     That is sent, failed or pending if it was queued, and else skipped, held or unroutable.
     """
+    queued = _outcomes_so_far(state, run_date).select(*ENVELOPE, "outcome")
+    return queued.union(state.withheld(run_date).read().select(*ENVELOPE, "route"))
+
+
+def _outcomes_so_far(state: RunState, run_date: date) -> DataFrame:
     outcomes = state.outcomes(run_date)
     if outcomes.exists():
-        queued = outcomes.read()
-    else:
-        queued = state.messages(run_date).withColumn("outcome", F.lit(PENDING))
-    withheld = state.withheld(run_date).read().select(*ENVELOPE, F.col("route").alias("outcome"))
-    return queued.select(*withheld.columns).unionByName(withheld)
+        return outcomes.read()
+    return state.messages(run_date).withColumn("outcome", F.lit(PENDING))
+
+
+def _has_oversized_digest(routed: DataFrame) -> bool:
+    teams = count_teams(routed.where(F.col("digest_route") == DUE))
+    return not teams.where(F.col("n_usuarios") > LARGEST_WHOLE_DIGEST).isEmpty()
 
 
 def _check_logins(users: DataFrame, policy: Policy) -> None:

@@ -45,10 +45,10 @@ class RunState:
 
     def record(self, entries: DataFrame) -> None:
         """Append entries to the ledger of their ``kind``. A ledger that gets none is untouched."""
-        for kind in KINDS:
-            of_kind = entries.where(F.col("kind") == kind).drop("kind")
-            if not of_kind.isEmpty():
-                self.ledger(kind).append(of_kind)
+        counts = entries.agg(*[F.count_if(F.col("kind") == kind) for kind in KINDS]).first()
+        for kind, n_entries in zip(KINDS, counts):
+            if n_entries:
+                self.ledger(kind).append(entries.where(F.col("kind") == kind).drop("kind"))
 
     def outbox(self, run_date: date) -> StoredTable:
         """What a run queued: one row per mail, so several for a digest in pages."""

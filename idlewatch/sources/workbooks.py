@@ -26,15 +26,11 @@ class Workbooks:
     """
 
     def __init__(self, files: DataFrame) -> None:
-        chunks = _spread(files.select(*FILE_COLUMNS, "file_bytes")).mapInArrow(
-            xlsx.unpack_workbooks, from_arrow_schema(xlsx.CHUNK_SCHEMA)
-        )
-        self._chunks = materialize(_with_verdict(chunks))
+        self._chunks = materialize(_unpack(files))
 
     def verdicts(self) -> DataFrame:
         """One row per file, with its ``verdict`` and any ``missing_columns``."""
-        first = self._chunks.where("is_first_chunk")
-        return first.select(*FILE_COLUMNS, "verdict", "missing_columns")
+        return _verdicts(self._chunks)
 
     def refused(self) -> DataFrame:
         """The verdicts of the files that cannot be used."""
@@ -54,6 +50,21 @@ class Workbooks:
         )
 
 
+def check_workbooks(files: DataFrame) -> DataFrame:
+    """The same as ``Workbooks(files).verdicts()``, without storing the rows."""
+    return materialize(_verdicts(_unpack(files)))
+
+
+def _unpack(files: DataFrame) -> DataFrame:
+    spread = _spread(files.select(*FILE_COLUMNS, "file_bytes"))
+    chunks = spread.mapInArrow(xlsx.unpack_workbooks, from_arrow_schema(xlsx.CHUNK_SCHEMA))
+    return _with_verdict(chunks)
+
+
+def _verdicts(chunks: DataFrame) -> DataFrame:
+    return chunks.where("is_first_chunk").select(*FILE_COLUMNS, "verdict", "missing_columns")
+
+
 def _spread(files: DataFrame) -> DataFrame:
     """Unpacking costs far more than reading, so a table of few files is dealt out to all cores."""
     cores = files.sparkSession.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from idlewatch.functions.dates import hour_start
 from idlewatch.plans.common import open_state
 from idlewatch.policy import DEFAULT_POLICY, Policy
-from idlewatch.runs import commit_receipts, plan_run
+from idlewatch.runs import plan_run, record_deliveries
 from idlewatch.session import materialize
 from idlewatch.sources.state import RunState
 from idlewatch.sources.stored import StoredTable
@@ -21,7 +21,11 @@ _HOURS = """hour_start TIMESTAMP_NTZ, kind STRING, n_attempts BIGINT, n_ok BIGIN
 
 
 class LedgerRecorder(StreamJob):
-    """Commits the receipts of a planned run batch by batch, so that a crash loses no entry."""
+    """Records the deliveries of a planned run batch by batch, so that a crash loses no entry.
+
+    A batch writes only its new entries. The run's table of outcomes, which frees failed addresses
+    for another try, is left to one ``commit_receipts`` when the mailer is done.
+    """
 
     name = "ledger_recorder"
 
@@ -31,7 +35,7 @@ class LedgerRecorder(StreamJob):
         self._state, self._run_date = state, run_date
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        commit_receipts(self._state, self._run_date, batch)
+        record_deliveries(self._state, self._run_date, batch)
 
     def result(self) -> DataFrame:
         messages = self._state.messages(self._run_date).select("message_id", "entity_id")

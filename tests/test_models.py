@@ -253,3 +253,36 @@ def test_one_person_is_found_under_different_spellings(spark, tmp_path):
     assert tuples(people, "id_usuario", "person_id", "n_accounts", "keep_id", "closable") == [
         (n, 1, 7, 2, n not in (2, 4)) for n in range(1, 8)
     ]
+
+
+def test_weak_evidence_never_closes_an_account(spark, tmp_path):
+    # Made-up people. The nameless account 2 has a colleague's address on one of its three rows.
+    accounts = [
+        (1, "Luis Rojas", "luis.rojas@example.com"),
+        (2, None, "luis.rojas@example.com"),
+        (2, None, "olga.pinto@example.com"),
+        (2, "", "Olga.Pinto@example.com"),
+        (3, "Eva Díaz Mora", "eva.diaz@example.com"),
+        (4, "Diaz Mora, Eva", "equipo1@example.com"),
+        (5, "Iris Paz León", "iris.paz@example.com"),
+        (6, "Iris Paz León", "iris.paz2@example.com"),
+        *[(n, "Juan Soto Vera", None) for n in (7, 8, 9)],
+    ]
+    folder = write_tables(tmp_path, users_raw=[(n, *row) for n, row in enumerate(accounts)])
+    people = match_duplicate_people(spark, folder)
+    assert tuples(people, "id_usuario", "evidence", "closable") == [
+        (3, "name", False),
+        (4, "name", False),
+    ]
+
+
+def test_an_odd_hour_is_not_suspicious_after_a_notice(spark, tmp_path):
+    # Two made-up owners who work mornings come back at night; a third always works nights.
+    logins = []
+    for account, hour in ((1, 9), (2, 9), (3, 23)):
+        times = [datetime(2024, 10, day, hour) for day in range(1, 29)] + [datetime(2025, 3, 3, 23)]
+        logins += [(100 * account + n, account, at, at, "web") for n, at in enumerate(times)]
+    notices = [receipt(1, "user", 1, True, run_date=date(2025, 2, 28))]
+    scored = suspicious_returns(spark, write_tables(tmp_path, logins=logins, receipts=notices))
+    scores = dict(tuples(scored, "id_usuario", "score"))
+    assert scores[1] == pytest.approx(0) and scores[2] > 2 and scores[3] < 0

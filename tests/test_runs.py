@@ -12,7 +12,7 @@ from idlewatch.plans.accounts import account_status
 from idlewatch.plans.common import open_state
 from idlewatch.plans.runs import notification_run
 from idlewatch.policy import DEFAULT_POLICY, Policy
-from idlewatch.runs import commit_receipts, plan_run
+from idlewatch.runs import commit_receipts, plan_run, record_deliveries
 from idlewatch.sources.headers import InputError
 from idlewatch.sources.state import RunState
 from idlewatch.sources.tables import Tables
@@ -189,6 +189,22 @@ def test_a_digest_in_pages_is_one_message(tables, state):
     assert new_entries(state) == [("manager", "m10@example.com")]
 
 
+def test_an_oversized_team_is_paged_without_being_asked(tables, state, monkeypatch):
+    monkeypatch.setattr("idlewatch.runs.LARGEST_WHOLE_DIGEST", 2)
+    outbox = plan(tables, state, templates=TEMPLATES)
+    assert tuples(outbox.where("n_pages > 1"), "entity_id", "page_no") == [(10, 1), (10, 2)]
+    assert tuples(state.messages(RUN_DATE), "kind", "entity_id") == DUE
+
+
+def test_deliveries_recorded_early_are_not_repeated_by_the_commit(tables, state):
+    plan(tables, state)
+    rows = all_sent_but(("user", 6))
+    record_deliveries(state, RUN_DATE, state.spark.createDataFrame(arrow_table("receipts", rows)))
+    recorded = new_entries(state)
+    assert tuples(commit(state, *rows).where("outcome <> 'sent'"), "entity_id") == [(6,)]
+    assert new_entries(state) == recorded and len(recorded) == len(DUE) - 1
+
+
 def test_text_ids_and_typed_logins(spark, tables, state):
     users = spark.createDataFrame(
         [(1, "A-1", "Ana", "a@example.com", date(2025, 4, 1), 10)],

@@ -42,6 +42,20 @@ def test_exports_can_be_merged_late_or_twice(spark, untidy_data, tmp_path):
     assert tuples(set_aside, *without_id.columns) == tuples(without_id)
 
 
+@pytest.mark.parametrize("table", ["accounts", "merged_exports"])
+def test_a_stopped_merge_leaves_a_table_and_can_be_repeated(spark, untidy_data, tmp_path, table):
+    state = str(tmp_path / "state")
+    accounts = StoredTable(spark, f"{state}/accounts")
+    first = history.roster_upsert(spark, folder_of_exports(tmp_path, EXPORTS[0]), state_dir=state)
+    with stop_before_writing(table), pytest.raises(Stopped):
+        history.roster_upsert(spark, untidy_data, state_dir=state)
+    assert first.join(accounts.read(), "id_usuario", "left_anti").isEmpty()
+    history.roster_upsert(spark, untidy_data, state_dir=state)
+    with stop_before_writing("accounts"):
+        unchanged = history.roster_upsert(spark, untidy_data, state_dir=state)
+    assert_matches_sql(unchanged, untidy_data, sql_for(history.roster_upsert))
+
+
 def test_an_export_without_ids_still_counts_as_the_latest(spark, tmp_path):
     rows = [(1, date(2025, 1, 31), 7), (2, date(2025, 2, 28), None)]
     folder = write_tables(tmp_path, roster_history=rows)

@@ -12,7 +12,7 @@ from idlewatch.policy import DEFAULT_POLICY
 from idlewatch.sources.tables import Tables
 from idlewatch.streaming import receipts, rosters, signins
 from idlewatch.streaming.feeds import read_feed
-from tests.builders import arrow_table, office_workbooks, untidy_tables, write_tables
+from tests.builders import arrow_table, office_workbooks, receipt, untidy_tables, write_tables
 from tests.helpers import assert_job_matches_sql, settings, stop_before_writing, tuples
 
 
@@ -35,7 +35,7 @@ def deliver(folder: Path, name: str, rows) -> None:
     ("job", "feeds", "last_write"),
     [
         (rosters.stream_roster_notices, ["users_raw"], "notices"),
-        (receipts.stream_receipts_to_ledger, ["receipts"], "outcomes"),
+        (receipts.stream_receipts_to_ledger, ["receipts"], "ledgers/manager"),
         (receipts.stream_delivery_counts, ["receipts"], "hours"),
         (signins.stream_last_login, ["logins"], "accounts"),
         (signins.stream_idle_alerts, ["logins"], "alerts"),
@@ -44,11 +44,17 @@ def deliver(folder: Path, name: str, rows) -> None:
 )
 def test_any_arrival_order_with_crashes(spark, tmp_path, job, feeds, last_write):
     tables, folder, state = untidy_tables(seed=2), tmp_path / "data", tmp_path / "state"
+    # Each part also delivers the notice and digest of a team of its own, so both ledgers grow.
+    teams = range(600_000, 600_003)
+    tables["users_raw"] += [(n, n, "Ana", f"u{n}@example.com", None, n) for n in teams]
+    tables["managers_raw"] += [(n, n, "Bea", f"m{n}@example.com") for n in teams]
     write_tables(folder, **tables)
 
     def deliver_part(part):
         for name in feeds:
-            deliver(folder, name, random.Random(0).sample(tables[name], len(tables[name]))[part::3])
+            rows, team = random.Random(0).sample(tables[name], len(tables[name])), teams[part]
+            own = [receipt(team, "user", team, True), receipt(-team, "manager", team, True)]
+            deliver(folder, name, rows[part::3] + (own if name == "receipts" else []))
 
     deliver_part(0)
     assert_job_matches_sql(spark, job, folder, state_dir=str(state))
