@@ -10,12 +10,12 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from idlewatch.functions.text import WHITE_SPACE
+from idlewatch.functions.text import SPACE_CLASS
 
 # The accepted spellings of a login: d/M/yyyy, d-M-yyyy, d.M.yyyy, yyyy-M-d and d/M/yy, each with
 # an optional time of day and any outer white space.
-_START = rf"\A[{WHITE_SPACE}]*+"
-_END = rf"[{WHITE_SPACE}]*+\z"
+_START = rf"\A[{SPACE_CLASS}]*+"
+_END = rf"[{SPACE_CLASS}]*+\z"
 _YEAR = r"(?!0000)\d{4}"
 _TIME = r"\d\d?:\d\d(?::\d\d(?:\.\d{1,6})?)?"
 _YEAR_LAST = rf"{_START}(\d\d?)([/.-])(\d\d?)\2({_YEAR})( {_TIME})?{_END}"

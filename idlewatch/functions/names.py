@@ -5,7 +5,7 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from idlewatch.functions.text import WHITE_SPACE, normalize
+from idlewatch.functions.text import SPACE_CLASS, normalize
 
 # The lower-case Latin letters that are a plain letter with marks, and that plain letter.
 _BASE_LETTERS = {
@@ -26,7 +26,7 @@ def short_name(name: Column | str, n_words: int = 2) -> Column:
 
     "Surname, Given" is reversed. Markup, notes and nicknames after the name are left out.
     """
-    name_only = F.regexp_extract(fold(name), rf"\A[\p{{L}},.'\-{WHITE_SPACE}]*", 0)
+    name_only = F.regexp_extract(fold(name), rf"\A[\p{{L}},.'\-{SPACE_CLASS}]*", 0)
     given_first = F.regexp_replace(name_only, r"\A([^,]*),\P{L}*(\p{L}+)", "$2 $1 ")
     words = F.regexp_replace(F.replace(given_first, F.lit("'")), r"\P{L}+", " ")
     return F.regexp_substr(words, F.lit(rf"(?<!\S)\S++(?: \S++){{{n_words - 1}}}"))

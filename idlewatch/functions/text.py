@@ -9,6 +9,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The same characters inside a regular expression's brackets, where listing them is far slower.
+SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # The characters that HTML gives a meaning to. The ampersand has to be replaced first.
 HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&#34;", "'": "&#39;"}
@@ -31,7 +33,7 @@ def has_text(text: Column | str) -> Column:
 
 def is_well_formed(address: Column | str) -> Column:
     """Whether an address has a single @, text on both sides of it and no white space."""
-    part = f"[^@{WHITE_SPACE}]+"
+    part = f"[^@{SPACE_CLASS}]++"
     return F.regexp_like(address, F.lit(rf"\A{part}@{part}\z"))
 
 

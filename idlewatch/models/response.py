@@ -9,7 +9,7 @@ from idlewatch.functions.bitmaps import count_distinct_below
 from idlewatch.functions.dates import days_between, local_time, plus_days
 from idlewatch.models.classifier import fit_and_store, score
 from idlewatch.operators.calendars import number_range
-from idlewatch.operators.exports import snapshots
+from idlewatch.operators.exports import with_export_status
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.receipts import delivered_notices, notice_deliveries
 from idlewatch.operators.signins import usable_logins
@@ -106,17 +106,14 @@ def _described_notices(tables: Tables, until: date, policy: Policy) -> DataFrame
             F.bool_or("answers").alias("answered"),
         )
     )
-    listed = snapshots(tables.history().where(F.col("export_date") <= until), policy).select(
-        F.col("export_date").alias("run_date"),
-        "id_usuario",
-        F.when(F.isnotnull("ultimo_login"), F.col("dias_inactivo")).alias("roster_days"),
-    )
-    described = notices.join(activity, _NOTICE, "left").join(listed, _NOTICE, "left")
-    return described.fillna({"answered": False})
+    described = notices.join(activity, _NOTICE, "left").fillna({"answered": False})
+    exports = tables.history().where(F.col("export_date") <= until)
+    return with_export_status(described, exports, policy)
 
 
 def _features(policy: Policy) -> dict[str, Column]:
-    silent, roster = F.col("days_silent"), F.col("roster_days")
+    silent = F.col("days_silent")
+    roster = F.when(F.isnotnull("ultimo_login"), F.col("dias_inactivo"))
     plausible_days = F.least(F.greatest(roster, F.lit(0)), F.lit(policy.no_login_days))
     return {
         "never_seen": silent.isNull(),

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from idlewatch.operators.accounts import classify_exports
+from idlewatch.operators.accounts import classify_exports, read_logins, with_status
+from idlewatch.operators.ordering import keep_first
 from idlewatch.policy import ABSENT, Policy
 
 ACCOUNT_VALUES = ("nombre", "correo", "ultimo_login", "id_jefatura", "area")
@@ -22,6 +23,24 @@ def snapshots(history: DataFrame, policy: Policy) -> DataFrame:
     return classify_exports(history.where(F.isnotnull("id_usuario")), policy)
 
 
+def with_export_status(notices: DataFrame, history: DataFrame, policy: Policy) -> DataFrame:
+    """Add ``ultimo_login``, ``dias_inactivo`` and ``estado`` from the export of each notice's run.
+
+    All three are null if that export lacks the account. Logins are read after the join, since few
+    rows of an export belong to a notice.
+    """
+    notice = ["run_date", "id_usuario"]
+    exports = history.withColumnRenamed("export_date", "run_date")
+    first_rows = keep_first(exports.select(*notice, "src_pos", "ultimo_login"), notice)
+    joined = notices.join(first_rows, notice, "left")
+    listed = [
+        F.when(F.isnotnull("src_pos"), F.col(name)).alias(name)
+        for name in ("ultimo_login", "dias_inactivo", "estado")
+    ]
+    classified = with_status(read_logins(joined, policy), policy, as_of=F.col("run_date"))
+    return classified.select(*notices.columns, *listed)
+
+
 def latest_accounts(history: DataFrame, values: Sequence[str] = ACCOUNT_VALUES) -> DataFrame:
     """Each account's ``values`` in its latest export, with ``first_seen`` and ``last_seen``."""
     seen = history.where(F.isnotnull("id_usuario")).withColumns(

@@ -11,7 +11,7 @@ from idlewatch.functions.dates import days_between, hours_between, local_time, n
 from idlewatch.functions.status import count_name, status_for
 from idlewatch.operators.accounts import classify_accounts, with_status
 from idlewatch.operators.calendars import date_range
-from idlewatch.operators.exports import latest_accounts, snapshots
+from idlewatch.operators.exports import latest_accounts, with_export_status
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.ordering import exact_median
 from idlewatch.operators.receipts import delivered_notices, notice_deliveries
@@ -150,15 +150,11 @@ def notice_response(
     """Measure per run and status how many notified users signed in within the grace period."""
     tables = Tables(spark, data_dir)
     notice, group = ["run_date", "id_usuario"], ["run_date", "estado"]
-    statuses = snapshots(tables.history(), policy).select(
-        F.col("export_date").alias("run_date"), "id_usuario", "estado"
-    )
-    notices = delivered_notices(tables.receipts())
-    hours = hours_between(F.col("sent_at"), F.col("returned_at"))
+    notices = materialize(delivered_notices(tables.receipts()))
+    returns = with_first_return(notices, tables.logins(), notice, policy.grace_days)
+    hours = hours_between(F.col("sent_at"), F.col("returned_at")).alias("hours")
     responses = materialize(
-        with_first_return(notices, tables.logins(), notice, policy.grace_days)
-        .join(statuses, notice, "left")
-        .select(*group, "id_usuario", hours.alias("hours"))
+        with_export_status(returns, tables.history(), policy).select(*group, "id_usuario", hours)
     )
     counts = (
         responses.groupBy(*group)

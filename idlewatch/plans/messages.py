@@ -60,10 +60,7 @@ def manager_report_attachments(
     policy: Policy = DEFAULT_POLICY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write each manager's idle accounts as a CSV report.
-
-    The files are sorted by manager id, so a reader that asks for one id skips nearly all pages.
-    """
+    """Write each manager's idle accounts as a CSV report, for ``fetch_report`` to look up."""
     members = team_members(find_candidates(Tables(spark, data_dir).users(), policy))
     reports = ordered_concat(members, ["id_jefatura"], csv_line(*REPORT_COLUMNS)).select(
         "id_jefatura",
@@ -73,6 +70,13 @@ def manager_report_attachments(
     return save(reports.sortWithinPartitions("id_jefatura"), output_dir, "reports")
 
 
+def fetch_report(spark: SparkSession, output_dir: str, manager_id: int | str) -> str | None:
+    """One manager's stored report. The files are sorted by id, so nearly all pages are skipped."""
+    reports = spark.read.parquet(f"{output_dir}/reports")
+    report = reports.where(F.col("id_jefatura") == manager_id).first()
+    return report.report_csv if report else None
+
+
 def escaped_messages(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

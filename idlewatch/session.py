@@ -16,6 +16,7 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A run generates more than the default of 100 classes, and later steps reuse many of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes plans several times slower to build.

@@ -33,6 +33,12 @@ def test_white_space_is_what_python_strips():
     assert text.WHITE_SPACE == "".join(c for c in map(chr, range(sys.maxunicode)) if c.isspace())
 
 
+def test_the_pattern_for_white_space_matches_the_same_characters(spark):
+    everything = "".join(chr(code) for code in range(0x11000) if not 0xD800 <= code < 0xE000)
+    others = f"[^{text.SPACE_CLASS}]"
+    check(spark, lambda value: F.regexp_replace(value, others, ""), {everything: text.WHITE_SPACE})
+
+
 @few_examples
 @given(values=texts)
 def test_normalize_strips_and_lowers(spark, values):

@@ -110,6 +110,14 @@ def test_quarantined_rows_are_unchanged(spark, untidy_data, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine").drop("problems")) == tuples(flagged)
 
 
+def test_a_report_can_be_fetched_by_manager_id(spark, office, tmp_path):
+    messages.manager_report_attachments(spark, office, output_dir=str(tmp_path))
+    assert messages.fetch_report(spark, str(tmp_path), 30) == (
+        "id_usuario,nombre,correo,dias_inactivo,estado\n7,U07,u07@example.com,999,Desactivado\n"
+    )
+    assert messages.fetch_report(spark, str(tmp_path), 60) is None
+
+
 def test_dispatch_files_are_in_sending_order(spark, sample_data, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         n_messages = messages.dispatch_order(spark, sample_data, output_dir=str(tmp_path)).count()
