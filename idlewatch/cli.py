@@ -43,15 +43,12 @@ def _plan(args: argparse.Namespace) -> None:
     for kind, path in ((USER, args.user_template), (MANAGER, args.manager_template)):
         if path:
             templates[kind] = read_template_file(spark, path)
-    plan_run(
-        scan_roster(spark, args.users, USER, args.format or _format_of(args.users)),
-        scan_roster(spark, args.managers, MANAGER, args.format or _format_of(args.managers)),
-        state,
-        policy,
-        templates=templates,
-        banner=read_banner_file(spark, args.banner) if args.banner else None,
-        escape=args.escape,
+    users, managers = (
+        scan_roster(spark, path, kind, args.format or _format_of(path), args.text_ids)
+        for kind, path in ((USER, args.users), (MANAGER, args.managers))
     )
+    image = read_banner_file(spark, args.banner) if args.banner else None
+    plan_run(users, managers, state, policy, templates=templates, banner=image, escape=args.escape)
     _print_counts(report_run(state, policy.run_date))
     print(f"outbox: {state.outbox(policy.run_date).folders()[0]}")
 
@@ -147,6 +144,7 @@ def _build_parser() -> argparse.ArgumentParser:
     plan.add_argument("--users", required=True, help="the account sheet: a file, folder or glob")
     plan.add_argument("--managers", required=True, help="the manager sheet")
     plan.add_argument("--format", choices=("parquet", "csv", "xlsx"), help=_FORMAT_HELP)
+    plan.add_argument("--text-ids", action="store_true", help="read the ids of CSV sheets as text")
     plan.add_argument("--user-template", help="an HTML file; default: the built-in notice")
     plan.add_argument("--manager-template", help="an HTML file; default: the built-in digest")
     plan.add_argument("--banner", help="a PNG file to show in the messages, if it exists")

@@ -51,6 +51,7 @@ def return_curve(
         .agg(F.count("*").alias("n_ended"), F.count("returned_at").alias("n_returned"))
     )
     stays_away = 1 - F.zeroifnull(F.try_divide("n_returned", "n_at_risk"))
+    # The windows below have one row per day, however many users there are.
     return (
         number_range(spark, 0, last_day + 1, "day_no")
         .join(durations, "day_no", "left")

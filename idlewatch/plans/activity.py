@@ -69,6 +69,7 @@ def daily_status_counts(
         .groupBy(F.greatest("day", F.lit(since)).alias("as_of"))
         .agg(*[F.sum(level).alias(level) for level in _LEVELS])
     )
+    # This window has one row per day, however large the log is.
     so_far = Window.orderBy("as_of")
     seen, idle, gone = (F.sum(F.zeroifnull(level)).over(so_far) for level in _LEVELS)
     calendar = date_range(spark, since, policy.run_date, "as_of")

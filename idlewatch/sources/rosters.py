@@ -14,17 +14,18 @@ FORMATS = ("parquet", "csv", "xlsx")
 
 
 def scan_roster(
-    spark: SparkSession, path: str, kind: str, file_format: str = "parquet"
+    spark: SparkSession, path: str, kind: str, file_format: str = "parquet", text_ids: bool = False
 ) -> DataFrame:
     """Read a roster with clean headers, checked columns and its row order in ``src_pos``.
 
     ``path`` is a file, a folder or a glob. CSV files must carry ``src_pos``. Parquet files
-    without it, and workbooks, are taken in the order of their paths and then of their rows.
+    without it, and workbooks, are taken in the order of their paths and then of their rows. Ids are
+    text in workbooks, as stored in Parquet, and in CSV whole numbers unless ``text_ids`` is set.
     """
     if file_format == "parquet":
         return _read_parquet(spark, path, kind)
     if file_format == "csv":
-        return read_roster_csv(spark, path, kind)
+        return read_roster_csv(spark, path, kind, "string" if text_ids else "bigint")
     if file_format == "xlsx":
         return _read_xlsx(spark, path, kind)
     raise InputError(f"roster format must be one of {', '.join(FORMATS)}, not {file_format!r}")

@@ -9,30 +9,43 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from idlewatch.policy import MANAGER, USER
 
 MANAGER_FILE_PATTERN = "(?i)jefatura|responsable|manager"
 
+_WORKBOOKS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": True}
+_LEDGERS = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
+_BINARY_FILES = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+
 
 def read_workbook_folder(
     spark: SparkSession, folder: str, manager_pattern: str = MANAGER_FILE_PATTERN
 ) -> DataFrame:
     """All xlsx files under a folder, as ``file_path``, ``site``, ``kind`` and ``file_bytes``."""
-    return _read_files(spark, folder, "*.[xX][lL][sS][xX]", manager_pattern)
+    files = spark.read.load(folder, "binaryFile", **_WORKBOOKS)
+    return _as_site_files(_with_empty_files(files), manager_pattern)
+
+
+def stream_workbook_folder(
+    reader: DataStreamReader, folder: str, manager_pattern: str = MANAGER_FILE_PATTERN
+) -> DataFrame:
+    """Like ``read_workbook_folder``, as a stream. A file must be complete when it appears."""
+    files = reader.load(folder, "binaryFile", _BINARY_FILES, **_WORKBOOKS)
+    return _as_site_files(files, manager_pattern)
 
 
 def read_ledger_folder(
     spark: SparkSession, folder: str, manager_pattern: str = MANAGER_FILE_PATTERN
 ) -> DataFrame:
     """All CSV files under a folder, as ``file_path``, ``site``, ``kind`` and ``file_text``."""
-    files = _read_files(spark, folder, "*.[cC][sS][vV]", manager_pattern)
+    files = spark.read.load(folder, "binaryFile", **_LEDGERS)
+    files = _as_site_files(_with_empty_files(files), manager_pattern)
     return files.withColumn("file_text", F.col("file_bytes").cast("string")).drop("file_bytes")
 
 
-def _read_files(spark: SparkSession, folder: str, names: str, manager_pattern: str) -> DataFrame:
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=names, recursiveFileLookup=True)
-    files = files.select("path", "content").unionByName(_empty_files(files))
+def _as_site_files(files: DataFrame, manager_pattern: str) -> DataFrame:
     parts = F.split("path", "/")
     is_manager = F.element_at(parts, -1).rlike(manager_pattern)
     return files.select(
@@ -43,8 +56,9 @@ def _read_files(spark: SparkSession, folder: str, names: str, manager_pattern: s
     )
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
+def _with_empty_files(files: DataFrame) -> DataFrame:
     """Spark lists files of no bytes but gives no row for them, so they would get no verdict."""
     paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
     listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    return files.select("path", "content").unionByName(empty)

@@ -1,7 +1,10 @@
 """The input tables as streams of arriving files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamReader
 
+from idlewatch.sources.site_files import stream_workbook_folder
+from idlewatch.sources.stored import glob_paths
 from idlewatch.sources.tables import Tables
 
 SCHEMAS = {
@@ -20,7 +23,17 @@ BATCH_BYTES_PER_CORE = 1 << 30
 
 def read_feed(tables: Tables, name: str) -> DataFrame:
     """Stream a table's Parquet files, those present and those to come, in a declared schema."""
-    batch_bytes = BATCH_BYTES_PER_CORE * tables.spark.sparkContext.defaultParallelism
-    reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A plain path would have to be a folder; a glob also matches a table that is a single file.
-    return reader.parquet(tables.path(f"{{{name}}}"))
+    return _reader(tables).schema(SCHEMAS[name]).parquet(tables.path(f"{{{name}}}"))
+
+
+def read_workbook_feed(tables: Tables) -> DataFrame:
+    """Stream the sites' workbooks: their table, or else the xlsx files under the folder."""
+    if glob_paths(tables.spark, tables.path("workbook_files")):
+        return read_feed(tables, "workbook_files")
+    return stream_workbook_folder(_reader(tables), tables.folder)
+
+
+def _reader(tables: Tables) -> DataStreamReader:
+    batch_bytes = BATCH_BYTES_PER_CORE * tables.spark.sparkContext.defaultParallelism
+    return tables.spark.readStream.option("maxBytesPerTrigger", batch_bytes)

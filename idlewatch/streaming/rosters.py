@@ -10,7 +10,7 @@ from idlewatch.policy import DEFAULT_POLICY, STATUSES, USER, Policy
 from idlewatch.sources.stored import KeyedTable, StoredTable
 from idlewatch.sources.tables import Tables
 from idlewatch.sources.workbooks import OK, Workbooks
-from idlewatch.streaming.feeds import read_feed
+from idlewatch.streaming.feeds import read_feed, read_workbook_feed
 from idlewatch.streaming.job import StreamJob
 
 _ACCOUNTS = """id_usuario BIGINT, src_pos BIGINT, correo STRING, ultimo_login STRING,
@@ -125,5 +125,5 @@ def stream_workbook_inbox(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Take in workbooks as they arrive, and count each user workbook's accounts by status."""
-    files = read_feed(Tables(spark, data_dir), "workbook_files")
+    files = read_workbook_feed(Tables(spark, data_dir))
     return WorkbookInbox(spark, policy, state_dir).catch_up(files)

@@ -100,6 +100,18 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def write_scattered(folder: Path, n_files: int, **tables) -> str:
+    """Like ``write_tables``, but each table is shuffled and dealt out to several files."""
+    for name in SCHEMAS:
+        rows = list(tables.get(name, []))
+        random.Random(0).shuffle(rows)
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for n in range(n_files):
+            part = arrow_table(name, rows[n::n_files])
+            pq.write_table(part, folder / f"{name}.parquet" / f"{n}.parquet")
+    return str(folder)
+
+
 def receipt(receipt_id, kind, entity_id, ok, hour=10, error=None, run_date=RUN_DATE) -> tuple:
     attempted_at = datetime(run_date.year, run_date.month, run_date.day, hour)
     return receipt_id, run_date, kind, entity_id, None, ok, error, attempted_at

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from idlewatch.session import build_session
-from tests.builders import OFFICE, TEMPLATES, untidy_tables, write_tables
+from tests.builders import OFFICE, TEMPLATES, untidy_tables, write_scattered, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -53,7 +53,8 @@ def office(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def untidy_data(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("untidy"), **untidy_tables(seed=1))
+    """A data folder of odd rows, stored in no order and in several files per table."""
+    return write_scattered(tmp_path_factory.mktemp("untidy"), n_files=3, **untidy_tables(seed=1))
 
 
 @pytest.fixture(scope="session")

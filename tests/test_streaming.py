@@ -89,6 +89,25 @@ def test_each_workbook_is_taken_in_once(spark, tmp_path):
     assert tuples(inbox.quarantine.read(), "file_path") == [("b/u",)]
 
 
+def test_workbooks_can_arrive_as_files_in_site_folders(spark, tmp_path):
+    users, _ = office_workbooks()
+    for site in ("north", "south"):
+        (tmp_path / "inbox" / site).mkdir(parents=True)
+        (tmp_path / "inbox" / site / "cuentas.xlsx").write_bytes(users)
+        counts = rosters.stream_workbook_inbox(spark, f"{tmp_path}/inbox", state_dir=str(tmp_path))
+    assert tuples(counts, "site", "n_rows") == [("north", 18), ("south", 18)]
+
+
+def test_a_backlog_is_worked_off_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("idlewatch.streaming.feeds.BATCH_BYTES_PER_CORE", 1)
+    folder, state = tmp_path / "data", tmp_path / "state"
+    write_tables(folder)
+    for part in range(3):
+        deliver(folder, "receipts", untidy_tables(seed=2)["receipts"][part::3])
+    assert_job_matches_sql(spark, receipts.stream_delivery_counts, folder, state_dir=str(state))
+    assert len(list(state.glob("**/progress/commits/[0-9]"))) == 3
+
+
 def test_time_raises_alerts_and_a_late_login_withdraws_them(spark, tmp_path):
     def day(number):
         return datetime(2025, 1, 1) + timedelta(days=number)
