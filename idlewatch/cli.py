@@ -185,6 +185,9 @@ def _policy_options() -> argparse.ArgumentParser:
     options.add_argument(
         "--max-unreadable-share", type=float, help="refuse a roster with more unreadable logins"
     )
+    options.add_argument(
+        "--hold-days", type=int, help="retry messages that have had no answer for more days"
+    )
     options.add_argument(
         "--login-format",
         dest="extra_login_formats",

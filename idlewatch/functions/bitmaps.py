@@ -15,10 +15,12 @@ def single_bit(number: Column) -> Column:
 def count_distinct_below(number: Column, limit: int) -> Column:
     """An aggregate: how many of the numbers from 0 to ``limit`` - 1 occur in a group.
 
-    Unlike ``count_distinct`` it needs no shuffle of its own, and its state has a fixed size.
+    Unlike ``count_distinct`` it needs no shuffle of its own, and its state has a fixed size. Counts
+    of one column under several limits share that state.
     """
-    words = [
-        F.when(number.between(start, min(start + WORD_BITS, limit) - 1), single_bit(number))
-        for start in range(0, limit, WORD_BITS)
-    ]
-    return sum(F.zeroifnull(F.bit_count(F.bit_or(word))) for word in words)
+    counts = []
+    for start in range(0, limit, WORD_BITS):
+        word = F.bit_or(F.when(number.between(start, start + WORD_BITS - 1), single_bit(number)))
+        beyond_limit = max(start + WORD_BITS - limit, 0)
+        counts.append(F.zeroifnull(F.bit_count(F.shiftleft(word, beyond_limit))))
+    return sum(counts)

@@ -18,7 +18,8 @@ _BASE_LETTERS = {
 def fold(text: Column | str) -> Column:
     """Strip and lower-case text and remove its accents, whether composed or not."""
     plain = F.translate(normalize(text), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    return F.regexp_replace(plain, r"\p{M}", "")
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, normalize(text)).otherwise(F.regexp_replace(plain, r"\p{M}", ""))
 
 
 def short_name(name: Column | str, n_words: int = 2) -> Column:

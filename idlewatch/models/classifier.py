@@ -14,7 +14,7 @@ _REGULARIZATION = 0.003
 # A faint prior of one case per label, so that a model exists even before both have been seen.
 _PRIOR_WEIGHT = 0.01
 # Sums over partitions differ in their last bits from run to run; scores are cut well above that.
-_SCORE_DIGITS = 6
+SCORE_DIGITS = 6
 
 
 def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
@@ -29,11 +29,13 @@ def fit_and_store(
 ) -> None:
     """Fit the chance of a boolean ``label`` and save the model to a path that must be new.
 
-    With so few features, reweighted least squares needs only a handful of passes over the
-    examples, where a gradient method takes dozens.
+    The features come from small counts, so most examples repeat and are merged into weighted
+    ones. Reweighted least squares then needs a handful of passes, where gradients take dozens.
     """
-    observed = with_features(examples, features).select(
-        *features, F.col(label).cast("double").alias("label"), F.lit(1.0).alias("weight")
+    observed = (
+        with_features(examples, features)
+        .groupBy(*features, F.col(label).cast("double").alias("label"))
+        .agg(F.count("*").cast("double").alias("weight"))
     )
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         *[F.lit(0.0).alias(name) for name in features],
@@ -51,4 +53,4 @@ def fit_and_store(
 def score(rows: DataFrame, features: Mapping[str, Column], path: str, name: str) -> DataFrame:
     """Add the chance that the stored model gives each row."""
     scored = PipelineModel.load(path).transform(with_features(rows, features))
-    return scored.select(*rows.columns, F.round("prediction", _SCORE_DIGITS).alias(name))
+    return scored.select(*rows.columns, F.round("prediction", SCORE_DIGITS).alias(name))

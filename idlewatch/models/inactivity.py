@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from idlewatch.functions.bitmaps import count_distinct_below
 from idlewatch.functions.dates import elapsed_days, local_time
+from idlewatch.functions.status import is_idle
 from idlewatch.models.classifier import fit_and_store, score
 from idlewatch.operators.signins import usable_logins
 from idlewatch.policy import DEFAULT_POLICY, Policy
-from idlewatch.session import new_folder
+from idlewatch.session import materialize, new_folder
 from idlewatch.sources.tables import Tables
 
 _RECENT_DAYS = 30
@@ -29,45 +30,64 @@ def predict_inactivity(
     arrived by then. By default the cutoff lies one period before the run date, so that
     ``went_idle`` can show what then happened.
     """
-    logins = usable_logins(Tables(spark, data_dir).logins())
-    period = timedelta(days=policy.inactive_days)
-    cutoff = cutoff or policy.run_date - period
+    cutoff = cutoff or policy.run_date - timedelta(days=policy.inactive_days)
     path = model_dir or new_folder(spark, "model")
-    examples = _habits(logins.where(_known_by(cutoff)), cutoff - period, period.days)
+    accounts = materialize(_habits(Tables(spark, data_dir).logins(), cutoff, policy.inactive_days))
+    examples, current = (
+        accounts.select("id_usuario", f"{name}.*").where(~is_idle(policy))
+        for name in ("earlier", "current")
+    )
     fit_and_store(examples, _features(), "went_idle", path)
-    scored = score(_habits(logins, cutoff, period.days), _features(), path, "risk")
+    scored = score(current, _features(), path, "risk")
     return scored.select("id_usuario", "dias_inactivo", "went_idle", "risk")
 
 
-def _known_by(day: date) -> Column:
-    return (F.col("login_at") < local_time(day)) & (F.col("received_at") < local_time(day))
-
-
-def _habits(logins: DataFrame, day: date, period_days: int) -> DataFrame:
-    """The accounts active on ``day``, their habits before it, and whether they then fell silent.
+def _habits(logins: DataFrame, cutoff: date, period_days: int) -> DataFrame:
+    """Each account's habits one period before the cutoff and at the cutoff, from a single scan.
 
     Habits cover two periods, so that they mean the same for the examples as for the predictions.
     """
-    period = timedelta(days=period_days)
-    login_at, ago = F.col("login_at"), F.col("days_ago")
+    period, login_at = timedelta(days=period_days), F.col("login_at")
+    earlier = cutoff - period
     return (
-        logins.where(login_at > local_time(day - 2 * period))
-        .where(login_at < local_time(day + period))
+        usable_logins(logins)
+        .where(login_at > local_time(earlier - 2 * period))
+        .where(login_at < local_time(cutoff + period))
         .select(
             "id_usuario",
-            F.when(_known_by(day), elapsed_days(login_at, day)).alias("days_ago"),
-            (login_at >= local_time(day)).alias("is_later"),
+            _days_before(earlier, 2 * period).alias("before_earlier"),
+            ((login_at >= local_time(earlier)) & _known_by(cutoff)).alias("after_earlier"),
+            _days_before(cutoff, 2 * period).alias("before_cutoff"),
+            (login_at >= local_time(cutoff)).alias("after_cutoff"),
         )
         .groupBy("id_usuario")
         .agg(
-            F.min(ago).alias("dias_inactivo"),
-            F.max(ago).alias("first_days_ago"),
-            count_distinct_below(ago, 2 * period_days).alias("n_days"),
-            count_distinct_below(ago, period_days).alias("n_period_days"),
-            count_distinct_below(ago, _RECENT_DAYS).alias("n_recent_days"),
-            (~F.bool_or("is_later")).alias("went_idle"),
+            _summary(F.col("before_earlier"), F.col("after_earlier"), period_days).alias("earlier"),
+            _summary(F.col("before_cutoff"), F.col("after_cutoff"), period_days).alias("current"),
         )
-        .where(F.col("dias_inactivo") < period_days)
+    )
+
+
+def _known_by(day: date) -> Column:
+    return (F.col("login_at") < local_time(day)) & (F.col("received_at") < local_time(day))
+
+
+def _days_before(day: date, at_most: timedelta) -> Column:
+    """Days from a sign-in to ``day``; null if it is older than ``at_most`` or was not known yet."""
+    login_at = F.col("login_at")
+    counts = _known_by(day) & (login_at > local_time(day - at_most))
+    return F.when(counts, elapsed_days(login_at, day))
+
+
+def _summary(days_ago: Column, is_later: Column, period_days: int) -> Column:
+    """An aggregate: an account's habits before some day, and whether it then fell silent."""
+    return F.struct(
+        F.min(days_ago).alias("dias_inactivo"),
+        F.max(days_ago).alias("first_days_ago"),
+        count_distinct_below(days_ago, 2 * period_days).alias("n_days"),
+        count_distinct_below(days_ago, period_days).alias("n_period_days"),
+        count_distinct_below(days_ago, _RECENT_DAYS).alias("n_recent_days"),
+        (~F.bool_or(is_later)).alias("went_idle"),
     )
 
 

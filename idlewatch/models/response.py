@@ -9,12 +9,19 @@ from idlewatch.functions.bitmaps import count_distinct_below
 from idlewatch.functions.dates import days_between, local_time, plus_days
 from idlewatch.models.classifier import fit_and_store, score
 from idlewatch.operators.calendars import number_range
-from idlewatch.operators.exports import with_export_status
+from idlewatch.operators.exports import statuses_at_notice
 from idlewatch.operators.joins import lookup
-from idlewatch.operators.receipts import delivered_notices, notice_deliveries
-from idlewatch.operators.signins import usable_logins
-from idlewatch.policy import DEFAULT_POLICY, Policy
-from idlewatch.session import materialize, new_folder
+from idlewatch.operators.receipts import (
+    TEMPORARY,
+    delivered_notices,
+    failure_class,
+    latest_failure,
+    notice_deliveries,
+    reply_code,
+)
+from idlewatch.operators.signins import usable_logins, with_first_return
+from idlewatch.policy import DEFAULT_POLICY, USER, Policy
+from idlewatch.session import materialize, new_folder, stage
 from idlewatch.sources.tables import Tables
 
 _NOTICE = ["run_date", "id_usuario"]
@@ -63,6 +70,45 @@ def return_curve(
     )
 
 
+def notice_effect(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Estimate per run how many more users come back with a notice than without one.
+
+    Some users return anyway. They show among those whose notice was lost to a temporary failure,
+    which, unlike a dead mailbox, says little about its owner. ``lift`` is the difference between
+    the two groups' shares that signed in within the grace period, for runs in which that is over.
+    """
+    tables = Tables(spark, data_dir)
+    notice, failure = ["run_date", "id_usuario"], latest_failure()
+    delivered_at = F.min(F.when(F.col("ok"), F.col("attempted_at")))
+    notices = stage(
+        tables.receipts()
+        .where((F.col("kind") == USER) & F.isnotnull("entity_id"))
+        .where(F.col("run_date") < policy.run_date - timedelta(days=policy.grace_days))
+        .groupBy("run_date", F.col("entity_id").alias("id_usuario"))
+        .agg(
+            F.max("ok").alias("told"),
+            F.coalesce(delivered_at, failure["attempted_at"]).alias("sent_at"),
+            reply_code(failure["error_text"]).alias("reply_code"),
+        )
+        .where(F.col("told") | (failure_class(F.col("reply_code")) == TEMPORARY))
+    )
+    returned, measures = F.isnotnull("returned_at").cast("int"), []
+    for group, is_member in (("told", F.col("told")), ("untold", ~F.col("told"))):
+        measures.append(F.count_if(is_member).alias(f"n_{group}"))
+        measures.append(F.avg(F.when(is_member, returned)).alias(f"{group}_rate"))
+
+    def variance(group: str) -> Column:
+        return F.try_divide(F.col(f"{group}_rate") * (1 - F.col(f"{group}_rate")), f"n_{group}")
+
+    return (
+        with_first_return(notices, tables.logins(), notice, policy.grace_days)
+        .groupBy("run_date")
+        .agg(*measures)
+        .withColumn("lift", F.col("told_rate") - F.col("untold_rate"))
+        .withColumn("standard_error", F.sqrt(variance("told") + variance("untold")))
+    )
+
+
 def predict_notice_response(
     spark: SparkSession,
     data_dir: str,
@@ -88,7 +134,7 @@ def predict_notice_response(
 
 def _described_notices(tables: Tables, until: date, policy: Policy) -> DataFrame:
     """Each notice with what was known of its account before its run, and if it was answered."""
-    notices = delivered_notices(tables.receipts().where(F.col("run_date") <= until))
+    notices = stage(delivered_notices(tables.receipts().where(F.col("run_date") <= until)))
     login_at, sent_at = F.col("login_at"), F.col("sent_at")
     was_known = F.greatest(login_at, "received_at") < F.col("run_date").cast("timestamp_ntz")
     answers = (login_at > sent_at) & (login_at <= plus_days(sent_at, policy.grace_days))
@@ -109,7 +155,7 @@ def _described_notices(tables: Tables, until: date, policy: Policy) -> DataFrame
     )
     described = notices.join(activity, _NOTICE, "left").fillna({"answered": False})
     exports = tables.history().where(F.col("export_date") <= until)
-    return with_export_status(described, exports, policy)
+    return described.join(statuses_at_notice(notices, exports, policy), _NOTICE, "left")
 
 
 def _features(policy: Policy) -> dict[str, Column]:

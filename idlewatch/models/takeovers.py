@@ -14,7 +14,7 @@ from idlewatch.operators.signins import (
     with_next_login,
 )
 from idlewatch.policy import DEFAULT_POLICY, Policy
-from idlewatch.session import materialize
+from idlewatch.session import materialize, stage
 from idlewatch.sources.tables import Tables
 
 _TRAITS = ("channel", "hour", "weekend")
@@ -37,9 +37,9 @@ def suspicious_returns(
     grace period of one only the channel counts.
     """
     tables = Tables(spark, data_dir)
-    spells = materialize(_ended_spells(tables.logins(), policy))
-    logins = materialize(_logins_until_return(tables.logins(), spells))
-    returns = materialize(_returns(logins, spells))
+    spells = stage(_ended_spells(tables.logins(), policy))
+    logins = stage(_logins_until_return(tables.logins(), spells))
+    returns = stage(_returns(logins, spells))
     scored = _with_general_shares(returns.join(_owner_habits(logins, returns), "login_id"), logins)
     notices = delivered_notices(tables.receipts())
     prompted = logins_after_notices(returns, notices, policy.grace_days)

@@ -60,25 +60,27 @@ def classify_rows(users: DataFrame, policy: Policy, as_of: Column | None = None)
 def classify_accounts(
     users: DataFrame, policy: Policy, by: Sequence[str] = (), as_of: Column | None = None
 ) -> DataFrame:
-    """One classified row per account: its first in the sheet, even if a later one is fresher."""
-    return classify_rows(keep_first(users, [*by, "id_usuario"]), policy, as_of)
+    """One classified row per account: its first in the sheet, even if a later one is fresher.
 
-
-def classify_exports(history: DataFrame, policy: Policy) -> DataFrame:
-    """The accounts of every archived export, each with its status on the day of that export."""
-    return classify_accounts(history, policy, ["export_date"], F.col("export_date"))
+    Logins are read before the shuffle. A time is smaller than its text, and after the shuffle
+    Spark would parse the text again for each condition that a caller puts on the result.
+    """
+    accounts = keep_first(read_logins(users, policy), ["id_usuario", *by])
+    return with_status(normalize_addresses(accounts), policy, as_of)
 
 
-def find_candidates(users: DataFrame, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
+def find_candidates(
+    users: DataFrame, policy: Policy, by: Sequence[str] = (), as_of: Column | None = None
+) -> DataFrame:
     """The idle accounts of a raw user roster, without the sheet's extra columns.
 
     An active row cannot be dropped early, since it may outrank an idle row of its account. But it
     needs only its id and place for that, so its details stay out of the shuffle.
     """
     details = ("nombre", "correo", "ultimo_login", "id_jefatura", "estado")
-    rows = with_status(read_logins(users, policy), policy).select(*by, *CANDIDATE_COLUMNS)
+    rows = with_status(read_logins(users, policy), policy, as_of).select(*by, *CANDIDATE_COLUMNS)
     slim = rows.withColumns({name: F.when(is_idle(policy), F.col(name)) for name in details})
-    return normalize_addresses(keep_first(slim, [*by, "id_usuario"]).where(is_idle(policy)))
+    return normalize_addresses(keep_first(slim, ["id_usuario", *by]).where(is_idle(policy)))
 
 
 def clean_managers(managers: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from idlewatch.operators.accounts import classify_exports, read_logins, with_status
-from idlewatch.operators.ordering import keep_first
+from idlewatch.operators.accounts import classify_accounts
+from idlewatch.operators.joins import lookup
 from idlewatch.policy import ABSENT, Policy
 
 ACCOUNT_VALUES = ("nombre", "correo", "ultimo_login", "id_jefatura", "area")
@@ -19,26 +19,21 @@ def export_dates(history: DataFrame) -> list[date]:
 
 
 def snapshots(history: DataFrame, policy: Policy) -> DataFrame:
-    """One classified row per export and account. Rows without an id cannot be followed."""
-    return classify_exports(history.where(F.isnotnull("id_usuario")), policy)
+    """Each export's accounts with their status on its day. Rows without an id are left out."""
+    followed = history.where(F.isnotnull("id_usuario"))
+    return classify_accounts(followed, policy, ["export_date"], as_of=F.col("export_date"))
 
 
-def with_export_status(notices: DataFrame, history: DataFrame, policy: Policy) -> DataFrame:
-    """Add ``ultimo_login``, ``dias_inactivo`` and ``estado`` from the export of each notice's run.
+def statuses_at_notice(notices: DataFrame, history: DataFrame, policy: Policy) -> DataFrame:
+    """The login, days idle and status of each notice's account in the export of its run, if any.
 
-    All three are null if that export lacks the account. Logins are read after the join, since few
-    rows of an export belong to a notice.
+    Few rows of an export belong to a notice, so those are picked before anything else is done.
     """
-    notice = ["run_date", "id_usuario"]
+    notice = ["id_usuario", "run_date"]
     exports = history.withColumnRenamed("export_date", "run_date")
-    first_rows = keep_first(exports.select(*notice, "src_pos", "ultimo_login"), notice)
-    joined = notices.join(first_rows, notice, "left")
-    listed = [
-        F.when(F.isnotnull("src_pos"), F.col(name)).alias(name)
-        for name in ("ultimo_login", "dias_inactivo", "estado")
-    ]
-    classified = with_status(read_logins(joined, policy), policy, as_of=F.col("run_date"))
-    return classified.select(*notices.columns, *listed)
+    notified = lookup(exports, notices.select(*notice), notice, "left_semi")
+    accounts = classify_accounts(notified, policy, ["run_date"], as_of=F.col("run_date"))
+    return accounts.select(*notice, "ultimo_login", "dias_inactivo", "estado")
 
 
 def latest_accounts(history: DataFrame, values: Sequence[str] = ACCOUNT_VALUES) -> DataFrame:

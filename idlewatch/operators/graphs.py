@@ -1,25 +1,27 @@
 """Walks and components over graphs of any depth, in a logarithmic number of passes.
 
-No pass has more rows than the graph has nodes or edges, and hubs meet only partial aggregates and
-skew-aware joins. Each pass is written to the shared folder, which cuts the lineage and, unlike a
-checkpoint, gives the optimizer true sizes instead of estimates that multiply from pass to pass.
+No pass stores more rows than the graph has nodes or edges, and hubs meet only partial aggregates
+and skew-aware joins. Each pass is staged in the shared folder, which cuts the lineage.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.operators.joins import lookup
-from idlewatch.session import new_folder
-from idlewatch.sources.stored import write_table
+from idlewatch.session import stage, store_and_measure
+
+# A pass takes this many jumps on from where the last one landed, and so covers four times the
+# distance. Its joins all look into the same table, which Spark shuffles or broadcasts only once.
+_JUMPS_PER_PASS = 3
 
 
 def walk_to_end(links: DataFrame) -> DataFrame:
-    """Follow ``parent`` from every ``node`` until a node has none.
+    """Follow ``parent`` from every ``node`` until a node has none (pointer jumping).
 
     Every parent must itself be a node. Adds ``end`` and ``n_steps`` to the rows; both are null
-    where the walk runs into a ring. Each pass doubles the distance covered (pointer jumping).
+    where the walk runs into a ring.
     """
     walks = links.withColumns(
         {
@@ -29,23 +31,13 @@ def walk_to_end(links: DataFrame) -> DataFrame:
         }
     )
     still_walking = F.count_if(~F.col("_done"))
-    walks, (n_open,) = _store(walks, still_walking)
+    walks, (n_open,) = store_and_measure(stage, walks, still_walking)
     n_open_before = None
     # A walk that is yet to end passes a node whose walk ends in the next pass. So once a pass
     # ends no walk, all that are left go into rings.
     while n_open and n_open != n_open_before:
-        onward = walks.select(
-            F.col("node").alias("end"), F.struct("end", "n_steps", "_done").alias("_onward")
-        )
-        jumped = lookup(walks, onward, ["end"]).withColumns(
-            {
-                "end": F.col("_onward.end"),
-                "n_steps": F.col("n_steps") + F.col("_onward.n_steps"),
-                "_done": F.col("_onward._done"),
-            }
-        )
         n_open_before = n_open
-        walks, (n_open,) = _store(jumped.drop("_onward"), still_walking)
+        walks, (n_open,) = store_and_measure(stage, _walk_on(walks), still_walking)
     return walks.select(
         *links.columns,
         F.when(F.col("_done"), F.col("end")).alias("end"),
@@ -53,11 +45,26 @@ def walk_to_end(links: DataFrame) -> DataFrame:
     )
 
 
+def _walk_on(walks: DataFrame) -> DataFrame:
+    """One pass of ``walk_to_end``: each walk goes on by the walks that start where it ends."""
+    onward = walks.select(
+        F.col("node").alias("end"), F.struct("end", "n_steps", "_done").alias("_onward")
+    )
+    extended = {
+        "end": F.col("_onward.end"),
+        "n_steps": F.col("n_steps") + F.col("_onward.n_steps"),
+        "_done": F.col("_onward._done"),
+    }
+    for _ in range(_JUMPS_PER_PASS):
+        walks = lookup(walks, onward, ["end"]).withColumns(extended).drop("_onward")
+    return walks
+
+
 def sum_descendants(links: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Replace each ``node``'s weights by their sums over itself and all nodes that lead to it.
 
-    Every ``parent`` must itself be a node. In pass k a node hands what it has gathered to its
-    ancestor 2**k steps up, so the pairs of nodes and ancestors are never listed. Sums that go
+    Every ``parent`` must itself be a node. In each pass a node hands what it has gathered to a few
+    ever more distant ancestors, so the pairs of nodes and ancestors are never listed. Sums that go
     around a ring count nodes again and again; ring members get the total of all nodes that lead
     into their ring instead.
     """
@@ -72,9 +79,10 @@ def sum_descendants(links: DataFrame, weights: Sequence[str]) -> DataFrame:
         }
     )
     progress = F.count("_ancestor"), F.count_if("_changed")
-    nodes, (n_open, n_changed) = _store(nodes, *progress)
+    nodes, (n_open, n_changed) = store_and_measure(stage, nodes, *progress)
     while n_open and n_changed:
-        nodes, (n_open, n_changed) = _store(_hand_up(nodes, list(sums.values())), *progress)
+        handed = _hand_up(nodes, list(sums.values()))
+        nodes, (n_open, n_changed) = store_and_measure(stage, handed, *progress)
 
     # All that is still open points into a ring, and the ring's members know its lowest id.
     looping = nodes.where(F.isnotnull("_ancestor"))
@@ -91,32 +99,38 @@ def sum_descendants(links: DataFrame, weights: Sequence[str]) -> DataFrame:
 
 
 def _hand_up(nodes: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """One pass of ``sum_descendants``.
+    """One pass of ``sum_descendants``: each node adds its sums to those of the nodes it jumps from.
 
     ``_lowest`` is the lowest id on the way to the ancestor, and ``_reached`` says that some node
     had this one as its ancestor. When neither changes any more, only ring members are reached.
     """
-    received = nodes.groupBy(F.col("_ancestor").alias("node")).agg(
-        F.struct(*[F.sum(name).alias(name) for name in sums]).alias("_received")
-    )
     onward = nodes.select(
         F.col("node").alias("_ancestor"), F.struct("_ancestor", "_lowest").alias("_onward")
     )
-    reached = F.isnotnull("_received")
-    lowest = F.least("_lowest", "_onward._lowest")
-    return (
-        lookup(lookup(nodes, received, ["node"]), onward, ["_ancestor"])
-        .withColumns(
-            {
-                "_changed": (reached != F.col("_reached")) | (lowest != F.col("_lowest")),
-                "_ancestor": F.col("_onward._ancestor"),
-                "_lowest": lowest,
-                "_reached": reached,
-                **{name: F.col(name) + F.zeroifnull(f"_received.{name}") for name in sums},
-            }
-        )
-        .drop("_received", "_onward")
+    stops = [f"_stop_{n}" for n in range(_JUMPS_PER_PASS)]
+    jumped = nodes.withColumn("_lowest_before", F.col("_lowest"))
+    for stop in stops:
+        moved = {
+            stop: F.col("_ancestor"),
+            "_ancestor": F.col("_onward._ancestor"),
+            "_lowest": F.least("_lowest", "_onward._lowest"),
+        }
+        jumped = lookup(jumped, onward, ["_ancestor"]).withColumns(moved).drop("_onward")
+
+    # Only the sums of ring members can overflow, and those are not used.
+    received = (
+        jumped.select(F.explode(F.array(*stops)).alias("node"), *sums)
+        .groupBy("node")
+        .agg(F.struct(*[F.try_sum(name).alias(name) for name in sums]).alias("_received"))
     )
+    reached = F.isnotnull("_received")
+    found_lower = F.col("_lowest") != F.col("_lowest_before")
+    updates = {
+        "_changed": (reached != F.col("_reached")) | found_lower,
+        "_reached": reached,
+        **{name: F.try_add(name, F.zeroifnull(f"_received.{name}")) for name in sums},
+    }
+    return lookup(jumped, received, ["node"]).withColumns(updates).select(*nodes.columns)
 
 
 def link_by_key(members: DataFrame) -> DataFrame:
@@ -129,17 +143,31 @@ def link_by_key(members: DataFrame) -> DataFrame:
     """
     lowest = members.groupBy("key").agg(F.min("node").alias("group"), F.max("node").alias("_last"))
     shared = lowest.where(F.col("group") != F.col("_last"))
-    edges = _store_edges(lookup(members, shared, ["key"], "inner"))
-    while not _is_flat(edges):
-        edges = _store_edges(_small_star(_large_star(edges)))
-    return edges
+    edges = stage(
+        lookup(members, shared, ["key"], "inner")
+        .where(F.col("node") != F.col("group"))
+        .select("node", "group")
+        .distinct()
+    )
+    while True:
+        flatter = (
+            _small_star(_large_star(edges))
+            .groupBy("node", "group")
+            .agg(F.bool_or("_moved").alias("_moved"))
+        )
+        edges, (n_moved,) = store_and_measure(stage, flatter, F.count_if("_moved"))
+        if not n_moved:
+            return edges.drop("_moved")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every edge at the lowest neighbour of its lower end."""
     lowest = edges.groupBy("node").agg(F.min("group").alias("_lowest"))
-    onward = lookup(edges, lowest.withColumnRenamed("node", "group"), ["group"])
-    return onward.select("node", F.coalesce("_lowest", "group").alias("group"))
+    return lookup(edges, lowest.withColumnRenamed("node", "group"), ["group"]).select(
+        "node",
+        F.coalesce("_lowest", "group").alias("group"),
+        F.isnotnull("_lowest").alias("_moved"),
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -149,21 +177,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return lookup(edges, lowest, ["node"]).select(
         F.when(kept, F.col("node")).otherwise(F.col("group")).alias("node"),
         F.col("_lowest").alias("group"),
+        (F.col("_moved") | ~kept).alias("_moved"),
     )
-
-
-def _is_flat(edges: DataFrame) -> bool:
-    """Whether every node that has an edge downwards has no other edge."""
-    ends = edges.select(F.posexplode(F.array("group", "node")).alias("is_upper", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_upper") == 1) & (F.col("n") > 1)).isEmpty()
-
-
-def _store_edges(edges: DataFrame) -> DataFrame:
-    proper = edges.select("node", "group").where(F.col("node") != F.col("group")).distinct()
-    return write_table(proper, new_folder(edges.sparkSession, "graph"))
-
-
-def _store(rows: DataFrame, *measures: Column) -> tuple[DataFrame, Row]:
-    stored = write_table(rows, new_folder(rows.sparkSession, "graph"))
-    return stored, stored.agg(*measures).first()

@@ -17,6 +17,10 @@ from idlewatch.policy import USER
 SENT = "sent"
 FAILED = "failed"
 PENDING = "pending"
+# What a refusal says about trying again. Without a reply code, as after a lost connection: nothing.
+PERMANENT = "permanent"
+TEMPORARY = "temporary"
+UNKNOWN = "unknown"
 
 
 def outcome_of(best_ok: Column) -> Column:
@@ -29,6 +33,16 @@ def latest_failure() -> Column:
     return F.max(F.when(~F.col("ok"), F.struct("attempted_at", "receipt_id", "error_text")))
 
 
+def reply_code(error_text: Column | str) -> Column:
+    """The SMTP failure code (RFC 5321) with which an error text begins, or null."""
+    return F.regexp_substr(error_text, F.lit(r"\A[45]\d\d(?!\d)")).cast("int")
+
+
+def failure_class(code: Column) -> Column:
+    """Whether a reply code stands for a permanent or a temporary failure."""
+    return F.when(code >= 500, PERMANENT).when(code >= 400, TEMPORARY).otherwise(UNKNOWN)
+
+
 def of_run(receipts: DataFrame, run_date: date) -> DataFrame:
     """The receipts that belong to one run."""
     return receipts.where(F.col("run_date") == run_date)

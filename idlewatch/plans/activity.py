@@ -11,7 +11,7 @@ from idlewatch.functions.dates import days_between, hours_between, local_time, n
 from idlewatch.functions.status import count_name, status_for
 from idlewatch.operators.accounts import classify_accounts, with_status
 from idlewatch.operators.calendars import date_range
-from idlewatch.operators.exports import latest_accounts, with_export_status
+from idlewatch.operators.exports import latest_accounts, statuses_at_notice
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.ordering import exact_median
 from idlewatch.operators.receipts import delivered_notices, notice_deliveries
@@ -24,7 +24,7 @@ from idlewatch.operators.signins import (
 )
 from idlewatch.plans.common import save
 from idlewatch.policy import ACTIVE, DEACTIVATED, DEFAULT_POLICY, INACTIVE, Policy
-from idlewatch.session import materialize
+from idlewatch.session import materialize, stage
 from idlewatch.sources.tables import Tables
 
 # 2**15 registers per sketch give a standard error of about 0.6%.
@@ -128,7 +128,7 @@ def idle_spells(spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POL
     now = local_time(policy.run_date)
     spans = activity_spans(tables.logins().where(F.col("login_at") <= now), policy.inactive_days)
     start, end = F.col("started_at"), F.coalesce("ended_at", now)
-    spells = materialize(
+    spells = stage(
         with_next_login(spans)
         .withColumnsRenamed({"last_at": "started_at", "next_at": "ended_at"})
         .select("id_usuario", "started_at", "ended_at")
@@ -151,12 +151,11 @@ def notice_response(
     """Measure per run and status how many notified users signed in within the grace period."""
     tables = Tables(spark, data_dir)
     notice, group = ["run_date", "id_usuario"], ["run_date", "estado"]
-    notices = materialize(delivered_notices(tables.receipts()))
+    notices = stage(delivered_notices(tables.receipts()))
     returns = with_first_return(notices, tables.logins(), notice, policy.grace_days)
     hours = hours_between(F.col("sent_at"), F.col("returned_at")).alias("hours")
-    responses = materialize(
-        with_export_status(returns, tables.history(), policy).select(*group, "id_usuario", hours)
-    )
+    described = returns.join(statuses_at_notice(notices, tables.history(), policy), notice, "left")
+    responses = materialize(described.select(*group, "id_usuario", hours))
     counts = (
         responses.groupBy(*group)
         .agg(F.count("*").alias("n_notices"), F.count("hours").alias("n_answered"))

@@ -1,6 +1,7 @@
 """Steps that several jobs begin or end with."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from idlewatch.operators.accounts import clean_managers, find_candidates
 from idlewatch.operators.messages import address_messages
 from idlewatch.operators.routing import route_candidates, route_messages
 from idlewatch.policy import KINDS, Policy
-from idlewatch.session import new_folder
+from idlewatch.session import new_folder, side_by_side
 from idlewatch.sources.state import RunState
 from idlewatch.sources.stored import write_table
 from idlewatch.sources.tables import Tables
@@ -28,8 +29,11 @@ def open_state(
 ) -> RunState:
     """Open a state folder, or else a new one, and copy ledgers into it unless that was done."""
     state = RunState(tables.spark, state_dir or new_folder(tables.spark, "state"))
-    for kind in import_kinds:
+
+    def copy_ledger(kind: str) -> None:
         state.import_ledger(kind, tables.ledger(kind))
+
+    side_by_side(tables.spark, [partial(copy_ledger, kind) for kind in import_kinds])
     return state
 
 

@@ -10,8 +10,10 @@ from idlewatch.operators.receipts import (
     FAILED,
     PENDING,
     SENT,
+    failure_class,
     latest_failure,
     of_run,
+    reply_code,
     summarize_messages,
 )
 from idlewatch.plans.common import planned_envelopes, save
@@ -60,6 +62,33 @@ def delivery_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each run's failed messages by reply code, and how many a later run then delivered.
+
+    Every failure is retried in every run; ``recovery_rate`` shows for which codes that pays off.
+    """
+    # Messages are reduced first, so this window has one row per run.
+    all_runs = Window.partitionBy(*MESSAGE_KEY)
+    run_date, outcome = F.col("run_date"), F.col("outcome")
+    later = {
+        "retried": F.max(run_date).over(all_runs) > run_date,
+        "recovered": F.max(F.when(outcome == SENT, run_date)).over(all_runs) > run_date,
+    }
+    return (
+        message_outcomes(spark, data_dir)
+        .withColumn("reply_code", reply_code("last_error"))
+        .withColumns(later)
+        .where(outcome == FAILED)
+        .groupBy(run_date, "reply_code", failure_class(F.col("reply_code")).alias("failure_class"))
+        .agg(
+            F.count("*").alias("n_failed"),
+            F.count_if("retried").alias("n_retried"),
+            F.count_if("recovered").alias("n_recovered"),
+        )
+        .withColumn("recovery_rate", F.try_divide("n_recovered", "n_retried"))
+    )
+
+
 def chronic_failures(spark: SparkSession, data_dir: str, min_runs: int = 3) -> DataFrame:
     """Find addresses that have failed in several runs since their last success.
 

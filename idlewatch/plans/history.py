@@ -128,4 +128,5 @@ def _backlog_then_latest(dates: list[date]) -> list[list[date]]:
 
 def _merged_until(table: StoredTable) -> date:
     """The newest export in a table, which each merge records as the label of its write."""
-    return max(map(date.fromisoformat, table.labels()), default=date.min)
+    label = table.last_label()
+    return date.fromisoformat(label) if label else date.min

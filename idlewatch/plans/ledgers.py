@@ -108,9 +108,7 @@ def repair_ledgers(
         )
     )
     recorded = state.ledgers().select("kind", "correo").distinct()
-    lost = materialize(reached.join(recorded, ["kind", "correo"], "left_anti"))
-    state.record(lost.select("kind", "correo"))
-    return lost
+    return state.record(reached.join(recorded, ["kind", "correo"], "left_anti"))
 
 
 def compact_ledgers(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

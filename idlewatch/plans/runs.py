@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.functions.dates import local_time
-from idlewatch.functions.status import is_idle
 from idlewatch.functions.text import has_text
-from idlewatch.operators.accounts import classify_exports, clean_managers
+from idlewatch.operators.accounts import clean_managers, find_candidates
 from idlewatch.operators.joins import flag_members, lookup
 from idlewatch.operators.messages import ENVELOPE, MESSAGE_KEY, address_messages
 from idlewatch.operators.receipts import reconcile_receipts
@@ -17,6 +16,7 @@ from idlewatch.operators.routing import DUE
 from idlewatch.plans.common import count_changes, open_state, planned_envelopes, save
 from idlewatch.policy import DEFAULT_PAGE_SIZE, DEFAULT_POLICY, MANAGER, USER, Policy
 from idlewatch.runs import commit_receipts, plan_run
+from idlewatch.session import side_by_side
 from idlewatch.sources.state import RunState
 from idlewatch.sources.tables import Tables
 
@@ -134,15 +134,21 @@ def resume_stopped_run(
     state_dir: str | None = None,
     stopped_at: time = time(14),
 ) -> DataFrame:
-    """Finish a run that stopped during delivery, and show when each message was recorded."""
+    """Finish a run that stopped during delivery, and show when each message was recorded.
+
+    The restart takes the same two steps as the first attempt. Planning finds the finished outbox
+    and keeps it, although the ledgers have grown, and the commit adds only what is not recorded.
+    """
     tables = Tables(spark, data_dir)
-    state, receipts = open_state(tables, state_dir), tables.receipts()
+    users, managers, receipts = tables.users(), tables.managers(), tables.receipts()
+    state = open_state(tables, state_dir)
     stop = local_time(datetime.combine(policy.run_date, stopped_at))
-    plan_run(tables.users(), tables.managers(), state, policy)
+    plan_run(users, managers, state, policy)
     commit_receipts(state, policy.run_date, receipts.where(F.col("attempted_at") < stop))
     at_stop = state.ledgers()
 
     restarted = RunState(spark, state.folder)
+    plan_run(users, managers, restarted, policy)
     commit_receipts(restarted, policy.run_date, receipts)
     entries = count_changes(at_stop, restarted.ledgers(), ["message_id"]).select(
         "message_id",
@@ -185,8 +191,8 @@ def replay_runs(
     never again. So all runs are planned at once, and no ledger is carried through a loop.
     """
     tables = Tables(spark, data_dir)
-    accounts = classify_exports(tables.history(), policy)
-    candidates = accounts.where(is_idle(policy)).withColumnRenamed("export_date", "run_date")
+    exports = tables.history().withColumnRenamed("export_date", "run_date")
+    candidates = find_candidates(exports, policy, by=["run_date"], as_of=F.col("run_date"))
     possible = address_messages(candidates, clean_managers(tables.managers()), by=["run_date"])
     wanted = possible.where(has_text("recipient"))
     first_runs = wanted.groupBy("kind", "recipient").agg(F.min("run_date").alias("run_date"))
@@ -200,14 +206,11 @@ def replay_runs(
 
 
 def _plan_mail(tables: Tables, policy: Policy, state_dir: str | None) -> DataFrame:
+    inputs = tables.users, tables.managers, tables.ledgers, tables.templates, tables.banner
+    users, managers, ledgers, templates, banner = side_by_side(tables.spark, inputs)
+    state = open_state(tables, state_dir, import_kinds=())
     return plan_run(
-        tables.users(),
-        tables.managers(),
-        open_state(tables, state_dir, import_kinds=()),
-        policy,
-        templates=tables.templates(),
-        banner=tables.banner(),
-        outside_ledgers=tables.ledgers(),
+        users, managers, state, policy, templates=templates, banner=banner, outside_ledgers=ledgers
     )
 
 

@@ -25,7 +25,7 @@ from idlewatch.sources.ledger_files import (
     refused_ledger_files,
 )
 from idlewatch.sources.tables import Tables
-from idlewatch.sources.workbooks import OK, Workbooks, check_workbooks
+from idlewatch.sources.workbooks import OK, Workbooks
 
 _SITE = ("site",)
 
@@ -34,12 +34,9 @@ def validate_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Give every workbook a verdict, and write the refused ones to a quarantine."""
-    files = Tables(spark, data_dir).workbook_files()
-    verdicts = check_workbooks(files)
-    refused = verdicts.where(F.col("verdict") != OK)
-    contents = files.select("file_path", "file_bytes")
-    save(refused.join(contents, "file_path"), output_dir, "quarantine")
-    return verdicts
+    workbooks = Workbooks(Tables(spark, data_dir).workbook_files(), keep_rows=False)
+    save(workbooks.refused(), output_dir, "quarantine")
+    return workbooks.verdicts()
 
 
 def ingest_workbooks(

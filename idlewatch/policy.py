@@ -39,6 +39,8 @@ class Policy:
         page_size: The most accounts in one mail of a digest. By default a digest is one mail.
         max_unreadable_share: The share of sheet rows with an unreadable login beyond which a run
             is refused. Such rows count as idle, so a new date format could have everyone notified.
+        hold_days: For how many days after its run a message without an answer holds its address
+            back. By default it does so until a receipt settles it.
     """
 
     run_date: date = field(default_factory=date.today)
@@ -50,12 +52,13 @@ class Policy:
     extra_login_formats: tuple[str, ...] = ()
     page_size: int | None = None
     max_unreadable_share: float | None = None
+    hold_days: int | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.inactive_days <= self.deactivated_days:
             raise ValueError("thresholds must satisfy 0 < inactive_days <= deactivated_days")
-        if self.grace_days < 0:
-            raise ValueError("grace_days must not be negative")
+        if min(self.grace_days, self.hold_days or 0) < 0:
+            raise ValueError("grace_days and hold_days must not be negative")
         if self.page_size is not None and self.page_size < 1:
             raise ValueError("page_size must be at least 1")
         if not (self.sender and self.sender.isascii() and self.sender.isprintable()):

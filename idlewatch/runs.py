@@ -7,7 +7,7 @@ stop at any point and simply be started again.
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from idlewatch.operators.messages import (
 from idlewatch.operators.receipts import PENDING, SENT, of_run, reconcile_receipts
 from idlewatch.operators.routing import DUE, route_candidates, route_messages
 from idlewatch.policy import KINDS, MANAGER, USER, Policy
-from idlewatch.session import materialize
+from idlewatch.session import materialize, side_by_side, store_and_measure
 from idlewatch.sources.headers import InputError
 from idlewatch.sources.mail import banner_table, pick_banner
 from idlewatch.sources.rosters import as_roster
@@ -79,21 +79,26 @@ def plan_run(
     _check_logins(users, policy)
 
     candidates = find_candidates(users, policy).drop("ultimo_login")
-    managers, blocked = clean_managers(managers), _blocked_addresses(state, outside_ledgers)
+    managers, blocked = clean_managers(managers), _blocked_addresses(state, policy, outside_ledgers)
     if templates is None:
         routes = materialize(route_messages(address_messages(candidates, managers), blocked))
         messages = on_one_page(only_due(routes))
     else:
-        routed = materialize(route_candidates(candidates, managers, blocked))
-        if MANAGER in kinds and policy.page_size is None and _has_oversized_digest(routed):
+        routed, (n_listed,) = store_and_measure(
+            materialize,
+            route_candidates(candidates, managers, blocked),
+            F.count_if(F.col("digest_route") == DUE),
+        )
+        if policy.page_size is None and _has_oversized_digest(routed, n_listed):
             policy = replace(policy, page_size=LARGEST_WHOLE_DIGEST)
         routes = message_routes(routed)
         messages = render_messages(routed, templates, policy, kinds=kinds, escape=escape)
 
     wanted = F.col("kind").isin(*kinds)
-    state.withheld(policy.run_date).replace(routes.where(wanted & (F.col("route") != DUE)))
+    kept = {state.withheld(policy.run_date): routes.where(wanted & (F.col("route") != DUE))}
     if banner:
-        state.banner(policy.run_date).replace(banner_table(state.spark, banner))
+        kept[state.banner(policy.run_date)] = banner_table(state.spark, banner)
+    side_by_side(state.spark, [partial(table.replace, rows) for table, rows in kept.items()])
     return outbox.replace(with_headers(messages.where(wanted), policy, has_banner=bool(banner)))
 
 
@@ -127,12 +132,11 @@ def record_deliveries(state: RunState, run_date: date, receipts: DataFrame) -> N
     delivered = of_run(receipts, run_date).where("ok").select(*MESSAGE_KEY).distinct()
     unsent = _outcomes_so_far(state, run_date).where(F.col("outcome") != SENT)
     recorded = state.ledgers().where(F.col("message_id").startswith(run_date.isoformat()))
-    entries = (
+    state.record(
         lookup(unsent, delivered, MESSAGE_KEY, "left_semi", nulls_match=True)
         .join(recorded, "message_id", "left_anti")
         .select("kind", F.col("recipient").alias("correo"), "message_id")
     )
-    state.record(materialize(entries))
 
 
 def report_run(state: RunState, run_date: date) -> DataFrame:
@@ -151,7 +155,9 @@ def _outcomes_so_far(state: RunState, run_date: date) -> DataFrame:
     return state.messages(run_date).withColumn("outcome", F.lit(PENDING))
 
 
-def _has_oversized_digest(routed: DataFrame) -> bool:
+def _has_oversized_digest(routed: DataFrame, n_listed: int) -> bool:
+    if n_listed <= LARGEST_WHOLE_DIGEST:
+        return False
     teams = count_teams(routed.where(F.col("digest_route") == DUE))
     return not teams.where(F.col("n_usuarios") > LARGEST_WHOLE_DIGEST).isEmpty()
 
@@ -166,7 +172,9 @@ def _check_logins(users: DataFrame, policy: Policy) -> None:
         raise InputError(f"{n_unreadable} of {n_rows} sheet rows have an unreadable login")
 
 
-def _blocked_addresses(state: RunState, outside_ledgers: DataFrame | None) -> DataFrame:
+def _blocked_addresses(
+    state: RunState, policy: Policy, outside_ledgers: DataFrame | None
+) -> DataFrame:
     """The ledger entries, and the addresses of earlier messages that have no answer yet."""
     told = [state.ledgers()] if outside_ledgers is None else [state.ledgers(), outside_ledgers]
     parts = [entries.select("kind", "correo", F.lit(False).alias("awaited")) for entries in told]
@@ -174,12 +182,13 @@ def _blocked_addresses(state: RunState, outside_ledgers: DataFrame | None) -> Da
     folders = [
         folder
         for run_date in state.planned_runs()
+        if policy.hold_days is None or (policy.run_date - run_date).days <= policy.hold_days
         for folder in state.outcomes(run_date).folders() or state.outbox(run_date).folders()
     ]
     if folders:
         # An outbox has no outcome column, so all messages of an uncommitted run read as null.
         reader = state.spark.read.schema("kind STRING, recipient STRING, outcome STRING")
-        pending = reader.parquet(*folders).where(F.coalesce("outcome", F.lit(PENDING)) == PENDING)
+        pending = reader.parquet(*folders).where(f"outcome IS NULL OR outcome = '{PENDING}'")
         parts.append(
             pending.select("kind", F.col("recipient").alias("correo"), F.lit(True).alias("awaited"))
         )

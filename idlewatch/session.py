@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -53,3 +55,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    That costs a little more than a checkpoint. In return, readers skip the columns that they do
+    not need, and the optimizer sees a true size and not an estimate that grows with every join.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "staged")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def store_and_measure(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: Column
+) -> tuple[DataFrame, list]:
+    """Store ``rows``, and work out aggregates over them on the way instead of in another pass."""
+    observation = Observation()
+    named = {f"measure_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    stored = store(rows.observe(observation, *[named[name].alias(name) for name in named]))
+    values = observation.get
+    return stored, [values[name] for name in named]
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable]) -> list:
+    """Run independent steps at once, so that none waits for another's last tasks.
+
+    Gives their results in order. If one fails, the others still end before its error is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

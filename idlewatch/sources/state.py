@@ -1,12 +1,14 @@
 """The state folder: what runs leave behind for the mailer and for later runs."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.policy import KINDS
+from idlewatch.session import materialize, side_by_side, store_and_measure
 from idlewatch.sources.stored import StoredTable, glob_paths
 
 # The message id is null for entries that were imported, repaired or compacted.
@@ -27,6 +29,8 @@ class RunState:
 
     spark: SparkSession
     folder: str
+    # A table remembers its schema once it has seen it, which saves a Spark job on every read.
+    _tables: dict[str, StoredTable] = field(default_factory=dict, init=False, compare=False)
 
     def ledger(self, kind: str) -> StoredTable:
         """The ledger of one kind. It reads as empty until it gets an entry."""
@@ -43,12 +47,21 @@ class RunState:
         """Copy outside entries into a ledger, once per label."""
         self.ledger(kind).append_once(entries.select("correo"), label)
 
-    def record(self, entries: DataFrame) -> None:
-        """Append entries to the ledger of their ``kind``. A ledger that gets none is untouched."""
-        counts = entries.agg(*[F.count_if(F.col("kind") == kind) for kind in KINDS]).first()
-        for kind, n_entries in zip(KINDS, counts):
-            if n_entries:
-                self.ledger(kind).append(entries.where(F.col("kind") == kind).drop("kind"))
+    def record(self, entries: DataFrame) -> DataFrame:
+        """Append entries to the ledger of their ``kind``, and return them as they were computed.
+
+        A ledger that gets none is untouched. Columns that a ledger does not have are not stored.
+        """
+        counts = [F.count_if(F.col("kind") == kind) for kind in KINDS]
+        entries, n_entries = store_and_measure(materialize, entries, *counts)
+        columns = [name for name in ("correo", "message_id") if name in entries.columns]
+        appends = [
+            partial(self.ledger(kind).append, entries.where(F.col("kind") == kind).select(*columns))
+            for kind, n in zip(KINDS, n_entries)
+            if n
+        ]
+        side_by_side(self.spark, appends)
+        return entries
 
     def outbox(self, run_date: date) -> StoredTable:
         """What a run queued: one row per mail, so several for a digest in pages."""
@@ -82,4 +95,5 @@ class RunState:
         return [run_date for run_date in dates if self.outbox(run_date).exists()]
 
     def _run_table(self, run_date: date, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/runs/{run_date.isoformat()}/{name}")
+        path = f"{self.folder}/runs/{run_date.isoformat()}/{name}"
+        return self._tables.setdefault(path, StoredTable(self.spark, path))

@@ -5,7 +5,7 @@ object store. A table may have only one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +34,22 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a pattern, on any file system that Spark can reach."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(match.getPath().toString() for match in matches or [])
+    file_system, path = _locate(spark, pattern)
+    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or [])
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def _locate(spark: SparkSession, location: str) -> tuple:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 class Write(NamedTuple):
-    """One finished write to a stored table."""
+    """One write to a stored table."""
 
     number: int
     mode: str
@@ -63,19 +72,23 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return self.last_label() is not None
 
-    def labels(self) -> list[str]:
-        """The labels of all finished writes, oldest first."""
-        return [write.label for write in self._writes()]
+    def last_label(self) -> str | None:
+        """The label of the last finished write, if there is one."""
+        return next((write.label for write in self._finished(self._writes())), None)
+
+    def has_label(self, label: str) -> bool:
+        """Whether a write with this label has finished, even if it was replaced since."""
+        return any(self._finished([write for write in self._writes() if write.label == label]))
 
     def folders(self) -> list[str]:
-        """The folders that make up the table now. Any others may be archived."""
-        current: list[str] = []
-        for write in self._writes():
-            if write.mode == _WHOLE:
-                current.clear()
+        """The folders that make up the table now, newest first."""
+        current = []
+        for write in self._finished(self._writes()):
             current.append(write.path)
+            if write.mode == _WHOLE:
+                break
         return current
 
     def read(self) -> DataFrame:
@@ -97,7 +110,7 @@ class StoredTable:
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add rows unless a write with this label has finished before."""
-        if label not in self.labels():
+        if not self.has_label(label):
             self.append(rows, label)
 
     def replace(self, rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -116,13 +129,17 @@ class StoredTable:
         return self.spark.read.schema(self._schema).parquet(folder)
 
     def _writes(self) -> list[Write]:
+        """All writes that were begun, newest first."""
         writes = []
-        for marker in glob_paths(self.spark, f"{self.path}/*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
+        for folder in reversed(glob_paths(self.spark, f"{self.path}/[0-9]*.*.*.*")):
             number, mode, label, _ = folder.rpartition("/")[2].split(".")
             writes.append(Write(int(number), mode, label, folder))
         return writes
 
+    def _finished(self, writes: list[Write]) -> Iterator[Write]:
+        """Look for the markers one by one, so that a long history of writes costs no requests."""
+        return (write for write in writes if _exists(self.spark, f"{write.path}/_SUCCESS"))
+
 
 class KeyedTable:
     """A stored table with one current row per key.

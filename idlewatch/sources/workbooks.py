@@ -25,16 +25,17 @@ class Workbooks:
     spreads over the files. A bad file gets a verdict and never fails the job.
     """
 
-    def __init__(self, files: DataFrame) -> None:
-        self._chunks = materialize(_unpack(files))
+    def __init__(self, files: DataFrame, keep_rows: bool = True) -> None:
+        chunks = _unpack(files)
+        self._chunks = materialize(chunks if keep_rows else chunks.drop("rows"))
 
     def verdicts(self) -> DataFrame:
         """One row per file, with its ``verdict`` and any ``missing_columns``."""
-        return _verdicts(self._chunks)
+        return _verdicts(self._chunks).drop("file_bytes")
 
     def refused(self) -> DataFrame:
-        """The verdicts of the files that cannot be used."""
-        return self.verdicts().where(F.col("verdict") != OK)
+        """The verdicts of the files that cannot be used, with their ``file_bytes``."""
+        return _verdicts(self._chunks).where(F.col("verdict") != OK)
 
     def rows(self) -> DataFrame:
         """The data rows of all usable files as text, each with its ``row_no`` in the sheet."""
@@ -50,19 +51,16 @@ class Workbooks:
         )
 
 
-def check_workbooks(files: DataFrame) -> DataFrame:
-    """The same as ``Workbooks(files).verdicts()``, without storing the rows."""
-    return materialize(_verdicts(_unpack(files)))
-
-
 def _unpack(files: DataFrame) -> DataFrame:
-    spread = _spread(files.select(*FILE_COLUMNS, "file_bytes"))
+    content = F.coalesce("file_bytes", F.lit(b"")).alias("file_bytes")
+    spread = _spread(files.select(*FILE_COLUMNS, content))
     chunks = spread.mapInArrow(xlsx.unpack_workbooks, from_arrow_schema(xlsx.CHUNK_SCHEMA))
     return _with_verdict(chunks)
 
 
 def _verdicts(chunks: DataFrame) -> DataFrame:
-    return chunks.where("is_first_chunk").select(*FILE_COLUMNS, "verdict", "missing_columns")
+    files = chunks.where("is_first_chunk")
+    return files.select(*FILE_COLUMNS, "verdict", "missing_columns", "file_bytes")
 
 
 def _spread(files: DataFrame) -> DataFrame:
@@ -90,6 +88,8 @@ def _with_verdict(chunks: DataFrame) -> DataFrame:
         chunks.withColumn("headers", F.transform("headers", normalize))
         .withColumn("verdict", verdict)
         .withColumn("missing_columns", listed)
+        .withColumn("is_first_chunk", F.isnotnull("file_bytes"))
+        .withColumn("file_bytes", F.when(F.col("verdict") != OK, F.col("file_bytes")))
     )
 
 

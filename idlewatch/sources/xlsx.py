@@ -15,7 +15,8 @@ from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
-# A long sheet leaves Python in chunks, so that no single Spark row grows with it.
+# A long sheet leaves Python in chunks, so that no single Spark row grows with it. Only a file's
+# first chunk has its bytes.
 CHUNK_ROWS = 5_000
 _CELLS = pa.list_(pa.string())
 CHUNK_SCHEMA = pa.schema(
@@ -23,7 +24,7 @@ CHUNK_SCHEMA = pa.schema(
         "file_path": pa.string(),
         "site": pa.string(),
         "kind": pa.string(),
-        "is_first_chunk": pa.bool_(),
+        "file_bytes": pa.binary(),
         "headers": _CELLS,
         "rows": pa.list_(pa.struct({"row_no": pa.int32(), "cells": _CELLS})),
     }
@@ -32,6 +33,8 @@ CHUNK_SCHEMA = pa.schema(
 # The size of the largest sheet, and the ids of the built-in date and time formats.
 _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# Parts of a workbook beyond this size are streamed, which is slower but needs little memory.
+_LARGE_PART_BYTES = 4 << 20
 # The parts of a format code that are shown as they are or set a colour, locale or condition.
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
@@ -43,17 +46,16 @@ def unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         chunks, n_rows = [], 0
         for file in batch.to_pylist():
             try:
-                sheet = read_first_sheet(file.pop("file_bytes"))
-                headers = sheet.pop(1, [])
+                headers, rows = _named_columns(read_first_sheet(file["file_bytes"]))
             except MemoryError:
                 raise
             except Exception:
                 # Damage can surface as nearly any error of the zip, inflate or XML layers.
-                sheet, headers = {}, None
-            rows = list(sheet.items())
+                headers, rows = None, []
             for start in range(0, len(rows) or 1, CHUNK_ROWS):
                 part = rows[start : start + CHUNK_ROWS]
-                chunks.append(dict(file, is_first_chunk=start == 0, headers=headers, rows=part))
+                chunks.append(dict(file, headers=headers, rows=part))
+                file["file_bytes"] = None
                 n_rows += len(part)
                 if n_rows >= CHUNK_ROWS:
                     yield pa.RecordBatch.from_pylist(chunks, CHUNK_SCHEMA)
@@ -61,8 +63,8 @@ def unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(chunks, CHUNK_SCHEMA)
 
 
-def read_first_sheet(content: bytes) -> dict[int, list[str | None]]:
-    """The cells of the first tab as text, by row number. Raises if the file is damaged."""
+def read_first_sheet(content: bytes) -> dict[int, dict[int, str | None]]:
+    """The cells of the first tab as text, by row and column. Raises if the file is damaged."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         book_path = _related_parts(package, "")["officeDocument"]
         book = ElementTree.fromstring(package.read(book_path))
@@ -92,13 +94,19 @@ def read_first_sheet(content: bytes) -> dict[int, list[str | None]]:
             for cell in row.findall(f"{ns}c"):
                 column = _column_number(cell.get("r", "")) or column + 1
                 cells[column] = text_of(cell) or None
-            width = max(cells, default=0)
-            if not 0 < row_no <= _MAX_ROWS or width > _MAX_COLUMNS:
+            if not 0 < row_no <= _MAX_ROWS or max(cells, default=0) > _MAX_COLUMNS:
                 raise ValueError("cell outside the sheet")
-            sheet[row_no] = [cells.get(column) for column in range(1, width + 1)]
+            sheet[row_no] = cells
         return sheet
 
 
+def _named_columns(sheet: dict[int, dict]) -> tuple[list[str], list[tuple[int, list]]]:
+    """The headers, and each later row's number with the cells that stand under a header."""
+    headers = {column: name for column, name in sheet.pop(1, {}).items() if name}
+    rows = [(row_no, list(map(cells.get, headers))) for row_no, cells in sheet.items()]
+    return list(headers.values()), rows
+
+
 def _related_parts(package: zipfile.ZipFile, source: str) -> dict[str, str]:
     """The paths that a part points to, by relationship id and by relationship type."""
     folder, name = posixpath.split(source)
@@ -111,9 +119,12 @@ def _related_parts(package: zipfile.ZipFile, source: str) -> dict[str, str]:
 
 
 def _elements(package: zipfile.ZipFile, path: str | None, tag: str) -> Iterator[Element]:
-    """Stream the elements with one tag out of a part, dropping each after use."""
+    """The elements with one tag in a part. Each is valid only until the next one is taken."""
     if path is None:
         return
+    if package.getinfo(path).file_size <= _LARGE_PART_BYTES:
+        yield from ElementTree.fromstring(package.read(path)).iter(tag)
+        return
     with package.open(path) as part:
         for _, element in ElementTree.iterparse(part):
             if element.tag == tag:
@@ -132,7 +143,9 @@ def _date_styles(styles_xml: bytes, ns: str) -> set[int]:
 
 
 def _string(item: Element, ns: str) -> str:
-    text = "".join(run.findtext(f"{ns}t", "") for run in (item, *item.findall(f"{ns}r")))
+    text = item.findtext(f"{ns}t", "")
+    for run in item.findall(f"{ns}r"):
+        text += run.findtext(f"{ns}t", "")
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 

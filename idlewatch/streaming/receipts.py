@@ -70,7 +70,7 @@ class DeliveryCounts(StreamJob):
         # Even a batch that is already stored has to be computed, for Spark to advance its state.
         added = materialize(batch.where("is_new").groupBy(*self._KEYS).agg(*tallies))
         label = f"batch-{batch_id}"
-        if label not in self._hours.labels():
+        if not self._hours.has_label(label):
             sums = [F.sum(name).alias(name) for name in self._COUNTS]
             totals = self._hours.read().union(added).groupBy(*self._KEYS).agg(*sums)
             self._hours.replace(totals, label)

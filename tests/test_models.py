@@ -12,6 +12,7 @@ import pytest
 from idlewatch.models.failures import predict_delivery_failure
 from idlewatch.models.inactivity import predict_inactivity
 from idlewatch.models.response import predict_notice_response
+from idlewatch.models.scorecard import grade_scores, prediction_scorecard
 from idlewatch.models.segments import FEATURES, usage_segments
 from idlewatch.models.takeovers import suspicious_returns
 from idlewatch.plans.activity import approx_active_accounts
@@ -167,6 +168,27 @@ def test_predictions_do_not_depend_on_what_they_predict(spark, tmp_path, job, ch
     assert Path(tmp_path, "m", "metadata").is_dir()
 
 
+def test_scores_are_graded_like_all_pairs_would_be(spark):
+    rng = random.Random(8)
+    scores = [rng.choice([0.0, 0.25, 0.25, 1.0, round(rng.random(), 6)]) for _ in range(400)]
+    cases = [(rng.random() < 0.1 + score / 2, score) for score in scores]
+    rows = [("mixed", *case) for case in cases] + [("one label", True, 0.5)]
+    pairs = [(hit > miss) + (hit == miss) / 2 for a, hit in cases for b, miss in cases if a > b]
+    labels = np.array([label for label, _ in cases])
+    means = [float(np.mean(values)) for values in (labels, scores, pairs, (labels - scores) ** 2)]
+    graded = grade_scores(spark.createDataFrame(rows, "model STRING, label BOOLEAN, score DOUBLE"))
+    expected = [("mixed", 400, *means), ("one label", 1, 1.0, 0.5, None, 0.25)]
+    assert_same_rows(tuples(graded), expected)
+
+
+def test_the_scorecard_grades_each_model_on_its_own_predictions(spark, untidy_data):
+    graded = {row.model: row for row in prediction_scorecard(spark, untidy_data).collect()}
+    assert len(graded) == 3
+    *_, failed, risk = zip(*tuples(predict_delivery_failure(spark, untidy_data)))
+    row = graded["predict_delivery_failure"]
+    assert (row.n_cases, row.auc) == (len(risk), pytest.approx(area_under_curve(failed, risk)))
+
+
 def test_segments_are_compact(spark, folder):
     accounts = usage_segments(spark, folder)
     truth = """SELECT id_usuario, ln(1 + count(DISTINCT login_at::DATE)) / ln(366),

@@ -123,6 +123,13 @@ def test_unanswered_messages_hold_their_address_back(tables, state):
     assert tuples(held, "kind", "entity_id") == DUE
 
 
+@pytest.mark.parametrize(("hold_days", "retried"), [(1, []), (0, DUE)])
+def test_a_hold_can_run_out(tables, state, hold_days, retried):
+    plan(tables, state)
+    second = plan(tables, state, replace(NEXT_DAY, hold_days=hold_days))
+    assert tuples(second, "kind", "entity_id") == sorted(retried + NEWLY_IDLE)
+
+
 def test_receipts_may_be_committed_in_any_portions(tables, state):
     plan(tables, state)
     commit(state, receipt(1, "user", 2, True), receipt(2, "user", 4, False, 12, "later"))

@@ -79,14 +79,17 @@ def sample_messages(sample_data, sample_workbooks, sample_ledgers):
         (Cell('t="s"><v>0</v>'), "山田"),
     ],
 )
-def test_cells_as_text(cell, text):
+@pytest.mark.parametrize("streamed", [False, True])
+def test_cells_as_text(cell, text, streamed, monkeypatch):
+    if streamed:
+        monkeypatch.setattr(xlsx, "_LARGE_PART_BYTES", 0)
     with_reading_aid = "<si><t>山田</t><rPh><t>ヤマダ</t></rPh></si>"
-    assert xlsx.read_first_sheet(workbook([cell], shared_xml=with_reading_aid)) == {1: [text]}
+    assert xlsx.read_first_sheet(workbook([cell], shared_xml=with_reading_aid)) == {1: {1: text}}
 
 
 def test_the_1904_system_and_cells_without_coordinates():
     content = workbook(sheet_xml='<row/><row><c/><c s="1"><v>1.5</v></c></row>', from_1904=True)
-    assert xlsx.read_first_sheet(content) == {1: [], 2: [None, "1904-01-02 12:00:00"]}
+    assert xlsx.read_first_sheet(content) == {1: {}, 2: {1: None, 2: "1904-01-02 12:00:00"}}
 
 
 def test_verdicts_and_quarantine(spark, tmp_path):

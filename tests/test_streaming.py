@@ -86,7 +86,7 @@ def test_each_workbook_is_taken_in_once(spark, tmp_path):
     ]
     inbox = rosters.WorkbookInbox(spark, DEFAULT_POLICY, state)
     assert tuples(inbox.rosters.read().groupBy("file_path").count()) == [("a/m", 8), ("a/u", 18)]
-    assert tuples(inbox.quarantine.read(), "file_path") == [("b/u",)]
+    assert tuples(inbox.quarantine.read(), "file_path", "file_bytes") == [("b/u", b"")]
 
 
 def test_workbooks_can_arrive_as_files_in_site_folders(spark, tmp_path):
