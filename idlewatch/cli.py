@@ -3,6 +3,7 @@
 import argparse
 import hashlib
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -30,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Input that cannot be used ends it with a message and status 2."""
     parser = _build_parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.WARNING if args.quiet else logging.INFO)
     try:
         args.run(args)
     except (ValueError, FileNotFoundError, AnalysisException) as error:
@@ -69,6 +72,14 @@ def _commit(args: argparse.Namespace) -> None:
     _print_counts(report_run(state, args.run_date))
 
 
+def _status(args: argparse.Namespace) -> None:
+    """count the messages of each planned run by outcome"""
+    state = _state(args)
+    for run_date in state.planned_runs():
+        print(f"run of {run_date}")
+        _print_counts(report_run(state, run_date))
+
+
 def _import_ledger(args: argparse.Namespace) -> None:
     """copy a ledger into the state folder, once per path"""
     state = _state(args)
@@ -131,6 +142,7 @@ def _print_counts(report: DataFrame) -> None:
 
 def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="idlewatch", description=__doc__)
+    parser.add_argument("--quiet", action="store_true", help="log warnings only")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     policy, state = _policy_options(), argparse.ArgumentParser(add_help=False)
     state.add_argument("--state-dir", required=True, help="where ledgers and runs are kept")
@@ -158,6 +170,7 @@ def _build_parser() -> argparse.ArgumentParser:
     commit.add_argument("--receipts", required=True, help="the mailer's receipts")
     commit.add_argument("--format", choices=("parquet", "json"), help=_FORMAT_HELP)
 
+    command("status", _status, state)
     copy_in = command("import-ledger", _import_ledger, state)
     for ledger in (copy_in, command("export-ledger", _export_ledger, state)):
         ledger.add_argument("kind", choices=KINDS)

@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ def fit_and_store(
 ) -> None:
     """Fit the chance of a boolean ``label`` and save the model to a path that must be new.
 
-    The features come from small counts, so most examples repeat and are merged into weighted
-    ones. Reweighted least squares then needs a handful of passes, where gradients take dozens.
+    The features come from small counts, so on large input most examples repeat. They are merged
+    into weighted ones, and the solver's passes do not grow with the number of accounts.
     """
     observed = (
         with_features(examples, features)
@@ -43,9 +44,7 @@ def fit_and_store(
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    logistic = GeneralizedLinearRegression(
-        family="binomial", regParam=_REGULARIZATION, weightCol="weight"
-    )
+    logistic = LogisticRegression(regParam=_REGULARIZATION, weightCol="weight")
     model = Pipeline(stages=[assembler, logistic]).fit(materialize(observed.unionByName(prior)))
     model.save(path)
 
@@ -53,4 +52,5 @@ def fit_and_store(
 def score(rows: DataFrame, features: Mapping[str, Column], path: str, name: str) -> DataFrame:
     """Add the chance that the stored model gives each row."""
     scored = PipelineModel.load(path).transform(with_features(rows, features))
-    return scored.select(*rows.columns, F.round("prediction", SCORE_DIGITS).alias(name))
+    chance = vector_to_array(F.col("probability"))[1]
+    return scored.select(*rows.columns, F.round(chance, SCORE_DIGITS).alias(name))

@@ -8,11 +8,21 @@ from idlewatch.functions.text import is_well_formed, mail_host, normalize
 from idlewatch.models.classifier import fit_and_store, score
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.messages import ENVELOPE
-from idlewatch.operators.receipts import FAILED, PENDING, summarize_messages
+from idlewatch.operators.receipts import (
+    FAILED,
+    PENDING,
+    PERMANENT,
+    failure_class,
+    reply_code,
+    summarize_messages,
+)
 from idlewatch.policy import DEFAULT_POLICY, USER, Policy
 from idlewatch.session import materialize, new_folder
 from idlewatch.sources.tables import Tables
 
+# What is counted of earlier messages. A bounced message is one that failed for good.
+_TALLIES = ("failed", "sent", "bounced")
+
 
 def predict_delivery_failure(
     spark: SparkSession,
@@ -33,6 +43,7 @@ def predict_delivery_failure(
             "run_date",
             *ENVELOPE,
             (F.col("outcome") == FAILED).alias("failed"),
+            (failure_class(reply_code("last_error")) == PERMANENT).alias("for_good"),
             F.coalesce(normalize("recipient"), F.lit("")).alias("address"),
         )
     )
@@ -51,25 +62,25 @@ def _track_records(messages: DataFrame) -> DataFrame:
     """
     failed = F.col("failed")
     per_run = messages.groupBy("address", "run_date").agg(
-        F.count_if(failed).alias("n_failed"), F.count_if(~failed).alias("n_sent")
+        F.count_if(failed).alias("n_failed"),
+        F.count_if(~failed).alias("n_sent"),
+        F.count_if(failed & F.col("for_good")).alias("n_bounced"),
     )
+    in_this_run = [f"n_{tally}" for tally in _TALLIES]
     host = F.coalesce(mail_host("address"), F.lit(""))
     addresses = _with_earlier_totals(per_run, "address").withColumn("host", host)
     is_first = F.col("address_failed") + F.col("address_sent") == 0
     first_attempts = addresses.groupBy("host", "run_date").agg(
-        *[F.sum(F.when(is_first, F.col(name))).alias(name) for name in ("n_failed", "n_sent")]
+        *[F.sum(F.when(is_first, F.col(name))).alias(name) for name in in_this_run]
     )
-    hosts = _with_earlier_totals(first_attempts, "host").drop("n_failed", "n_sent")
-    return lookup(addresses.drop("n_failed", "n_sent"), hosts, ["host", "run_date"])
+    hosts = _with_earlier_totals(first_attempts, "host").drop(*in_this_run)
+    return lookup(addresses.drop(*in_this_run), hosts, ["host", "run_date"])
 
 
 def _with_earlier_totals(per_run: DataFrame, key: str) -> DataFrame:
     earlier = Window.partitionBy(key).orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
     return per_run.withColumns(
-        {
-            f"{key}_{outcome}": F.zeroifnull(F.sum(f"n_{outcome}").over(earlier))
-            for outcome in ("failed", "sent")
-        }
+        {f"{key}_{tally}": F.zeroifnull(F.sum(f"n_{tally}").over(earlier)) for tally in _TALLIES}
     )
 
 
@@ -80,6 +91,7 @@ def _features() -> dict[str, Column]:
         "is_plain_ascii": fits_header(F.col("address")),
         "log_address_failed": F.log1p("address_failed"),
         "log_address_sent": F.log1p("address_sent"),
+        "has_bounced": F.col("address_bounced") > 0,
         # An unseen host starts from one failure in five.
         "host_log_odds": F.log((F.col("host_failed") + 1) / (F.col("host_sent") + 4)),
     }

@@ -9,7 +9,13 @@ from idlewatch.functions.dates import local_time
 from idlewatch.functions.html import display_name
 from idlewatch.functions.text import csv_line, mail_host
 from idlewatch.operators.accounts import attach_manager, clean_managers, find_candidates
-from idlewatch.operators.digests import count_teams, fold_pages, fold_teams, team_members
+from idlewatch.operators.digests import (
+    count_teams,
+    fold_pages,
+    fold_teams,
+    store_for_rendering,
+    team_members,
+)
 from idlewatch.operators.messages import (
     ENVELOPE,
     in_dispatch_order,
@@ -22,7 +28,6 @@ from idlewatch.operators.ordering import ordered_concat
 from idlewatch.operators.routing import unnotified
 from idlewatch.plans.common import planned_envelopes, routed_candidates, save
 from idlewatch.policy import DEFAULT_PAGE_SIZE, DEFAULT_POLICY, MANAGER, Policy
-from idlewatch.session import materialize
 from idlewatch.sources.tables import Tables
 
 REPORT_COLUMNS = ("id_usuario", "nombre", "correo", "dias_inactivo", "estado")
@@ -146,7 +151,8 @@ def _addressed(teams: DataFrame, tables: Tables, *columns: str) -> DataFrame:
 
 def _due_messages(tables: Tables, policy: Policy, escape: bool) -> DataFrame:
     templates = tables.templates()
-    routed = materialize(routed_candidates(tables, policy).drop("ultimo_login"))
+    routed = routed_candidates(tables, policy).drop("ultimo_login")
+    routed, policy = store_for_rendering(routed, policy)
     return render_messages(routed, templates, policy, escape=escape)
 
 

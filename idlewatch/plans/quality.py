@@ -1,6 +1,6 @@
 """Checks for roster data that would make the job tell the wrong people, or nobody."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.functions.dates import parse_month_first
@@ -23,30 +23,24 @@ def quarantine_roster_rows(
     """Quarantine the sheet rows that would be dropped, misjudged or unreachable, and say why."""
     tables = Tables(spark, data_dir)
     users = tables.users()
-    repeated = (
-        users.groupBy("id_usuario")
-        .agg(F.min("src_pos").alias("first_pos"), F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") > 1)
-    )
     rows = classify_rows(users.withColumn("original", F.struct("*")), policy)
-    rows = rows.withColumn("state", login_state("login_text", "ultimo_login"))
-    rows = lookup(rows, repeated, ["id_usuario"], nulls_match=True)
-    rows = flag_members(rows, tables.managers(), ["id_jefatura"], "manager_known")
-
-    checks = {
-        "missing_id": F.isnull("id_usuario"),
-        "repeated_id": F.col("src_pos") > F.col("first_pos"),
-        "missing_address": ~has_text("correo"),
-        "malformed_address": has_text("correo") & ~is_well_formed("correo"),
-        "missing_login": F.col("state") == "missing",
-        "unreadable_login": F.col("state") == "unreadable",
-        "future_login": F.col("ultimo_login").cast("date") > policy.run_date,
-        "missing_manager": F.isnull("id_jefatura"),
-        "unknown_manager": F.isnotnull("id_jefatura") & ~F.col("manager_known"),
-    }
-    # Like array_compact, concat_ws drops nulls, but it keeps the stage in generated code.
-    found = F.concat_ws(" ", *[F.when(applies, problem) for problem, applies in checks.items()])
-    flagged = rows.where(found != "").select("original.*", F.split(found, " ").alias("problems"))
+    state = login_state("login_text", "ultimo_login")
+    own_problems = _problem_list(
+        missing_id=F.isnull("id_usuario"),
+        missing_address=~has_text("correo"),
+        malformed_address=has_text("correo") & ~is_well_formed("correo"),
+        missing_login=state == "missing",
+        unreadable_login=state == "unreadable",
+        future_login=F.col("ultimo_login").cast("date") > policy.run_date,
+        missing_manager=F.isnull("id_jefatura"),
+    )
+    found = F.trim(F.concat_ws(" ", "own_problems", "key_problems"))
+    flagged = (
+        rows.select("src_pos", "original", own_problems.alias("own_problems"))
+        .join(_key_problems(users, tables.managers()), "src_pos", "left")
+        .where(found != "")
+        .select("original.*", F.split(found, " ").alias("problems"))
+    )
     quarantine = save(flagged, output_dir, "quarantine")
     return quarantine.select("src_pos", F.explode("problems").alias("problem"), "id_usuario")
 
@@ -156,3 +150,27 @@ def unreported_candidates(
             digest_block.alias("digest_block"),
         )
     )
+
+
+def _key_problems(users: DataFrame, managers: DataFrame) -> DataFrame:
+    """The problems that only show beside other rows. Just the ids are shuffled to find them."""
+    repeated = (
+        users.groupBy("id_usuario")
+        .agg(F.min("src_pos").alias("first_pos"), F.count("*").alias("n_rows"))
+        .where(F.col("n_rows") > 1)
+    )
+    rows = lookup(users, repeated, ["id_usuario"], nulls_match=True)
+    problems = _problem_list(
+        repeated_id=F.col("src_pos") > F.col("first_pos"),
+        unknown_manager=F.isnotnull("id_jefatura") & ~F.col("manager_known"),
+    )
+    return (
+        flag_members(rows, managers, ["id_jefatura"], "manager_known")
+        .where(problems != "")
+        .select("src_pos", problems.alias("key_problems"))
+    )
+
+
+def _problem_list(**checks: Column) -> Column:
+    """The names of the checks that apply, as words; unlike an array, this stays in codegen."""
+    return F.concat_ws(" ", *[F.when(applies, problem) for problem, applies in checks.items()])

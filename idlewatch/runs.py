@@ -4,8 +4,8 @@ The library sends no mail. Keeping the outbox and the receipts as tables means t
 stop at any point and simply be started again.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from idlewatch.functions.mime import Banner
 from idlewatch.functions.status import login_state
 from idlewatch.operators.accounts import clean_managers, find_candidates, read_logins
-from idlewatch.operators.digests import count_teams
+from idlewatch.operators.digests import store_for_rendering
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.messages import (
     ENVELOPE,
@@ -31,15 +31,13 @@ from idlewatch.operators.messages import (
 from idlewatch.operators.receipts import PENDING, SENT, of_run, reconcile_receipts
 from idlewatch.operators.routing import DUE, route_candidates, route_messages
 from idlewatch.policy import KINDS, MANAGER, USER, Policy
-from idlewatch.session import materialize, side_by_side, store_and_measure
+from idlewatch.session import materialize, side_by_side
 from idlewatch.sources.headers import InputError
 from idlewatch.sources.mail import banner_table, pick_banner
 from idlewatch.sources.rosters import as_roster
 from idlewatch.sources.state import RunState
 
-# The table of a team this large takes some 200 MB. A larger one goes out in pages of this size,
-# even if the policy asks for none, so that no task has to hold a team of unbounded size.
-LARGEST_WHOLE_DIGEST = 2_000_000
+_log = logging.getLogger(__name__)
 
 
 def plan_run(
@@ -72,11 +70,13 @@ def plan_run(
     """
     outbox = state.outbox(policy.run_date)
     if outbox.exists():
+        _log.warning("the run of %s is planned already, and its outbox is kept", policy.run_date)
         return outbox.read()
     if templates is not None and not set(kinds) <= set(templates):
         raise InputError(f"expected one template for each of: {', '.join(kinds)}")
     users, managers = as_roster(users, USER), as_roster(managers, MANAGER)
     _check_logins(users, policy)
+    _log.info("planning a run with %s", policy)
 
     candidates = find_candidates(users, policy).drop("ultimo_login")
     managers, blocked = clean_managers(managers), _blocked_addresses(state, policy, outside_ledgers)
@@ -84,13 +84,8 @@ def plan_run(
         routes = materialize(route_messages(address_messages(candidates, managers), blocked))
         messages = on_one_page(only_due(routes))
     else:
-        routed, (n_listed,) = store_and_measure(
-            materialize,
-            route_candidates(candidates, managers, blocked),
-            F.count_if(F.col("digest_route") == DUE),
-        )
-        if policy.page_size is None and _has_oversized_digest(routed, n_listed):
-            policy = replace(policy, page_size=LARGEST_WHOLE_DIGEST)
+        routed = route_candidates(candidates, managers, blocked)
+        routed, policy = store_for_rendering(routed, policy)
         routes = message_routes(routed)
         messages = render_messages(routed, templates, policy, kinds=kinds, escape=escape)
 
@@ -155,13 +150,6 @@ def _outcomes_so_far(state: RunState, run_date: date) -> DataFrame:
     return state.messages(run_date).withColumn("outcome", F.lit(PENDING))
 
 
-def _has_oversized_digest(routed: DataFrame, n_listed: int) -> bool:
-    if n_listed <= LARGEST_WHOLE_DIGEST:
-        return False
-    teams = count_teams(routed.where(F.col("digest_route") == DUE))
-    return not teams.where(F.col("n_usuarios") > LARGEST_WHOLE_DIGEST).isEmpty()
-
-
 def _check_logins(users: DataFrame, policy: Policy) -> None:
     if policy.max_unreadable_share is None:
         return

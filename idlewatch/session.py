@@ -12,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With over 2,000 partitions Spark averages the sizes of shuffle blocks, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state grows with the accounts, so it is kept off the heap and saved as changes only.
     "spark.sql.streaming.stateStore.providerClass": (

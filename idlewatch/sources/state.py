@@ -1,5 +1,6 @@
 """The state folder: what runs leave behind for the mailer and for later runs."""
 
+import logging
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -14,6 +15,8 @@ from idlewatch.sources.stored import StoredTable, glob_paths
 # The message id is null for entries that were imported, repaired or compacted.
 LEDGER_SCHEMA = "correo STRING, message_id STRING"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunState:
@@ -29,7 +32,7 @@ class RunState:
 
     spark: SparkSession
     folder: str
-    # A table remembers its schema once it has seen it, which saves a Spark job on every read.
+    # Tables are opened once, since they remember the schema that they wrote.
     _tables: dict[str, StoredTable] = field(default_factory=dict, init=False, compare=False)
 
     def ledger(self, kind: str) -> StoredTable:
@@ -61,6 +64,7 @@ class RunState:
             if n
         ]
         side_by_side(self.spark, appends)
+        _log.info("new ledger entries: %s", dict(zip(KINDS, n_entries)))
         return entries
 
     def outbox(self, run_date: date) -> StoredTable:

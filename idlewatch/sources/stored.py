@@ -4,6 +4,7 @@ Nothing here overwrites, renames or deletes, so it behaves the same on a file sy
 object store. A table may have only one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -18,10 +19,13 @@ _WHOLE = "whole"
 _ADDED = "added"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_log = logging.getLogger(__name__)
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a path that must not exist yet, and return them as read from there."""
     rows.write.options(**_MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
+    _log.info("wrote %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -68,6 +72,8 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self._declared = schema
+        # Without a declared schema, that of the last write is kept to spare reads from finding it.
         self._schema: str | StructType | None = schema
 
     def exists(self) -> bool:
@@ -100,9 +106,9 @@ class StoredTable:
         if folders:
             reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
             return reader.parquet(*folders)
-        if self._schema is None:
+        if self._declared is None:
             raise FileNotFoundError(f"no finished write under {self.path}")
-        return empty_table(self.spark, self._schema)
+        return empty_table(self.spark, self._declared)
 
     def append(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Add rows to the table, and return those rows as stored."""
@@ -125,7 +131,8 @@ class StoredTable:
         # The random part keeps a new attempt out of the folder that a stopped one left behind.
         folder = f"{self.path}/{self.next_number():010d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
         rows.write.options(**_MARK_SUCCESS).parquet(folder)
-        self._schema = self._schema or rows.schema
+        _log.info("wrote %s", folder)
+        self._schema = self._declared or rows.schema
         return self.spark.read.schema(self._schema).parquet(folder)
 
     def _writes(self) -> list[Write]:

@@ -61,6 +61,7 @@ def test_a_run_from_files_to_mails_and_back(spark, run, rosters, tmp_path):
     (tmp_path / "receipts.jsonl").write_text("\n".join(map(json.dumps, receipts)))
     counts = run(f"commit {today} --receipts {tmp_path}/receipts.jsonl")
     assert {"user sent: 1", "user failed: 1", "user pending: 7"} < set(counts)
+    assert run(f"status {state}") == ["run of 2025-06-30", *counts]
 
     run(f"export-ledger user {tmp_path}/exported {state}")
     exported = scan_ledger(spark, f"{tmp_path}/exported", "user", "csv")

@@ -8,7 +8,9 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from idlewatch.models.classifier import fit_and_store, score
 from idlewatch.models.failures import predict_delivery_failure
 from idlewatch.models.inactivity import predict_inactivity
 from idlewatch.models.response import predict_notice_response
@@ -98,6 +100,17 @@ def test_audit_sample_ignores_sheet_place_and_storage_order(spark, tmp_path):
     assert list(by_tenth.values()) == pytest.approx([400] * 10, abs=70)
 
 
+def test_a_model_stays_calibrated_when_most_examples_are_alike(spark, tmp_path):
+    place = F.col("id")
+    level = F.when(place % 50 == 0, 2).when(place % 10 == 1, 1).otherwise(0)
+    label = F.pmod(F.xxhash64(place), 100) < F.lit([20, 50, 80])[level]
+    examples = spark.range(300_000).select(level.alias("level"), label.alias("happened"))
+    features, path = {"x": F.col("level")}, str(tmp_path / "model")
+    fit_and_store(examples, features, "happened", path)
+    scored = score(examples.select("level").distinct(), features, path, "chance")
+    assert [chance for _, chance in tuples(scored)] == pytest.approx([0.2, 0.5, 0.8], abs=0.02)
+
+
 def test_inactivity_risk_beats_days_idle(spark, large_data):
     rows = tuples(predict_inactivity(spark, large_data))
     truth = """SELECT id_usuario, date_sub('day', max(login_at) FILTER (
@@ -171,7 +184,7 @@ def test_predictions_do_not_depend_on_what_they_predict(spark, tmp_path, job, ch
 def test_scores_are_graded_like_all_pairs_would_be(spark):
     rng = random.Random(8)
     scores = [rng.choice([0.0, 0.25, 0.25, 1.0, round(rng.random(), 6)]) for _ in range(400)]
-    cases = [(rng.random() < 0.1 + score / 2, score) for score in scores]
+    cases = [(rng.random() < 0.1 + value / 2, value) for value in scores]
     rows = [("mixed", *case) for case in cases] + [("one label", True, 0.5)]
     pairs = [(hit > miss) + (hit == miss) / 2 for a, hit in cases for b, miss in cases if a > b]
     labels = np.array([label for label, _ in cases])

@@ -197,7 +197,7 @@ def test_a_digest_in_pages_is_one_message(tables, state):
 
 
 def test_an_oversized_team_is_paged_without_being_asked(tables, state, monkeypatch):
-    monkeypatch.setattr("idlewatch.runs.LARGEST_WHOLE_DIGEST", 2)
+    monkeypatch.setattr("idlewatch.operators.digests.LARGEST_WHOLE_DIGEST", 2)
     outbox = plan(tables, state, templates=TEMPLATES)
     assert tuples(outbox.where("n_pages > 1"), "entity_id", "page_no") == [(10, 1), (10, 2)]
     assert tuples(state.messages(RUN_DATE), "kind", "entity_id") == DUE
