@@ -39,21 +39,16 @@ def return_curve(
     """
     tables = Tables(spark, data_dir)
     end = local_time(policy.run_date + timedelta(days=1))
-    starts = (
+    starts = stage(
         notice_deliveries(tables.receipts())
         .where(F.col("attempted_at") < end)
         .groupBy("id_usuario")
         .agg(F.min("attempted_at").alias("sent_at"))
     )
-    returns = (
-        lookup(usable_logins(tables.logins()), starts, ["id_usuario"], "inner")
-        .where((F.col("login_at") > F.col("sent_at")) & (F.col("login_at") < end))
-        .groupBy("id_usuario")
-        .agg(F.min("login_at").alias("returned_at"))
-    )
+    logins = tables.logins().where(F.col("login_at") < end)
     duration = days_between(F.col("sent_at"), F.coalesce("returned_at", end))
     durations = (
-        starts.join(returns, "id_usuario", "left")
+        with_first_return(starts, logins, ["id_usuario"], last_day + 1)
         .groupBy(F.least(duration, F.lit(last_day + 1)).alias("day_no"))
         .agg(F.count("*").alias("n_ended"), F.count("returned_at").alias("n_returned"))
     )

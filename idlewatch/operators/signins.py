@@ -47,11 +47,12 @@ def logins_after_notices(logins: DataFrame, notices: DataFrame, days: int) -> Da
     login_at, sent_at = F.col("login_at"), F.col("sent_at")
     period_days = max(days, 1)
     sent_in = period_number(sent_at, period_days)
-    # This bound reaches the scan, which skips the part of the log before the first notice.
+    # These bounds reach the scan, which skips the parts of the log that no notice is near.
     first_sent = notices.agg(F.min(sent_at)).scalar()
-    later = usable_logins(logins).where(login_at > first_sent)
+    last_chance = notices.agg(F.max(plus_days(sent_at, days))).scalar()
+    nearby = usable_logins(logins).where(login_at.between(first_sent, last_chance))
     paired = lookup(
-        later.withColumn("_period", period_number(login_at, period_days)),
+        nearby.withColumn("_period", period_number(login_at, period_days)),
         notices.withColumn("_period", F.explode(F.array(sent_in, sent_in + 1))),
         ["id_usuario", "_period"],
         "inner",

@@ -1,6 +1,8 @@
-"""Session defaults, and working space in the cluster's shared checkpoint folder."""
+"""Session defaults, working space in the cluster's shared folder, and ways to run steps."""
 
+import queue
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +28,8 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# How long to wait for the measures of a finished write before working them out again.
+_REPORT_SECONDS = 10
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -75,11 +79,17 @@ def store_and_measure(
     store: Callable[[DataFrame], DataFrame], rows: DataFrame, *aggregates: Column
 ) -> tuple[DataFrame, list]:
     """Store ``rows``, and work out aggregates over them on the way instead of in another pass."""
-    observation = Observation()
-    named = {f"measure_{index}": aggregate for index, aggregate in enumerate(aggregates)}
-    stored = store(rows.observe(observation, *[named[name].alias(name) for name in named]))
-    values = observation.get
-    return stored, [values[name] for name in named]
+    names = [f"measure_{index}" for index in range(len(aggregates))]
+    measures = [aggregate.alias(name) for aggregate, name in zip(aggregates, names)]
+    observation, report = Observation(), queue.SimpleQueue()
+    stored = store(rows.observe(observation, *measures))
+    threading.Thread(target=lambda: report.put(observation.get), daemon=True).start()
+    try:
+        values = report.get(timeout=_REPORT_SECONDS)
+    except queue.Empty:
+        # Observed values come by way of Spark's event queue, which drops events when overloaded.
+        values = stored.agg(*measures).first()
+    return stored, [values[name] for name in names]
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable]) -> list:

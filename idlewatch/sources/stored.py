@@ -86,7 +86,7 @@ class StoredTable:
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has finished, even if it was replaced since."""
-        return any(self._finished([write for write in self._writes() if write.label == label]))
+        return self._labelled(label) is not None
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, newest first."""
@@ -104,8 +104,7 @@ class StoredTable:
         """
         folders = self.folders()
         if folders:
-            reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-            return reader.parquet(*folders)
+            return self._read(folders)
         if self._declared is None:
             raise FileNotFoundError(f"no finished write under {self.path}")
         return empty_table(self.spark, self._declared)
@@ -114,10 +113,10 @@ class StoredTable:
         """Add rows to the table, and return those rows as stored."""
         return self._write(rows, _ADDED, label)
 
-    def append_once(self, rows: DataFrame, label: str) -> None:
-        """Add rows unless a write with this label has finished before."""
-        if not self.has_label(label):
-            self.append(rows, label)
+    def append_once(self, rows: DataFrame, label: str) -> DataFrame:
+        """Add rows unless a write with this label has finished, and return that write's rows."""
+        earlier = self._labelled(label)
+        return self._read([earlier.path]) if earlier else self.append(rows, label)
 
     def replace(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Make ``rows`` the whole table and return it. They may derive from the table itself."""
@@ -133,7 +132,15 @@ class StoredTable:
         rows.write.options(**_MARK_SUCCESS).parquet(folder)
         _log.info("wrote %s", folder)
         self._schema = self._declared or rows.schema
-        return self.spark.read.schema(self._schema).parquet(folder)
+        return self._read([folder])
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*folders)
+
+    def _labelled(self, label: str) -> Write | None:
+        attempts = [write for write in self._writes() if write.label == label]
+        return next(self._finished(attempts), None)
 
     def _writes(self) -> list[Write]:
         """All writes that were begun, newest first."""

@@ -22,6 +22,7 @@ _SPANS = """id_usuario BIGINT, period BIGINT, first_at TIMESTAMP_NTZ, last_at TI
     received_at TIMESTAMP_NTZ"""
 _ALERTS = """id_usuario BIGINT,
     alerts ARRAY<STRUCT<last_login TIMESTAMP_NTZ, estado STRING, alert_at TIMESTAMP_NTZ>>"""
+_SIGN_IN = ("id_usuario", "login_id", "login_at")
 _DELIVERIES = "run_date DATE, id_usuario BIGINT, sent_at TIMESTAMP_NTZ"
 _RETURNS = f"{_DELIVERIES}, returned_at TIMESTAMP_NTZ, n_logins BIGINT"
 
@@ -133,7 +134,7 @@ class NoticeReturns(StreamJob):
     def __init__(self, spark: SparkSession, policy: Policy, state_dir: str | None = None) -> None:
         super().__init__(spark, state_dir)
         self._grace_days = policy.grace_days
-        self._logins = StoredTable(spark, f"{self.folder}/logins")
+        self._events = StoredTable(spark, f"{self.folder}/events")
         self._deliveries = StoredTable(spark, f"{self.folder}/deliveries", _DELIVERIES)
         self._returns = KeyedTable(spark, f"{self.folder}/returns", _RETURNS, self._NOTICE)
 
@@ -142,15 +143,14 @@ class NoticeReturns(StreamJob):
         """The two feeds as one, so that their progress is saved together."""
         sent_at = F.col("attempted_at").alias("sent_at")
         deliveries = notice_deliveries(receipts).select(*cls._NOTICE, sent_at)
-        sign_ins = usable_logins(logins).select("id_usuario", "login_id", "login_at")
+        sign_ins = usable_logins(logins).select(*_SIGN_IN)
         return deliveries.unionByName(sign_ins, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        logins = usable_logins(batch).select("id_usuario", "login_id", "login_at")
-        deliveries = self._earliest(batch.where(F.isnotnull("sent_at")))
-        answered = logins_after_notices(logins, self._notices(), self._grace_days)
-        self._logins.append_once(logins, f"batch-{batch_id}")
-        self._deliveries.append_once(deliveries, f"batch-{batch_id}")
+        label, known_notices = f"batch-{batch_id}", self._notices()
+        arrived = self._events.append_once(batch, label)
+        deliveries = self._deliveries.append_once(self._earliest(arrived), label)
+        answered = logins_after_notices(arrived.select(*_SIGN_IN), known_notices, self._grace_days)
 
         touched = answered.select(*self._NOTICE).union(deliveries.select(*self._NOTICE)).distinct()
         affected = materialize(self._notices().join(touched, list(self._NOTICE), "left_semi"))
@@ -162,12 +162,13 @@ class NoticeReturns(StreamJob):
     def _notices(self) -> DataFrame:
         return self._earliest(self._deliveries.read())
 
-    def _earliest(self, deliveries: DataFrame) -> DataFrame:
+    def _earliest(self, events: DataFrame) -> DataFrame:
+        deliveries = events.where(F.isnotnull("sent_at"))
         return deliveries.groupBy(*self._NOTICE).agg(F.min("sent_at").alias("sent_at"))
 
     def _match(self, notices: DataFrame) -> DataFrame:
         returns = (
-            logins_after_notices(self._logins.read(), notices, self._grace_days)
+            logins_after_notices(self._events.read().select(*_SIGN_IN), notices, self._grace_days)
             .groupBy(*self._NOTICE)
             .agg(
                 F.min("login_at").alias("returned_at"),

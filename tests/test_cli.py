@@ -3,6 +3,7 @@
 import email
 import email.policy
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -74,6 +75,11 @@ def test_every_job_is_listed_with_its_purpose(run):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_readme_has_a_row_for_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_a_job_takes_the_policy_from_the_options(run, office, tmp_path):
     policy = "--run-date 2025-06-30 --inactive-days 181 --deactivated-days 200"
     output = run(f"job unnotified_users --data-dir {office} {policy} --result {tmp_path}/result")

@@ -290,6 +290,36 @@ def test_one_person_is_found_under_different_spellings(spark, tmp_path):
     ]
 
 
+def test_second_accounts_are_found_among_many_namesakes(spark, tmp_path):
+    # Made-up people with so few names that many are namesakes. Every tenth has a second account.
+    rng, accounts, namesakes = random.Random(9), [], Counter()
+
+    def word() -> str:
+        return "".join(rng.choice("bcdlmnrstvz") + rng.choice("aeiou") for _ in range(3))
+
+    def mistyped(text: str) -> str:
+        place = rng.randrange(6)
+        return text[:place] + rng.choice(["", "x"]) + text[place + 1 :]
+
+    given_names, surnames = ([word() for _ in range(n)] for n in (40, 60))
+    for person in range(1500):
+        given, surname = rng.choice(given_names), rng.choice(surnames)
+        namesakes[given, surname] += 1
+        name = f"{given} {surname}"
+        address = f"{given}.{surname}{namesakes[given, surname]}@example.com"
+        accounts.append((person, name.title(), address))
+        variants = [
+            (f"{surname}, {given}", mistyped(address)),
+            (name.replace("a", "á").upper(), f" {address.upper()}"),
+            (f"{mistyped(name)} (externo)", address),
+        ]
+        if person % 10 == 0:
+            accounts.append((10_000 + person, *rng.choice(variants)))
+    folder = write_tables(tmp_path, users_raw=[(n, *row) for n, row in enumerate(accounts)])
+    found = tuples(match_duplicate_people(spark, folder), "person_id", "id_usuario")
+    assert found == [(n, n + offset) for n in range(0, 1500, 10) for offset in (0, 10_000)]
+
+
 def test_weak_evidence_never_closes_an_account(spark, tmp_path):
     # Made-up people. The nameless account 2 has a colleague's address on one of its three rows.
     accounts = [

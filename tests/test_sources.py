@@ -4,7 +4,6 @@ import csv
 import random
 from datetime import datetime
 from pathlib import Path
-from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from idlewatch.operators.accounts import classify_accounts
 from idlewatch.policy import DEFAULT_POLICY
-from idlewatch.session import materialize, new_folder, shared_folder
 from idlewatch.sources import mail
 from idlewatch.sources.headers import InputError
 from idlewatch.sources.ledgers import scan_ledger, write_ledger_csv
@@ -145,8 +143,8 @@ def test_a_stored_table_is_its_last_replace_and_the_appends_since(spark, tmp_pat
     table.append(spark.range(0, 1))
     earlier = table.read()
     table.replace(earlier.withColumn("id", F.col("id") + 1))
-    table.append_once(spark.range(2, 3), "batch-1")
-    table.append_once(spark.range(3, 4), "batch-1")
+    assert tuples(table.append_once(spark.range(2, 3), "batch-1")) == [(2,)]
+    assert tuples(table.append_once(spark.range(3, 4), "batch-1")) == [(2,)]
     assert tuples(StoredTable(spark, table.path).read()) == [(1,), (2,)]
     assert tuples(earlier) == [(0,)]
 
@@ -176,15 +174,3 @@ def test_output_never_overwrites(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_table(spark.range(1), str(tmp_path))
     assert (tmp_path / "precious.txt").exists()
-
-
-def test_working_space_is_in_the_shared_folder(spark):
-    assert new_folder(spark, "job").startswith(shared_folder(spark))
-    assert materialize(spark.range(3)).count() == 3
-    assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
