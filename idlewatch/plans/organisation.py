@@ -11,12 +11,15 @@ from idlewatch.operators.graphs import sum_descendants, walk_to_end
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.ordering import keep_first
 from idlewatch.policy import DEFAULT_POLICY, Policy
+from idlewatch.session import materialize
 from idlewatch.sources.tables import Tables
 
 
 def management_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each manager's bosses to the top, and expose the lines that loop instead."""
-    return walk_to_end(_bosses(Tables(spark, data_dir))).select(
+    tables = Tables(spark, data_dir)
+    accounts = keep_first(tables.users(), ["id_usuario"])
+    return walk_to_end(_bosses(tables.managers(), accounts)).select(
         F.col("node").alias("id_jefatura"),
         F.col("parent").alias("boss_id"),
         F.col("end").alias("top_id"),
@@ -30,14 +33,12 @@ def escalate_digests(
 ) -> DataFrame:
     """Route each digest to the nearest manager up the line who has an address and is not idle."""
     tables = Tables(spark, data_dir)
-    accounts = classify_accounts(tables.users(), policy)
+    accounts = _accounts(tables.users(), policy)
     own_accounts = accounts.select(
-        F.col("id_jefatura").alias("boss_id"),
-        F.col("id_usuario").alias("id_jefatura"),
-        is_idle(policy).alias("is_idle"),
+        F.col("id_jefatura").alias("boss_id"), F.col("id_usuario").alias("id_jefatura"), "is_idle"
     )
     # Every boss has a team, since the account that names them is in it.
-    teams = lookup(_team_sizes(accounts, policy), own_accounts, ["id_jefatura"])
+    teams = lookup(_team_sizes(accounts), own_accounts, ["id_jefatura"])
     reachable = has_text("correo_jefatura") & ~F.coalesce("is_idle", F.lit(False))
     walks = walk_to_end(
         attach_manager(teams, clean_managers(tables.managers())).select(
@@ -63,9 +64,10 @@ def org_idle_rollup(
 ) -> DataFrame:
     """Count the accounts and the idle accounts anywhere below each manager."""
     tables = Tables(spark, data_dir)
-    teams = _team_sizes(classify_accounts(tables.users(), policy), policy)
+    accounts = _accounts(tables.users(), policy)
+    teams = _team_sizes(accounts).withColumnRenamed("id_jefatura", "node")
     direct = (
-        lookup(_bosses(tables), teams.withColumnRenamed("id_jefatura", "node"), ["node"])
+        lookup(_bosses(tables.managers(), accounts), teams, ["node"])
         .fillna({"n_accounts": 0, "n_candidates": 0})
         .withColumn("n_direct", F.col("n_accounts"))
     )
@@ -78,20 +80,24 @@ def org_idle_rollup(
     )
 
 
-def _bosses(tables: Tables) -> DataFrame:
+def _accounts(users: DataFrame, policy: Policy) -> DataFrame:
+    """Each account's manager and idleness, computed once for both the teams and their bosses."""
+    columns = "id_usuario", "id_jefatura", is_idle(policy).alias("is_idle")
+    return materialize(classify_accounts(users, policy).select(*columns))
+
+
+def _bosses(managers: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every manager as ``node``, with the other manager that their own account names as parent."""
-    managers = tables.managers().select(F.col("id_jefatura").alias("node")).dropna().distinct()
-    reports = keep_first(tables.users(), ["id_usuario"]).select(
-        F.col("id_usuario").alias("node"), F.col("id_jefatura").alias("named")
-    )
-    bosses = managers.select(F.col("node").alias("named"), F.col("node").alias("parent"))
-    linked = lookup(managers.join(reports, "node", "left"), bosses, ["named"])
+    nodes = managers.select(F.col("id_jefatura").alias("node")).dropna().distinct()
+    reports = accounts.select("id_usuario", "id_jefatura").toDF("node", "named")
+    bosses = nodes.select(F.col("node").alias("named"), F.col("node").alias("parent"))
+    linked = lookup(nodes.join(reports, "node", "left"), bosses, ["named"])
     return linked.select("node", F.nullif("parent", "node").alias("parent"))
 
 
-def _team_sizes(accounts: DataFrame, policy: Policy) -> DataFrame:
+def _team_sizes(accounts: DataFrame) -> DataFrame:
     return (
         team_members(accounts)
         .groupBy("id_jefatura")
-        .agg(F.count("*").alias("n_accounts"), F.count_if(is_idle(policy)).alias("n_candidates"))
+        .agg(F.count("*").alias("n_accounts"), F.count_if("is_idle").alias("n_candidates"))
     )

@@ -168,7 +168,7 @@ def audit_sample(
     each task passes on only its own best rows of a group.
     """
     group = ["area", "estado"]
-    candidates = (
+    candidates = materialize(
         classify_accounts(Tables(spark, data_dir).users(), policy)
         .where(is_idle(policy))
         .select("src_pos", "id_usuario", *group, "dias_inactivo")
