@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from idlewatch.session import materialize
 
 _REGULARIZATION = 0.003
+# Passes beyond this precision would move a chance by less than a tenth of a percent.
+_TOLERANCE = 1e-4
 # A faint prior of one case per label, so that a model exists even before both have been seen.
 _PRIOR_WEIGHT = 0.01
 # Sums over partitions differ in their last bits from run to run; scores are cut well above that.
@@ -44,7 +46,7 @@ def fit_and_store(
         F.lit(_PRIOR_WEIGHT).alias("weight"),
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    logistic = LogisticRegression(regParam=_REGULARIZATION, weightCol="weight")
+    logistic = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE, weightCol="weight")
     model = Pipeline(stages=[assembler, logistic]).fit(materialize(observed.unionByName(prior)))
     model.save(path)
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from idlewatch.functions import dates, html, mime, names, text
+from idlewatch.functions import bitmaps, dates, html, mime, names, text
 from idlewatch.functions.status import days_idle, status_for
 from idlewatch.policy import DEFAULT_POLICY, Policy
 
@@ -127,6 +127,14 @@ def test_time_arithmetic_ignores_daylight_saving(spark):
     assert tuple(row.first()) == (24.5, 1, datetime(2024, 9, 8), datetime(2024, 9, 8))
 
 
+def test_distinct_numbers_are_counted_below_each_limit(spark):
+    numbers = [None, -1, 0, 0, 29, 30, 63, 64, 127, 128, 179, 180, 191]
+    limits = [1, 30, 64, 65, 180]
+    counts = [bitmaps.count_distinct_below(F.col("n"), limit) for limit in limits]
+    counted = spark.createDataFrame(zip(numbers), "n INT").agg(*counts).first()
+    assert list(counted) == [len(set(numbers) & set(range(limit))) for limit in limits]
+
+
 def test_thresholds_are_inclusive(spark):
     cases = {-1: "Activo", 89: "Activo", 90: "Inactivo", 119: "Inactivo", 120: "Desactivado"}
     check(spark, lambda days: status_for(days, DEFAULT_POLICY), cases, "int")

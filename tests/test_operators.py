@@ -4,6 +4,7 @@ import itertools
 import random
 import statistics
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from idlewatch.operators.graphs import link_by_key, sum_descendants, walk_to_end
 from idlewatch.operators.joins import flag_members, lookup
 from idlewatch.operators.ordering import exact_median, keep_first, number_rows, ordered_concat
 from idlewatch.operators.similarity import near_pairs
+from idlewatch.session import stage
 from tests.helpers import ordered, settings, tuples
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -118,6 +120,14 @@ def test_walks_and_descendant_sums(spark, parents):
     )
 
 
+def test_a_very_deep_line_takes_few_passes(spark):
+    depth, node = 4_000, F.col("id")
+    line = spark.range(depth).select(node.alias("node"), F.when(node > 0, node - 1).alias("parent"))
+    with mock.patch("idlewatch.operators.graphs.stage", wraps=stage) as passes:
+        walks = tuples(walk_to_end(line), "node", "end", "n_steps")
+    assert walks == [(n, 0, n) for n in range(depth)] and passes.call_count <= 7
+
+
 def test_groups_follow_chains_of_shared_keys(spark):
     rng = random.Random(5)
     chain = rng.sample(range(1000), 200)

@@ -9,7 +9,7 @@ from idlewatch.operators.digests import fold_pages
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.ordering import keep_first, number_rows
 from idlewatch.operators.similarity import near_pairs
-from idlewatch.plans import accounts, activity
+from idlewatch.plans import accounts, activity, reports
 from tests.helpers import physical_plan, settings
 
 N_ROWS = 120_000
@@ -70,6 +70,14 @@ def test_the_main_question_reads_no_extra_columns(spark, small_data):
     assert not re.search("observaciones|area|cargo", plan)
 
 
+def test_logins_are_parsed_once_however_many_conditions_use_them(spark, small_data):
+    plain, filtered = (
+        physical_plan(job(spark, small_data)).count("regexp_replace")
+        for job in (accounts.parse_logins, reports.upcoming_status_changes)
+    )
+    assert filtered == plain > 0
+
+
 @pytest.mark.parametrize("job", [activity.approx_active_accounts, activity.unlisted_sign_ins])
 def test_time_bounds_reach_the_scan_of_the_log(spark, small_data, job):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

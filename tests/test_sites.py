@@ -17,6 +17,7 @@ from tests.builders import (
     TEMPLATES,
     USER_HEADERS,
     Cell,
+    arrow_table,
     office_workbooks,
     workbook,
     write_tables,
@@ -123,6 +124,14 @@ def test_a_sheet_longer_than_a_chunk_is_read_whole(spark, tmp_path):
     assert sites.validate_workbooks(spark, folder).count() == 1
 
 
+def test_columns_without_a_header_stay_in_the_workbook():
+    far_cell = '<row r="2"><c r="B2"><v>7</v></c><c r="XFD2"><v>1</v></c></row>'
+    content = workbook((None, "id_jefatura"), sheet_xml=far_cell)
+    files = arrow_table("workbook_files", [("a", "site", "manager", content)])
+    (chunk,) = next(xlsx.unpack_workbooks(iter(files.to_batches()))).to_pylist()
+    assert (chunk["headers"], chunk["rows"]) == (["id_jefatura"], [{"row_no": 2, "cells": ["7"]}])
+
+
 def test_sites_run_from_a_folder_of_their_files(spark, tmp_path):
     users, managers = office_workbooks()
     both = {"cuentas.xlsx": users, "responsables.xlsx": managers}
