@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from idlewatch.functions.bitmaps import count_distinct_below
 from idlewatch.functions.dates import days_between, local_time, plus_days
 from idlewatch.models.classifier import fit_and_store, score
 from idlewatch.operators.calendars import number_range
@@ -130,27 +129,36 @@ def predict_notice_response(
 def _described_notices(tables: Tables, until: date, policy: Policy) -> DataFrame:
     """Each notice with what was known of its account before its run, and if it was answered."""
     notices = stage(delivered_notices(tables.receipts().where(F.col("run_date") <= until)))
-    login_at, sent_at = F.col("login_at"), F.col("sent_at")
-    was_known = F.greatest(login_at, "received_at") < F.col("run_date").cast("timestamp_ntz")
-    answers = (login_at > sent_at) & (login_at <= plus_days(sent_at, policy.grace_days))
-    activity = (
-        lookup(usable_logins(tables.logins()), notices, ["id_usuario"], "inner")
-        .where(was_known | answers)
-        .select(
-            *_NOTICE,
-            F.when(was_known, F.datediff("run_date", login_at.cast("date"))).alias("days_ago"),
-            answers.alias("answers"),
-        )
+    logins, exports = tables.logins(), tables.history().where(F.col("export_date") <= until)
+    return (
+        with_first_return(notices, logins, _NOTICE, policy.grace_days)
+        .withColumn("answered", F.isnotnull("returned_at"))
+        .join(_earlier_activity(notices, logins, until), _NOTICE, "left")
+        .join(statuses_at_notice(notices, exports, policy), _NOTICE, "left")
+    )
+
+
+def _earlier_activity(notices: DataFrame, logins: DataFrame, until: date) -> DataFrame:
+    """How long each notice's account had been silent at its run, and on how many days it was used.
+
+    Sign-ins are reduced to days before they meet the notices. Otherwise those of a busy account
+    would be multiplied by the number of runs that wrote to it.
+    """
+    earlier = logins.where(F.col("login_at") < local_time(until))
+    days = (
+        lookup(earlier, notices, ["id_usuario"], "left_semi")
+        .groupBy("id_usuario", F.col("login_at").cast("date").alias("day"))
+        .agg(F.min(F.greatest("login_at", "received_at")).cast("date").alias("known_on"))
+    )
+    days_ago = F.datediff("run_date", "day")
+    return (
+        days.join(notices, "id_usuario")
+        .where(F.col("known_on") < F.col("run_date"))
         .groupBy(*_NOTICE)
         .agg(
-            F.min("days_ago").alias("days_silent"),
-            count_distinct_below(F.col("days_ago"), _YEAR_DAYS).alias("n_days"),
-            F.bool_or("answers").alias("answered"),
+            F.min(days_ago).alias("days_silent"), F.count_if(days_ago < _YEAR_DAYS).alias("n_days")
         )
     )
-    described = notices.join(activity, _NOTICE, "left").fillna({"answered": False})
-    exports = tables.history().where(F.col("export_date") <= until)
-    return described.join(statuses_at_notice(notices, exports, policy), _NOTICE, "left")
 
 
 def _features(policy: Policy) -> dict[str, Column]:

@@ -22,7 +22,8 @@ class Workbooks:
     """A table of xlsx files (``file_path``, ``site``, ``kind``, ``file_bytes``), unpacked once.
 
     A file cannot be split, but the format limits a sheet to about a million rows, and the work
-    spreads over the files. A bad file gets a verdict and never fails the job.
+    spreads over the files. A bad file gets a verdict and never fails the job. A caller that wants
+    only verdicts can turn ``keep_rows`` off, so that the rows are not stored.
     """
 
     def __init__(self, files: DataFrame, keep_rows: bool = True) -> None:
