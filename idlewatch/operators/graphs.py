@@ -1,16 +1,17 @@
 """Walks and components over graphs of any depth, in a logarithmic number of passes.
 
 No pass stores more rows than the graph has nodes or edges, and hubs meet only partial aggregates
-and skew-aware joins. Each pass is staged in the shared folder, which cuts the lineage.
+and skew-aware joins. Each pass is staged in the shared folder, which cuts the lineage, and is
+deleted once the next one is stored.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.operators.joins import lookup
-from idlewatch.session import stage, store_and_measure
+from idlewatch.session import release, stage, store_and_measure
 
 # A pass takes this many jumps on from where the last one landed, and so covers four times the
 # distance. Its joins all look into the same table, which Spark shuffles or broadcasts only once.
@@ -37,7 +38,7 @@ def walk_to_end(links: DataFrame) -> DataFrame:
     # ends no walk, all that are left go into rings.
     while n_open and n_open != n_open_before:
         n_open_before = n_open
-        walks, (n_open,) = store_and_measure(stage, _walk_on(walks), still_walking)
+        walks, (n_open,) = _next_pass(walks, _walk_on(walks), still_walking)
     return walks.select(
         *links.columns,
         F.when(F.col("_done"), F.col("end")).alias("end"),
@@ -45,6 +46,13 @@ def walk_to_end(links: DataFrame) -> DataFrame:
     )
 
 
+def _next_pass(last: DataFrame, rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """Store and measure ``rows``, then give up the ``last`` pass, from which they derive."""
+    stored = store_and_measure(stage, rows, *measures)
+    release(last)
+    return stored
+
+
 def _walk_on(walks: DataFrame) -> DataFrame:
     """One pass of ``walk_to_end``: each walk goes on by the walks that start where it ends."""
     onward = walks.select(
@@ -82,7 +90,7 @@ def sum_descendants(links: DataFrame, weights: Sequence[str]) -> DataFrame:
     nodes, (n_open, n_changed) = store_and_measure(stage, nodes, *progress)
     while n_open and n_changed:
         handed = _hand_up(nodes, list(sums.values()))
-        nodes, (n_open, n_changed) = store_and_measure(stage, handed, *progress)
+        nodes, (n_open, n_changed) = _next_pass(nodes, handed, *progress)
 
     # All that is still open points into a ring, and the ring's members know its lowest id.
     looping = nodes.where(F.isnotnull("_ancestor"))
@@ -137,9 +145,7 @@ def link_by_key(members: DataFrame) -> DataFrame:
     """Group ``node`` values that share a ``key``, directly or through chains of any length.
 
     Gives ``node`` and ``group``, the lowest node of its group, for all nodes but those lowest.
-    A key links its nodes to the lowest of them and not to each other. The links are then
-    flattened by alternating large-star and small-star steps (Kiveris et al., "Connected
-    Components in MapReduce and Beyond", 2014).
+    A key links its nodes to the lowest of them and not to each other.
     """
     lowest = members.groupBy("key").agg(F.min("node").alias("group"), F.max("node").alias("_last"))
     shared = lowest.where(F.col("group") != F.col("_last"))
@@ -149,13 +155,29 @@ def link_by_key(members: DataFrame) -> DataFrame:
         .select("node", "group")
         .distinct()
     )
+    return _flatten(edges)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The groups of a graph whose edges each lead from a ``node`` to a lower ``group``.
+
+    Gives ``node`` and ``group``, the lowest node of its group, for all nodes but those lowest.
+    """
+    return _flatten(stage(edges.select("node", "group")))
+
+
+def _flatten(edges: DataFrame) -> DataFrame:
+    """Alternate large-star and small-star steps until every group is a star.
+
+    See Kiveris et al., "Connected Components in MapReduce and Beyond", 2014.
+    """
     while True:
         flatter = (
             _small_star(_large_star(edges))
             .groupBy("node", "group")
             .agg(F.bool_or("_moved").alias("_moved"))
         )
-        edges, (n_moved,) = store_and_measure(stage, flatter, F.count_if("_moved"))
+        edges, (n_moved,) = _next_pass(edges, flatter, F.count_if("_moved"))
         if not n_moved:
             return edges.drop("_moved")
 

@@ -4,6 +4,7 @@ import queue
 import tempfile
 import threading
 import uuid
+import weakref
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -30,6 +31,8 @@ SESSION_DEFAULTS = {
 }
 # How long to wait for the measures of a finished write before working them out again.
 _REPORT_SECONDS = 10
+# The folder that ``stage`` made for each table. Nothing else is ever deleted.
+_staged_folders = weakref.WeakKeyDictionary()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -72,7 +75,26 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _staged_folders[staged] = folder
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stage`` returned and that no plan will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _staged_folders.pop(table, None):
+            file_system, path = locate(table.sparkSession, folder)
+            file_system.delete(path, True)
+
+
+def locate(spark: SparkSession, location: str) -> tuple:
+    """The Hadoop file system and path of a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def store_and_measure(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idlewatch.operators.ordering import keep_first
+from idlewatch.session import locate
 
 _WHOLE = "whole"
 _ADDED = "added"
@@ -38,20 +39,15 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a pattern, on any file system that Spark can reach."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or [])
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     return file_system.exists(path)
 
 
-def _locate(spark: SparkSession, location: str) -> tuple:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 class Write(NamedTuple):
     """One write to a stored table."""
 
