@@ -49,14 +49,11 @@ def merge_accounts(stored: DataFrame, new: DataFrame) -> DataFrame:
     return _one_per_account(stored.unionByName(new), ACCOUNT_VALUES, F.col("last_seen"))
 
 
-def extend_periods(
-    stored: DataFrame | None, accounts: DataFrame, dates: Sequence[date]
-) -> DataFrame:
-    """Extend a table of status periods by the snapshots of later exports, made on ``dates``.
-
-    Every snapshot is a period that lasts until the next export. Stored periods that are open end
-    at the first new export, and are then fused with their successor where nothing changed. Closed
-    periods pass through without a shuffle.
+def extend_periods(still_open: DataFrame, accounts: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Extend open status periods by the snapshots of later exports, made on ``dates``.
+
+    Every snapshot is a period that lasts until the next export. The open periods end at the first
+    new export, and are then fused with their successor where nothing changed.
     """
     periods = accounts.select(
         "id_usuario",
@@ -66,10 +63,7 @@ def extend_periods(
         "id_jefatura",
         F.lit(1).alias("n_exports"),
     )
-    if stored is None:
-        return _fuse(periods)
-    ended = stored.where(F.isnull("valid_to")).withColumn("valid_to", F.lit(dates[0]))
-    return stored.where(F.isnotnull("valid_to")).unionByName(_fuse(ended.unionByName(periods)))
+    return _fuse(still_open.withColumn("valid_to", F.lit(dates[0])).unionByName(periods))
 
 
 def count_transitions(accounts: DataFrame, dates: Sequence[date]) -> DataFrame:

@@ -22,6 +22,7 @@ from idlewatch.sources.stored import StoredTable
 from idlewatch.sources.tables import Tables
 
 _COMPARED = ("correo", "id_jefatura", "estado")
+_CLOSED, _OPEN = 0, 1
 
 
 def roster_upsert(
@@ -62,18 +63,23 @@ def account_status_history(
 ) -> DataFrame:
     """Keep a stored table of the periods in which an account had one status and one manager.
 
-    Only exports newer than the table are merged. To add an older one, use a new state folder.
+    Only exports newer than the table are merged. To add an older one, use a new state folder. A
+    merge reads and writes the open periods; those that it closes are never rewritten.
     """
     history = Tables(spark, data_dir).history()
-    periods = StoredTable(spark, f"{state_dir or new_folder(spark, 'state')}/status_periods")
+    folder = f"{state_dir or new_folder(spark, 'state')}/status_periods"
+    part = F.when(F.isnull("valid_to"), _OPEN).otherwise(_CLOSED)
+    types = dict(history.dtypes)
+    schema = f"""id_usuario {types["id_usuario"]}, valid_from DATE, valid_to DATE, estado STRING,
+        id_jefatura {types["id_jefatura"]}, n_exports INT"""
+    periods = StoredTable(spark, folder, schema, part)
     merged_until = _merged_until(periods)
-    new_dates = [day for day in export_dates(history) if day > merged_until]
-    if new_dates or not periods.exists():
+    if new_dates := [day for day in export_dates(history) if day > merged_until]:
         for dates in _backlog_then_latest(new_dates):
-            stored = periods.read() if periods.exists() else None
-            extended = extend_periods(stored, snapshots(_exports_on(history, dates), policy), dates)
-            periods.replace(extended, label=max([merged_until, *dates]).isoformat())
-    return periods.read()
+            accounts = snapshots(_exports_on(history, dates), policy)
+            extended = extend_periods(periods.read([_OPEN], newest=1), accounts, dates)
+            periods.append(extended, label=dates[-1].isoformat())
+    return periods.read([_CLOSED]).union(periods.read([_OPEN], newest=1))
 
 
 def roster_changes(

@@ -6,10 +6,11 @@ object store. A table may have only one writer at a time.
 
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +19,10 @@ from idlewatch.session import locate
 
 _WHOLE = "whole"
 _ADDED = "added"
+_MERGED = "merged"
+_PART = "part"
+# This many writes of one generation are merged into one of the next.
+MERGE_AFTER = 8
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _log = logging.getLogger(__name__)
@@ -49,13 +54,26 @@ def _exists(spark: SparkSession, location: str) -> bool:
 
 
 class Write(NamedTuple):
-    """One write to a stored table."""
+    """One write to a stored table. It stands for all writes from number ``since`` to its own.
+
+    An append is of ``generation`` 0 and a merge one above its inputs; a replace has none.
+    """
 
     number: int
-    mode: str
+    since: int
+    generation: int | None
     label: str
     path: str
 
+    @classmethod
+    def of_folder(cls, path: str) -> "Write":
+        """Read a write from its folder's name."""
+        digits, mode, label, _ = path.rpartition("/")[2].split(".")
+        if mode == _WHOLE:
+            return cls(int(digits), 0, None, label, path)
+        generation, since = (0, digits) if mode == _ADDED else mode.split("-")[1:]
+        return cls(int(digits), int(since), int(generation), label, path)
+
 
 class StoredTable:
     """A table kept as numbered Parquet folders, one for each write.
@@ -63,12 +81,18 @@ class StoredTable:
     A write counts once Spark has put ``_SUCCESS`` into its folder, so readers see all of it or
     none of it. The table is its last ``replace`` together with every ``append`` since. A write
     can carry a label (without dots) that says what it covers and commits along with the rows.
+
+    With ``part``, a whole number that is worked out from each row, every write is partitioned by
+    that number, and a read can ask for some parts only.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, part: Column | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self._declared = schema
+        self._part = part
         # Without a declared schema, that of the last write is kept to spare reads from finding it.
         self._schema: str | StructType | None = schema
 
@@ -78,32 +102,31 @@ class StoredTable:
 
     def last_label(self) -> str | None:
         """The label of the last finished write, if there is one."""
-        return next((write.label for write in self._finished(self._writes())), None)
+        return next((write.label for write in self.live_writes()), None)
 
     def has_label(self, label: str) -> bool:
-        """Whether a write with this label has finished, even if it was replaced since."""
+        """Whether a write with this label has finished, even if it was replaced or merged since."""
         return self._labelled(label) is not None
 
+    def live_writes(self) -> Iterator[Write]:
+        """The writes that make up the table now, newest first. No other's marker is looked for."""
+        below = float("inf")
+        for write in self._writes():
+            if write.number < below and self._is_finished(write):
+                below = write.since
+                yield write
+
     def folders(self) -> list[str]:
         """The folders that make up the table now, newest first."""
-        current = []
-        for write in self._finished(self._writes()):
-            current.append(write.path)
-            if write.mode == _WHOLE:
-                break
-        return current
+        return [write.path for write in self.live_writes()]
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows.
+    def read(self, parts: Collection[int] | None = None, newest: int | None = None) -> DataFrame:
+        """The table as it is now, or some ``parts`` or the ``newest`` writes of it.
 
-        A table that was never written is empty if its schema was declared, else an error.
+        Later writes do not change the returned rows. A table that was never written is empty if its
+        schema was declared, else an error.
         """
-        folders = self.folders()
-        if folders:
-            return self._read(folders)
-        if self._declared is None:
-            raise FileNotFoundError(f"no finished write under {self.path}")
-        return empty_table(self.spark, self._declared)
+        return self._read(self.folders()[:newest], parts)
 
     def append(self, rows: DataFrame, label: str = "rows") -> DataFrame:
         """Add rows to the table, and return those rows as stored."""
@@ -118,6 +141,19 @@ class StoredTable:
         """Make ``rows`` the whole table and return it. They may derive from the table itself."""
         return self._write(rows, _WHOLE, label)
 
+    def merge_appends(self, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Merge the newest writes once ``MERGE_AFTER`` of them are of one generation.
+
+        Both the number of live folders and the times that a row is rewritten then grow only with
+        the logarithm of the appends. ``shrink`` may drop rows that others supersede.
+        """
+        while len(live := list(self.live_writes())) >= MERGE_AFTER:
+            alike = list(takewhile(lambda write: write.generation == live[0].generation, live))
+            if len(alike) < MERGE_AFTER:
+                return
+            mode = f"{_MERGED}-{alike[0].generation + 1}-{alike[-1].since}"
+            self._write(shrink(self._read([write.path for write in alike])), mode, _MERGED)
+
     def next_number(self) -> int:
         """The number that the next write will get."""
         return max((write.number for write in self._writes()), default=0) + 1
@@ -125,37 +161,45 @@ class StoredTable:
     def _write(self, rows: DataFrame, mode: str, label: str) -> DataFrame:
         # The random part keeps a new attempt out of the folder that a stopped one left behind.
         folder = f"{self.path}/{self.next_number():010d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
-        rows.write.options(**_MARK_SUCCESS).parquet(folder)
+        if self._part is None:
+            writer = rows.write
+        else:
+            writer = rows.withColumn(_PART, self._part).write.partitionBy(_PART)
+        writer.options(**_MARK_SUCCESS).parquet(folder)
         _log.info("wrote %s", folder)
         self._schema = self._declared or rows.schema
         return self._read([folder])
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*folders)
+    def _read(self, folders: Sequence[str], parts: Collection[int] | None = None) -> DataFrame:
+        if parts is not None:
+            wanted = f"{_PART}={{{','.join(map(str, parts))}}}"
+            found = (glob_paths(self.spark, f"{folder}/{wanted}") for folder in folders)
+            folders = [path for paths in found for path in paths]
+        if folders:
+            reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+            return reader.parquet(*folders, recursiveFileLookup=True)
+        if self._declared is None:
+            raise FileNotFoundError(f"no finished write under {self.path}")
+        return empty_table(self.spark, self._declared)
 
     def _labelled(self, label: str) -> Write | None:
-        attempts = [write for write in self._writes() if write.label == label]
-        return next(self._finished(attempts), None)
+        attempts = (write for write in self._writes() if write.label == label)
+        return next(filter(self._is_finished, attempts), None)
 
     def _writes(self) -> list[Write]:
         """All writes that were begun, newest first."""
-        writes = []
-        for folder in reversed(glob_paths(self.spark, f"{self.path}/[0-9]*.*.*.*")):
-            number, mode, label, _ = folder.rpartition("/")[2].split(".")
-            writes.append(Write(int(number), mode, label, folder))
-        return writes
+        folders = glob_paths(self.spark, f"{self.path}/[0-9]*.*.*.*")
+        return [Write.of_folder(folder) for folder in reversed(folders)]
 
-    def _finished(self, writes: list[Write]) -> Iterator[Write]:
-        """Look for the markers one by one, so that a long history of writes costs no requests."""
-        return (write for write in writes if _exists(self.spark, f"{write.path}/_SUCCESS"))
+    def _is_finished(self, write: Write) -> bool:
+        return _exists(self.spark, f"{write.path}/_SUCCESS")
 
 
 class KeyedTable:
-    """A stored table with one current row per key.
+    """A stored table with one current row per key. Its ``part`` may depend on the key only.
 
-    An upsert writes only the changed rows, and a read takes the newest row of each key. After
-    ``compact_after`` upserts the table is rewritten, which keeps reads short.
+    An upsert writes only the changed rows, and a read takes the newest row of each key. Recent
+    upserts are merged with each other, so none of them rewrites the whole table.
     """
 
     def __init__(
@@ -164,19 +208,15 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = 16,
+        part: Column | None = None,
     ) -> None:
-        self._stored = StoredTable(spark, path, f"{schema}, _version INT")
+        self._stored = StoredTable(spark, path, f"{schema}, _version INT", part)
         self._keys = keys
-        self._compact_after = compact_after
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._newest().drop("_version")
 
-    def read_versions(self) -> DataFrame:
-        """The current rows along with some that they have replaced, which takes no shuffle."""
-        return self._stored.read().drop("_version")
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The current row of every key, or of those in some ``parts``."""
+        rows = self._stored.read(parts)
+        return (self._newest(rows) if len(self._stored.folders()) > 1 else rows).drop("_version")
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or overwrite rows, at most one per key, and return them as stored.
@@ -184,12 +224,8 @@ class KeyedTable:
         Repeating an upsert changes nothing.
         """
         added = self._stored.append(rows.withColumn("_version", F.lit(self._stored.next_number())))
-        if len(self._stored.folders()) > self._compact_after:
-            self._stored.replace(self._newest())
+        self._stored.merge_appends(self._newest)
         return added.drop("_version")
 
-    def _newest(self) -> DataFrame:
-        rows = self._stored.read()
-        if len(self._stored.folders()) <= 1:
-            return rows
+    def _newest(self, rows: DataFrame) -> DataFrame:
         return keep_first(rows, self._keys, F.desc("_version"))

@@ -1,7 +1,6 @@
 """Following the sign-in feed: last logins, idle alerts and returns after a notice."""
 
-import operator
-from functools import reduce
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,22 +8,21 @@ from pyspark.sql import functions as F
 from idlewatch.functions.dates import period_number, plus_days
 from idlewatch.operators.accounts import with_status
 from idlewatch.operators.receipts import notice_deliveries
-from idlewatch.operators.signins import logins_after_notices, usable_logins, with_next_login
+from idlewatch.operators.signins import logins_after_notices, usable_logins
 from idlewatch.policy import DEACTIVATED, DEFAULT_POLICY, INACTIVE, Policy
-from idlewatch.session import materialize
+from idlewatch.session import materialize, store_and_measure
 from idlewatch.sources.stored import KeyedTable, StoredTable
 from idlewatch.sources.tables import Tables
 from idlewatch.streaming.feeds import read_feed
 from idlewatch.streaming.job import StreamJob
 
 _LAST_LOGINS = "id_usuario BIGINT, ultimo_login TIMESTAMP_NTZ, canal STRING"
-_SPANS = """id_usuario BIGINT, period BIGINT, first_at TIMESTAMP_NTZ, last_at TIMESTAMP_NTZ,
-    received_at TIMESTAMP_NTZ"""
-_ALERTS = """id_usuario BIGINT,
+_SILENCES = """id_usuario BIGINT, period BIGINT, received_at TIMESTAMP_NTZ,
     alerts ARRAY<STRUCT<last_login TIMESTAMP_NTZ, estado STRING, alert_at TIMESTAMP_NTZ>>"""
 _SIGN_IN = ("id_usuario", "login_id", "login_at")
-_DELIVERIES = "run_date DATE, id_usuario BIGINT, sent_at TIMESTAMP_NTZ"
-_RETURNS = f"{_DELIVERIES}, returned_at TIMESTAMP_NTZ, n_logins BIGINT"
+_SIGN_INS = "id_usuario BIGINT, login_id BIGINT, login_at TIMESTAMP_NTZ"
+_RETURNS = """run_date DATE, id_usuario BIGINT, sent_at TIMESTAMP_NTZ, returned_at TIMESTAMP_NTZ,
+    n_logins BIGINT"""
 
 
 class LastLogins(StreamJob):
@@ -55,57 +53,51 @@ class LastLogins(StreamJob):
 class IdleAlerts(StreamJob):
     """Alerts for silences that have reached a threshold by the feed's own clock.
 
-    The state is each account's first and last sign-in per calendar period, as in
-    ``activity_spans``. A batch revises only the accounts that signed in, which may disprove an
-    alert, and those whose silence has passed a threshold since the batch before.
+    No such silence fits into a calendar period of the lower threshold's length. So the stream's
+    state is, per account and period, the last sign-in in it and the first one after it. Alerts are
+    stored with their due time as soon as a silence begins, and rewritten if a sign-in disproves
+    them; they show once the clock has reached them. A batch thus reads no stored alert, and the
+    passing of time writes none.
     """
 
     name = "idle_alerts"
+    _SILENCE = ("id_usuario", "period")
 
     def __init__(self, spark: SparkSession, policy: Policy, state_dir: str | None = None) -> None:
         super().__init__(spark, state_dir)
         self._period_days = policy.inactive_days
         self._thresholds = {INACTIVE: policy.inactive_days, DEACTIVATED: policy.deactivated_days}
-        self._spans = KeyedTable(spark, f"{self.folder}/spans", _SPANS, ["id_usuario", "period"])
-        self._alerts = KeyedTable(spark, f"{self.folder}/alerts", _ALERTS, ["id_usuario"])
+        self._alerts = KeyedTable(spark, f"{self.folder}/alerts", _SILENCES, self._SILENCE)
         self._clock = StoredTable(spark, f"{self.folder}/clock", "received_at TIMESTAMP_NTZ")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
+        login_at, back = F.col("login_at"), F.col("periods_back")
+        # A sign-in can end a silence in time only if that began at most this many periods before.
+        reach = math.ceil(max(self._thresholds.values()) / self._period_days)
+        period = period_number(login_at, self._period_days) - back
         # Rows without an account or a time stay, in groups of their own: they move the clock.
-        period = period_number(F.col("login_at"), self._period_days)
-        return feed.groupBy("id_usuario", period.alias("period")).agg(
-            F.min("login_at").alias("first_at"),
-            F.max("login_at").alias("last_at"),
-            F.max("received_at").alias("received_at"),
+        return (
+            feed.withColumn("periods_back", F.explode(F.lit(list(range(reach + 1)))))
+            .groupBy("id_usuario", period.alias("period"))
+            .agg(
+                F.max(F.when((back == 0) & F.isnotnull("id_usuario"), login_at)).alias("last_at"),
+                F.min(F.when(back > 0, login_at)).alias("next_at"),
+                F.max(F.when(back == 0, F.col("received_at"))).alias("received_at"),
+            )
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._spans.upsert(batch)
-        before = _latest_arrival(self._clock.read())
-        now = F.greatest(before, _latest_arrival(changed))
-
-        touched = changed.union(self._passing_thresholds(before, now)).select("id_usuario")
-        spans = self._spans.read().where(F.isnotnull("period"))
-        self._alerts.upsert(
-            with_next_login(spans.join(touched.distinct(), "id_usuario", "left_semi"))
-            .groupBy("id_usuario")
-            .agg(F.concat(*map(F.collect_list, self._raised(now))).alias("alerts"))
-        )
-        self._clock.replace(self.spark.range(1, numPartitions=1).select(now.alias("received_at")))
+        silences = batch.where(F.isnotnull("received_at") | F.isnotnull("last_at"))
+        changed = self._alerts.upsert(silences.select(*self._SILENCE, "received_at", self._due()))
+        readings = self._clock.read().union(changed.select("received_at"))
+        self._clock.replace(readings.agg(F.max("received_at").alias("received_at")))
 
     def result(self) -> DataFrame:
-        return self._alerts.read().select("id_usuario", F.inline("alerts"))
-
-    def _passing_thresholds(self, before: Column, now: Column) -> DataFrame:
-        """The spans whose silence may reach a threshold between two readings of the clock."""
-        passing = [
-            F.col("last_at").between(plus_days(before, -days), plus_days(now, -days))
-            for days in self._thresholds.values()
-        ]
-        return self._spans.read_versions().where(reduce(operator.or_, passing))
-
-    def _raised(self, now: Column) -> list[Column]:
-        """For each threshold, the alert that a span has led to, or null."""
+        alerts = self._alerts.read().select("id_usuario", F.inline("alerts"))
+        return alerts.where(F.col("alert_at") <= self._clock.read().scalar())
+
+    def _due(self) -> Column:
+        """The alerts of a silence that no sign-in has disproved so far."""
         last_at, next_at, alerts = F.col("last_at"), F.col("next_at"), []
         for status, days in self._thresholds.items():
             alert_at = plus_days(last_at, days)
@@ -114,9 +106,9 @@ class IdleAlerts(StreamJob):
                 F.lit(status).alias("estado"),
                 alert_at.alias("alert_at"),
             )
-            still_silent = next_at.isNull() | (alert_at < next_at)
-            alerts.append(F.when((alert_at <= now) & still_silent, alert))
-        return alerts
+            still_silent = last_at.isNotNull() & (next_at.isNull() | (alert_at < next_at))
+            alerts.append(F.when(still_silent, alert))
+        return F.array_compact(F.array(*alerts)).alias("alerts")
 
 
 class NoticeReturns(StreamJob):
@@ -124,8 +116,9 @@ class NoticeReturns(StreamJob):
 
     Either side may come late, and a late receipt can move a notice's sending back and so withdraw
     a match. A stream-to-stream join cannot withdraw rows, and would keep all sign-ins of a busy
-    account in one state partition. So both sides are stored as tables, and each batch matches
-    again the notices that it affects.
+    account in one state partition. So both sides are stored as tables: sign-ins by calendar period
+    and notices, one row each, by run. A small calendar says in which periods each run has sent. A
+    batch reads only the runs and periods that its own rows touch, however long the history is.
     """
 
     name = "notice_returns"
@@ -134,9 +127,12 @@ class NoticeReturns(StreamJob):
     def __init__(self, spark: SparkSession, policy: Policy, state_dir: str | None = None) -> None:
         super().__init__(spark, state_dir)
         self._grace_days = policy.grace_days
-        self._events = StoredTable(spark, f"{self.folder}/events")
-        self._deliveries = StoredTable(spark, f"{self.folder}/deliveries", _DELIVERIES)
-        self._returns = KeyedTable(spark, f"{self.folder}/returns", _RETURNS, self._NOTICE)
+        self._run, period = F.unix_date("run_date"), self._period("login_at")
+        self._sign_ins = StoredTable(spark, f"{self.folder}/sign_ins", _SIGN_INS, period)
+        self._calendar = StoredTable(spark, f"{self.folder}/calendar", "run INT, period BIGINT")
+        self._returns = KeyedTable(
+            spark, f"{self.folder}/returns", _RETURNS, self._NOTICE, self._run
+        )
 
     @classmethod
     def combine(cls, receipts: DataFrame, logins: DataFrame) -> DataFrame:
@@ -147,35 +143,50 @@ class NoticeReturns(StreamJob):
         return deliveries.unionByName(sign_ins, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        label, known_notices = f"batch-{batch_id}", self._notices()
-        arrived = self._events.append_once(batch, label)
-        deliveries = self._deliveries.append_once(self._earliest(arrived), label)
-        answered = logins_after_notices(arrived.select(*_SIGN_IN), known_notices, self._grace_days)
-
-        touched = answered.select(*self._NOTICE).union(deliveries.select(*self._NOTICE)).distinct()
-        affected = materialize(self._notices().join(touched, list(self._NOTICE), "left_semi"))
-        self._returns.upsert(self._match(affected))
+        arrived = usable_logins(batch).select(*_SIGN_IN)
+        sign_ins = self._sign_ins.append_once(arrived, f"batch-{batch_id}")
+        deliveries = materialize(self._earliest(batch))
+        sendings = deliveries.select(self._run, self._period("sent_at"))
+        calendar = self._calendar.replace(self._calendar.read().union(sendings).distinct())
+
+        period = self._period("login_at")
+        answerable = sign_ins.select(F.explode(F.array(period - 1, period)).alias("period"))
+        answered = calendar.join(answerable.distinct(), "period", "left_semi").select("run")
+        runs = [run for (run,) in answered.union(deliveries.select(self._run)).distinct().collect()]
+        if runs:
+            self._match_again(self._returns.read(runs), deliveries, sign_ins)
+        self._sign_ins.merge_appends()
 
     def result(self) -> DataFrame:
         return self._returns.read().where(F.isnotnull("returned_at"))
 
-    def _notices(self) -> DataFrame:
-        return self._earliest(self._deliveries.read())
+    def _period(self, time: str) -> Column:
+        """A sign-in can answer only the notices of its own period and of the one before."""
+        return period_number(F.col(time), max(self._grace_days, 1))
 
     def _earliest(self, events: DataFrame) -> DataFrame:
         deliveries = events.where(F.isnotnull("sent_at"))
         return deliveries.groupBy(*self._NOTICE).agg(F.min("sent_at").alias("sent_at"))
 
-    def _match(self, notices: DataFrame) -> DataFrame:
+    def _match_again(self, known: DataFrame, deliveries: DataFrame, sign_ins: DataFrame) -> None:
+        """Store the returns of the notices that new deliveries or sign-ins affect."""
+        key = list(self._NOTICE)
+        known = known.select(*key, "sent_at")
+        answered = logins_after_notices(sign_ins, known, self._grace_days).select(*known.columns)
+        touched = answered.union(known.join(deliveries, key, "left_semi")).union(deliveries)
+        affected, (periods,) = store_and_measure(
+            materialize, self._earliest(touched), F.collect_set(self._period("sent_at"))
+        )
+        nearby = self._sign_ins.read({period + step for period in periods for step in (0, 1)})
         returns = (
-            logins_after_notices(self._events.read().select(*_SIGN_IN), notices, self._grace_days)
-            .groupBy(*self._NOTICE)
+            logins_after_notices(nearby, affected, self._grace_days)
+            .groupBy(*key)
             .agg(
                 F.min("login_at").alias("returned_at"),
                 F.count_distinct("login_id").alias("n_logins"),
             )
         )
-        return notices.join(returns, list(self._NOTICE), "left")
+        self._returns.upsert(affected.join(returns, key, "left"))
 
 
 def stream_last_login(
@@ -210,9 +221,3 @@ def stream_notice_returns(
     tables = Tables(spark, data_dir)
     feed = NoticeReturns.combine(read_feed(tables, "receipts"), read_feed(tables, "logins"))
     return NoticeReturns(spark, policy, state_dir).catch_up(feed)
-
-
-def _latest_arrival(rows: DataFrame) -> Column:
-    """The highest ``received_at`` as a literal. It travels as text, which no time zone shifts."""
-    (latest,) = rows.agg(F.max("received_at").cast("string")).first()
-    return F.lit(latest).cast("timestamp_ntz")
