@@ -53,7 +53,7 @@ def _plan(args: argparse.Namespace) -> None:
     image = read_banner_file(spark, args.banner) if args.banner else None
     plan_run(users, managers, state, policy, templates=templates, banner=image, escape=args.escape)
     _print_counts(report_run(state, policy.run_date))
-    print(f"outbox: {state.outbox(policy.run_date).folders()[0]}")
+    print("outbox:", *state.outbox(policy.run_date).folders())
 
 
 def _pack(args: argparse.Namespace) -> None:

@@ -1,9 +1,6 @@
 """Complete mails (RFC 2045 to 2047 and RFC 2387) as column expressions."""
 
-import base64
-from typing import NamedTuple
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.policy import BANNER_CID
@@ -14,22 +11,15 @@ _RELATED = "=_related"
 _ALTERNATIVE = "=_alternative"
 
 
-class Banner(NamedTuple):
-    """The PNG image that messages show inline."""
-
-    file_name: str
-    content: bytes
-
-
 def fits_header(address: Column) -> Column:
     """Whether an address is all visible ASCII, so that it cannot break out of its header."""
     return address.rlike(r"\A[!-~]+\z")
 
 
 def mime_message(
-    sender: Column, recipient: Column, subject: Column, body_html: Column, banner: Banner | None
+    sender: Column, recipient: Column, subject: Column, body_html: Column, image: Column
 ) -> Column:
-    """An ASCII ``multipart/related`` mail with an HTML body and, if given, the inline banner."""
+    """An ASCII ``multipart/related`` mail with an HTML body and, unless null, an ``image`` part."""
     lines = [
         "MIME-Version: 1.0",
         F.concat(F.lit("From: "), sender),
@@ -47,24 +37,31 @@ def mime_message(
         "",
         F.base64(body_html.cast("binary")),
         f"--{_ALTERNATIVE}--",
-        *(_banner_lines(banner) if banner else []),
+        image,
         f"--{_RELATED}--",
         "",
     ]
     return F.concat_ws(_CRLF, *map(F.lit, lines))
 
 
-def _unwrapped_base64(text: Column) -> Column:
-    return F.replace(F.base64(text.cast("binary")), F.lit(_CRLF))
-
+def banner_part(banner: DataFrame | None) -> Column:
+    """The inline image part for a table of one banner, or null without one.
 
-def _banner_lines(banner: Banner) -> list[str]:
-    return [
+    It is a scalar subquery, so the image is encoded once and is no part of the plan.
+    """
+    if banner is None:
+        return F.lit(None).cast("string")
+    lines = [
         f"--{_RELATED}",
         "Content-Type: image/png",
         "Content-Transfer-Encoding: base64",
         f"Content-ID: <{BANNER_CID}>",
-        f'Content-Disposition: inline; filename="{banner.file_name}"',
+        F.format_string('Content-Disposition: inline; filename="%s"', "file_name"),
         "",
-        _CRLF.join(base64.encodebytes(banner.content).decode("ascii").splitlines()),
+        F.base64("file_bytes"),
     ]
+    return banner.select(F.concat_ws(_CRLF, *map(F.lit, lines))).scalar()
+
+
+def _unwrapped_base64(text: Column) -> Column:
+    return F.replace(F.base64(text.cast("binary")), F.lit(_CRLF))

@@ -1,8 +1,6 @@
 """Folding a manager's idle accounts into the table of a digest."""
 
-import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +8,6 @@ from pyspark.sql import functions as F
 from idlewatch.functions.html import table_row
 from idlewatch.functions.text import escape_html
 from idlewatch.operators.ordering import concat_in_order, number_rows, ordered_concat
-from idlewatch.operators.routing import DUE
-from idlewatch.policy import Policy
-from idlewatch.session import materialize, store_and_measure
-
-# The table of a team this large takes some 200 MB, which is the most that one task is given.
-LARGEST_WHOLE_DIGEST = 2_000_000
-
-_log = logging.getLogger(__name__)
 
 
 def team_members(candidates: DataFrame) -> DataFrame:
@@ -30,22 +20,6 @@ def count_teams(candidates: DataFrame, keys: Sequence[str] = ("id_jefatura",)) -
     return team_members(candidates).groupBy(*keys).agg(F.count("*").alias("n_usuarios"))
 
 
-def store_for_rendering(routed: DataFrame, policy: Policy) -> tuple[DataFrame, Policy]:
-    """Compute routed candidates once for both kinds of message, and settle the page size.
-
-    A team beyond ``LARGEST_WHOLE_DIGEST`` goes out in pages even if the policy asks for none, so
-    that no task has to hold a team of unbounded size.
-    """
-    is_listed = F.col("digest_route") == DUE
-    routed, (n_listed,) = store_and_measure(materialize, routed, F.count_if(is_listed))
-    if policy.page_size is None and n_listed > LARGEST_WHOLE_DIGEST:
-        (largest,) = count_teams(routed.where(is_listed)).agg(F.max("n_usuarios")).first()
-        if largest > LARGEST_WHOLE_DIGEST:
-            _log.warning("a team has %d idle accounts, so its digest is cut into pages", largest)
-            policy = replace(policy, page_size=LARGEST_WHOLE_DIGEST)
-    return routed, policy
-
-
 def roster_text(column: str, escape: bool) -> Column:
     """A value typed into a roster, as it goes into HTML."""
     text = F.col(column).cast("string")

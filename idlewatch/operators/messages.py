@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatch.functions.html import display_name, render
-from idlewatch.functions.mime import Banner, fits_header, mime_message
+from idlewatch.functions.mime import banner_part, fits_header, mime_message
 from idlewatch.operators.accounts import attach_manager
 from idlewatch.operators.digests import count_teams, fold_pages, fold_teams, roster_text
 from idlewatch.operators.ordering import number_rows
@@ -54,6 +54,11 @@ def on_one_page(messages: DataFrame) -> DataFrame:
     return messages.withColumns({"page_no": F.lit(1), "n_pages": F.lit(1)})
 
 
+def page_columns(policy: Policy) -> tuple[str, ...]:
+    """The columns that tell the rows of one digest apart; it has several only if pages are set."""
+    return ("page_no", "n_pages") if policy.page_size else ()
+
+
 def render_notices(
     routed: DataFrame, template: str, policy: Policy, by: Sequence[str] = (), escape: bool = False
 ) -> DataFrame:
@@ -140,14 +145,15 @@ def with_headers(messages: DataFrame, policy: Policy, has_banner: bool = False)
     )
 
 
-def pack_messages(messages: DataFrame, banner: Banner | None) -> DataFrame:
+def pack_messages(messages: DataFrame, banner: DataFrame | None) -> DataFrame:
     """Add ``eml``, the complete mail, to messages with headers, and ``packed`` and ``has_banner``.
 
     A message stays unpacked if its address could break out of its header.
     """
     packed = fits_header(F.col("recipient"))
-    eml = mime_message(*map(F.col, ("sender", "recipient", "subject", "body_html")), banner)
-    has_banner = packed & F.lit(banner is not None)
+    has_banner = packed & F.isnotnull("asset_cid") & F.lit(banner is not None)
+    image = F.when(has_banner, banner_part(banner))
+    eml = mime_message(*map(F.col, ("sender", "recipient", "subject", "body_html")), image)
     return messages.withColumns(
         {"packed": packed, "has_banner": has_banner, "eml": F.when(packed, eml)}
     )

@@ -60,32 +60,30 @@ def summarize_messages(receipts: DataFrame) -> DataFrame:
     )
 
 
+def answers_of_run(receipts: DataFrame, run_date: date) -> DataFrame:
+    """One row per message of a run that has receipts: its ``best_ok`` and last ``failure``."""
+    by_message = of_run(receipts, run_date).groupBy(*MESSAGE_KEY)
+    return by_message.agg(F.max("ok").alias("best_ok"), latest_failure().alias("failure"))
+
+
+def merge_answers(answers: DataFrame) -> DataFrame:
+    """Reduce answers that were stored at different times to one per ``message_id``."""
+    best = [F.max(name).alias(name) for name in ("best_ok", "failure")]
+    return answers.groupBy("message_id").agg(*best)
+
+
+def with_outcome(answered: DataFrame) -> DataFrame:
+    """Replace a message's answer by its ``outcome`` and, if it failed, the ``error_text``."""
+    best_ok = F.col("best_ok")
+    error_text = F.when(~best_ok, F.col("failure.error_text"))
+    judged = answered.withColumns({"outcome": outcome_of(best_ok), "error_text": error_text})
+    return judged.drop("best_ok", "failure")
+
+
 def reconcile_receipts(messages: DataFrame, receipts: DataFrame, run_date: date) -> DataFrame:
-    """Give each message of a run its ``outcome`` and, if it failed, the ``error_text``.
-
-    The evidence is kept in ``best_ok`` and ``failure``. Messages that already have these columns
-    keep what was known, so a result can be reconciled again with further receipts.
-    """
-    answers = (
-        of_run(receipts, run_date)
-        .groupBy(*MESSAGE_KEY)
-        .agg(F.max("ok").alias("_best_ok"), latest_failure().alias("_failure"))
-    )
-    evidence = {
-        name: F.greatest(name, f"_{name}") if name in messages.columns else F.col(f"_{name}")
-        for name in ("best_ok", "failure")
-    }
-    return (
-        lookup(messages, answers, MESSAGE_KEY, nulls_match=True)
-        .withColumns(evidence)
-        .withColumns(
-            {
-                "outcome": outcome_of(F.col("best_ok")),
-                "error_text": F.when(~F.col("best_ok"), F.col("failure.error_text")),
-            }
-        )
-        .drop("_best_ok", "_failure")
-    )
+    """Give each message of a run its ``outcome`` and, if it failed, the ``error_text``."""
+    answers = answers_of_run(receipts, run_date)
+    return with_outcome(lookup(messages, answers, MESSAGE_KEY, nulls_match=True))
 
 
 def notice_deliveries(receipts: DataFrame) -> DataFrame:

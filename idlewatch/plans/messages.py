@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 from idlewatch.functions.dates import local_time
 from idlewatch.functions.html import display_name
 from idlewatch.functions.text import csv_line, mail_host
-from idlewatch.operators.accounts import attach_manager, clean_managers, find_candidates
-from idlewatch.operators.digests import (
-    count_teams,
-    fold_pages,
-    fold_teams,
-    store_for_rendering,
-    team_members,
-)
+from idlewatch.operators.accounts import clean_managers, find_candidates
+from idlewatch.operators.digests import count_teams, fold_pages, fold_teams, team_members
 from idlewatch.operators.messages import (
     ENVELOPE,
     in_dispatch_order,
     only_due,
     pack_messages,
+    page_columns,
     render_messages,
     with_headers,
 )
@@ -28,6 +23,7 @@ from idlewatch.operators.ordering import ordered_concat
 from idlewatch.operators.routing import unnotified
 from idlewatch.plans.common import planned_envelopes, routed_candidates, save
 from idlewatch.policy import DEFAULT_PAGE_SIZE, DEFAULT_POLICY, MANAGER, Policy
+from idlewatch.session import materialize
 from idlewatch.sources.tables import Tables
 
 REPORT_COLUMNS = ("id_usuario", "nombre", "correo", "dias_inactivo", "estado")
@@ -87,7 +83,7 @@ def escaped_messages(
 ) -> DataFrame:
     """Render the due messages with roster text escaped, so that a name cannot add markup."""
     messages = _due_messages(Tables(spark, data_dir), policy, escape=True)
-    return messages.select(*ENVELOPE, "body_html")
+    return messages.select(*ENVELOPE, "body_html", *page_columns(policy))
 
 
 def mime_messages(
@@ -99,9 +95,9 @@ def mime_messages(
     """Write each due message as a complete mail; one whose address is unsafe stays unpacked."""
     tables = Tables(spark, data_dir)
     banner = tables.banner()
-    messages = with_headers(_due_messages(tables, policy, escape=False), policy)
-    mails = pack_messages(messages, banner).select(*ENVELOPE, "packed", "has_banner", "eml")
-    return save(mails, output_dir, "mails")
+    messages = with_headers(_due_messages(tables, policy, escape=False), policy, banner is not None)
+    columns = [*ENVELOPE, "packed", "has_banner", "eml", *page_columns(policy)]
+    return save(pack_messages(messages, banner).select(*columns), output_dir, "mails")
 
 
 def dispatch_order(
@@ -141,7 +137,8 @@ def dispatch_by_host(
 
 
 def _addressed(teams: DataFrame, tables: Tables, *columns: str) -> DataFrame:
-    return attach_manager(teams, clean_managers(tables.managers())).select(
+    """Both sides have one row per manager and are partitioned so, and the join moves neither."""
+    return teams.join(clean_managers(tables.managers()), "id_jefatura", "left").select(
         "id_jefatura",
         display_name(F.col("nombre_jefatura"), F.col("id_jefatura")).alias("nombre_jefatura"),
         "correo_jefatura",
@@ -151,8 +148,7 @@ def _addressed(teams: DataFrame, tables: Tables, *columns: str) -> DataFrame:
 
 def _due_messages(tables: Tables, policy: Policy, escape: bool) -> DataFrame:
     templates = tables.templates()
-    routed = routed_candidates(tables, policy).drop("ultimo_login")
-    routed, policy = store_for_rendering(routed, policy)
+    routed = materialize(routed_candidates(tables, policy).drop("ultimo_login"))
     return render_messages(routed, templates, policy, escape=escape)
 
 

@@ -1,7 +1,9 @@
 """Whole runs over a data folder: planning, committing, running again and catching up."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,11 @@ from idlewatch.functions.dates import local_time
 from idlewatch.functions.text import has_text
 from idlewatch.operators.accounts import clean_managers, find_candidates
 from idlewatch.operators.joins import flag_members, lookup
-from idlewatch.operators.messages import ENVELOPE, MESSAGE_KEY, address_messages
+from idlewatch.operators.messages import ENVELOPE, MESSAGE_KEY, address_messages, page_columns
 from idlewatch.operators.receipts import reconcile_receipts
 from idlewatch.operators.routing import DUE
 from idlewatch.plans.common import count_changes, open_state, planned_envelopes, save
-from idlewatch.policy import DEFAULT_PAGE_SIZE, DEFAULT_POLICY, MANAGER, USER, Policy
+from idlewatch.policy import DEFAULT_PAGE_SIZE, DEFAULT_POLICY, KINDS, MANAGER, USER, Policy
 from idlewatch.runs import commit_receipts, plan_run
 from idlewatch.session import side_by_side
 from idlewatch.sources.state import RunState
@@ -28,9 +30,9 @@ def notification_run(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Plan a run: write the outbox of notices to idle users and digests to their managers."""
-    return _plan_mail(Tables(spark, data_dir), policy, state_dir).select(
-        "message_id", *MESSAGE_KEY, "sender", "recipient", "subject", "body_html", "asset_cid"
-    )
+    outbox = _plan_mail(Tables(spark, data_dir), policy, state_dir)
+    mail = ["sender", "recipient", "subject", "body_html", "asset_cid"]
+    return outbox.select("message_id", *MESSAGE_KEY, *mail, *page_columns(policy))
 
 
 def paged_notification_run(
@@ -64,8 +66,33 @@ def manager_digest_run(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Plan and commit a run for managers only, and return each digest with its outcome."""
-    return _run_for(MANAGER, Tables(spark, data_dir), policy, state_dir).select(
-        F.col("entity_id").alias("id_jefatura"), "recipient", "n_usuarios", "body_html", "outcome"
+    digests = _run_for(MANAGER, Tables(spark, data_dir), policy, state_dir)
+    shown = ["recipient", "n_usuarios", "body_html", "outcome", *page_columns(policy)]
+    return digests.select(F.col("entity_id").alias("id_jefatura"), *shown)
+
+
+def notices_then_digests(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    state_dir: str | None = None,
+    steps: Sequence[str] = KINDS,
+) -> DataFrame:
+    """Plan and commit the notices and then the digests, as separate steps on one state folder.
+
+    Each message comes with its ``step_no``, its outcome, and the number of entries that its address
+    has in its ledger after both steps. The other order of ``steps`` gives the same state.
+    """
+    tables = Tables(spark, data_dir)
+    state = open_state(tables, state_dir)
+    messages = [
+        _run_for(kind, tables, policy, state.folder).withColumn("step_no", F.lit(step_no))
+        for step_no, kind in enumerate(steps, 1)
+    ]
+    entries = state.ledgers().groupBy("kind", F.col("correo").alias("recipient")).count()
+    n_entries = F.zeroifnull("count").alias("n_entries")
+    return lookup(reduce(DataFrame.unionByName, messages), entries, ["kind", "recipient"]).select(
+        "step_no", *ENVELOPE, "subject", "body_html", "outcome", n_entries, *page_columns(policy)
     )
 
 

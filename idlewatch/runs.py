@@ -9,13 +9,11 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.functions.mime import Banner
 from idlewatch.functions.status import login_state
 from idlewatch.operators.accounts import clean_managers, find_candidates, read_logins
-from idlewatch.operators.digests import store_for_rendering
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.messages import (
     ENVELOPE,
@@ -28,14 +26,16 @@ from idlewatch.operators.messages import (
     render_messages,
     with_headers,
 )
-from idlewatch.operators.receipts import PENDING, SENT, of_run, reconcile_receipts
+from idlewatch.operators.receipts import answers_of_run, merge_answers
 from idlewatch.operators.routing import DUE, route_candidates, route_messages
 from idlewatch.policy import KINDS, MANAGER, USER, Policy
-from idlewatch.session import materialize, side_by_side
+from idlewatch.session import materialize, store_and_measure
 from idlewatch.sources.headers import InputError
-from idlewatch.sources.mail import banner_table, pick_banner
 from idlewatch.sources.rosters import as_roster
-from idlewatch.sources.state import RunState
+from idlewatch.sources.state import ANSWER_SCHEMA, RunState
+
+# The forms of planned messages. Digests in pages have the form "pages" with the page size.
+_ENVELOPES, _WHOLE = "envelopes", "whole"
 
 _log = logging.getLogger(__name__)
 
@@ -47,15 +47,15 @@ def plan_run(
     policy: Policy,
     *,
     templates: Mapping[str, str] | None = None,
-    banner: Banner | None = None,
+    banner: DataFrame | None = None,
     outside_ledgers: DataFrame | None = None,
     kinds: Sequence[str] = KINDS,
     escape: bool = False,
 ) -> DataFrame:
-    """Write the outbox of ``policy.run_date`` and return it. The ledgers stay as they are.
+    """Write the messages of ``policy.run_date`` to its outbox, and return those of ``kinds``.
 
-    A run is planned once: a finished outbox is returned as it is, even if the ledgers have grown
-    since. It is written last, so an attempt that stopped earlier counts for nothing.
+    Each kind is planned once: its finished messages are returned as they are, even if the ledgers
+    have grown since, and planning one kind leaves the other alone. The ledgers stay as they are.
 
     Args:
         users: The raw account sheet.
@@ -63,46 +63,59 @@ def plan_run(
         state: Where the run is stored, and whose ledgers and unanswered messages hold mail back.
         policy: Run date, thresholds, grace period, sender and page size.
         templates: HTML by kind. Without it the outbox says who is due, but has no bodies.
-        banner: The image that the bodies refer to, kept with the run.
+        banner: The row of the image that the bodies refer to, kept with the run.
         outside_ledgers: Further ``kind`` and ``correo`` entries to honour without copying them.
         kinds: The audiences to write to.
         escape: Whether to escape markup in roster text.
+
+    Raises:
+        InputError: If bodies are asked for, but a kind was planned without or in other pages.
     """
-    outbox = state.outbox(policy.run_date)
-    if outbox.exists():
-        _log.warning("the run of %s is planned already, and its outbox is kept", policy.run_date)
-        return outbox.read()
     if templates is not None and not set(kinds) <= set(templates):
         raise InputError(f"expected one template for each of: {', '.join(kinds)}")
-    users, managers = as_roster(users, USER), as_roster(managers, MANAGER)
-    _check_logins(users, policy)
-    _log.info("planning a run with %s", policy)
-
-    candidates = find_candidates(users, policy).drop("ultimo_login")
-    managers, blocked = clean_managers(managers), _blocked_addresses(state, policy, outside_ledgers)
-    if templates is None:
-        routes = materialize(route_messages(address_messages(candidates, managers), blocked))
-        messages = on_one_page(only_due(routes))
-    else:
-        routed = route_candidates(candidates, managers, blocked)
-        routed, policy = store_for_rendering(routed, policy)
-        routes = message_routes(routed)
-        messages = render_messages(routed, templates, policy, kinds=kinds, escape=escape)
-
-    wanted = F.col("kind").isin(*kinds)
-    kept = {state.withheld(policy.run_date): routes.where(wanted & (F.col("route") != DUE))}
-    if banner:
-        kept[state.banner(policy.run_date)] = banner_table(state.spark, banner)
-    side_by_side(state.spark, [partial(table.replace, rows) for table, rows in kept.items()])
-    return outbox.replace(with_headers(messages.where(wanted), policy, has_banner=bool(banner)))
+    planned, missing = state.planned_forms(policy.run_date), {}
+    for kind in kinds:
+        form = _ENVELOPES if templates is None else _form_of_bodies(kind, policy)
+        if kind not in planned:
+            missing[kind] = form
+        elif form in (_ENVELOPES, planned[kind]):
+            _log.warning("the %s messages of %s are planned already", kind, policy.run_date)
+        else:
+            stored = f"the {kind} messages of {policy.run_date} are planned as {planned[kind]}"
+            raise InputError(f"{stored}, not as {form}; use another run date or state folder")
+
+    if missing:
+        users, managers = as_roster(users, USER), as_roster(managers, MANAGER)
+        _check_logins(users, policy)
+        _log.info("planning %s with %s", missing, policy)
+        candidates = find_candidates(users, policy).drop("ultimo_login")
+        managers = clean_managers(managers)
+        blocked = _blocked_addresses(state, policy, outside_ledgers)
+        if templates is None:
+            routes = materialize(route_messages(address_messages(candidates, managers), blocked))
+            no_body = F.lit(None).cast("string")
+            messages = on_one_page(only_due(routes).withColumn("body_html", no_body))
+        else:
+            routed = materialize(route_candidates(candidates, managers, blocked))
+            routes = message_routes(routed)
+            messages = render_messages(routed, templates, policy, kinds=[*missing], escape=escape)
+
+        # Kinds that are planned apart must still store their ids in one type.
+        entity_id = F.col("entity_id").cast(routes.schema["entity_id"].dataType)
+        is_new = F.col("kind").isin(*missing)
+        queued = messages.where(is_new).withColumn("entity_id", entity_id)
+        queued = with_headers(queued, policy, has_banner=banner is not None)
+        withheld = routes.where(is_new & (F.col("route") != DUE))
+        state.store_plan(policy.run_date, missing, queued, withheld, banner)
+    return state.outbox(policy.run_date).read().where(F.col("kind").isin(*kinds))
 
 
 def pack_run(state: RunState, run_date: date) -> DataFrame:
     """Write a planned run's messages as complete mails, with the banner that the run has kept."""
     outbox, kept = state.outbox(run_date).read(), state.banner(run_date)
-    if "body_html" not in outbox.columns:
+    if _ENVELOPES in state.planned_forms(run_date).values():
         raise InputError(f"the run of {run_date} was planned without templates")
-    mails = pack_messages(outbox, pick_banner(kept.read()) if kept.exists() else None)
+    mails = pack_messages(outbox, kept.read() if kept.exists() else None)
     return state.mails(run_date).replace(
         mails.select("message_id", *ENVELOPE, "page_no", "n_pages", "packed", "eml")
     )
@@ -111,27 +124,34 @@ def pack_run(state: RunState, run_date: date) -> DataFrame:
 def commit_receipts(state: RunState, run_date: date, receipts: DataFrame) -> DataFrame:
     """Record what the receipts say about a planned run, and return the run's outcomes.
 
-    The ledgers are written before the outcomes: after a stop between the two, a message is
-    recorded and still counts as pending, which holds its address back all the same.
-    """
-    record_deliveries(state, run_date, receipts)
-    reconciled = reconcile_receipts(_outcomes_so_far(state, run_date), receipts, run_date)
-    return state.outcomes(run_date).replace(reconciled)
-
-
-def record_deliveries(state: RunState, run_date: date, receipts: DataFrame) -> None:
-    """Append the planned recipients of a run's delivered messages to the ledgers.
+    A delivered message adds one ledger entry, however often and in whatever portions its receipts
+    are given. The run's own answers tell what is recorded, so the ledgers are never read, may be
+    rewritten between commits, and only news is written.
 
-    A message adds one entry, however often and in whatever portions its receipts are given.
+    The news goes to a journal, then to the ledgers and last to the answers. After a stop in between
+    its messages still count as pending, which holds their addresses back, and the next commit first
+    finishes the journal.
     """
-    delivered = of_run(receipts, run_date).where("ok").select(*MESSAGE_KEY).distinct()
-    unsent = _outcomes_so_far(state, run_date).where(F.col("outcome") != SENT)
-    recorded = state.ledgers().where(F.col("message_id").startswith(run_date.isoformat()))
-    state.record(
-        lookup(unsent, delivered, MESSAGE_KEY, "left_semi", nulls_match=True)
-        .join(recorded, "message_id", "left_anti")
-        .select("kind", F.col("recipient").alias("correo"), "message_id")
+    journal, answers = state.journal(run_date), state.answers(run_date)
+    if (label := journal.last_label()) and not answers.has_label(label):
+        unfinished = journal.read()
+        _record_news(state, run_date, unfinished, unfinished.agg(*_news_counts()).first(), label)
+
+    arrived = answers_of_run(receipts, run_date).where(F.isnotnull("best_ok"))
+    known = merge_answers(answers.read()).toDF("message_id", "known_ok", "known_failure")
+    is_delivered = F.col("best_ok") & ~F.col("known_ok").eqNullSafe(True)
+    same_failure = F.greatest("failure", "known_failure").eqNullSafe(F.col("known_failure"))
+    news = (
+        lookup(state.messages(run_date), arrived, MESSAGE_KEY, "inner", nulls_match=True)
+        .join(known, "message_id", "left")
+        .where(is_delivered | ~same_failure)
+        .withColumn("is_delivered", is_delivered)
+        .select("message_id", "best_ok", "failure", "kind", "recipient", "is_delivered")
     )
+    label = f"commit-{run_date}-{journal.next_number()}"
+    news, counts = store_and_measure(partial(journal.replace, label=label), news, *_news_counts())
+    _record_news(state, run_date, news, counts, label)
+    return state.outcomes(run_date)
 
 
 def report_run(state: RunState, run_date: date) -> DataFrame:
@@ -139,15 +159,29 @@ def report_run(state: RunState, run_date: date) -> DataFrame:
 
     That is sent, failed or pending if it was queued, and else skipped, held or unroutable.
     """
-    queued = _outcomes_so_far(state, run_date).select(*ENVELOPE, "outcome")
-    return queued.union(state.withheld(run_date).read().select(*ENVELOPE, "route"))
+    queued = state.outcomes(run_date).select(*ENVELOPE, "outcome")
+    return queued.union(state.withheld(run_date).select(*ENVELOPE, "route"))
+
+
+def _form_of_bodies(kind: str, policy: Policy) -> str:
+    return f"pages{policy.page_size}" if kind == MANAGER and policy.page_size else _WHOLE
+
+
+def _news_counts() -> list[Column]:
+    delivered = [F.count_if(F.col("is_delivered") & (F.col("kind") == kind)) for kind in KINDS]
+    return [F.count("*"), *delivered]
 
 
-def _outcomes_so_far(state: RunState, run_date: date) -> DataFrame:
-    outcomes = state.outcomes(run_date)
-    if outcomes.exists():
-        return outcomes.read()
-    return state.messages(run_date).withColumn("outcome", F.lit(PENDING))
+def _record_news(
+    state: RunState, run_date: date, news: DataFrame, counts: Sequence[int], label: str
+) -> None:
+    n_news, *n_delivered = counts
+    if n_news:
+        entries = news.where("is_delivered").withColumnRenamed("recipient", "correo")
+        state.extend_ledgers(entries, dict(zip(KINDS, n_delivered)), label)
+        answers = state.answers(run_date)
+        answers.append(news.select("message_id", "best_ok", "failure"), label)
+        answers.merge_appends(merge_answers)
 
 
 def _check_logins(users: DataFrame, policy: Policy) -> None:
@@ -167,16 +201,18 @@ def _blocked_addresses(
     told = [state.ledgers()] if outside_ledgers is None else [state.ledgers(), outside_ledgers]
     parts = [entries.select("kind", "correo", F.lit(False).alias("awaited")) for entries in told]
 
-    folders = [
-        folder
+    holding = [
+        run_date
         for run_date in state.planned_runs()
         if policy.hold_days is None or (policy.run_date - run_date).days <= policy.hold_days
-        for folder in state.outcomes(run_date).folders() or state.outbox(run_date).folders()
     ]
-    if folders:
-        # An outbox has no outcome column, so all messages of an uncommitted run read as null.
-        reader = state.spark.read.schema("kind STRING, recipient STRING, outcome STRING")
-        pending = reader.parquet(*folders).where(f"outcome IS NULL OR outcome = '{PENDING}'")
+    if holding:
+        outboxes = [folder for day in holding for folder in state.outbox(day).folders()]
+        reader = state.spark.read.schema("message_id STRING, kind STRING, recipient STRING")
+        pending = reader.parquet(*outboxes)
+        if answers := [folder for day in holding for folder in state.answers(day).folders()]:
+            answered = state.spark.read.schema(ANSWER_SCHEMA).parquet(*answers)
+            pending = pending.join(answered, "message_id", "left_anti")
         parts.append(
             pending.select("kind", F.col("recipient").alias("correo"), F.lit(True).alias("awaited"))
         )

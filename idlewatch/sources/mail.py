@@ -6,14 +6,11 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatch.functions.mime import Banner
 from idlewatch.policy import KINDS
 from idlewatch.sources.headers import InputError
 from idlewatch.sources.optional import load_if_present
 
 BANNER_FILE = "banner.png"
-# The banner becomes part of the query plan and of every mail, so its size is checked.
-MAX_BANNER_BYTES = 4 << 20
 
 
 def built_in_templates() -> dict[str, str]:
@@ -39,28 +36,15 @@ def pick_templates(table: DataFrame, kinds: Sequence[str] = KINDS) -> dict[str,
     return templates
 
 
-def pick_banner(assets: DataFrame) -> Banner | None:
-    """The banner from a table of ``file_name`` and ``file_bytes``, if the table has one."""
-    return _load_banner(assets.where(F.col("file_name") == BANNER_FILE), "file_bytes")
+def pick_banner(assets: DataFrame) -> DataFrame | None:
+    """The banner's row of a table of ``file_name`` and ``file_bytes``, if the table has one."""
+    banner = assets.where(F.col("file_name") == BANNER_FILE).select("file_name", "file_bytes")
+    return None if banner.isEmpty() else banner.limit(1)
 
 
-def read_banner_file(spark: SparkSession, path: str) -> Banner | None:
-    """The banner from a PNG file, if that file exists."""
+def read_banner_file(spark: SparkSession, path: str) -> DataFrame | None:
+    """A PNG file as the banner's row, if that file exists."""
     files = load_if_present(spark.read.format("binaryFile"), path)
-    return None if files is None else _load_banner(files, "content")
-
-
-def banner_table(spark: SparkSession, banner: Banner) -> DataFrame:
-    """A banner as a table that ``pick_banner`` can read."""
-    columns = {"file_name": F.lit(banner.file_name), "file_bytes": F.lit(banner.content)}
-    return spark.range(1, numPartitions=1).withColumns(columns).drop("id")
-
-
-def _load_banner(images: DataFrame, column: str) -> Banner | None:
-    content = F.when(F.length(column) <= MAX_BANNER_BYTES, F.col(column))
-    image = images.select(content.alias("content")).first()
-    if image is None:
+    if files is None:
         return None
-    if image.content is None:
-        raise InputError(f"the banner must be an image of at most {MAX_BANNER_BYTES} bytes")
-    return Banner(BANNER_FILE, bytes(image.content))
+    return pick_banner(files.select(F.lit(BANNER_FILE), "content").toDF("file_name", "file_bytes"))

@@ -1,19 +1,23 @@
 """The state folder: what runs leave behind for the mailer and for later runs."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlewatch.operators.receipts import merge_answers, with_outcome
 from idlewatch.policy import KINDS
 from idlewatch.session import materialize, side_by_side, store_and_measure
 from idlewatch.sources.stored import StoredTable, glob_paths
 
 # The message id is null for entries that were imported, repaired or compacted.
 LEDGER_SCHEMA = "correo STRING, message_id STRING"
+ANSWER_SCHEMA = """message_id STRING, best_ok BOOLEAN,
+    failure STRUCT<attempted_at TIMESTAMP_NTZ, receipt_id BIGINT, error_text STRING>"""
 
 _log = logging.getLogger(__name__)
 
@@ -23,11 +27,12 @@ class RunState:
     """The stored tables under one folder, which comes into being with the first write::
 
         ledgers/<kind>/          the addresses that have been told
-        runs/<date>/outbox/      the messages to send; a run is planned once this exists
+        runs/<date>/outbox/      the messages to send; a kind is planned once a write names it
         runs/<date>/withheld/    the messages that were not queued, and why
         runs/<date>/banner/      the image that the messages refer to
         runs/<date>/mails/       the messages as complete mails, if they were packed
-        runs/<date>/outcomes/    what the committed receipts say about each message
+        runs/<date>/journal/     what the last commit set out to record
+        runs/<date>/outcomes/    the answers that finished commits have added
     """
 
     spark: SparkSession
@@ -51,34 +56,71 @@ class RunState:
         self.ledger(kind).append_once(entries.select("correo"), label)
 
     def record(self, entries: DataFrame) -> DataFrame:
-        """Append entries to the ledger of their ``kind``, and return them as they were computed.
+        """Append entries to the ledger of their ``kind``, and return them as they were computed."""
+        counts = [F.count_if(F.col("kind") == kind) for kind in KINDS]
+        entries, n_entries = store_and_measure(materialize, entries, *counts)
+        self.extend_ledgers(entries, dict(zip(KINDS, n_entries)))
+        return entries
+
+    def extend_ledgers(
+        self, entries: DataFrame, counts: Mapping[str, int], label: str | None = None
+    ) -> None:
+        """Append counted entries to the ledger of their ``kind``; with a label, only once.
 
         A ledger that gets none is untouched. Columns that a ledger does not have are not stored.
         """
-        counts = [F.count_if(F.col("kind") == kind) for kind in KINDS]
-        entries, n_entries = store_and_measure(materialize, entries, *counts)
         columns = [name for name in ("correo", "message_id") if name in entries.columns]
-        appends = [
-            partial(self.ledger(kind).append, entries.where(F.col("kind") == kind).select(*columns))
-            for kind, n in zip(KINDS, n_entries)
-            if n
-        ]
-        side_by_side(self.spark, appends)
-        _log.info("new ledger entries: %s", dict(zip(KINDS, n_entries)))
-        return entries
+
+        def extend(kind: str) -> None:
+            ledger, rows = self.ledger(kind), entries.where(F.col("kind") == kind).select(*columns)
+            if label:
+                ledger.append_once(rows, label)
+            else:
+                ledger.append(rows)
+            ledger.merge_appends()
+
+        side_by_side(self.spark, [partial(extend, kind) for kind, n in counts.items() if n])
+        _log.info("new ledger entries: %s", counts)
 
     def outbox(self, run_date: date) -> StoredTable:
         """What a run queued: one row per mail, so several for a digest in pages."""
         return self._run_table(run_date, "outbox")
 
+    def planned_forms(self, run_date: date) -> dict[str, str]:
+        """The kinds that a run has planned, each with the form that its messages have."""
+        labels = (write.label for write in self.outbox(run_date).live_writes())
+        return dict(entry.split("-") for label in labels for entry in label.split("_"))
+
+    def store_plan(
+        self,
+        run_date: date,
+        forms: Mapping[str, str],
+        messages: DataFrame,
+        withheld: DataFrame,
+        banner: DataFrame | None,
+    ) -> None:
+        """Add some kinds to a run. The outbox comes last, so a stopped attempt counts for nothing.
+
+        A run has one banner: the first that a finished step brought.
+        """
+        label = "_".join(f"{kind}-{form}" for kind, form in forms.items())
+        outbox, kept_banner = self.outbox(run_date), self.banner(run_date)
+        writes = [partial(self._run_table(run_date, f"withheld/{label}").replace, withheld)]
+        if banner is not None and not (outbox.exists() and kept_banner.exists()):
+            writes.append(partial(kept_banner.replace, banner))
+        side_by_side(self.spark, writes)
+        outbox.append(messages, label)
+
     def messages(self, run_date: date) -> DataFrame:
         """The id, key and recipient of each message in a run's outbox."""
         first_pages = self.outbox(run_date).read().where(F.col("page_no") == 1)
         return first_pages.select("message_id", "kind", "entity_id", "recipient")
 
-    def withheld(self, run_date: date) -> StoredTable:
-        """The messages that a run skipped, held back or could not address."""
-        return self._run_table(run_date, "withheld")
+    def withheld(self, run_date: date) -> DataFrame:
+        """The messages that a planned run skipped, held back or could not address."""
+        steps = self.outbox(run_date).live_writes()
+        tables = [self._run_table(run_date, f"withheld/{step.label}") for step in steps]
+        return reduce(DataFrame.unionByName, map(StoredTable.read, tables))
 
     def banner(self, run_date: date) -> StoredTable:
         """The banner as it was when a run was planned."""
@@ -88,9 +130,18 @@ class RunState:
         """The outbox of a run as complete mails."""
         return self._run_table(run_date, "mails")
 
-    def outcomes(self, run_date: date) -> StoredTable:
-        """The outcome of each queued message, as of the run's last commit."""
-        return self._run_table(run_date, "outcomes")
+    def journal(self, run_date: date) -> StoredTable:
+        """The news of a run's last commit, stored before anything is changed."""
+        return self._run_table(run_date, "journal")
+
+    def answers(self, run_date: date) -> StoredTable:
+        """What each finished commit learnt about a run's messages."""
+        return self._run_table(run_date, "outcomes", ANSWER_SCHEMA)
+
+    def outcomes(self, run_date: date) -> DataFrame:
+        """Each queued message with its ``outcome`` and ``error_text`` as of the last commit."""
+        answers = merge_answers(self.answers(run_date).read())
+        return with_outcome(self.messages(run_date).join(answers, "message_id", "left"))
 
     def planned_runs(self) -> list[date]:
         """The dates of the runs that have a finished outbox."""
@@ -98,6 +149,6 @@ class RunState:
         dates = [date.fromisoformat(folder.rpartition("/")[2]) for folder in folders]
         return [run_date for run_date in dates if self.outbox(run_date).exists()]
 
-    def _run_table(self, run_date: date, name: str) -> StoredTable:
+    def _run_table(self, run_date: date, name: str, schema: str | None = None) -> StoredTable:
         path = f"{self.folder}/runs/{run_date.isoformat()}/{name}"
-        return self._tables.setdefault(path, StoredTable(self.spark, path))
+        return self._tables.setdefault(path, StoredTable(self.spark, path, schema))

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from idlewatch.functions.mime import Banner
 from idlewatch.policy import KINDS, MANAGER, USER
 from idlewatch.sources.ledgers import scan_ledger
 from idlewatch.sources.mail import pick_banner, pick_templates
@@ -55,7 +54,7 @@ class Tables:
 
     def logins(self) -> DataFrame:
         """The sign-in log."""
-        return self._read("logins")
+        return self.read("logins")
 
     def workbook_files(self) -> DataFrame:
         """The sites' xlsx rosters, one per row: their table, or else the folder's own files."""
@@ -69,14 +68,15 @@ class Tables:
 
     def templates(self, kinds: Sequence[str] = KINDS) -> dict[str, str]:
         """The message templates by kind."""
-        return pick_templates(self._read("mail_templates"), kinds)
+        return pick_templates(self.read("mail_templates"), kinds)
 
-    def banner(self) -> Banner | None:
-        """The banner, if there is an asset table and it has one."""
+    def banner(self) -> DataFrame | None:
+        """The banner's row, if there is an asset table and it has one."""
         assets = self._read_if_present("mail_assets")
         return None if assets is None else pick_banner(assets)
 
-    def _read(self, name: str) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
+        """The named table, just as it is stored."""
         return self.spark.read.parquet(self.path(name))
 
     def _read_if_present(self, name: str) -> DataFrame | None:

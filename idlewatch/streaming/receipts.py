@@ -1,14 +1,17 @@
 """Following delivery while the mailer is still at work."""
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatch.functions.dates import hour_start
+from idlewatch.operators.messages import ENVELOPE, MESSAGE_KEY
+from idlewatch.operators.receipts import SENT
 from idlewatch.plans.common import open_state
 from idlewatch.policy import DEFAULT_POLICY, Policy
-from idlewatch.runs import plan_run, record_deliveries
+from idlewatch.runs import commit_receipts, plan_run
 from idlewatch.session import materialize
 from idlewatch.sources.state import RunState
 from idlewatch.sources.stored import StoredTable
@@ -21,10 +24,9 @@ _HOURS = """hour_start TIMESTAMP_NTZ, kind STRING, n_attempts BIGINT, n_ok BIGIN
 
 
 class LedgerRecorder(StreamJob):
-    """Records the deliveries of a planned run batch by batch, so that a crash loses no entry.
+    """Commits the receipts of a planned run batch by batch, so that a crash loses no entry.
 
-    A batch writes only its new entries. The run's table of outcomes, which frees failed addresses
-    for another try, is left to one ``commit_receipts`` when the mailer is done.
+    A batch writes only its news. Failures are stored too, so the next run can retry them.
     """
 
     name = "ledger_recorder"
@@ -35,12 +37,11 @@ class LedgerRecorder(StreamJob):
         self._state, self._run_date = state, run_date
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        record_deliveries(self._state, self._run_date, batch)
+        commit_receipts(self._state, self._run_date, batch)
 
     def result(self) -> DataFrame:
-        messages = self._state.messages(self._run_date).select("message_id", "entity_id")
-        entries = self._state.ledgers().join(messages, "message_id")
-        return entries.select("kind", "entity_id", "correo")
+        sent = self._state.outcomes(self._run_date).where(F.col("outcome") == SENT)
+        return sent.select(*MESSAGE_KEY, F.col("recipient").alias("correo"))
 
 
 class DeliveryCounts(StreamJob):
@@ -93,6 +94,35 @@ def stream_receipts_to_ledger(
     return LedgerRecorder(state, policy.run_date).catch_up(read_feed(tables, "receipts"))
 
 
+def retry_after_stream(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = DEFAULT_POLICY,
+    state_dir: str | None = None,
+    days_later: int = 7,
+) -> DataFrame:
+    """Record a run from its streamed receipts alone, and plan the next, which retries failures.
+
+    One row per message of either outbox, with its outcome in the first run if it was in that.
+    """
+    tables = Tables(spark, data_dir)
+    users, managers, state = tables.users(), tables.managers(), open_state(tables, state_dir)
+    plan_run(users, managers, state, policy)
+    LedgerRecorder(state, policy.run_date).catch_up(read_feed(tables, "receipts"))
+
+    later = replace(policy, run_date=policy.run_date + timedelta(days=days_later))
+    second = plan_run(users, managers, state, later).select(*ENVELOPE)
+    return (
+        state.outcomes(policy.run_date)
+        .unionByName(second, allowMissingColumns=True)
+        .groupBy(*ENVELOPE)
+        .agg(
+            F.max("outcome").alias("first_outcome"),
+            F.bool_or(F.isnull("outcome")).alias("in_second_run"),
+        )
+    )
+
+
 def stream_delivery_counts(
     spark: SparkSession, data_dir: str, state_dir: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Planning and committing runs on the small roster, against results worked out by hand."""
 
+import email
+import random
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -7,12 +9,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from idlewatch.functions.mime import Banner
+from idlewatch.plans import messages, runs
 from idlewatch.plans.accounts import account_status
 from idlewatch.plans.common import open_state
+from idlewatch.plans.ledgers import compact_ledgers
 from idlewatch.plans.runs import notification_run
 from idlewatch.policy import DEFAULT_POLICY, Policy
-from idlewatch.runs import commit_receipts, plan_run, record_deliveries
+from idlewatch.runs import commit_receipts, pack_run, plan_run
 from idlewatch.sources.headers import InputError
 from idlewatch.sources.state import RunState
 from idlewatch.sources.tables import Tables
@@ -71,7 +74,7 @@ def test_days_and_status_come_from_the_first_row(spark, office):
 
 
 def test_outbox_and_withheld_messages(tables, state):
-    banner = Banner("banner.png", b"\x89PNG")
+    banner = state.spark.createDataFrame(arrow_table("mail_assets", [("banner.png", b"\x89PNG")]))
     outbox = plan(tables, state, templates=TEMPLATES, banner=banner)
     bodies = {(row.kind, row.entity_id): row.body_html for row in outbox.collect()}
     assert sorted(bodies) == DUE
@@ -83,13 +86,13 @@ def test_outbox_and_withheld_messages(tables, state):
         "<tr><td>3</td><td>U03</td><td>119</td><td>Inactivo</td></tr>"
         "<tr><td>0</td><td>Ñu <b>&</td><td>180</td><td>Desactivado</td></tr>"
     )
-    assert tuples(state.withheld(RUN_DATE).read(), "kind", "entity_id", "route") == [
+    assert tuples(state.withheld(RUN_DATE), "kind", "entity_id", "route") == [
         ("manager", 20, "skipped"),
         ("manager", 99, "unroutable"),
         ("user", 3, "skipped"),
         ("user", 11, "unroutable"),
     ]
-    assert tuples(state.banner(RUN_DATE).read()) == [banner]
+    assert tuples(state.banner(RUN_DATE).read()) == tuples(banner)
     assert new_entries(state) == []
 
 
@@ -119,7 +122,7 @@ def test_only_failures_and_newly_idle_accounts_are_in_the_next_run(tables, state
 def test_unanswered_messages_hold_their_address_back(tables, state):
     plan(tables, state)
     assert tuples(plan(tables, state, NEXT_DAY), "kind", "entity_id") == NEWLY_IDLE
-    held = state.withheld(NEXT_DAY.run_date).read().where("route = 'held'")
+    held = state.withheld(NEXT_DAY.run_date).where("route = 'held'")
     assert tuples(held, "kind", "entity_id") == DUE
 
 
@@ -167,7 +170,7 @@ def test_a_half_written_outbox_counts_for_nothing(tables, state):
     assert tuples(plan(tables, state), "kind", "entity_id") == DUE
 
 
-@pytest.mark.parametrize("table", ["ledgers/manager", "outcomes"])
+@pytest.mark.parametrize("table", ["journal", "ledgers/manager", "outcomes"])
 def test_a_stopped_commit_can_be_repeated(tables, state, table):
     plan(tables, state)
     with stop_before_writing(table), pytest.raises(Stopped):
@@ -196,20 +199,90 @@ def test_a_digest_in_pages_is_one_message(tables, state):
     assert new_entries(state) == [("manager", "m10@example.com")]
 
 
-def test_an_oversized_team_is_paged_without_being_asked(tables, state, monkeypatch):
-    monkeypatch.setattr("idlewatch.operators.digests.LARGEST_WHOLE_DIGEST", 2)
-    outbox = plan(tables, state, templates=TEMPLATES)
-    assert tuples(outbox.where("n_pages > 1"), "entity_id", "page_no") == [(10, 1), (10, 2)]
-    assert tuples(state.messages(RUN_DATE), "kind", "entity_id") == DUE
+@pytest.mark.parametrize(
+    "job",
+    [notification_run, runs.manager_digest_run, messages.escaped_messages, messages.mime_messages],
+)
+def test_a_large_team_is_one_whole_digest_unless_pages_are_asked_for(spark, tmp_path, job):
+    team = [(n * 50, n, None, None, None, 10) for n in range(5000)]
+    folder = write_tables(tmp_path, **OFFICE | {"users_raw": team})
+    (digest,) = job(spark, folder).collect()
+    if job is messages.mime_messages:
+        *_, html = email.message_from_string(digest.eml).walk()
+        body = html.get_payload(decode=True).decode()
+    else:
+        body = digest.body_html
+    row = "<tr><td>{}</td><td></td><td>999</td><td>Desactivado</td></tr>"
+    assert body == "M10|5000|" + "".join(map(row.format, range(5000)))
+    paged = job(spark, folder, replace(DEFAULT_POLICY, page_size=3000))
+    assert tuples(paged, "page_no", "n_pages") == [(1, 2), (2, 2)]
+
+
+def test_a_large_banner_is_kept_and_packed_byte_for_byte(spark, tmp_path):
+    image = random.Random(0).randbytes(5 << 20)
+    tables = {"users_raw": [(1, 1, "Ana", "a@example.com")], "mail_assets": [("banner.png", image)]}
+    folder, state = write_tables(tmp_path, **OFFICE | tables), RunState(spark, f"{tmp_path}/state")
+    outbox = notification_run(spark, folder, state_dir=state.folder)
+    assert tuples(outbox, "asset_cid") == [("bannerimage",)]
+    for mails in (pack_run(state, RUN_DATE), messages.mime_messages(spark, folder)):
+        *_, inline = email.message_from_string(mails.first().eml).walk()
+        assert inline.get_payload(decode=True) == image
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_notices_and_digests_can_be_two_steps_on_one_state(spark, tmp_path, order):
+    receipts = all_sent_but(("manager", 30), ("user", 6))
+    folder = write_tables(tmp_path, **OFFICE, receipts=receipts)
+    apart, together = (RunState(spark, f"{tmp_path}/{name}") for name in ("apart", "together"))
+    steps = [
+        ("user", runs.user_notice_run, "id_usuario"),
+        ("manager", runs.manager_digest_run, "id_jefatura"),
+    ]
+    for kind, job, key in [*steps[::order], steps[0]]:
+        found = tuples(job(spark, folder, state_dir=apart.folder), key, "outcome")
+        assert found == [(n, "failed" if n in (6, 30) else "sent") for k, n in DUE if k == kind]
+    changes = runs.commit_run(spark, folder, state_dir=together.folder)
+    assert tuples(apart.ledgers()) == tuples(together.ledgers())
+    assert tuples(apart.withheld(RUN_DATE)) == tuples(together.withheld(RUN_DATE))
+    assert {("user", None, 1, 1), ("manager", "m40@example.com", 0, 2)} < set(tuples(changes))
+
+
+def test_the_order_of_the_steps_changes_only_their_numbers(spark, tmp_path):
+    folder = write_tables(tmp_path, **OFFICE, receipts=all_sent_but(("manager", 50), ("user", 6)))
+    both = runs.notices_then_digests(spark, folder, steps=["manager", "user"])
+    some = both.where("entity_id IN (6, 12, 50)")
+    shown = tuples(some, "step_no", "entity_id", "outcome", "n_entries")
+    assert shown == [(1, 50, "failed", 1), (2, 6, "failed", 0), (2, 12, "sent", 2)]
+
 
+def test_a_stored_plan_of_another_form_is_refused(tables, state):
+    plan(tables, state, kinds=["user"])
+    plan(tables, state, templates=TEMPLATES, kinds=["manager"])
+    with pytest.raises(InputError, match="user messages of 2025-06-30 are planned as envelopes"):
+        plan(tables, state, templates=TEMPLATES)
+    paged = replace(DEFAULT_POLICY, page_size=2)
+    with pytest.raises(InputError, match="planned as whole, not as pages2"):
+        plan(tables, state, paged, templates=TEMPLATES, kinds=["manager"])
+    assert tuples(plan(tables, state), "kind", "entity_id") == DUE
 
-def test_deliveries_recorded_early_are_not_repeated_by_the_commit(tables, state):
+
+def test_a_commit_stopped_before_a_compaction_adds_nothing_twice(tables, state):
     plan(tables, state)
-    rows = all_sent_but(("user", 6))
-    record_deliveries(state, RUN_DATE, state.spark.createDataFrame(arrow_table("receipts", rows)))
-    recorded = new_entries(state)
-    assert tuples(commit(state, *rows).where("outcome <> 'sent'"), "entity_id") == [(6,)]
-    assert new_entries(state) == recorded and len(recorded) == len(DUE) - 1
+    with stop_before_writing("outcomes"), pytest.raises(Stopped):
+        commit(state, *all_sent_but())
+    compact_ledgers(state.spark, tables.folder, state.folder)
+    compacted = tuples(state.ledgers())
+    assert tuples(commit(state, *all_sent_but()).select("outcome").distinct()) == [("sent",)]
+    assert tuples(state.ledgers()) == compacted
+
+
+def test_a_resumed_run_says_when_each_message_was_recorded(spark, tmp_path):
+    attempts = [(2, True, 13), (2, True, 15), (4, False, 9), (4, True, 14), (6, False, 9)]
+    receipts = [receipt(n, "user", *attempt) for n, attempt in enumerate(attempts)]
+    resumed = runs.resume_stopped_run(spark, write_tables(tmp_path, **OFFICE, receipts=receipts))
+    assert tuples(resumed, "kind", "entity_id") == DUE
+    shown = tuples(resumed.where("entity_id IN (2, 4, 6)"), "entity_id", "recorded", "n_entries")
+    assert shown == [(2, "before_stop", 1), (4, "after_restart", 1), (6, "never", 0)]
 
 
 def test_text_ids_and_typed_logins(spark, tables, state):
