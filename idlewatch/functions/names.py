@@ -22,15 +22,32 @@ def fold(text: Column | str) -> Column:
     return F.when(is_ascii, normalize(text)).otherwise(F.regexp_replace(plain, r"\p{M}", ""))
 
 
-def short_name(name: Column | str, n_words: int = 2) -> Column:
-    """The given name and the next words of a name, ``n_words`` in all, or null if it has fewer.
+def whole_name(name: Column | str) -> Column:
+    """All words of a name, folded and with the given names first, or null if it has under two.
 
-    "Surname, Given" is reversed. Markup, notes and nicknames after the name are left out.
+    "Surnames, Given names" is reversed. Markup, notes, nicknames and further lines are no part of
+    the name.
     """
-    name_only = F.regexp_extract(fold(name), rf"\A[\p{{L}},.'\-{SPACE_CLASS}]*", 0)
-    given_first = F.regexp_replace(name_only, r"\A([^,]*),\P{L}*(\p{L}+)", "$2 $1 ")
-    words = F.regexp_replace(F.replace(given_first, F.lit("'")), r"\P{L}+", " ")
-    return F.regexp_substr(words, F.lit(rf"(?<!\S)\S++(?: \S++){{{n_words - 1}}}"))
+    first_line = F.substring_index(fold(name), "\n", 1)
+    name_only = F.regexp_extract(first_line, rf"\A[\p{{L}},.'\-{SPACE_CLASS}]*", 0)
+    given_first = F.regexp_replace(name_only, r"\A([^,]*),([^,]*)", "$2 $1 ")
+    words = F.trim(F.regexp_replace(F.replace(given_first, F.lit("'")), r"\P{L}+", " "))
+    return F.regexp_substr(words, F.lit(r"\A\S++ .*"))
+
+
+def shorter_forms(name: Column | str) -> Column:
+    """A whole name, and what is left without its last word or two, as long as two words remain."""
+    words = F.split(name, " ")
+    lengths = F.sequence(F.greatest(F.size(words) - 2, F.lit(2)), F.size(words))
+    return F.transform(lengths, lambda length: F.array_join(F.slice(words, 1, length), " "))
+
+
+def names_agree(one: Column | str, other: Column | str) -> Column:
+    """Whether whole names differ by a typing error at most. Last words may be missing from one."""
+    ours, theirs = F.split(one, " "), F.split(other, " ")
+    shared = F.least(F.size(ours), F.size(theirs))
+    ours, theirs = (F.array_join(F.slice(words, 1, shared), " ") for words in (ours, theirs))
+    return (F.levenshtein(ours, theirs, 1) >= 0) | (F.levenshtein(one, other, 1) >= 0)
 
 
 def local_part(address: Column | str) -> Column:
@@ -39,7 +56,22 @@ def local_part(address: Column | str) -> Column:
 
 
 def is_personal(address: Column | str, name: Column | str) -> Column:
-    """Whether a folded address spells a short name, as a team's or a colleague's does not."""
-    letters = F.regexp_replace(local_part(address), r"\P{L}", "")
-    nearly_spelled = F.levenshtein(letters, F.replace(name, F.lit(" ")), 2) >= 0
-    return nearly_spelled | F.contains(letters, F.substring_index(name, " ", -1))
+    """Whether a folded address is that of a whole name, as a team's or a family's is not.
+
+    It must nearly spell a form of the name, or have one of its later words together with the start
+    of the given name, as "soto.ana", "a.soto" and "asoto" do.
+    """
+    local, words = local_part(address), F.split(name, " ")
+    letters, parts = F.regexp_replace(local, r"\P{L}", ""), F.split(local, r"\P{L}+")
+    later_words = F.slice(words, 2, F.size(words))
+
+    def is_spelled(form: Column) -> Column:
+        return F.levenshtein(letters, F.replace(form, F.lit(" ")), 2) >= 0
+
+    has_given = F.exists(parts, lambda part: (part != "") & F.startswith(name, part))
+    has_initial = letters.startswith(F.substring(name, 1, 1))
+    return (
+        F.exists(shorter_forms(name), is_spelled)
+        | (has_given & F.arrays_overlap(parts, later_words))
+        | (has_initial & F.array_contains(later_words, F.substr(letters, F.lit(2))))
+    )

@@ -1,26 +1,28 @@
-"""Evidence that accounts belong to one person, as keys that ``link_by_key`` can follow."""
+"""Evidence that accounts belong to one person, as edges from a ``node`` to a lower ``group``."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.functions.names import fold, is_personal, local_part, short_name
+from idlewatch.functions.names import fold, is_personal, local_part, shorter_forms, whole_name
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.ordering import keep_first
-from idlewatch.operators.similarity import with_deletions
+from idlewatch.operators.similarity import near_pairs
 from idlewatch.session import materialize
 
 
 def find_identities(sightings: DataFrame) -> DataFrame:
-    """Each account's pairs of short ``name`` and personal ``address``, from any roster rows.
+    """Each account's pairs of whole ``name`` and personal ``address``, from any roster rows.
 
     An account without a name takes the one that its usual address spells, provided another row has
-    that name written beside that address. Its rarer addresses may be a colleague's.
+    a form of that name written beside that address. Its rarer addresses may be a colleague's.
     """
     seen = materialize(
         sightings.where(F.isnotnull("id_usuario") & F.col("correo").contains("@"))
         .groupBy("id_usuario", "nombre", "correo")
         .count()
-        .withColumns({"name": short_name("nombre"), "address": fold("correo")})
+        .withColumns({"name": whole_name("nombre"), "address": fold("correo")})
         .drop("nombre", "correo")
     )
     named = seen.where(is_personal("address", "name")).drop("count")
@@ -30,53 +32,65 @@ def find_identities(sightings: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("count"))
     )
     usual = keep_first(nameless, ["id_usuario"], F.struct(-F.col("count"), "address"))
-    guessed = usual.select("id_usuario", short_name(local_part("address")).alias("name"), "address")
-    written = named.select("name", "address").distinct()
+    guessed = usual.select("id_usuario", whole_name(local_part("address")).alias("name"), "address")
+    written = named.select(F.explode(shorter_forms("name")).alias("name"), "address").distinct()
     return named.unionByName(lookup(guessed, written, ["name", "address"], "left_semi")).distinct()
 
 
-def identity_keys(identities: DataFrame) -> DataFrame:
-    """Tie identities that agree in name or address, and within a typing error in the other.
+def identity_links(identities: DataFrame) -> DataFrame:
+    """Link identities that agree in name or address, and are within one edit in the other.
 
-    Accounts with the very same name and address share one key. Only one of them takes part in the
-    search for typing errors, which needs a key for every character. Addresses with different
-    numbers never match, since that is how namesakes are told apart.
+    One name may lack last words of the other, but no link is made between names that both have a
+    surname and differ in it. Addresses with different numbers never match, since that is how
+    namesakes are told apart. Of the accounts with the very same name and address, only the lowest
+    takes part in the search.
     """
-    spellings = identities.groupBy("name", "address").agg(F.min("id_usuario").alias("id_usuario"))
-    numbered_name = F.concat_ws(" ", "name", F.regexp_replace("address", r"\D", ""))
-    numbered = spellings.withColumn("name", numbered_name)
-    return (
-        _keyed(identities, "address", "name")
-        .union(_near_keys(spellings, equal="address", near="name"))
-        .union(_near_keys(numbered, equal="name", near="address"))
+    spellings = materialize(
+        identities.groupBy("name", "address")
+        .agg(F.min("id_usuario").alias("first_id"))
+        .withColumn("number", F.regexp_replace("address", r"\D", ""))
     )
+    forms = spellings.withColumn("form", F.explode(shorter_forms("name")))
+    same = lookup(identities, spellings, ["name", "address"]).select("id_usuario", "first_id")
+    near_names = _near_links(forms, equal=["address"], near="form")
+    near_addresses = _near_links(forms, equal=["form", "number"], near="address")
+    return _as_edges(same.union(near_names).union(near_addresses))
+
 
+def full_name_links(accounts: DataFrame) -> DataFrame:
+    """Link the only two accounts with a ``name`` of three or more words.
 
-def full_name_keys(accounts: DataFrame) -> DataFrame:
-    """Tie the only two accounts with some full name, unless ``has_identity`` holds for both."""
-    full_name = short_name("nombre", n_words=3).alias("full_name")
+    Not so if ``has_identity`` holds for both, since their addresses then speak against it.
+    """
     pairs = (
-        accounts.groupBy(full_name)
+        accounts.where(F.size(F.split("name", " ")) >= 3)
+        .groupBy("name")
         .agg(
-            F.array(F.min("id_usuario"), F.max("id_usuario")).alias("ids"),
+            F.min("id_usuario").alias("one"),
+            F.max("id_usuario").alias("other"),
             ((F.count("*") == 2) & ~F.bool_and("has_identity")).alias("is_pair"),
         )
-        .where(F.col("is_pair") & F.isnotnull("full_name"))
     )
-    return _keyed(pairs.withColumn("id_usuario", F.explode("ids")), "full_name")
+    return _as_edges(pairs.where("is_pair").select("one", "other"))
 
 
-def _near_keys(identities: DataFrame, equal: str, near: str) -> DataFrame:
+def _near_links(forms: DataFrame, equal: Sequence[str], near: str) -> DataFrame:
+    """Pairs of ids: a whole spelling and a form of another, checked to be within one edit."""
     contested = (
-        identities.groupBy(equal)
-        .agg((F.min("id_usuario") != F.max("id_usuario")).alias("is_contested"))
+        forms.groupBy(*equal)
+        .agg((F.min("first_id") != F.max("first_id")).alias("is_contested"))
         .where("is_contested")
     )
-    variants = with_deletions(lookup(identities, contested, [equal], "left_semi"), near, "variant")
-    return _keyed(variants, equal, "variant")
+    rivals = materialize(lookup(forms, contested, equal, "left_semi"))
+    whole = rivals.where(F.col("form") == F.col("name"))
+    ours = whole.select(*equal, near, "first_id").toDF(*equal, "ours", "one")
+    theirs = rivals.select(*equal, near, "first_id").toDF(*equal, "theirs", "other")
+    pairs = near_pairs(ours.drop("one"), theirs.drop("other").distinct(), within=equal)
+    pairs = lookup(pairs, ours, [*equal, "ours"], "inner")
+    return lookup(theirs, pairs, [*equal, "theirs"], "inner").select("one", "other")
 
 
-def _keyed(rows: DataFrame, *texts: str) -> DataFrame:
-    """A key is a hash of 128 bits, so that none collide even among trillions."""
-    key = F.struct(F.xxhash64(*texts).alias("high"), F.xxhash64(F.lit(1), *texts).alias("low"))
-    return rows.select(F.col("id_usuario").alias("node"), key.alias("key"))
+def _as_edges(pairs: DataFrame) -> DataFrame:
+    ends = pairs.columns
+    edges = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("group"))
+    return edges.where(F.col("node") != F.col("group"))

@@ -1,5 +1,7 @@
 """Matching texts that differ by at most one inserted, deleted or replaced character."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,25 +11,27 @@ _LONG_TEXT = 320
 _BLOCKS = 64
 
 
-def near_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """All pairs from two one-column tables of distinct texts within one edit, with ``n_edits``.
+def near_pairs(left: DataFrame, right: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """All pairs from two tables of distinct texts that are within one edit, with ``n_edits``.
 
+    Besides its text, each table has only the columns ``within``, in which a pair must be equal.
     Two such texts become equal when at most one character is deleted from each, so they are
     joined on hashes of those deletions. Only texts within two edits share such a key, however
     many have the same start or the same host.
     """
-    (left_text,), (right_text,) = left.columns, right.columns
+    (left_text,), (right_text,) = left.drop(*within).columns, right.drop(*within).columns
+    n_edits = F.levenshtein(left_text, right_text, 1).alias("n_edits")
     # Spark's size estimates ignore that a text has dozens of keys, so it must not broadcast them.
     return (
         _with_keys(left, left_text)
-        .join(_with_keys(right, right_text).hint("merge"), "_key")
-        .select(left_text, right_text, F.levenshtein(left_text, right_text, 1).alias("n_edits"))
+        .join(_with_keys(right, right_text).hint("merge"), [*within, "_key"])
+        .select(*within, left_text, right_text, n_edits)
         .where(F.col("n_edits") >= 0)
         .distinct()
     )
 
 
-def with_deletions(rows: DataFrame, column: str, name: str) -> DataFrame:
+def _with_deletions(rows: DataFrame, column: str, name: str) -> DataFrame:
     """One row for the text itself and for each different result of deleting one character."""
     text, place = F.col(column), F.col("_place")
     repeats_previous = F.substring(text, place, 1) == F.substring(text, place - 1, 1)
@@ -42,14 +46,14 @@ def with_deletions(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 def _with_keys(texts: DataFrame, column: str) -> DataFrame:
     length = F.length(column)
-    short = with_deletions(texts.where(length <= _LONG_TEXT + 1), column, "_shortened")
+    short = _with_deletions(texts.where(length <= _LONG_TEXT + 1), column, "_shortened")
     long = (
         texts.where(length > _LONG_TEXT)
         .withColumn("_length", F.explode(F.array(length, length - 1)))
         .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))))
     )
-    return short.select(column, F.xxhash64("_shortened").alias("_key")).unionByName(
-        long.select(column, _outside_block(F.col(column)).alias("_key"))
+    return short.select(*texts.columns, F.xxhash64("_shortened").alias("_key")).unionByName(
+        long.select(*texts.columns, _outside_block(F.col(column)).alias("_key"))
     )
 
 

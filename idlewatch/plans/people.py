@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from idlewatch.functions.names import names_agree, whole_name
 from idlewatch.functions.status import is_idle
 from idlewatch.functions.text import has_text
 from idlewatch.operators.accounts import classify_accounts, normalize_addresses
-from idlewatch.operators.graphs import link_by_key
+from idlewatch.operators.graphs import connected_components, link_by_key
 from idlewatch.operators.joins import flag_members, lookup
-from idlewatch.operators.people import find_identities, full_name_keys, identity_keys
+from idlewatch.operators.people import find_identities, full_name_links, identity_links
 from idlewatch.policy import DEFAULT_POLICY, Policy
 from idlewatch.session import materialize
 from idlewatch.sources.tables import Tables
@@ -22,7 +23,7 @@ def linked_accounts(
     addresses = normalize_addresses(users).where(has_text("correo"))
     members = addresses.select(F.col("id_usuario").alias("node"), F.col("correo").alias("key"))
     accounts = classify_accounts(users, policy).select("id_usuario", "dias_inactivo", "estado")
-    grouped = _with_group(accounts, members)
+    grouped = _with_group(accounts, link_by_key(members))
     groups = grouped.groupBy("group_id").agg(
         F.count("*").alias("group_size"), F.bool_or(~is_idle(policy)).alias("group_active")
     )
@@ -37,14 +38,15 @@ def match_duplicate_people(
     """Find people with several accounts, and say which account to keep and which can be closed.
 
     Every name and address that an account has had in any export counts, compared without case,
-    accents, word order or trailing notes. Two accounts match if they agree in their name or in a
-    personal address, and differ by a typing error at most in the other. Team mailboxes and
-    colleagues' addresses say nothing. An account with no address of its own matches if exactly one
-    other has its given name and both surnames, but such ``evidence`` is for a human to check.
+    accents, word order or trailing notes. Two accounts match if they agree in their whole name or
+    in a personal address, and differ by one typing error at most in the other. A surname may be
+    missing, but may not conflict. Team mailboxes and colleagues' addresses say nothing.
 
     One row per current account of a person who has more than one. ``person_id`` is their lowest
     id and ``keep_id`` the account used last. ``closable`` marks their other accounts if these are
-    idle and the match rests on addresses too.
+    idle and the ``evidence`` is "name_and_address". Other evidence is for a human to check: "name"
+    where an account without an address of its own shares three or more words with just one other,
+    and "conflicting_names" where a chain of matches joins names that do not agree with each other.
     """
     tables = Tables(spark, data_dir)
     users = tables.users().where(F.isnotnull("id_usuario"))
@@ -52,28 +54,38 @@ def match_duplicate_people(
     identities = materialize(find_identities(sightings))
 
     shown = ["id_usuario", "nombre", "correo", "dias_inactivo", "estado"]
-    current = classify_accounts(users, policy).select(*shown, "ultimo_login")
+    name = whole_name("nombre").alias("name")
+    current = classify_accounts(users, policy).select(*shown, "ultimo_login", name)
     accounts = materialize(flag_members(current, identities, ["id_usuario"], "has_identity"))
-    keys = materialize(identity_keys(identities).union(full_name_keys(accounts)))
-    grouped = _with_group(accounts, keys)
+    links = identity_links(identities).union(full_name_links(accounts))
+    grouped = _with_group(accounts, connected_components(links))
+    fullness = F.struct(F.regexp_count("name", F.lit(" ")), F.bitwise_not("id_usuario"))
     people = (
         grouped.groupBy("group_id")
         .agg(
             F.min("id_usuario").alias("person_id"),
             F.count("*").alias("n_accounts"),
             F.max(F.struct("ultimo_login", "id_usuario"))["id_usuario"].alias("keep_id"),
-            F.bool_and("has_identity").alias("is_sure"),
+            F.bool_and("has_identity").alias("has_addresses"),
+            F.max_by("name", fullness).alias("fullest_name"),
         )
         .where(F.col("n_accounts") > 1)
     )
-    evidence = F.when(F.col("is_sure"), "name_and_address").otherwise("name").alias("evidence")
-    closable = F.col("is_sure") & is_idle(policy) & (F.col("id_usuario") != F.col("keep_id"))
-    return lookup(grouped, people, ["group_id"], "inner").select(
-        "person_id", *shown, "n_accounts", "keep_id", evidence, closable.alias("closable")
+    members = materialize(lookup(grouped, people, ["group_id"], "inner"))
+    in_conflict = members.where(~names_agree("name", "fullest_name"))
+    evidence = (
+        F.when(F.col("has_conflict"), "conflicting_names")
+        .when(F.col("has_addresses"), "name_and_address")
+        .otherwise("name")
+    )
+    is_spare = is_idle(policy) & (F.col("id_usuario") != F.col("keep_id"))
+    closable = (is_spare & (evidence == "name_and_address")).alias("closable")
+    return flag_members(members, in_conflict, ["group_id"], "has_conflict").select(
+        "person_id", *shown, "n_accounts", "keep_id", evidence.alias("evidence"), closable
     )
 
 
-def _with_group(accounts: DataFrame, members: DataFrame) -> DataFrame:
-    links = link_by_key(members).withColumnsRenamed({"node": "id_usuario", "group": "group_id"})
+def _with_group(accounts: DataFrame, groups: DataFrame) -> DataFrame:
+    links = groups.withColumnsRenamed({"node": "id_usuario", "group": "group_id"})
     linked = accounts.join(links, "id_usuario", "left")
     return materialize(linked.withColumn("group_id", F.coalesce("group_id", "id_usuario")))

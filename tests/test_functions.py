@@ -162,17 +162,20 @@ def test_a_nameless_manager_is_greeted_by_id(spark):
 
 
 def test_spellings_of_a_name_agree(spark):
-    spellings = ["Ana Núñez", " ANA  NUNEZ Soto", "Núñez Soto, Ana", "Ana Núñez, (externa)"]
+    spellings = ["Ana Núñez", "Ana Núñez, (externa)", "Ana Núñez\nturno B", "NUÑEZ,Ana"]
     spellings += ["Ana Nu\N{COMBINING ACUTE ACCENT}ñez<td>", 'Ana Núñez "la jefa"', "ana.nunez"]
+    longer = dict.fromkeys([" ANA  SOL NUNEZ Soto", "Núñez Soto, Ana Sol"], "ana sol nunez soto")
     too_short = dict.fromkeys(["Ana", "", "<b>Ana Núñez", None])
-    check(spark, names.short_name, dict.fromkeys(spellings, "ana nunez") | too_short)
+    check(spark, names.whole_name, dict.fromkeys(spellings, "ana nunez") | longer | too_short)
 
 
-@pytest.mark.parametrize("banner", [None, mime.Banner("banner.png", bytes(range(256)))])
+@pytest.mark.parametrize("banner", [None, ("banner.png", bytes(range(256)))])
 def test_mails_decode_to_what_went_in(spark, banner):
     bodies = ["", "--=_related--\r\n.\nÑ🌵 " * 40]
     headers = F.lit("from@example.com"), F.lit("to@example.com"), F.lit("Notificación")
-    mails = apply(spark, lambda body: mime.mime_message(*headers, body, banner), bodies)
+    assets = spark.createDataFrame([banner], ["file_name", "file_bytes"]) if banner else None
+    inline = mime.banner_part(assets)
+    mails = apply(spark, lambda body: mime.mime_message(*headers, body, inline), bodies)
     for body, eml in zip(bodies, mails):
         assert eml.isascii() and max(map(len, eml.split("\r\n"))) <= 78
         mail = email.message_from_string(eml, policy=email.policy.default)

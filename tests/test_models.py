@@ -341,6 +341,37 @@ def test_weak_evidence_never_closes_an_account(spark, tmp_path):
     ]
 
 
+def test_people_who_differ_later_in_their_names_stay_apart(spark, tmp_path):
+    # Made-up people. Only the last two are one person, with a very long name and address.
+    long_name = "Eva " + " ".join(f"{a}{b}lar" for a in "bcdfgmprst" * 20 for b in "aeiou")
+    long_address = long_name.lower().replace(" ", ".")
+    accounts = [
+        ("Juan Carlos Pérez", "juancarlos.p"),
+        ("Juan Carlos Gómez", "juancarlos.g"),
+        ("Juan Soto Vera", "juan.soto.v"),
+        ("Juan Soto Mora", "juan.soto.m"),
+        ("Mario Rojas Paz", "familia.rojas"),
+        ("María Rojas León", "familia.rojas"),
+        ("María Rojas Paz", "familia.rojas"),
+        ("Olga Pinto", "olga.pinto.ab"),
+        ("Olga Pinto", "olga.pinto.bc"),
+        (f"{long_name} Vera Díaz Soto", long_address),
+        (f"{long_name} Mora", long_address),
+        (f"{long_name} Mora", long_address[:-1]),
+    ]
+    rows = [(n, n, name, f"{local}@example.com") for n, (name, local) in enumerate(accounts)]
+    people = match_duplicate_people(spark, write_tables(tmp_path, users_raw=rows))
+    assert tuples(people, "id_usuario", "closable") == [(10, True), (11, False)]
+
+
+def test_a_short_name_that_fits_two_people_closes_no_account(spark, tmp_path):
+    # Made-up people.
+    names = ["Juan Soto Vera", "Juan Soto", "Juan Soto Mora"]
+    rows = [(n, n, name, "juan.soto@example.com") for n, name in enumerate(names)]
+    people = match_duplicate_people(spark, write_tables(tmp_path, users_raw=rows))
+    assert tuples(people, "evidence", "closable") == [("conflicting_names", False)] * 3
+
+
 def test_an_odd_hour_is_not_suspicious_after_a_notice(spark, tmp_path):
     # Two made-up owners who work mornings come back at night; a third always works nights.
     logins = []
