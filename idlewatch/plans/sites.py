@@ -1,6 +1,6 @@
 """The job on the files of many branch sites at once: xlsx rosters and CSV ledgers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlewatch.functions.text import csv_line
@@ -22,12 +22,15 @@ from idlewatch.sources.ledger_files import (
     count_entries,
     extend_file,
     ledger_entries,
+    ledger_records,
     refused_ledger_files,
 )
 from idlewatch.sources.tables import Tables
 from idlewatch.sources.workbooks import OK, Workbooks
 
 _SITE = ("site",)
+# A sheet has at most 2^20 rows. The workbooks of a site follow on each other in path order.
+_ROW_NUMBER_BITS = 21
 
 
 def validate_workbooks(
@@ -138,11 +141,7 @@ def site_problems(workbook_verdicts: DataFrame, refused_ledgers: DataFrame) -> D
     reasons = [F.sort_array(F.collect_set(fault))]
     for kind in KINDS:
         n_workbooks = F.count_if((F.col("kind") == kind) & (F.col("role") == "workbook"))
-        reasons.append(
-            F.when(n_workbooks == 0, f"{kind} workbook: absent").when(
-                n_workbooks > 1, f"{kind} workbook: more than one"
-            )
-        )
+        reasons.append(F.when(n_workbooks == 0, f"{kind} workbook: absent"))
     relevant = files.where(F.col("kind").isin(*KINDS))
     return relevant.groupBy("site").agg(F.concat_ws("; ", *reasons).alias("reason"))
 
@@ -155,8 +154,11 @@ def _site_inputs(
     sites = site_problems(workbooks.verdicts(), refused_ledger_files(ledgers))
     left_out = save(sites.where(F.col("reason") != ""), output_dir, "sites_left_out")
 
-    rows = lookup(workbooks.rows(), left_out.select("site"), _SITE, "left_anti")
-    rows = rows.withColumn("src_pos", F.col("row_no").cast("bigint"))
+    file_no = F.row_number().over(Window.partitionBy("site", "kind").orderBy("file_path"))
+    usable = lookup(workbooks.verdicts(), left_out.select("site"), _SITE, "left_anti")
+    files = usable.select("file_path", file_no.cast("bigint").alias("file_no"))
+    rows = lookup(workbooks.rows(), files, ["file_path"], "inner")
+    rows = rows.withColumn("src_pos", F.shiftleft("file_no", _ROW_NUMBER_BITS) + F.col("row_no"))
     candidates = find_candidates(rows.where(F.col("kind") == USER), policy, _SITE)
     managers = clean_managers(rows.where(F.col("kind") == MANAGER), _SITE)
-    return candidates.drop("ultimo_login"), managers, ledger_entries(ledgers)
+    return candidates.drop("ultimo_login"), managers, ledger_records(ledgers)

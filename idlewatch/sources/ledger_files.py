@@ -9,6 +9,8 @@ _LINE_END = r"\r?\n"
 # What may come before the header: a byte order mark and any number of blank lines.
 _PREAMBLE = rf"\A\ufeff?+(?:[ \t]*+(?:{_LINE_END}|\z))*+"
 _HEADER_LINE = rf'(?:{HEADER}|"{HEADER}")(?:{_LINE_END}|\z)'
+# A correctly quoted field, which may hold line breaks, or else the rest of the line.
+_RECORD = rf'("(?:[^"]++|"")*+"|[^\n]*?)(?:{_LINE_END}|\z)'
 
 
 def has_header(text: Column) -> Column:
@@ -46,10 +48,19 @@ def ledger_entries(files: DataFrame) -> DataFrame:
     )
 
 
+def ledger_records(files: DataFrame) -> DataFrame:
+    """Like ``ledger_entries``, but a quoted record that holds line breaks is one address.
+
+    That is how ``extend_file`` writes such an address, so a site's own ledger reads back right.
+    """
+    readable = files.where(has_header(F.col("file_text")))
+    records = readable.select("site", "kind", F.explode(_records(F.col("file_text"))).alias("text"))
+    return records.select("site", "kind", unquote(F.col("text")).alias("correo"))
+
+
 def count_entries(text: Column) -> Column:
-    """The number of addresses in a file that is not refused."""
-    body = F.regexp_replace(text, rf"{_PREAMBLE}(?:{_HEADER_LINE})?", "")
-    return F.size(F.filter(F.split(body, _LINE_END), has_value)).cast("bigint")
+    """The number of records with an address in a file that is not refused."""
+    return F.size(_records(text)).cast("bigint")
 
 
 def extend_file(text: Column, records: Column) -> Column:
@@ -70,3 +81,8 @@ def unquote(line: Column) -> Column:
     quoted = line.startswith('"') & line.endswith('"') & (line != '"')
     inner = F.substring(line, 2, F.length(line) - 2)
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(line)
+
+
+def _records(text: Column) -> Column:
+    body = F.regexp_replace(text, rf"{_PREAMBLE}(?:{_HEADER_LINE})?", "")
+    return F.filter(F.regexp_extract_all(body, F.lit(_RECORD)), has_value)

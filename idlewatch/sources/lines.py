@@ -1,8 +1,32 @@
-"""Finding the start of text files that Spark reads in pieces."""
+"""Finding the first lines of text files."""
 
-from pyspark.sql import DataFrame
+from itertools import islice
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# With these settings a task reads one whole file, and hands its lines to Python one by one.
+_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+}
+
+
+def peek_first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file_path`` with its first line that is not blank as ``value``.
+
+    A task stops reading as soon as it has that line. The result belongs to a session of its own.
+    """
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | _FILE_PER_TASK).items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    lines = session.read.text(path, lineSep="\n").select("_metadata.file_path", "value")
+    filled = lines.where(F.col("value").rlike(r"\S"))
+    return filled.mapInArrow(lambda batches: islice(batches, 1), filled.schema)
+
 
 def first_lines(lines: DataFrame) -> DataFrame:
     """Each ``file_path`` of a possibly filtered text scan, with its first line as ``value``."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from idlewatch.sources.headers import ID_COLUMNS, REQUIRED_COLUMNS, InputError, clean_headers
-from idlewatch.sources.lines import first_lines
+from idlewatch.sources.lines import peek_first_lines
 
 # RFC 4180: quotes are doubled, and a quoted value may span lines.
 _DIALECT = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -36,15 +36,15 @@ def read_roster_csv(
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Group the files by their header line. Only file names and headers leave the executors."""
-    lines = spark.read.text(path, lineSep="\n")
-    layouts = first_lines(lines.where(F.col("value").rlike("(?i)src_pos"))).collect()
-    files: dict[str, list[str]] = {}
-    for file_path, header_line in layouts:
-        files.setdefault(header_line, []).append(_literal_path(file_path))
-    if not files or len(layouts) < len(lines.inputFiles()):
+    """The paths to read for each header line. Files are named only if their headers differ."""
+    headers = peek_first_lines(spark, path)
+    layouts = dict(headers.groupBy("value").count().collect())
+    if not layouts or sum(layouts.values()) < len(headers._jdf.inputFiles()):
         raise InputError(f"missing columns: src_pos is not in every file at {path}")
-    return files
+    if len(layouts) == 1:
+        return dict.fromkeys(layouts, [path])
+    files = headers.groupBy("value").agg(F.collect_list("file_path")).orderBy("value").collect()
+    return {header_line: list(map(_literal_path, uris)) for header_line, uris in files}
 
 
 def _literal_path(uri: str) -> str:

@@ -4,9 +4,6 @@ Each site has a subfolder with its two rosters and its two ledgers. A file is of
 if its name matches a pattern, and otherwise of kind ``user``.
 """
 
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -31,11 +28,22 @@ def read_workbook_folder(
 def stream_workbook_folder(
     reader: DataStreamReader, folder: str, manager_pattern: str = MANAGER_FILE_PATTERN
 ) -> DataFrame:
-    """Like ``read_workbook_folder``, as a stream. A file must be complete when it appears."""
+    """Like ``read_workbook_folder``, as a stream. A file must be complete when it appears.
+
+    A file of no bytes starts a batch but has no row in it; ``read_empty_workbooks`` finds those.
+    """
     files = reader.load(folder, "binaryFile", _BINARY_FILES, **_WORKBOOKS)
     return _as_site_files(files, manager_pattern)
 
 
+def read_empty_workbooks(
+    spark: SparkSession, folder: str, manager_pattern: str = MANAGER_FILE_PATTERN
+) -> DataFrame:
+    """The rows of ``read_workbook_folder`` for files of no bytes. No file is opened."""
+    files = spark.read.load(folder, "binaryFile", **_WORKBOOKS)
+    return _as_site_files(_empty_files(files), manager_pattern)
+
+
 def read_ledger_folder(
     spark: SparkSession, folder: str, manager_pattern: str = MANAGER_FILE_PATTERN
 ) -> DataFrame:
@@ -57,8 +65,17 @@ def _as_site_files(files: DataFrame, manager_pattern: str) -> DataFrame:
 
 
 def _with_empty_files(files: DataFrame) -> DataFrame:
-    """Spark lists files of no bytes but gives no row for them, so they would get no verdict."""
-    paths = [unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
-    return files.select("path", "content").unionByName(empty)
+    return files.select("path", "content").unionByName(_empty_files(files))
+
+
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Spark lists files of no bytes but gives no row for them, so they would get no verdict.
+
+    Its own listing becomes a table where it is, in the JVM.
+    """
+    spark, jvm = files.sparkSession, files.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING())
+    uri = F.replace(F.regexp_replace("value", "^([^/]*):///", "$1:/"), F.lit("+"), F.lit("%2B"))
+    listed = DataFrame(listing.toDF(), spark).select(F.url_decode(uri).alias("path"))
+    return listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))

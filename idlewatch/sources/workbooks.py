@@ -1,5 +1,7 @@
 """Checking and loading roster workbooks in bulk."""
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from idlewatch.functions.text import has_text, normalize
 from idlewatch.policy import MANAGER, USER
-from idlewatch.session import materialize
+from idlewatch.session import release, stage
 from idlewatch.sources import xlsx
 from idlewatch.sources.headers import REQUIRED_COLUMNS
 
@@ -28,7 +30,7 @@ class Workbooks:
 
     def __init__(self, files: DataFrame, keep_rows: bool = True) -> None:
         chunks = _unpack(files)
-        self._chunks = materialize(chunks if keep_rows else chunks.drop("rows"))
+        self._chunks = stage(chunks if keep_rows else chunks.drop("rows"))
 
     def verdicts(self) -> DataFrame:
         """One row per file, with its ``verdict`` and any ``missing_columns``."""
@@ -41,22 +43,24 @@ class Workbooks:
     def rows(self) -> DataFrame:
         """The data rows of all usable files as text, each with its ``row_no`` in the sheet."""
         names = REQUIRED_COLUMNS[USER]
-        indexes = [_cell_index(name).alias(name) for name in names]
-        cells = [F.get("cells", F.col(name)).alias(name) for name in names]
+        cells = [_cell(name).alias(name) for name in names]
         return (
             self._chunks.where(F.col("verdict") == OK)
-            .select(*FILE_COLUMNS, *indexes, "rows")
-            .select(*FILE_COLUMNS, *names, F.inline("rows"))
+            .select(*FILE_COLUMNS, F.inline("rows"))
             .select("file_path", "row_no", "site", "kind", *cells)
             .dropna(how="all", subset=list(names))
         )
 
+    def release(self) -> None:
+        """Delete the unpacked rows, once nothing will read them any more."""
+        release(self._chunks)
+
 
 def _unpack(files: DataFrame) -> DataFrame:
     content = F.coalesce("file_bytes", F.lit(b"")).alias("file_bytes")
     spread = _spread(files.select(*FILE_COLUMNS, content))
-    chunks = spread.mapInArrow(xlsx.unpack_workbooks, from_arrow_schema(xlsx.CHUNK_SCHEMA))
-    return _with_verdict(chunks)
+    unpack = partial(xlsx.unpack_workbooks, wanted=REQUIRED_COLUMNS[USER])
+    return _with_verdict(spread.mapInArrow(unpack, from_arrow_schema(xlsx.CHUNK_SCHEMA)))
 
 
 def _verdicts(chunks: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ def _with_verdict(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _cell_index(name: str) -> Column:
-    """Where a file has the named column, or null if its kind of roster has no such column."""
-    index = (F.array_position("headers", name) - 1).cast("int")
-    return index if name in REQUIRED_COLUMNS[MANAGER] else F.when(F.col("kind") == USER, index)
+def _cell(name: str) -> Column:
+    """A row's value in the named column, or null if its kind of roster has no such column."""
+    value = F.col("cells")[REQUIRED_COLUMNS[USER].index(name)]
+    return value if name in REQUIRED_COLUMNS[MANAGER] else F.when(F.col("kind") == USER, value)

@@ -1,13 +1,13 @@
 """Unpacking the first sheet of an xlsx file (ECMA-376) into text cells, on the executors.
 
-This is the only Python that runs inside tasks. Headers, verdicts and columns are left to Spark.
+Only the wanted columns leave a task. Verdicts and the meaning of cells are left to Spark.
 """
 
 import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from xml.etree import ElementTree
@@ -35,18 +35,22 @@ _MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 # Parts of a workbook beyond this size are streamed, which is slower but needs little memory.
 _LARGE_PART_BYTES = 4 << 20
+# Sheets compress some ten to fifty times. A large part that inflates far more is a zip bomb.
+_BOMB_RATIO = 200
 # The parts of a format code that are shown as they are or set a colour, locale or condition.
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
-def unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unpack_workbooks(
+    batches: Iterator[pa.RecordBatch], wanted: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Turn files into chunks of sheet rows. An unreadable file gives one chunk without headers."""
     for batch in batches:
         chunks, n_rows = [], 0
         for file in batch.to_pylist():
             try:
-                headers, rows = _named_columns(read_first_sheet(file["file_bytes"]))
+                headers, rows = _pick_columns(read_first_sheet(file["file_bytes"]), wanted)
             except MemoryError:
                 raise
             except Exception:
@@ -66,6 +70,9 @@ def unpack_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def read_first_sheet(content: bytes) -> dict[int, dict[int, str | None]]:
     """The cells of the first tab as text, by row and column. Raises if the file is damaged."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
+        for part in package.infolist():
+            if part.file_size > max(_BOMB_RATIO * part.compress_size, 16 * _LARGE_PART_BYTES):
+                raise ValueError(f"{part.filename} is a zip bomb")
         book_path = _related_parts(package, "")["officeDocument"]
         book = ElementTree.fromstring(package.read(book_path))
         ns = book.tag.removesuffix("workbook")
@@ -100,10 +107,12 @@ def read_first_sheet(content: bytes) -> dict[int, dict[int, str | None]]:
         return sheet
 
 
-def _named_columns(sheet: dict[int, dict]) -> tuple[list[str], list[tuple[int, list]]]:
-    """The headers, and each later row's number with the cells that stand under a header."""
+def _pick_columns(sheet: dict[int, dict], wanted: Sequence[str]) -> tuple[list[str], list[tuple]]:
+    """All headers, and each later row's number with its ``wanted`` cells. Empties the sheet."""
     headers = {column: name for column, name in sheet.pop(1, {}).items() if name}
-    rows = [(row_no, list(map(cells.get, headers))) for row_no, cells in sheet.items()]
+    places = {name.strip().lower(): column for column, name in headers.items()}
+    columns = [places.get(name) for name in wanted]
+    rows = [(row_no, list(map(sheet.pop(row_no).get, columns))) for row_no in list(sheet)]
     return list(headers.values()), rows
 
 

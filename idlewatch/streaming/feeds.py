@@ -27,9 +27,14 @@ def read_feed(tables: Tables, name: str) -> DataFrame:
     return _reader(tables).schema(SCHEMAS[name]).parquet(tables.path(f"{{{name}}}"))
 
 
+def has_workbook_table(tables: Tables) -> bool:
+    """Whether the sites' workbooks come as rows of a table, and not as files of their own."""
+    return bool(glob_paths(tables.spark, tables.path("workbook_files")))
+
+
 def read_workbook_feed(tables: Tables) -> DataFrame:
     """Stream the sites' workbooks: their table, or else the xlsx files under the folder."""
-    if glob_paths(tables.spark, tables.path("workbook_files")):
+    if has_workbook_table(tables):
         return read_feed(tables, "workbook_files")
     return stream_workbook_folder(_reader(tables), tables.folder)
 

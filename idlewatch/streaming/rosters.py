@@ -7,10 +7,12 @@ from idlewatch.functions.status import count_name, is_idle
 from idlewatch.operators.accounts import attach_manager, classify_rows, clean_managers
 from idlewatch.operators.routing import DUE, route_notices
 from idlewatch.policy import DEFAULT_POLICY, STATUSES, USER, Policy
+from idlewatch.session import materialize
+from idlewatch.sources.site_files import read_empty_workbooks
 from idlewatch.sources.stored import KeyedTable, StoredTable
 from idlewatch.sources.tables import Tables
 from idlewatch.sources.workbooks import OK, Workbooks
-from idlewatch.streaming.feeds import read_feed, read_workbook_feed
+from idlewatch.streaming.feeds import has_workbook_table, read_feed, read_workbook_feed
 from idlewatch.streaming.job import StreamJob
 
 _ACCOUNTS = """id_usuario BIGINT, src_pos BIGINT, correo STRING, ultimo_login STRING,
@@ -64,13 +66,22 @@ class DueNotices(StreamJob):
 
 
 class WorkbookInbox(StreamJob):
-    """Takes in each arriving workbook once: good ones into ``rosters``, bad into ``quarantine``."""
+    """Takes in each arriving workbook once: good ones into ``rosters``, bad into ``quarantine``.
+
+    If the workbooks are files in a folder, ``inbox`` names it, so that empty files are found too.
+    """
 
     name = "workbook_inbox"
 
-    def __init__(self, spark: SparkSession, policy: Policy, state_dir: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        policy: Policy,
+        state_dir: str | None = None,
+        inbox: str | None = None,
+    ) -> None:
         super().__init__(spark, state_dir)
-        self._policy = policy
+        self._policy, self._inbox = policy, inbox
         self.rosters = StoredTable(spark, f"{self.folder}/rosters")
         self.quarantine = StoredTable(spark, f"{self.folder}/quarantine")
         self._counts = StoredTable(spark, f"{self.folder}/counts", _FILE_COUNTS)
@@ -80,10 +91,26 @@ class WorkbookInbox(StreamJob):
         self.rosters.append_once(workbooks.rows(), label)
         self.quarantine.append_once(workbooks.refused(), label)
         self._counts.append_once(self._count_accounts(workbooks), label)
+        workbooks.release()
+        if self._inbox:
+            self._refuse_empty_files()
+        for table in (self.rosters, self.quarantine, self._counts):
+            table.merge_appends()
 
     def result(self) -> DataFrame:
         return self._counts.read()
 
+    def _refuse_empty_files(self) -> None:
+        """Each table takes the files that it lacks, so a stop between the two repeats nothing."""
+        empty = read_empty_workbooks(self.spark, self._inbox)
+        new = materialize(empty.join(self.quarantine.read(), "file_path", "left_anti"))
+        if not new.isEmpty():
+            workbooks = Workbooks(new)
+            counts = self._count_accounts(workbooks)
+            self._counts.append(counts.join(self._counts.read(), "file_path", "left_anti"))
+            self.quarantine.append(workbooks.refused())
+            workbooks.release()
+
     def _count_accounts(self, workbooks: Workbooks) -> DataFrame:
         is_user = F.col("kind") == USER
         first = F.min_by(F.struct("correo", "ultimo_login"), "row_no")
@@ -125,5 +152,6 @@ def stream_workbook_inbox(
     state_dir: str | None = None,
 ) -> DataFrame:
     """Take in workbooks as they arrive, and count each user workbook's accounts by status."""
-    files = read_workbook_feed(Tables(spark, data_dir))
-    return WorkbookInbox(spark, policy, state_dir).catch_up(files)
+    tables = Tables(spark, data_dir)
+    inbox = None if has_workbook_table(tables) else data_dir
+    return WorkbookInbox(spark, policy, state_dir, inbox).catch_up(read_workbook_feed(tables))

@@ -124,12 +124,35 @@ def test_a_sheet_longer_than_a_chunk_is_read_whole(spark, tmp_path):
     assert sites.validate_workbooks(spark, folder).count() == 1
 
 
-def test_columns_without_a_header_stay_in_the_workbook():
-    far_cell = '<row r="2"><c r="B2"><v>7</v></c><c r="XFD2"><v>1</v></c></row>'
-    content = workbook((None, "id_jefatura"), sheet_xml=far_cell)
-    files = arrow_table("workbook_files", [("a", "site", "manager", content)])
-    (chunk,) = next(xlsx.unpack_workbooks(iter(files.to_batches()))).to_pylist()
-    assert (chunk["headers"], chunk["rows"]) == (["id_jefatura"], [{"row_no": 2, "cells": ["7"]}])
+def test_unwanted_columns_stay_in_the_workbook():
+    cells = '<c r="B2"><v>7</v></c><c r="C2"><v>8</v></c><c r="XFD2"><v>1</v></c>'
+    content = workbook((None, " ID_Jefatura", "nota"), sheet_xml=f'<row r="2">{cells}</row>')
+    files = arrow_table("workbook_files", [("a", "site", "manager", content)]).to_batches()
+    (chunk,) = next(xlsx.unpack_workbooks(iter(files), ["nombre", "id_jefatura"])).to_pylist()
+    assert chunk["headers"] == [" ID_Jefatura", "nota"]
+    assert chunk["rows"] == [{"row_no": 2, "cells": [None, "7"]}]
+
+
+def test_a_zip_bomb_is_unreadable_and_fails_nothing(spark, tmp_path):
+    # A made-up file that inflates a thousandfold.
+    bomb = workbook(USER_HEADERS, sheet_xml=" " * (80 << 20))
+    files = [("bomb", "a", "user", bomb), ("fine", "b", "user", workbook(USER_HEADERS))]
+    verdicts = sites.validate_workbooks(spark, write_tables(tmp_path, workbook_files=files))
+    assert tuples(verdicts, "file_path", "verdict") == [("bomb", "unreadable"), ("fine", "ok")]
+
+
+def test_a_site_may_have_several_files_of_a_kind_and_addresses_with_line_breaks(spark, tmp_path):
+    first = workbook(USER_HEADERS, (1, "A", "a"), (2, "B", "b"), (3, "C", 'c_x000D_\n"c"'))
+    second = workbook(USER_HEADERS, (3, "C", "later"), (4, "D", "d\nd"))
+    books = [("u2", "s", "user", second), ("u1", "s", "user", first)]
+    books.append(("m", "s", "manager", workbook(MANAGER_HEADERS)))
+    old, other = 'correo\n"d\nd"\n', ("l2", "s", "user", "correo\nb")
+    ledgers = [other, ("l1", "s", "user", old)]
+    folder = write_tables(tmp_path, workbook_files=books, ledger_files=ledgers)
+    new = f'{old}a\n"c\r\n""c"""\n'
+    assert tuples(sites.append_ledger_files(spark, folder)) == [("s", "user", False, 1, 2, new)]
+    write_tables(tmp_path, workbook_files=books, ledger_files=[other, ("l1", "s", "user", new)])
+    assert tuples(sites.append_ledger_files(spark, folder)) == []
 
 
 def test_sites_run_from_a_folder_of_their_files(spark, tmp_path):

@@ -17,6 +17,7 @@ from idlewatch.sources.headers import InputError
 from idlewatch.sources.ledgers import scan_ledger, write_ledger_csv
 from idlewatch.sources.roster_csv import read_roster_csv
 from idlewatch.sources.rosters import scan_roster
+from idlewatch.sources.site_files import read_ledger_folder
 from idlewatch.sources.stored import KeyedTable, StoredTable, write_table
 from tests.builders import BOM, MANAGER_HEADERS, workbook
 from tests.helpers import settings, tuples
@@ -127,14 +128,31 @@ def test_a_ledger_without_its_column_is_not_taken_as_empty(spark, tmp_path):
             scan_ledger(spark, str(tmp_path / f"ledger.{file_format}"), "user", file_format)
 
 
-def test_the_banner_is_optional_and_bounded(spark, tmp_path):
-    path = tmp_path / "logo.png"
+def test_the_banner_is_optional_and_of_any_size(spark, tmp_path):
+    path, content = tmp_path / "logo.png", b"\x89PNG" + bytes(5 << 20)
     assert mail.read_banner_file(spark, str(path)) is None
-    path.write_bytes(b"\x89PNG")
-    assert mail.read_banner_file(spark, str(path)).content == b"\x89PNG"
-    path.write_bytes(bytes(mail.MAX_BANNER_BYTES + 1))
-    with pytest.raises(InputError):
-        mail.read_banner_file(spark, str(path))
+    path.write_bytes(content)
+    assert tuples(mail.read_banner_file(spark, str(path))) == [("banner.png", content)]
+
+
+def test_csv_data_is_read_in_full_only_once(spark, tmp_path):
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in statistics)
+
+    for name in "ab":
+        write_csv(tmp_path / f"{name}.csv", [HEADERS, *[(1, 1, "x" * 4000, "a")] * 20_000])
+    size, before = sum(path.stat().st_size for path in tmp_path.iterdir()), bytes_read()
+    assert read_roster_csv(spark, str(tmp_path), "manager").count() == 40_000
+    assert size <= bytes_read() - before < 1.25 * size
+
+
+def test_empty_site_files_are_listed_whatever_their_names(spark, tmp_path):
+    (tmp_path / "Ñu 100%").mkdir()
+    for name, content in {"a+b c.csv": b"", "d+e%20f.csv": b"correo"}.items():
+        (tmp_path / "Ñu 100%" / name).write_bytes(content)
+    files = tuples(read_ledger_folder(spark, str(tmp_path)), "site", "file_text")
+    assert files == [("Ñu 100%", ""), ("Ñu 100%", "correo")]
 
 
 def test_a_stored_table_is_its_last_replace_and_the_appends_since(spark, tmp_path):
@@ -159,9 +177,22 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == [(0,)]
 
 
-def test_a_keyed_table_keeps_the_newest_row_through_compaction(spark, tmp_path):
+def test_merging_keeps_rows_labels_and_parts_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("idlewatch.sources.stored.MERGE_AFTER", 2)
+    table = StoredTable(spark, str(tmp_path), "id BIGINT", part=F.col("id") % 3 - 1)
+    for n in range(1, 8):
+        table.append_once(spark.range(n, n + 1), f"batch-{n}")
+        table.merge_appends()
+        assert len(table.folders()) == n.bit_count()
+    assert tuples(table.append_once(spark.range(99), "batch-2")) == [(2,)]
+    assert tuples(table.read()) == [(n,) for n in range(1, 8)]
+    assert tuples(table.read([-1, 5])) == [(3,), (6,)] and tuples(table.read([])) == []
+
+
+def test_a_keyed_table_keeps_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("idlewatch.sources.stored.MERGE_AFTER", 2)
     schema, expected = "key INT, version INT", {}
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
     for version, keys in enumerate([[1, None], [2, None], [1], [3]]):
         changes = dict.fromkeys(keys, version)
         table.upsert(spark.createDataFrame(changes.items(), schema))

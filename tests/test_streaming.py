@@ -1,6 +1,7 @@
 """Streams end with the same tables however their input arrives and wherever they crash."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -8,11 +9,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from idlewatch.plans.ledgers import compact_ledgers
 from idlewatch.policy import DEFAULT_POLICY
+from idlewatch.runs import commit_receipts
+from idlewatch.sources.state import RunState
+from idlewatch.sources.stored import StoredTable
 from idlewatch.sources.tables import Tables
 from idlewatch.streaming import receipts, rosters, signins
 from idlewatch.streaming.feeds import read_feed
-from tests.builders import arrow_table, office_workbooks, receipt, untidy_tables, write_tables
+from tests.builders import (
+    OFFICE,
+    RUN_DATE,
+    arrow_table,
+    office_workbooks,
+    receipt,
+    untidy_tables,
+    write_tables,
+)
 from tests.helpers import assert_job_matches_sql, settings, stop_before_writing, tuples
 
 
@@ -98,6 +111,73 @@ def test_workbooks_can_arrive_as_files_in_site_folders(spark, tmp_path):
     assert tuples(counts, "site", "n_rows") == [("north", 18), ("south", 18)]
 
 
+def test_an_empty_file_in_a_site_folder_is_quarantined_once(spark, tmp_path):
+    def arrive(site, content):
+        (tmp_path / "inbox" / site).mkdir(parents=True)
+        (tmp_path / "inbox" / site / "cuentas.xlsx").write_bytes(content)
+        return rosters.stream_workbook_inbox(spark, f"{tmp_path}/inbox", state_dir=str(tmp_path))
+
+    assert tuples(arrive("east", b""), "site", "verdict") == [("east", "unreadable")]
+    with stop_before_writing("quarantine", after=1), pytest.raises(StreamingQueryException):
+        arrive("north", b"")
+    verdicts = tuples(arrive("south", office_workbooks()[0]), "site", "verdict")
+    assert verdicts == [("east", "unreadable"), ("north", "unreadable"), ("south", "ok")]
+    quarantine = rosters.WorkbookInbox(spark, DEFAULT_POLICY, str(tmp_path)).quarantine
+    assert tuples(quarantine.read(), "site", "file_bytes") == [("east", b""), ("north", b"")]
+
+
+def test_streamed_receipts_are_a_whole_commit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("idlewatch.streaming.feeds.BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("idlewatch.sources.stored.MERGE_AFTER", 2)
+    folder, state = write_tables(tmp_path, **OFFICE), RunState(spark, f"{tmp_path}/state")
+    for sent, failed in [(0, 6), (2, 4), (4, 2), (12, 13)]:
+        attempts = [receipt(sent, "user", sent, True), receipt(-failed, "user", failed, False)]
+        deliver(tmp_path, "receipts", attempts)
+    both_runs = receipts.retry_after_stream(spark, folder, state_dir=state.folder)
+    second = tuples(both_runs.where("in_second_run"), "entity_id", "first_outcome")
+    assert second == [(1, None), (5, None), (6, "failed")]
+    ledger = state.ledger("user")
+    assert ledger.read().count() == 3 + 4 and len(ledger.folders()) == 2
+
+    compact_ledgers(spark, folder, state.folder)
+    compacted = tuples(state.ledgers())
+    commit_receipts(state, RUN_DATE, Tables(spark, folder).receipts())
+    assert tuples(state.ledgers()) == compacted
+
+
+@pytest.mark.parametrize(
+    ("job", "n_parts"), [(signins.stream_notice_returns, 2), (signins.stream_idle_alerts, 0)]
+)
+def test_a_small_late_batch_reads_only_what_it_touches(spark, tmp_path, monkeypatch, job, n_parts):
+    monkeypatch.setattr("idlewatch.streaming.feeds.BATCH_BYTES_PER_CORE", 1)
+    folder, state = write_tables(tmp_path), f"{tmp_path}/state"
+    for year in range(2020, 2025):
+        times = [datetime(year, 1, 1) + timedelta(days=day) for day in range(0, 240, 5)]
+        deliver(tmp_path, "logins", [(at.toordinal(), 7, at, at) for at in times])
+        deliver(tmp_path, "receipts", [receipt(year, "user", 7, True, run_date=date(year, 8, 20))])
+    before = tuples(job(spark, folder, state_dir=state))
+    history = {f"file://{path}" for path in Path(state).rglob("*.parquet")}
+
+    opened, read = set(), StoredTable._read
+
+    def watched(table, *args):
+        rows = read(table, *args)
+        if not table.path.endswith(("calendar", "clock")):
+            opened.update(rows.inputFiles())
+        return rows
+
+    deliver(tmp_path, "logins", [(1, 7, datetime(2021, 8, 30), datetime(2024, 9, 1))])
+    with monkeypatch.context() as patched:
+        patched.setattr(StoredTable, "_read", watched)
+        for stream in (signins.NoticeReturns, signins.IdleAlerts):
+            patched.setattr(stream, "result", lambda _: None)
+        job(spark, folder, state_dir=state)
+    parts = {re.search(r"part=\d+|$", path)[0] for path in opened & history}
+    assert len(parts) == n_parts and "" not in parts
+    assert_job_matches_sql(spark, job, folder, state_dir=state)
+    assert tuples(job(spark, folder, state_dir=state)) != before
+
+
 def test_a_backlog_is_worked_off_in_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("idlewatch.streaming.feeds.BATCH_BYTES_PER_CORE", 1)
     folder, state = tmp_path / "data", tmp_path / "state"
