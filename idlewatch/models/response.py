@@ -18,7 +18,7 @@ from idlewatch.operators.receipts import (
     notice_deliveries,
     reply_code,
 )
-from idlewatch.operators.signins import usable_logins, with_first_return
+from idlewatch.operators.signins import with_first_return
 from idlewatch.policy import DEFAULT_POLICY, USER, Policy
 from idlewatch.session import materialize, new_folder, stage
 from idlewatch.sources.tables import Tables

@@ -6,23 +6,36 @@ from pyspark.sql import functions as F
 from idlewatch.functions.dates import next_midnight
 from idlewatch.operators.accounts import clean_managers, find_candidates
 from idlewatch.operators.digests import fold_pages
+from idlewatch.operators.exports import statuses_at_notice
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.routing import SKIPPED, route_digests, route_notices
-from idlewatch.policy import DEFAULT_PAGE_SIZE, DEFAULT_POLICY, MANAGER, USER, Policy
+from idlewatch.policy import DEACTIVATED, DEFAULT_PAGE_SIZE, DEFAULT_POLICY, MANAGER, USER, Policy
+from idlewatch.session import materialize
 from idlewatch.sources.tables import Tables
 
 
 def final_warnings(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """List the accounts that became deactivated after their last notice, and get no other."""
+    """List the accounts that became deactivated after their last notice, and get no other.
+
+    The export of that notice's run says what the account was told. Without one, today's login has
+    to show it. ``deactivated_on`` is null for an account whose login can no longer be read.
+    """
     tables = Tables(spark, data_dir)
+    told = _last_told(tables.receipts(), USER, "id_usuario", policy)
+    notices = told.withColumnRenamed("last_told_on", "run_date")
+    then = statuses_at_notice(notices, tables.history(), policy)
+    is_news = F.coalesce(
+        F.col("told_status") != DEACTIVATED, F.col("last_told_on") < F.col("deactivated_on")
+    )
     deactivated = (
         find_candidates(tables.users(), policy)
+        .where(F.col("estado") == DEACTIVATED)
         .withColumn("deactivated_on", _reached_on(policy.deactivated_days))
-        .where(F.col("deactivated_on") <= policy.run_date)
-        .join(_last_told(tables.receipts(), USER, "id_usuario", policy), "id_usuario")
-        .where(F.col("last_told_on") < F.col("deactivated_on"))
+        .join(told, "id_usuario")
+        .join(then.select("id_usuario", F.col("estado").alias("told_status")), "id_usuario", "left")
+        .where(is_news)
     )
     routed = route_notices(deactivated, tables.ledger(USER))
     return routed.where(F.col("notice_route") == SKIPPED).select(
@@ -38,7 +51,12 @@ def final_warnings(
 def follow_up_digests(
     spark: SparkSession, data_dir: str, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Give managers who were told before the pages of accounts that have gone idle since."""
+    """Give managers who were told before the pages of the idle accounts that are new to them.
+
+    Those are all that the export of their last delivered digest did not list as idle under them:
+    accounts that were active or absent then, or had another manager. If that export is not kept,
+    nothing is known to have been reported, and all their idle accounts are listed.
+    """
     tables = Tables(spark, data_dir)
     told = (
         route_digests(clean_managers(tables.managers()), tables.ledger(MANAGER))
@@ -46,8 +64,13 @@ def follow_up_digests(
         .join(_last_told(tables.receipts(), MANAGER, "id_jefatura", policy), "id_jefatura")
         .select("id_jefatura", F.col("correo_jefatura").alias("recipient"), "last_told_on")
     )
-    members = lookup(find_candidates(tables.users(), policy), told, ["id_jefatura"], "inner")
-    news = members.where(_reached_on(policy.inactive_days) > F.col("last_told_on"))
+    candidates = find_candidates(tables.users(), policy)
+    members = materialize(lookup(candidates, told, ["id_jefatura"], "inner"))
+    exports = tables.history().withColumnRenamed("export_date", "last_told_on")
+    account = ["last_told_on", "id_usuario"]
+    their_rows = lookup(exports, members.select(*account), account, "left_semi", nulls_match=True)
+    listed = find_candidates(their_rows, policy, ["last_told_on"], as_of=F.col("last_told_on"))
+    news = lookup(members, listed, [*account, "id_jefatura"], "left_anti", nulls_match=True)
     return fold_pages(news, policy.page_size or DEFAULT_PAGE_SIZE, keys=told.columns)
 
 

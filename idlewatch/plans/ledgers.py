@@ -62,7 +62,7 @@ def ledger_near_misses(
     tables = Tables(spark, data_dir)
     ledger = tables.ledger(USER)
     due = materialize(unnotified(_candidate_addresses(tables, policy), ledger).toDF("recipient"))
-    entries = (
+    entries = materialize(
         ledger.where(F.isnotnull("correo"))
         .select(F.col("correo").alias("ledger_entry"), normalize("correo").alias("cleaned"))
         .distinct()

@@ -111,7 +111,9 @@ def shared_addresses(
         .where(F.col("n_accounts") > 1)
     )
     n_notices = F.when(F.col("in_ledger"), 0).otherwise(F.col("n_candidates"))
-    flagged = flag_members(mailboxes, tables.ledger(USER), ["correo"], "in_ledger")
+    # Both sides have one row per address, so the mailboxes can stay where they are.
+    told = tables.ledger(USER).select("correo").distinct().withColumn("in_ledger", F.lit(True))
+    flagged = mailboxes.join(told, "correo", "left").fillna({"in_ledger": False})
     return flagged.withColumn("n_notices", n_notices)
 
 

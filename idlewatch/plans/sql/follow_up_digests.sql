@@ -11,7 +11,11 @@ SELECT id_jefatura, recipient, last_told_on, ((place - 1) // 50 + 1)::INT AS pag
 FROM (
     SELECT *, row_number() OVER (PARTITION BY id_jefatura ORDER BY src_pos) AS place,
            count(*) OVER (PARTITION BY id_jefatura) AS n_usuarios
-    FROM shown_candidates JOIN told USING (id_jefatura)
-    WHERE NOT escaped AND ultimo_login + INTERVAL 90 DAY > last_told_on::TIMESTAMP
+    FROM shown_candidates c JOIN told USING (id_jefatura)
+    WHERE NOT escaped AND NOT EXISTS (
+        FROM export_accounts x
+        WHERE x.export_date = last_told_on AND x.id_jefatura = c.id_jefatura
+          AND x.id_usuario IS NOT DISTINCT FROM c.id_usuario AND x.estado <> 'Activo'
+    )
 )
 GROUP BY ALL

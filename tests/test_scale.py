@@ -9,7 +9,7 @@ from idlewatch.operators.digests import fold_pages
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.ordering import keep_first, number_rows
 from idlewatch.operators.similarity import near_pairs
-from idlewatch.plans import accounts, activity, reports
+from idlewatch.plans import accounts, activity, messages, reports
 from tests.helpers import physical_plan, settings
 
 N_ROWS = 120_000
@@ -70,6 +70,11 @@ def test_the_main_question_reads_no_extra_columns(spark, small_data):
     assert not re.search("observaciones|area|cargo", plan)
 
 
+def test_a_finished_digest_is_not_shuffled_again_to_meet_its_manager(spark, small_data):
+    with settings(spark, AS_IF_LARGE):
+        assert physical_plan(messages.manager_digests(spark, small_data)).count("Exchange") == 4
+
+
 def test_logins_are_parsed_once_however_many_conditions_use_them(spark, small_data):
     plain, filtered = (
         physical_plan(job(spark, small_data)).count("regexp_replace")
