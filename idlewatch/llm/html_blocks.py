@@ -36,14 +36,17 @@ _BOILERPLATE_WORDS = frozenset(
 # Class names such as "has-sidebar" say what an element holds, not what it is.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _WORD = re.compile("[a-z]+")
+# Python refuses to convert a number of thousands of digits, and the parser would raise.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{500,};?")
 
 
 def cut_page(html: str | None) -> tuple[str | None, list[tuple]]:
     """The declared language and the non-empty blocks of a page, as ``PAGE_SCHEMA`` has them."""
     cutter = _BlockCutter()
+    html = _ENDLESS_REFERENCE.sub("\ufffd", (html or "").removeprefix("\ufeff"))
     # As in a browser, a marked section is a comment. A tag that the page breaks off in is dropped,
     # because the line feed flushes all other text and the parser is never closed.
-    cutter.feed((html or "").removeprefix("\ufeff").replace("<![", "<!_[") + "\n")
+    cutter.feed(html.replace("<![", "<!_[") + "\n")
     cutter.end_block()
     return cutter.language, cutter.blocks
 

@@ -46,7 +46,7 @@ class LanguageModel:
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
 
-    def weigh(self, text: str) -> tuple[bool, list[float]]:
+    def weigh(self, text: bytes) -> tuple[bool, list[float]]:
         """Whether a text has letters, and its log likelihood under each language."""
         buckets, counts = _count_trigrams(text)
         scores = self.log_likelihoods.take(buckets, axis=1) @ counts / _OVERLAP
@@ -61,7 +61,7 @@ def fit_language_model(
     Null and empty labels are left out. With no labels at all, the model knows only ``und``.
     """
     known = labels.select("doc_id", "lang").where(~F.col("lang").isin("", UNDETERMINED))
-    sample = labelled_sample(docs, known, sample_size).select("lang", "text")
+    sample = labelled_sample(docs, known, sample_size).select("lang", F.col("text").cast("binary"))
     counts = (
         map_column(sample, "text", _count_trigrams, "bucket array<long>, n array<long>")
         .select("lang", F.inline(F.arrays_zip("bucket", "n")))
@@ -102,7 +102,7 @@ def identify_languages(
         docs,
         host_of(nothing if url is None else url).alias("host"),
         F.when(tag.isin(*languages[:-1]), tag).alias("tag"),
-    )
+    ).withColumn("text", F.col("text").cast("binary"))
     weighed = map_column(texts, "text", model.weigh, "has_letters boolean, fit array<double>")
     host = F.col("host")
     weighed = stage(weighed).withColumns(
@@ -133,9 +133,10 @@ def identify_languages(
     ).withColumn("keep", wanted & (F.col("confidence") >= min_confidence))
 
 
-def _count_trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
+def _count_trigrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The hash buckets of the byte trigrams of a text's words, and how often each comes."""
-    words = text.lower().encode().translate(_NOT_LETTERS_TO_SPACES).split()
+    lowered = text.decode(errors="ignore").lower().encode()
+    words = lowered.translate(_NOT_LETTERS_TO_SPACES).split()
     codes = np.frombuffer(b" %b " % b" ".join(words), np.uint8).astype(np.uint32)
     trigrams = codes[:-2] << 16 | codes[1:-1] << 8 | codes[2:]
     # Fibonacci hashing: the multiplier is 2^32 over the golden ratio.

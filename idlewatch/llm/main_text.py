@@ -54,8 +54,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     Null, empty or textless ``html`` gives the empty text. Broken markup is read as far as it goes,
     at any length or depth. Null ids and addresses pass through, and repeated rows stay repeated.
     """
-    pages = pages.select("page_id", "url", F.col("html").cast("string"))
-    cut = map_column(pages, "html", cut_page, PAGE_SCHEMA)
+    html = F.make_valid_utf8(F.col("html").cast("string")).alias("html")
+    cut = map_column(pages.select("page_id", "url", html), "html", cut_page, PAGE_SCHEMA)
     article = F.filter("blocks", lambda block: block.zone == CONTENT)
     has_article = F.exists("blocks", lambda block: block.zone == CONTENT)
     edge = F.array(F.when(has_article, _GOOD).otherwise(_BAD))

@@ -46,6 +46,7 @@ CASES = {
         "<div>" * 20_000 + f"<p>{LONG}<p>Hm." * 3000 + f"<p>{LONG}",
         f"{LONG}\nHm.\n" * 3000 + LONG,
     ),
+    "an endless reference": (f"<article>a&#{'9' * 5000};b", "a\ufffdb"),
     "null": (None, ""),
     "empty": ("", ""),
     "only a menu": (LINKS, ""),
@@ -68,6 +69,11 @@ def test_repeated_rows_stay_and_keep_their_declared_language(spark):
     assert tuples(extract_main_text(pages)) == [(1, None, LONG, "pt-BR")] * 2
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    pages = table(spark, [(1, None, b"<main>a\xffb")], "page_id long, url string, html binary")
+    assert tuples(extract_main_text(pages), "text") == [("a\ufffdb",)]
+
+
 def test_nothing_is_shuffled(spark, small_data):
     pages = spark.read.parquet(f"{small_data}/pages.parquet")
     assert "Exchange" not in physical_plan(extract_main_text(pages))
