@@ -5,9 +5,10 @@ A window of t words holds t - k + 1 word k-grams, and its fingerprint is the lea
 have equal fingerprints, so no shared window is missed, while neighbouring windows mostly share
 theirs, so only a fraction of the positions is looked up. Each fingerprint that the benchmark also
 has is extended to the windows around it, and those are compared word for word.
-"""
 
-from functools import reduce
+Winnowing guarantees nothing below t words. Shorter items are therefore looked up at every position,
+by the hash of their opening words, in the same scan.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,24 +46,25 @@ def find_contamination(
     result. An empty benchmark hits nothing, and an empty corpus gives an empty result.
     """
     gram_words = min(gram_words, window_words)
-    windows, (n_bytes, lengths) = store_and_measure(
+    words = F.col("words")
+    windows, (n_bytes, shortest) = store_and_measure(
         stage,
-        _benchmark_windows(benchmark, window_words, gram_words),
-        F.sum(F.octet_length("window") + F.lit(_ROW_OVERHEAD_BYTES)),
-        F.collect_set("length"),
+        _benchmark_windows(benchmark, window_words),
+        F.sum(F.octet_length(F.array_join(words, " ")) + F.lit(_ROW_OVERHEAD_BYTES)),
+        F.coalesce(F.min(F.size(words)), F.lit(window_words)),
     )
-    known = windows.select("fingerprint", F.lit(True).alias("is_known")).distinct()
-    items = windows.select("window", "item_id", F.lit(True).alias("is_hit"))
+    least_hash = F.array_min(_gram_hashes(words, gram_words))
+    fingerprint = F.when(F.size(words) < window_words, _opening(words, F.lit(0), shortest))
+    known = windows.select(fingerprint.otherwise(least_hash), F.size(words)).distinct()
+    known = known.toDF("fingerprint", "length")
+    items = windows.select(F.array_join(words, " "), "item_id", F.lit(True))
+    items = items.toDF("window", "item_id", "is_hit")
     if (n_bytes or 0) <= max_broadcast_bytes:
         known, items = F.broadcast(known), F.broadcast(items)
 
-    stretches = _stretches(docs, window_words)
-    matches = [
-        _match_windows(stretches, known, items, length, gram_words, length == window_words)
-        for length in sorted({window_words, *lengths})
-    ]
+    fingerprints = _winnow(_stretches(docs, window_words), window_words, gram_words, shortest)
     found = (
-        reduce(DataFrame.unionByName, matches)
+        _extend(lookup(fingerprints, known, ["fingerprint"]), items, window_words)
         .groupBy(*KEY)
         .agg(
             F.count_if("stands_for_row").cast("int").alias("n_rows"),
@@ -88,25 +90,18 @@ def _gram_hashes(words: Column, gram_words: Column | int) -> Column:
     return let(F.transform(words, lambda word: F.xxhash64(word)), over)
 
 
-def _benchmark_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+def _opening(words: Column, at: Column, n_words: int) -> Column:
+    return F.xxhash64(*[words[at + step] for step in range(n_words)])
+
+
+def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     def windows_of(words: Column) -> Column:
         starts = indexes(F.greatest(F.size(words) - window_words + 1, F.lit(1)))
         return F.transform(starts, lambda at: F.slice(words, at + 1, window_words))
 
-    windows = F.explode(let(_words(F.col("text").cast("string")), windows_of))
-    words = F.col("words")
-    grams = _gram_hashes(words, F.least(F.size(words), F.lit(gram_words)))
-    return (
-        benchmark.select(F.col("item_id").cast("string"), windows.alias("words"))
-        .where(F.size(words) > 0)
-        .select(
-            "item_id",
-            F.array_join(words, " ").alias("window"),
-            F.size(words).alias("length"),
-            F.array_min(grams).alias("fingerprint"),
-        )
-        .distinct()
-    )
+    windows = F.explode(let(_words(F.col("text").cast("string")), windows_of)).alias("words")
+    listed = benchmark.select(F.col("item_id").cast("string"), windows)
+    return listed.where(F.size("words") > 0).distinct()
 
 
 def _stretches(docs: DataFrame, window_words: int) -> DataFrame:
@@ -126,49 +121,56 @@ def _stretches(docs: DataFrame, window_words: int) -> DataFrame:
     return keyed_texts(docs).select(*KEY, F.inline(let(_words(F.col("text")), cut)))
 
 
-def _match_windows(
-    stretches: DataFrame,
-    known: DataFrame,
-    items: DataFrame,
-    length: int,
-    gram_words: int,
-    count_rows: bool,
-) -> DataFrame:
-    """The occurrences of the windows of one ``length``.
+def _winnow(stretches: DataFrame, window_words: int, gram_words: int, shortest: int) -> DataFrame:
+    """Each ``fingerprint``, with the ``start`` of the first window that has it and the words there.
 
-    With ``count_rows``, one more row stands for each input row, so that clean documents come out of
-    the same scan. It takes the place before the first window.
+    One more row, that of the place before the first word, stands for each input row. So clean
+    documents come out of the same scan.
     """
-    gram_words = min(gram_words, length)
-    span = length - gram_words + 1
-    at, grams, start = F.col("at"), F.col("grams"), F.col("start")
-    n_windows = F.least(F.size("words") - length + 1, F.lit(_STRETCH_WORDS))
-    stands_for_row = (at < 0) & (F.col("offset") == 0) & F.lit(count_rows)
-
-    fingerprint = F.col("fingerprint")
-    hashes = [grams[at + step] for step in range(span)]
+    n_grams = window_words - gram_words + 1
+    at, words, grams, least = map(F.col, ("at", "words", "grams", "least"))
+    n_places = F.greatest(F.least(F.size(words) - shortest + 1, F.lit(_STRETCH_WORDS)), F.lit(0))
+    hashes = [grams[at + step] for step in range(n_grams)]
+    has_window = at.between(0, F.size(words) - window_words)
+    places = (
+        stretches.withColumn("grams", _gram_hashes(words, gram_words))
+        .withColumn("at", F.explode(F.sequence(F.lit(-1), n_places - 1)))
+        .withColumn("least", F.when(has_window, F.least(*hashes) if n_grams > 1 else hashes[0]))
+    )
     # The least hash moves on when one as low comes in, or when it has just left the window.
-    has_moved = (hashes[-1] == fingerprint) | (grams[at - 1] < fingerprint)
-    winnowed = (
-        stretches.withColumn("grams", _gram_hashes(F.col("words"), gram_words))
-        .withColumn("at", F.explode(F.sequence(F.lit(-1), F.greatest(n_windows, F.lit(0)) - 1)))
-        .withColumn("fingerprint", F.when(at >= 0, F.least(*hashes) if span > 1 else hashes[0]))
-        .where(F.when(at > 0, has_moved).otherwise((at == 0) | stands_for_row))
-        .withColumn("around", F.slice("words", F.greatest(at, F.lit(0)) + 1, span + length - 1))
-        .select(*KEY, "n_words", "offset", "at", "fingerprint", "around")
+    has_moved = F.when(at == 0, True).otherwise((hashes[-1] == least) | (grams[at - 1] < least))
+    winnowed = F.when(has_window, F.when(has_moved, least))
+    stands_for_row = (at < 0) & (F.col("offset") == 0)
+    if shortest < window_words:
+        both = F.array(winnowed, F.when(at >= 0, _opening(words, at, shortest)))
+        places = places.select("*", F.posexplode(both).alias("scheme", "fingerprint"))
+        stands_for_row &= F.col("scheme") == 0
+    else:
+        places = places.withColumn("fingerprint", winnowed)
+    return places.where(F.isnotnull("fingerprint") | stands_for_row).select(
+        *KEY,
+        "n_words",
+        "fingerprint",
+        stands_for_row.alias("stands_for_row"),
+        (F.col("offset") + at).alias("start"),
+        F.when(at >= 0, F.slice(words, at + 1, n_grams + window_words - 1)).alias("words"),
     )
-    seeds = lookup(winnowed, known, ["fingerprint"]).where(F.col("is_known") | (at < 0))
-    steps = F.when(at >= 0, indexes(F.size("around") - length + 1))
-    extended = (
-        seeds.withColumn("step", F.explode_outer(steps))
-        .withColumn("window", F.array_join(F.slice("around", F.col("step") + 1, length), " "))
-        .withColumn("start", F.col("offset") + at + F.col("step"))
+
+
+def _extend(fingerprints: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
+    """Compare the windows of each matched fingerprint, which has a ``length``, with the items."""
+    start, length, step = F.col("start") + F.col("step"), F.col("length"), F.col("step")
+    n_windows = F.least(F.size("words") - length + 1, F.when(length < window_words, 1))
+    windows = (
+        fingerprints.where(length.isNotNull() | F.col("stands_for_row"))
+        .withColumn("step", F.explode_outer(indexes(n_windows)))
+        .withColumn("window", F.array_join(F.slice("words", step + 1, length), " "))
     )
-    hit = F.when(F.col("is_hit"), F.struct(start, (start + length).alias("end")))
+    hit = F.when(F.col("is_hit"), F.struct(start.alias("start"), (start + length).alias("end")))
     return (
-        lookup(extended, items, ["window"])
-        .where(F.col("is_hit") | (at < 0))
-        .select(*KEY, "n_words", (at < 0).alias("stands_for_row"), hit.alias("hit"), "item_id")
+        lookup(windows, items, ["window"])
+        .where(F.col("is_hit") | F.col("stands_for_row"))
+        .select(*KEY, "n_words", "stands_for_row", hit.alias("hit"), "item_id")
     )
 
 
