@@ -3,12 +3,14 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
+from typing import NamedTuple
 
 PLAIN, CONTENT, FORM, BOILERPLATE, HIDDEN = "plain", "content", "form", "boilerplate", "hidden"
-PAGE_SCHEMA = (
-    "declared_language string,"
-    "blocks array<struct<text: string, n_link_chars: int, zone: string, is_heading: boolean>>"
-)
+# ``container`` numbers the element that groups a block with others; the page itself has no number.
+PAGE_SCHEMA = """declared_language string, blocks array<
+    struct<text: string, n_link_chars: int, zone: string, is_heading: boolean, container: int>
+>"""
 
 # HTML elements by the part that they play in a page's layout.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -24,6 +26,7 @@ _HIDDEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
 )
+_CONTAINER_TAGS = frozenset("article div main section td".split())
 _BOILERPLATE_TAGS = frozenset("aside dialog footer menu nav".split())
 _ENDED_BY_SIBLING = frozenset("a dd dt li td th tr".split())
 # Words in a class, id or role that mark an element as something other than the article.
@@ -72,17 +75,25 @@ def _zone_of(tag: str, attributes: dict, around: str) -> str:
     return {"article": CONTENT, "form": FORM}.get(tag, around)
 
 
+class _Element(NamedTuple):
+    name: str
+    zone: str
+    container: int | None
+
+
 class _BlockCutter(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.language = None
         self.blocks = []
-        self._open = [("", PLAIN)]
+        self._open = [_Element("", PLAIN, None)]
+        self._numbers = count()
         self._n_open = Counter()
         self._pieces = []
         self._n_link_chars = 0
         self._zone = None
         self._after_break = False
+        self._has_article_text = False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in _BLOCK_TAGS:
@@ -95,13 +106,18 @@ class _BlockCutter(HTMLParser):
             self._after_break = True
         if tag in _VOID_TAGS:
             return
-        if tag in _ENDED_BY_SIBLING and self._open[-1][0] == tag:
+        if tag in _ENDED_BY_SIBLING and self._open[-1].name == tag:
             self._close(tag)
         attributes = dict(attrs)
         if tag == "html":
             self.language = self.language or attributes.get("lang") or attributes.get("xml:lang")
-        name = "h1" if tag in _HEADINGS else tag
-        self._open.append((name, _zone_of(tag, attributes, self._open[-1][1])))
+        name, around = "h1" if tag in _HEADINGS else tag, self._open[-1]
+        zone = _zone_of(tag, attributes, around.zone)
+        # By the HTML standard, an article that follows the text of an open article comments on it.
+        if tag == "article" and zone == CONTENT and self._n_open[tag] and self._has_article_text:
+            zone = BOILERPLATE
+        container = next(self._numbers) if tag in _CONTAINER_TAGS else around.container
+        self._open.append(_Element(name, zone, container))
         self._n_open[name] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -110,7 +126,7 @@ class _BlockCutter(HTMLParser):
         self._close("h1" if tag in _HEADINGS else tag)
 
     def handle_data(self, data: str) -> None:
-        zone = self._open[-1][1]
+        zone = self._open[-1].zone
         if zone == HIDDEN:
             return
         if not data.isspace():
@@ -126,12 +142,14 @@ class _BlockCutter(HTMLParser):
     def end_block(self) -> None:
         """Finish the block that is being read."""
         if self._zone and (text := " ".join("".join(self._pieces).split())):
-            self.blocks.append((text, self._n_link_chars, self._zone, self._n_open["h1"] > 0))
+            is_heading, container = self._n_open["h1"] > 0, self._open[-1].container
+            self.blocks.append((text, self._n_link_chars, self._zone, is_heading, container))
+            self._has_article_text |= self._zone == CONTENT and not is_heading
         self._pieces, self._n_link_chars, self._zone = [], 0, None
 
     def _close(self, tag: str) -> None:
         """Close the innermost open element of this name, if any, and all that are open in it."""
         closed = None
         while self._n_open[tag] and closed != tag:
-            closed, _ = self._open.pop()
+            closed = self._open.pop().name
             self._n_open[closed] -= 1

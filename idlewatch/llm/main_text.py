@@ -62,10 +62,13 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     def main_text(blocks: Column) -> Column:
         labels = let(F.transform(blocks, lambda block: _classify(block, rules)), _promote_if_alone)
-        return let(
-            F.struct(F.concat(edge, labels, edge).alias("labels"), blocks.text.alias("texts")),
-            lambda page: F.array_join(_inherit(page.labels, page.texts), "\n"),
+        page = F.struct(
+            F.concat(edge, labels, edge).alias("labels"),
+            blocks.text.alias("texts"),
+            blocks.container.alias("containers"),
         )
+        kept = let(page, lambda page: _inherit(page.labels, page.texts, page.containers))
+        return F.array_join(kept, "\n")
 
     text = let(F.when(has_article, article).otherwise(F.col("blocks")), main_text)
     return cut.select("page_id", "url", text.alias("text"), "declared_language")
@@ -89,6 +92,7 @@ def _classify(block: Column, rules: BlockRules) -> Column:
 
     return (
         F.when(~block.zone.isin(PLAIN, CONTENT), _BAD)
+        .when(block.text.contains("©") & ~in_article, _BAD)
         .when(block.is_heading & in_article, _HEADING)
         .when(block.n_link_chars > length * most_links.otherwise(rules.max_link_density), _BAD)
         .when(block.is_heading, _HEADING)
@@ -103,18 +107,26 @@ def _promote_if_alone(labels: Column) -> Column:
     return F.when(F.array_contains(labels, _GOOD), labels).otherwise(raised)
 
 
-def _inherit(labels: Column, texts: Column) -> Column:
+def _inherit(labels: Column, texts: Column, containers: Column) -> Column:
     """The second pass: the texts that end up good. ``labels`` has an extra one at either end.
 
     A run of doubtful blocks between two like neighbours takes their label. Between unlike ones it
-    is good from the good side up to its farthest nearly good block; a heading also belongs to the
-    good text that follows it.
+    is good from the good side up to its farthest block that is nearly good or in the same container
+    as the good neighbour. A heading also belongs to the good text that follows it.
     """
 
+    def sides_with(at: Column, neighbour: Column) -> Column:
+        together = F.get(containers, at - 1) == F.get(containers, neighbour - 1)
+        return (labels[neighbour] == _GOOD) & together & (labels[at] != _BAD)
+
     def kept_up_to(before: Column, after: Column) -> Column:
         run = F.sequence(before, after)
-        leading = F.filter(run, lambda at: labels[at].isin(_NEAR_GOOD, _HEADING, _GOOD))
-        trailing = F.filter(run, lambda at: labels[at].isin(_NEAR_GOOD, _GOOD))
+        leading = F.filter(
+            run, lambda at: labels[at].isin(_NEAR_GOOD, _GOOD, _HEADING) | sides_with(at, after)
+        )
+        trailing = F.filter(
+            run, lambda at: labels[at].isin(_NEAR_GOOD, _GOOD) | sides_with(at, before)
+        )
         first = F.greatest(F.array_min(leading), before + 1)
         kept = F.slice(texts, first, F.array_max(trailing) - first + 1)
         return F.when((labels[before] == _GOOD) | (labels[after] == _GOOD), kept)

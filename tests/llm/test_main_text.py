@@ -15,7 +15,15 @@ CASES = {
         f"{LINKS}<p>{LONG}<p>Yes.<p>No.<p>{OTHER}{LINKS}",
         f"{LONG}\nYes.\nNo.\n{OTHER}",
     ),
-    "short blocks beside bad ones go": (f"{LINKS}<p>Sign in<p>{LONG}<p>© 2020{LINKS}Bye", LONG),
+    "short blocks beside bad ones go": (f"{LINKS}<p>Sign in<p>{LONG}<p>Top{LINKS}Bye", LONG),
+    "short blocks side with the good ones in their container": (
+        f"<div>Sign in</div><div><p>Hello.<p>{LONG}<ul><li>Yes.</ul><p>© 2020</div><div>Bye</div>",
+        f"Hello.\n{LONG}\nYes.",
+    ),
+    "an article in an article is a comment": (
+        f"<article><article><p>{LONG}<article><p>{OTHER}</article></article></article>",
+        LONG,
+    ),
     "a nearly good block carries the good side on": (
         f"{LINKS}<p>Out<p>{MEDIUM}<p>In<p>{LONG}<p>In<p>{MEDIUM}<p>Out{LINKS}",
         f"{MEDIUM}\nIn\n{LONG}\nIn\n{MEDIUM}",
