@@ -45,7 +45,13 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
 def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a pattern, on any file system that Spark can reach."""
     file_system, path = locate(spark, pattern)
-    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or [])
+    matches, jvm = file_system.globStatus(path), spark._jvm
+    if not matches:
+        return []
+    # The paths cross to Python as one text, and not in several calls each.
+    paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    listing = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted(listing.mkString("\0").split("\0"))
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
