@@ -84,7 +84,7 @@ def identify_languages(
     url: Column | str | None = None,
     declared: Column | str | None = None,
     accepted: Sequence[str] | None = None,
-    min_confidence: float = 0.5,
+    min_confidence: float = 0.65,
 ) -> DataFrame:
     """One row per input row with its ``language``, ``confidence``, ``text_language`` and ``keep``.
 
