@@ -9,10 +9,11 @@ window keeps the anchor of that window wherever it occurs, so the work is cut do
 3. Each owner gets the slices of text in which its windows lie, each as far as a repeat could reach.
    A task sorts their suffixes and scans the interval tree, comparing real bytes.
 
-An owner with more text than a shard may hold is salted over several shards. Each of those also
-reports every distinct window once, and matching these finds the occurrences that were kept apart.
+An owner with more text than a shard may hold is salted over several shards. Those then exchange the
+digests of their distinct windows, packed by hash range, to find occurrences that were kept apart.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from idlewatch.llm.columns import let
 from idlewatch.llm.documents import KEY, by_document, keyed_texts
@@ -33,19 +34,19 @@ from idlewatch.llm.suffix_array import (
     may_start_repeats,
     scan_families,
 )
-from idlewatch.llm.tasks import Batches, map_column, whole_groups
+from idlewatch.llm.tasks import Batches, changes, map_column, whole_groups
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.ordering import keep_first
 from idlewatch.session import release, stage
 
 _SHARD = ("owner", "shard")
-_FOUND_SCHEMA = """
+_FAMILY_SCHEMA = """
     family_id binary,
-    shard long,
     occurrences array<struct<doc_id: long, text_hash: long, start: int, longest: int>>,
     repeats array<struct<length: int, first: int, n_occurrences: int>>
 """
 _OCCURRENCES_PER_BATCH = 50_000
+_DIGEST = np.dtype("V16")
 
 
 def find_maximal_repeats(
@@ -73,15 +74,16 @@ def find_maximal_repeats(
     piece = F.substring("text", F.col("offset") + 1, F.col("end") - F.col("offset"))
     dealt = by_document(texts, slices, "inner").withColumn("text", piece).repartition(*_SHARD)
     order = [*_SHARD, *KEY, "end"]
-    schema = StructType.fromDDL(_FOUND_SCHEMA)
-    scan = partial(_scan_shards, window=min_length, row_type=to_arrow_type(schema))
-    found = keep_first(dealt, order, "offset").sortWithinPartitions(*order).mapInArrow(scan, schema)
-    # A single window has no shard, so it meets its like: at most one from each shard of its owner.
-    n_alike = F.count("*").over(Window.partitionBy("family_id", "shard"))
+    schema = StructType.fromDDL(f"{_FAMILY_SCHEMA}, meeting long")
+    settings = {"window": min_length, "row_type": to_arrow_type(schema)}
     return (
-        found.withColumn("is_repeated", F.isnotnull("shard") | (n_alike > 1))
-        .where(F.col("is_repeated") & (F.size("occurrences") > 0))
-        .select("family_id", "occurrences", "repeats")
+        keep_first(dealt, order, "offset")
+        .sortWithinPartitions(*order)
+        .mapInArrow(partial(_scan_shards, **settings), schema)
+        .repartition("meeting")
+        .sortWithinPartitions("meeting")
+        .mapInArrow(partial(_match_packs, **settings), schema)
+        .drop("meeting")
     )
 
 
@@ -218,32 +220,43 @@ def _plan_slices(ranges: DataFrame, window: int, shard_bytes: int) -> DataFrame:
         F.greatest(F.min("first") - 1, F.lit(0)).alias("offset"),
         F.sort_array(F.collect_set(F.struct("first", "last", cut_off))).alias("ranges"),
     )
-    return lookup(slices, salted, ["owner"]).select(
+    sized = lookup(slices, salted, ["owner"]).fillna({"n_shards": 1})
+    return sized.select(
         *KEY,
         "owner",
-        F.pmod(F.xxhash64(*slice_key), F.coalesce("n_shards", F.lit(1))).alias("shard"),
-        F.isnotnull("n_shards").alias("is_salted"),
+        F.pmod(F.xxhash64(*slice_key), "n_shards").alias("shard"),
+        "n_shards",
         "offset",
         (F.col("run_last") + window).alias("end"),
         "ranges",
     )
 
 
+def _in_batches(rows: Iterator[tuple], row_type: pa.StructType) -> Batches:
+    held, n_occurrences = [], 0
+    for row in rows:
+        held.append(row)
+        n_occurrences += len(row[1])
+        if n_occurrences >= _OCCURRENCES_PER_BATCH:
+            yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+            held, n_occurrences = [], 0
+    yield pa.RecordBatch.from_struct_array(pa.array(held, row_type))
+
+
 def _scan_shards(batches: Batches, window: int, row_type: pa.StructType) -> Batches:
-    rows, n_occurrences = [], 0
     for batch, shards in whole_groups(batches, _SHARD):
-        for shard in shards:
-            for row in _scan_shard(batch[shard].to_pylist(), window):
-                rows.append(row)
-                n_occurrences += len(row[2]) + 1
-                if n_occurrences >= _OCCURRENCES_PER_BATCH:
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-                    rows, n_occurrences = [], 0
-    yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+        rows = (row for shard in shards for row in _scan_shard(batch[shard].to_pylist(), window))
+        yield from _in_batches(rows, row_type)
 
 
 def _scan_shard(slices: list[dict], window: int) -> Iterator[tuple]:
-    """The families of one shard and, if its owner is salted, its distinct windows."""
+    """The families of one shard and, if its owner is salted, packs of its distinct windows.
+
+    A pack has no ``repeats``. In place of one id it has the digests of its windows, and for each an
+    occurrence, of length 0 unless the window is alone in the shard. The packs of one hash range
+    have the same ``meeting``, and there are as many ranges as shards, so a meeting is bounded too.
+    """
+    owner, shard, n_shards = (slices[0][name] for name in (*_SHARD, "n_shards"))
     text = b"".join(piece["text"] for piece in slices)
     ends = np.cumsum([len(piece["text"]) for piece in slices])
     # Adding its slice's shift turns a place in the shard into a place in the document.
@@ -265,21 +278,43 @@ def _scan_shard(slices: list[dict], window: int) -> Iterator[tuple]:
             for home, start, length in zip(homes, starts, lengths)
         ]
 
-    def family_id(start: int) -> bytes:
+    def digest(start: int) -> bytes:
         return xxh3_128_digest(text[start : start + window])
 
     starts = windows[may_start_repeats(hashes, before[windows])]
     if len(starts):
         stops = ends[np.searchsorted(ends, starts, side="right")]
         for family in scan_families(text, starts, stops, before[starts], window):
-            members = occurrences(family.starts, family.longest)
-            yield family_id(family.starts[0]), slices[0]["shard"], members, family.repeats
-    if slices[0]["is_salted"]:
-        _, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
-        for start in windows[firsts[counts > 1]].tolist():
-            yield family_id(start), None, [], []
-        alone = windows[np.sort(firsts[counts == 1])]
-        for some in np.array_split(alone, len(alone) // _OCCURRENCES_PER_BATCH + 1):
-            starts = some.tolist()
-            for start, occurrence in zip(starts, occurrences(starts, [window] * len(starts))):
-                yield family_id(start), None, [occurrence], [(window, 0, 1)]
+            name, members = digest(family.starts[0]), occurrences(family.starts, family.longest)
+            yield name, members, family.repeats, xxh3_64_intdigest(name, shard) >> 1
+    if n_shards > 1:
+        distinct, firsts, counts = np.unique(hashes, return_index=True, return_counts=True)
+        ranges = (distinct >> 32) * n_shards >> 32
+        cuts = changes(ranges, np.arange(len(ranges)) // _OCCURRENCES_PER_BATCH)
+        for pack in np.split(np.arange(len(ranges)), np.flatnonzero(cuts)[1:]):
+            starts, lengths = windows[firsts[pack]].tolist(), (counts[pack] == 1) * window
+            meeting = ~(xxh3_64_intdigest(ranges[pack[0]].tobytes(), owner) >> 1)
+            members = occurrences(starts, lengths.tolist())
+            yield b"".join(map(digest, starts)), members, None, meeting
+
+
+def _match_packs(batches: Batches, window: int, row_type: pa.StructType) -> Batches:
+    """Pass the families on, and add one for each window that several shards of an owner have."""
+    for batch, meetings in whole_groups(batches, ["meeting"]):
+        is_family = batch["repeats"].is_valid().to_numpy(zero_copy_only=False)
+        yield batch.filter(is_family)
+        for meeting in meetings:
+            if not is_family[meeting.start]:
+                yield from _in_batches(_shared_windows(batch[meeting], window), row_type)
+
+
+def _shared_windows(packs: pa.RecordBatch, window: int) -> Iterator[tuple]:
+    digests = np.frombuffer(b"".join(packs["family_id"].to_pylist()), _DIGEST)
+    occurrences = packs["occurrences"].flatten()
+    _, names, counts = np.unique(digests, return_inverse=True, return_counts=True)
+    strays = np.flatnonzero((counts[names] > 1) & (occurrences.field("longest").to_numpy() > 0))
+    families = defaultdict(list)
+    for digest, occurrence in zip(digests[strays].tolist(), occurrences.take(strays).to_pylist()):
+        families[digest].append(occurrence)
+    for digest, members in families.items():
+        yield digest, members, [(window, 0, len(members))], 0
