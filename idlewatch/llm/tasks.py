@@ -14,12 +14,19 @@ from idlewatch.operators.joins import lookup
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _VALUES_AT_ONCE = 512
 _TILE = ("bucket", "entry_slice", "probe_slice")
 
 
 def map_column(rows: DataFrame, column: str, function: Callable, schema: str) -> DataFrame:
-    """Replace a column by the fields of ``schema``, which ``function`` gives as a tuple."""
+    """Replace a column by the fields of ``schema``, which ``function`` gives as a tuple.
+
+    Spark's batches of texts are far larger than speed needs, and both the JVM and Python keep
+    several copies. So a session that has not chosen a batch size gets a smaller one from here on.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "2m")
     added = StructType.fromDDL(schema)
     result_type = to_arrow_type(added)
 
