@@ -1,31 +1,28 @@
 """Finding the first lines of text files."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# With these settings a task reads one whole file, and hands its lines to Python one by one.
-_FILE_PER_TASK = {
-    "spark.sql.files.maxPartitionBytes": "1t",
-    "spark.sql.files.openCostInBytes": "1t",
-    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
-}
+from idlewatch.session import locate
 
 
-def peek_first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``file_path`` with its first line that is not blank as ``value``.
+def peek_first_line(spark: SparkSession, location: str) -> str:
+    """A file's first line that is not blank, or the empty text. Only one buffer of it is read.
 
-    A task stops reading as soon as it has that line. The result belongs to a session of its own.
+    A Spark task cannot do this, since a scan has no way to stop at the first line of each file.
     """
-    session = spark.newSession()
-    for name, value in (spark.conf.getAll | _FILE_PER_TASK).items():
-        if session.conf.isModifiable(name) or not name.startswith("spark."):
-            session.conf.set(name, value)
-    lines = session.read.text(path, lineSep="\n").select("_metadata.file_path", "value")
-    filled = lines.where(F.col("value").rlike(r"\S"))
-    return filled.mapInArrow(lambda batches: islice(batches, 1), filled.schema)
+    hadoop = spark._jvm.org.apache.hadoop
+    file_system, path = locate(spark, location)
+    codec = hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(path)
+    stream, line = file_system.open(path), hadoop.io.Text()
+    try:
+        reader = hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream, b"\n")
+        while reader.readLine(line):
+            if (text := line.toString()).strip():
+                return text
+        return ""
+    finally:
+        stream.close()
 
 
 def first_lines(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from urllib.parse import unquote
 
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from idlewatch.sources.headers import ID_COLUMNS, REQUIRED_COLUMNS, InputError, clean_headers
-from idlewatch.sources.lines import peek_first_lines
+from idlewatch.sources.lines import peek_first_line
 
 # RFC 4180: quotes are doubled, and a quoted value may span lines.
 _DIALECT = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_PARALLEL_REQUESTS = 32
 
 
 def read_roster_csv(
@@ -36,19 +38,19 @@ def read_roster_csv(
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The paths to read for each header line. Files are named only if their headers differ."""
-    headers = peek_first_lines(spark, path)
-    layouts = dict(headers.groupBy("value").count().collect())
-    if not layouts or sum(layouts.values()) < len(headers._jdf.inputFiles()):
-        raise InputError(f"missing columns: src_pos is not in every file at {path}")
-    if len(layouts) == 1:
-        return dict.fromkeys(layouts, [path])
-    files = headers.groupBy("value").agg(F.collect_list("file_path")).orderBy("value").collect()
-    return {header_line: list(map(_literal_path, uris)) for header_line, uris in files}
-
-
-def _literal_path(uri: str) -> str:
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri))
+    """Group the files that Spark lists by their header line, without reading their data."""
+    listed = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    if not listed:
+        raise InputError(f"missing columns: there is no file at {path}")
+    files: dict[str, list[str]] = {}
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        for file, header_line in zip(listed, pool.map(partial(peek_first_line, spark), listed)):
+            files.setdefault(header_line, []).append(_literal_path(file))
+    return files
+
+
+def _literal_path(path: str) -> str:
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
 def _read_layout(

@@ -141,7 +141,7 @@ def test_csv_data_is_read_in_full_only_once(spark, tmp_path):
         return sum(each.getBytesRead() for each in statistics)
 
     for name in "ab":
-        write_csv(tmp_path / f"{name}.csv", [HEADERS, *[(1, 1, "x" * 4000, "a")] * 20_000])
+        write_csv(tmp_path / f"{name}.csv", [HEADERS, *[(1, 1, "x" * 400, "a")] * 20_000])
     size, before = sum(path.stat().st_size for path in tmp_path.iterdir()), bytes_read()
     assert read_roster_csv(spark, str(tmp_path), "manager").count() == 40_000
     assert size <= bytes_read() - before < 1.25 * size
