@@ -20,7 +20,9 @@ def near_pairs(left: DataFrame, right: DataFrame, within: Sequence[str] = ()) ->
     many have the same start or the same host.
     """
     (left_text,), (right_text,) = left.drop(*within).columns, right.drop(*within).columns
-    n_edits = F.levenshtein(left_text, right_text, 1).alias("n_edits")
+    # Equal texts meet under every one of their keys, and need no distance worked out.
+    n_edits = F.when(F.col(left_text) == F.col(right_text), 0)
+    n_edits = n_edits.otherwise(F.levenshtein(left_text, right_text, 1)).alias("n_edits")
     # Spark's size estimates ignore that a text has dozens of keys, so it must not broadcast them.
     return (
         _with_keys(left, left_text)
