@@ -65,7 +65,7 @@ def find_personal_data(
     hold an entity once, though each adds to how common its terms are. An empty table gives an empty
     result.
     """
-    kinds = [*_BASE_KINDS, *([_names_kind(protected_names)] if protected_names else [])]
+    kinds = [*_BASE_KINDS, *([_names_kind(protected_names)] if any(protected_names) else [])]
     texts = keyed_texts(docs)
     suspects = stage(texts.where(_may_hold(kinds, F.col("text"))))
     entities = stage(_locate(suspects, kinds).where(_is_valid(F.col("kind"), F.col("value"))))
