@@ -61,7 +61,7 @@ def build_index(
         for batch in batches:
             yield batch.append_column("bucket", pa.array(router.assign(_matrix(batch, dimension))))
 
-    rows = stage(usable.mapInArrow(assign, _with_bucket(usable.schema)))
+    rows = stage(_one_per_id(usable).mapInArrow(assign, _with_bucket(usable.schema)))
     sizes = np.zeros(router.weights.shape[1], np.int64)
     for bucket, count in rows.groupBy("bucket").count().collect():
         sizes[bucket] = count
@@ -86,7 +86,7 @@ def search(
     ``target_recall``. A crowded partition is searched in tiles of ``tile_size`` rows a side.
     """
     dimension, router, sizes = index.dimension, index.router, index.sizes
-    queries = stage(_usable(queries, dimension))
+    queries = stage(_one_per_id(_usable(queries, dimension)))
     n_probes = count_probes(index, queries, k, target_recall, calibration_size)
 
     def route(batches: Batches) -> Batches:
@@ -136,7 +136,10 @@ def _well_formed(vectors: DataFrame) -> DataFrame:
 
 
 def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
-    rows = _well_formed(vectors).where(F.size("embedding") == dimension)
+    return _well_formed(vectors).where(F.size("embedding") == dimension)
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
     return keep_first(rows, ["vec_id"], "embedding")
 
 

@@ -52,9 +52,10 @@ def group_near_duplicates(
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for the first document of each group."""
-    key = F.struct(*KEY).alias("key")
+    key = F.concat_ws("/", *KEY).alias("key")
     packed = keyed_texts(docs, F.struct("*").alias("document")).select(key, "document")
-    firsts = packed.join(groups.where("is_first").select(key), "key", "left_semi")
+    # A join on one plain key leaves the rows partitioned by it, so the text is shuffled only once.
+    firsts = packed.join(groups.where("is_first").select(key).distinct(), "key")
     tie_break = F.xxhash64(F.col("document").withField("text", F.lit("")).cast("string"))
     return keep_first(firsts, ["key"], tie_break).select("document.*")
 

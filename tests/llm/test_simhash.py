@@ -9,7 +9,7 @@ import pytest
 from idlewatch.llm.hamming import allocate_thresholds, group_correlated_bits, link_fingerprints
 from idlewatch.llm.simhash import group_near_duplicates, keep_one_per_group
 from idlewatch.operators.graphs import connected_components
-from tests.helpers import ordered, tuples
+from tests.helpers import ordered, physical_plan, settings, tuples
 from tests.llm import brute_force
 from tests.llm.corpora import prose, table
 
@@ -63,5 +63,12 @@ def test_odd_rows_get_their_fingerprints_and_groups(spark):
     assert tuples(kept, "doc_id") == [(None,), (3,), (8,), (9,), (10,), (12,)]
 
 
+def test_keeping_one_per_group_shuffles_each_side_once(spark, small_data):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    groups = spark.createDataFrame([(1, 1, True)], "doc_id long, text_hash long, is_first boolean")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert physical_plan(keep_one_per_group(docs, groups)).count("Exchange") == 2
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(table(spark, [])).count() == 0
