@@ -6,12 +6,12 @@ id is an id like any other. Operators read only the columns that they name; othe
 they are called, neither disturb them nor get changed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.llm.columns import draw
+from idlewatch.llm.columns import draw, let
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.ordering import keep_first
 from idlewatch.session import stage
@@ -51,6 +51,27 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return with_results(docs, stage(rejected.select(*KEY)), "left_anti").select("document.*")
 
 
+def rewrite_texts(
+    docs: DataFrame, edits: DataFrame, rewrite: Callable[[Column], Column]
+) -> DataFrame:
+    """All rows and columns of ``docs``, with a new text for each document that ``edits`` lists.
+
+    ``rewrite`` gets the old text and may use the columns of ``edits``. ``n_chars``, if there is
+    such a column, follows a changed text. Other rows stay as they are.
+    """
+
+    def with_text(text: Column) -> Column:
+        document = F.col("document").withField("text", text)
+        if kind := dict(docs.dtypes).get("n_chars"):
+            document = document.withField("n_chars", F.length(text).cast(kind))
+        return document
+
+    rewritten = let(rewrite(F.col("document.text")), with_text)
+    row = F.when(F.col("is_edited"), rewritten).otherwise(F.col("document"))
+    joined = with_results(docs, edits.withColumn("is_edited", F.lit(True)), "left")
+    return joined.select(row.alias("row")).select("row.*")
+
+
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     """At most ``size`` rows with distinct, non-null keys: the same ones however rows are stored."""
     rows = rows.where(F.isnotnull(key))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlewatch.llm.columns import ascii_lower, let
-from idlewatch.llm.documents import KEY, by_document, keyed_texts, with_results
+from idlewatch.llm.documents import KEY, by_document, keyed_texts, rewrite_texts
 from idlewatch.llm.tasks import Batches, changes
 from idlewatch.session import stage
 
@@ -77,16 +77,7 @@ def apply_keep_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     ``n_chars``, if there is such a column, follows a changed text. Other rows stay as they are.
     """
     changed = bitmaps.where(F.col("n_dropped") > 0).select(*KEY, "keep")
-
-    def rewrite(text: Column) -> Column:
-        document = F.col("document").withField("text", text)
-        if kind := dict(docs.dtypes).get("n_chars"):
-            document = document.withField("n_chars", F.length(text).cast(kind))
-        return document
-
-    rewritten = let(kept_text(F.col("document.text"), F.col("keep")), rewrite)
-    document = F.when(F.isnull("keep"), F.col("document")).otherwise(rewritten)
-    return with_results(docs, changed, "left").select(document.alias("row")).select("row.*")
+    return rewrite_texts(docs, changed, lambda text: kept_text(text, F.col("keep")))
 
 
 def _hash_lines(lines: Column, min_length: int) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlewatch.llm.columns import let
-from idlewatch.llm.documents import KEY, by_document, keyed_texts, with_results
+from idlewatch.llm.documents import KEY, by_document, keyed_texts, rewrite_texts
 from idlewatch.operators.joins import lookup
 from idlewatch.session import stage
 
@@ -90,7 +90,8 @@ def find_personal_data(
 def sanitise(docs: DataFrame, found: DataFrame) -> DataFrame:
     """All rows and columns of ``docs``, with the ``found`` spans replaced in ``text``.
 
-    Overlapping spans leave all their replacements and none of their text.
+    Overlapping spans leave all their replacements and none of their text. ``n_chars``, if there is
+    such a column, follows a changed text, so it does not tell how long the removed data was.
     """
     spans = F.col("spans")
 
@@ -110,10 +111,7 @@ def sanitise(docs: DataFrame, found: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("place", "span", "reach"))).alias("all"))
         .select(*KEY, F.col("all.span").alias("spans"), F.col("all.reach").alias("reaches"))
     )
-    document = F.col("document")
-    rewritten = document.withField("text", let(document.text.cast("binary"), rewrite))
-    row = F.when(F.isnull(spans), document).otherwise(rewritten)
-    return with_results(docs, ends, "left").select(row.alias("row")).select("row.*")
+    return rewrite_texts(docs, ends, lambda text: let(text.cast("binary"), rewrite))
 
 
 def _names_kind(names: Sequence[str]) -> _Kind:

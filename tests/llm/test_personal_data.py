@@ -61,6 +61,13 @@ def test_names_overlaps_nulls_and_repeated_rows(spark):
     )
 
 
+def test_the_stored_length_follows_a_sanitised_text(spark):
+    rows = [(1, "é ana@example.org", 17), (2, "nothing here", 99), (3, None, None)]
+    docs = table(spark, rows, "doc_id long, text string, n_chars long")
+    result = sanitise(docs, find_personal_data(docs))
+    assert tuples(result, "doc_id", "text", "n_chars") == [(1, "é <email>", 9), *rows[1:]]
+
+
 def test_very_long_runs_neither_overflow_nor_hide_what_follows(spark):
     runs = ["7" * 500_000, "a" * 500_000, "1 " * 250_000, "1." * 250_000 + "999"]
     rows = [(n, f"{run}; a@b.c") for n, run in enumerate(runs)] + [(9, "a@b" + ".c" * 100_000)]
