@@ -60,8 +60,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select(
         "doc_id", (F.col("quality") == 0).alias("junk"), (F.col("toxic") == 1).alias("toxic")
     )
-    url = F.concat("source", F.lit("/"), F.concat_ws("/", "lang", F.lit("")))
-    return score_quality(docs, fit_quality_classifier(docs, labels), url).drop("text_hash")
+    models = fit_quality_classifier(docs, labels)
+    return score_quality(docs, models, F.col("source"), path=F.col("lang")).drop("text_hash")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

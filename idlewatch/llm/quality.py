@@ -91,13 +91,18 @@ def fit_quality_classifier(
 
 
 def score_quality(
-    docs: DataFrame, models: Mapping[str, DefectModel], url: Column | str, min_quality: float = 0.5
+    docs: DataFrame,
+    models: Mapping[str, DefectModel],
+    url: Column | str,
+    min_quality: float = 0.5,
+    path: Column | None = None,
 ) -> DataFrame:
     """One row per input row, with the posterior chance of each defect and the verdict.
 
     For each defect, ``text_<name>`` is the chance by the text alone, ``prior_<name>`` that by the
     ``host`` and ``path`` (first folder) of ``url`` alone, and ``p_<name>`` that by both.
-    ``quality`` is the chance of no defect, and ``keep`` says that it is at least ``min_quality``.
+    ``quality`` is the chance of no defect, and ``keep`` says that it is at least ``min_quality``. A
+    table that has bare hosts for addresses can name the column that divides them as ``path``.
 
     A text that is null or has no words gives no evidence and has quality 0. A null address gets the
     prior of the whole corpus. Repeated rows each count and each get the same result. An empty table
@@ -109,7 +114,8 @@ def score_quality(
         odds = [m.log_odds(style, terms) if terms else m.base_log_odds for m in models.values()]
         return bool(terms), odds
 
-    texts = keyed_texts(docs, host_of(url).alias("host"), section_of(url).alias("path"))
+    path = section_of(url) if path is None else path.cast("string")
+    texts = keyed_texts(docs, host_of(url).alias("host"), path.alias("path"))
     texts = texts.withColumn("text", F.col("text").cast("binary"))
     judged = stage(map_column(texts, "text", judge, "has_words boolean, log_odds array<double>"))
     judged = judged.withColumn("chances", F.transform("log_odds", _logistic))

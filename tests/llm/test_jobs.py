@@ -107,10 +107,11 @@ def test_quality_on_held_out_labels(spark, large_data):
     assert np.mean([row.keep for row in held_out if row.toxic]) < 0.1
 
 
-def test_document_quality_reports_every_document(spark, sample_data, documents):
-    found = tuples(jobs.document_quality(spark, sample_data), "doc_id", "keep")
-    assert [doc_id for doc_id, _ in found] == [doc_id for doc_id, _ in documents]
-    assert 0.6 < np.mean([keep for _, keep in found]) < 0.9
+def test_document_quality_reports_every_document(spark, sample_data):
+    found = tuples(jobs.document_quality(spark, sample_data), "doc_id", "host", "path", "keep")
+    places = sorted(stored(sample_data, "documents", "doc_id", "source", "lang"))
+    assert [row[:3] for row in found] == places
+    assert 0.6 < np.mean([keep for *_, keep in found]) < 0.9
 
 
 def test_corpus_languages_of_which_half_are_held_out(spark, large_data):
