@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DRAW_STEPS = 1 << 53
+# The labels under which countries commonly register names, as in "co.uk" or "gob.cl".
+_COUNTRY_REGISTRY = r"\.(?:ac|co|com|edu|gob|gov|net|org)\.[a-z]{2}\z"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -58,6 +60,12 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.lower(F.btrim(host, F.lit("."))), F.lit(""))
 
 
+def domain_of(host: Column) -> Column:
+    """The registered name that a host lies under, or null for a host without a dot."""
+    long, short = (F.substring_index(host, ".", -n_labels) for n_labels in (3, 2))
+    return F.when(host.rlike(_COUNTRY_REGISTRY), long).when(host.contains("."), short)
+
+
 def section_of(url: Column | str) -> Column:
     """The first folder of an address's path, or null if it has none."""
     folder = F.regexp_extract(url, r"^(?:[^/?#]*//)?+[^/?#]*/([^/?#]*)/", 1)

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatch.llm.columns import host_of, softmax
+from idlewatch.llm.columns import domain_of, host_of, softmax
 from idlewatch.llm.documents import KEY, keyed_texts, labelled_sample
 from idlewatch.llm.priors import with_site_priors
 from idlewatch.llm.tasks import map_column
@@ -109,7 +109,7 @@ def identify_languages(
         {
             "by_text": softmax(F.col("fit")),
             "suffix": F.when(host.contains("."), F.substring_index(host, ".", -1)),
-            "domain": F.when(host.contains("."), F.substring_index(host, ".", -2)),
+            "domain": domain_of(host),
         }
     )
     by_tag = _tag_likelihoods(weighed, languages)
