@@ -36,22 +36,37 @@ _BOILERPLATE_WORDS = frozenset(
     "newsletter notice pagination popup promo related share sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
-# Class names such as "has-sidebar" say what an element holds, not what it is.
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
+# Names such as "page-with-sidebar", "tag-social" and "comments-open" say what an element holds, how
+# it is filed or what state it is in, not what it is.
+_STATE_CLASS = re.compile(
+    r"(?<![a-z])(?:has|no|with|without)[-_]\S*"
+    r"|(?<!\S)(?:tag|category)[-_]\S*"
+    r"|(?<!\S)\S+[-_](?:open|closed|enabled|disabled)(?!\S)"
+)
+# The names under which a meta element gives the language of its page.
+_LANGUAGE_METADATA = frozenset("content-language dc.language language og:locale".split())
 _WORD = re.compile("[a-z]+")
 # Python refuses to convert a number of thousands of digits, and the parser would raise.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{500,};?")
 
 
 def cut_page(html: str | None) -> tuple[str | None, list[tuple]]:
-    """The declared language and the non-empty blocks of a page, as ``PAGE_SCHEMA`` has them."""
+    """The declared language and the non-empty blocks of a page, as ``PAGE_SCHEMA`` has them.
+
+    The language is that of the html element, or else of the first meta element that gives one.
+    """
     cutter = _BlockCutter()
     html = _ENDLESS_REFERENCE.sub("\ufffd", (html or "").removeprefix("\ufeff"))
     # As in a browser, a marked section is a comment. A tag that the page breaks off in is dropped,
     # because the line feed flushes all other text and the parser is never closed.
     cutter.feed(html.replace("<![", "<!_[") + "\n")
     cutter.end_block()
-    return cutter.language, cutter.blocks
+    return cutter.language or cutter.meta_language, cutter.blocks
+
+
+def _meta_language(attributes: dict) -> str | None:
+    names = ((attributes.get(key) or "").lower() for key in ("http-equiv", "name", "property"))
+    return None if _LANGUAGE_METADATA.isdisjoint(names) else attributes.get("content")
 
 
 def _zone_of(tag: str, attributes: dict, around: str) -> str:
@@ -85,6 +100,7 @@ class _BlockCutter(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.language = None
+        self.meta_language = None
         self.blocks = []
         self._open = [_Element("", PLAIN, None)]
         self._numbers = count()
@@ -104,6 +120,8 @@ class _BlockCutter(HTMLParser):
                 self.end_block()
             self._pieces.append(" ")
             self._after_break = True
+        if tag == "meta":
+            self.meta_language = self.meta_language or _meta_language(dict(attrs))
         if tag in _VOID_TAGS:
             return
         if tag in _ENDED_BY_SIBLING and self._open[-1].name == tag:

@@ -43,6 +43,12 @@ CASES = {
         "<div class=ad>Buy</div><p>The <span class=ad>Buy</span>end.</article></div></form>",
         f"Title\n{KEYWORDS.strip()}\nThe end.",
     ),
+    "names of states and contents do not make boilerplate": (
+        f"<div class=page-with-sidebar><article class='post comments-open'><p>{LONG}"
+        f"<div class='share share-open'>{OTHER}</div><div class=promo-with-image>{OTHER}</div>",
+        LONG,
+    ),
+    "an endless class name": (f"<article class={'a-' * 200_000}><p>{LONG}", LONG),
     "link lists in an article go": (f"<main><p>{LONG}{LINKS}<p>See also{LINKS}</main>", LONG),
     "references, breaks and scripts": (
         "<title>x</title><article><p>a&amp;b &lt;i&gt;&#233;\n\t c<b>d</b><br>e<br> <br>f"
@@ -77,6 +83,18 @@ def test_repeated_rows_stay_and_keep_their_declared_language(spark):
     assert tuples(extract_main_text(pages)) == [(1, None, LONG, "pt-BR")] * 2
 
 
+def test_meta_elements_declare_the_language_where_the_html_element_does_not(spark):
+    declared = {
+        "<meta charset=utf-8><meta http-equiv=Content-Language content=de>": "de",
+        "<html lang=''><meta property=og:locale content=es_CL>": "es_CL",
+        "<meta name=language><meta name=language content=fr><meta name=language content=de>": "fr",
+        "<meta name=language content=fr><html lang=en>": "en",
+        "<meta name content=en><meta name=description content=de>": None,
+    }
+    pages = table(spark, [(None, html, html) for html in declared], PAGE_SCHEMA)
+    assert dict(tuples(extract_main_text(pages), "url", "declared_language")) == declared
+
+
 def test_bytes_that_are_not_utf8_are_replaced(spark):
     pages = table(spark, [(1, None, b"<main>a\xffb")], "page_id long, url string, html binary")
     assert tuples(extract_main_text(pages), "text") == [("a\ufffdb",)]
