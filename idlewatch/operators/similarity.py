Make the one-edit keys of near_pairs after the shuffle

Symptom: ledger_near_misses wrote and read 64.5 MB of shuffle for 9 MB of input.
Evidence: 50 MB of that fed the join in near_pairs, 2,695,903 rows, since each address was sent once per character.
Fix: Send a text once per span of characters, to a partition chosen by the text outside the span, and make and join its keys there. The partition count follows the data; crowded partitions and long texts still use the merge join by key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 274 -> 309 s, shuffle 0.86 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 302 -> 210 MB; at 6 GB of input CPU 722 -> 746 s, shuffle 5.45 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 289 -> 308 s, shuffle 0.86 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 210 MB.

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 # character, so that the work for a text stays linear in its length.
 _LONG_TEXT = 320
 _BLOCKS = 64
+# Characters in a span: enough to tell most texts apart, and few enough to shuffle one by one.
+_SPAN = 8
+# Ends of texts are compared in steps of so many characters, so that one more seldom matters.
+_END_STEP = 4
+# The mean for a partition. One that would get over twice as many is crowded.
+_KEYS_PER_PARTITION = 250_000
 
 
 def near_pairs(left: DataFrame, right: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -18,44 +24,102 @@ def near_pairs(left: DataFrame, right: DataFrame, within: Sequence[str] = ()) ->
     Two such texts become equal when at most one character is deleted from each, so they are
     joined on hashes of those deletions. Only texts within two edits share such a key, however
     many have the same start or the same host.
+
+    Both tables are read beforehand to size the partitions, so materialize a costly one first.
     """
     (left_text,), (right_text,) = left.drop(*within).columns, right.drop(*within).columns
+    ours = left.withColumnRenamed(left_text, "_text").withColumn("_is_left", F.lit(True))
+    theirs = right.withColumnRenamed(right_text, "_text").withColumn("_is_left", F.lit(False))
+    placed, unplaced = _with_keys(ours.unionByName(theirs))
+
+    def join_sides(keys: DataFrame, on: Sequence[str], method: str) -> DataFrame:
+        one = keys.where("_is_left").withColumnRenamed("_text", left_text)
+        other = keys.where("NOT _is_left").withColumnRenamed("_text", right_text)
+        one, other = one.select(*left.columns, *on), other.select(*right.columns, *on)
+        return one.hint(method).join(other, [*within, *on]).drop(*on)
+
     # Equal texts meet under every one of their keys, and need no distance worked out.
     n_edits = F.when(F.col(left_text) == F.col(right_text), 0)
-    n_edits = n_edits.otherwise(F.levenshtein(left_text, right_text, 1)).alias("n_edits")
+    n_edits = n_edits.otherwise(F.levenshtein(left_text, right_text, 1))
     # Spark's size estimates ignore that a text has dozens of keys, so it must not broadcast them.
+    # A hash join is safe for the placed keys, since none of their partitions is crowded.
     return (
-        _with_keys(left, left_text)
-        .join(_with_keys(right, right_text).hint("merge"), [*within, "_key"])
-        .select(*within, left_text, right_text, n_edits)
+        join_sides(placed, ["_partition", "_key"], "shuffle_hash")
+        .unionByName(join_sides(unplaced, ["_key"], "merge"))
+        .withColumn("n_edits", n_edits)
         .where(F.col("n_edits") >= 0)
         .distinct()
     )
 
 
-def _with_deletions(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """One row for the text itself and for each different result of deleting one character."""
-    text, place = F.col(column), F.col("_place")
-    repeats_previous = F.substring(text, place, 1) == F.substring(text, place - 1, 1)
-    shortened = F.overlay(text, F.lit(""), place, F.lit(1))
-    return (
-        rows.withColumn("_place", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
-        .where((place == 1) | ~repeats_previous)
-        .withColumn(name, shortened)
-        .drop("_place")
-    )
+def _with_keys(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keys that already lie in the ``_partition`` of their matches, and all other keys.
 
-
-def _with_keys(texts: DataFrame, column: str) -> DataFrame:
-    length = F.length(column)
-    short = _with_deletions(texts.where(length <= _LONG_TEXT + 1), column, "_shortened")
+    A text is shuffled once per span of its characters, and its keys are made afterwards. Only long
+    texts and the spans of crowded partitions are left to be shuffled key by key.
+    """
+    length = F.length("_text")
+    short = texts.where(length <= _LONG_TEXT + 1)
+    n_keys = short.agg(F.sum(length + 1)).first()[0] or 0
+    n_partitions = n_keys // _KEYS_PER_PARTITION + 2
+    spans = _cut_into_spans(short, n_partitions, crowded=[])
+    if crowded := _crowded_partitions(spans):
+        spans = _cut_into_spans(short, n_partitions, crowded)
+        crowded = _crowded_partitions(spans)
+    is_crowded = F.col("_partition").isin(crowded)
+    placed = spans.where(~is_crowded).repartitionById(n_partitions, "_partition")
+    unplaced = spans.where(is_crowded).drop("_partition").distinct()
     long = (
         texts.where(length > _LONG_TEXT)
         .withColumn("_length", F.explode(F.array(length, length - 1)))
         .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))))
+        .select(*texts.columns, _outside_block(F.col("_text")).alias("_key"))
+    )
+    return _with_deletions(placed), _with_deletions(unplaced).unionByName(long)
+
+
+def _cut_into_spans(texts: DataFrame, n_partitions: int, crowded: list[int]) -> DataFrame:
+    """One row per span ``text[_start:_end]`` and ``_partition`` in which to look for its edits.
+
+    The partition follows from the text outside the span, which an edit inside it leaves equal.
+    A text is cut into its head and the rest. A rest that would go to a ``crowded`` partition, as
+    when many texts start alike, is cut further.
+    """
+    start, end, width, length = F.col("_start"), F.col("_end"), F.col("_width"), F.length("_text")
+
+    def partition(n_before: Column, n_after: Column) -> Column:
+        ending = F.right("_text", n_after - n_after % _END_STEP)
+        return F.pmod(F.hash(F.left("_text", n_before), ending), F.lit(n_partitions))
+
+    rest_is_crowded = partition(F.lit(_SPAN), F.lit(0)).isin(crowded)
+    # What follows a span is counted on the shorter text of a pair, which may be the other one.
+    partitions = F.array(partition(start, length - end), partition(start, length - 1 - end))
+    return (
+        texts.withColumn("_width", F.when(rest_is_crowded, _SPAN).otherwise(_LONG_TEXT))
+        .withColumn("_end", F.explode(F.sequence(F.lit(_SPAN), length + width, width)))
+        .withColumn("_start", F.greatest(end - width, F.lit(0)))
+        .withColumn("_partition", F.explode(F.array_distinct(partitions)))
+        .drop("_width")
     )
-    return short.select(*texts.columns, F.xxhash64("_shortened").alias("_key")).unionByName(
-        long.select(*texts.columns, _outside_block(F.col(column)).alias("_key"))
+
+
+def _crowded_partitions(spans: DataFrame) -> list[int]:
+    n_keys = F.least("_end", F.length("_text")) - F.col("_start") + 1
+    loads = spans.groupBy("_partition").agg(F.sum(n_keys).alias("n_keys"))
+    crowded = loads.where(F.col("n_keys") > 2 * _KEYS_PER_PARTITION)
+    return [partition for partition, _ in crowded.collect()]
+
+
+def _with_deletions(spans: DataFrame) -> DataFrame:
+    """A ``_key`` for the text itself and for each different result of a deletion in the span."""
+    text, start, place = F.col("_text"), F.col("_start"), F.col("_place")
+    repeats_previous = F.substring(text, place, 1) == F.substring(text, place - 1, 1)
+    shortened = F.when(place > start, F.overlay(text, F.lit(""), place, F.lit(1))).otherwise(text)
+    return (
+        spans.withColumn("_place", F.explode(F.sequence(start, F.least("_end", F.length(text)))))
+        .where((place <= start + 1) | ~repeats_previous)
+        .withColumn("_key", F.xxhash64(shortened))
+        .drop("_start", "_end", "_place")
     )
 
 

@@ -169,6 +169,43 @@ def test_near_pairs_are_complete_for_short_and_long_texts(spark):
     assert tuples(found) == ordered(expected)
 
 
+@pytest.mark.parametrize("keys_per_partition", [400, 1_000_000])
+def test_near_pairs_find_an_edit_at_every_place_however_crowded(spark, keys_per_partition):
+    rng = random.Random(7)
+    left = {"".join(rng.choices("abcñ🌵", k=length)) for length in range(34)}
+    right = {
+        text[:place] + new + text[place + n_dropped :]
+        for text in left
+        for place in range(len(text) + 1)
+        for new, n_dropped in (("", 0), ("", 1), ("a", 0), ("ú", 1))
+    }
+    # Made-up addresses that differ only in their head, or only after it.
+    for side, form in itertools.product((left, right), ("u{}@example.com", "department.{}@a.test")):
+        side.update(form.format(number) for number in rng.sample(range(1000), 150))
+    with mock.patch("idlewatch.operators.similarity._KEYS_PER_PARTITION", keys_per_partition):
+        found = near_pairs(
+            spark.createDataFrame(zip(left), "a STRING"),
+            spark.createDataFrame(zip(right), "b STRING"),
+        )
+    expected = [(a, b, n) for a in left for b in right if (n := edits_up_to_one(a, b)) is not None]
+    assert tuples(found) == ordered(expected)
+
+
+def test_near_pairs_of_null_empty_and_repeated_rows(spark):
+    rows = [(1, None), (1, ""), (1, "a"), (1, "a"), (2, "ab"), (None, "a")]
+    left = spark.createDataFrame(rows, "site INT, a STRING")
+    right = spark.createDataFrame(rows, "site BIGINT, b STRING")
+    assert tuples(near_pairs(left, right, ["site"])) == [
+        (1, "", "", 0),
+        (1, "", "a", 1),
+        (1, "a", "", 1),
+        (1, "a", "a", 0),
+        (2, "ab", "ab", 0),
+    ]
+    assert tuples(near_pairs(left, right.limit(0), ["site"])) == []
+    assert tuples(near_pairs(left.limit(0), right.limit(0), ["site"])) == []
+
+
 def test_bloom_filter_misses_nothing_and_errs_rarely(spark):
     values = spark.range(60_000).select("id", F.format_string("p%d@example.com", "id").alias("v"))
     summary = build_filter(values.where("id < 20000"), "v")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from idlewatch.operators import similarity
 from idlewatch.operators.digests import fold_pages
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.ordering import keep_first, number_rows
@@ -64,6 +65,46 @@ def test_exploded_similarity_keys_are_never_broadcast(spark):
     assert "Broadcast" not in physical_plan(near_pairs(texts.toDF("a"), texts.toDF("b")))
 
 
+def shuffled_rows(plan) -> int:
+    """The rows that all exchanges of a finished plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(index)) for index in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def made_up_addresses(spark, form: str):
+    """20,000 addresses that differ only where ``form`` takes eight random characters."""
+    tag = F.substring(F.md5(F.col("id").cast("string")), 1, 8)
+    return spark.range(20_000).select("id", F.format_string(form, tag).alias("_text"))
+
+
+@pytest.mark.parametrize(
+    ("form", "rows_per_text"),
+    [
+        pytest.param("%1$s.%1$s@example.com", 3, id="varied"),
+        # Five spans, three of which need two partitions at this length.
+        pytest.param("service.%1$s.%1$s@a.test", 9, id="same head"),
+        pytest.param("service.%1$s@ab.example.com", 15, id="same outside one span"),
+    ],
+)
+def test_similar_texts_meet_in_few_rows_and_small_partitions(
+    spark, monkeypatch, form, rows_per_text
+):
+    monkeypatch.setattr(similarity, "_KEYS_PER_PARTITION", 20_000)
+    texts = made_up_addresses(spark, form)
+    left, right = (texts.where(ids).drop("id") for ids in ("id <= 10000", "id >= 10000"))
+    pairs = near_pairs(left.toDF("a"), right.toDF("b"))
+    assert pairs.collect()
+    assert shuffled_rows(pairs._jdf.queryExecution().executedPlan()) < 20_000 * rows_per_text
+    placed, _ = similarity._with_keys(texts)
+    sizes = placed.groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in sizes.collect()) <= 40_000
+
+
 def test_the_main_question_reads_no_extra_columns(spark, small_data):
     plan = physical_plan(accounts.unnotified_users(spark, small_data))
     assert plan.count("FileScan") == 3
