Carry stored spellings through the match in ledger_near_misses

Symptom: ledger_near_misses still shuffled 19.9 MB for 9 MB of input, of which the match itself read only 4 MB.
Evidence: Its plans had 16 exchanges and 2 merge joins. The ledger was deduplicated again by cleaned address for each pass of near_pairs, then shuffled whole to join its spellings back.
Fix: Let near_pairs carry further columns, and pass it each distinct entry with its stored spelling, which is null where the entry is already clean.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 274 -> 309 s, shuffle 0.86 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 302 -> 210 MB; at 6 GB of input CPU 722 -> 746 s, shuffle 5.45 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 302 -> 168 MB; with hot keys, at 1 GB of input CPU 289 -> 308 s, shuffle 0.86 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 302 -> 210 MB.

@@ -18,19 +18,21 @@ _KEYS_PER_PARTITION = 250_000
 
 
 def near_pairs(left: DataFrame, right: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """All pairs from two tables of distinct texts that are within one edit, with ``n_edits``.
+    """All pairs from two tables of distinct rows whose texts are within one edit, with ``n_edits``.
+
+    A pair must be equal in the columns ``within``. The text is a table's first other column. Any
+    further ones, which the two tables must name differently, are carried into the result.
 
-    Besides its text, each table has only the columns ``within``, in which a pair must be equal.
     Two such texts become equal when at most one character is deleted from each, so they are
     joined on hashes of those deletions. Only texts within two edits share such a key, however
     many have the same start or the same host.
 
     Both tables are read beforehand to size the partitions, so materialize a costly one first.
     """
-    (left_text,), (right_text,) = left.drop(*within).columns, right.drop(*within).columns
+    left_text, right_text = left.drop(*within).columns[0], right.drop(*within).columns[0]
     ours = left.withColumnRenamed(left_text, "_text").withColumn("_is_left", F.lit(True))
     theirs = right.withColumnRenamed(right_text, "_text").withColumn("_is_left", F.lit(False))
-    placed, unplaced = _with_keys(ours.unionByName(theirs))
+    placed, unplaced = _with_keys(ours.unionByName(theirs, allowMissingColumns=True))
 
     def join_sides(keys: DataFrame, on: Sequence[str], method: str) -> DataFrame:
         one = keys.where("_is_left").withColumnRenamed("_text", left_text)

@@ -65,10 +65,12 @@ def ledger_near_misses(
     entries = materialize(
         ledger.where(F.isnotnull("correo"))
         .select(F.col("correo").alias("ledger_entry"), normalize("correo").alias("cleaned"))
+        # An entry that is stored clean need not take its text through the shuffles twice.
+        .select("cleaned", F.nullif("ledger_entry", "cleaned").alias("spelling"))
         .distinct()
     )
-    pairs = near_pairs(due, entries.select("cleaned").distinct())
-    return pairs.join(entries, "cleaned").select("recipient", "ledger_entry", "n_edits")
+    as_stored = F.coalesce("spelling", "cleaned").alias("ledger_entry")
+    return near_pairs(due, entries).select("recipient", as_stored, "n_edits")
 
 
 def approx_ledger_screen(

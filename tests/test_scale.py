@@ -10,7 +10,7 @@ from idlewatch.operators.digests import fold_pages
 from idlewatch.operators.joins import lookup
 from idlewatch.operators.ordering import keep_first, number_rows
 from idlewatch.operators.similarity import near_pairs
-from idlewatch.plans import accounts, activity, messages, reports
+from idlewatch.plans import accounts, activity, ledgers, messages, reports
 from tests.helpers import physical_plan, settings
 
 N_ROWS = 120_000
@@ -105,6 +105,13 @@ def test_similar_texts_meet_in_few_rows_and_small_partitions(
     assert max(size for _, size in sizes.collect()) <= 40_000
 
 
+def test_near_misses_are_not_joined_back_to_the_ledger(spark, small_data):
+    with settings(spark, AS_IF_LARGE):
+        plan = physical_plan(ledgers.ledger_near_misses(spark, small_data))
+    joins = re.findall(r"Join \[.*", plan)
+    assert joins and all("_key" in join for join in joins)
+
+
 def test_the_main_question_reads_no_extra_columns(spark, small_data):
     plan = physical_plan(accounts.unnotified_users(spark, small_data))
     assert plan.count("FileScan") == 3
